@@ -63,8 +63,8 @@ def position_at(share: float, count: str) -> str:
 
 def names_where(conditions: dict[str, str]) -> str:
     """An array of the names whose condition is true for the row."""
-    picks = (f"if({condition}, {text(name)}, null)" for name, condition in conditions.items())
-    return f"array_compact(array({', '.join(picks)}))"
+    picks = (f"if({condition}, {text(name)}, '')" for name, condition in conditions.items())
+    return f"array_remove(array({', '.join(picks)}), '')"
 
 
 def rows_of(rows: Iterable[dict[str, object]]) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import Any
 
@@ -23,15 +24,23 @@ def union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows, in which one key may be very frequent, to an aggregate with one row per key.
+def hot_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one key may be very frequent, so that Spark can split that key.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its key and would not be shuffled again, so its key is
-    restated as an equal expression.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and the next
+    step does not count on the join's partitioning. Joining on a copy of the key, made by an
+    expression, ensures both, whatever is grouped before or after the join.
     """
-    columns = (f"greatest({c}, {c}) as {c}" if c in on else c for c in per_key.columns)
-    return rows.join(per_key.selectExpr(*columns), list(on), how)
+    names = [f"_join_{column}" for column in on]
+    copies = [f"greatest({column}, {column}) as {name}" for column, name in zip(on, names)]
+    values = (column for column in other.columns if column not in on)
+    joined = rows.selectExpr("*", *copies).join(other.selectExpr(*values, *copies), names, how)
+    return joined.drop(*names)
+
+
+def having_key(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. A key may be very frequent on either side."""
+    return hot_join(rows, wanted.selectExpr(*on).distinct(), on, "left_semi")
 
 
 def first_per_group(
@@ -56,5 +65,8 @@ def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inherit(job) if callable(inherit) else job) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inherit(job) if callable(inherit) else job)
+            for job in jobs
+        ]
         return [job.result() for job in running]

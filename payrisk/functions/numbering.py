@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.frames import aggregate, small_table
@@ -13,15 +13,31 @@ from payrisk.sources.scratch import materialize
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number rows from 1 in ``order``, which must leave no ties.
+    """Number rows from 1 by the ascending expressions in ``order``, which must leave no ties.
 
     The rows are range-partitioned, so a group of any size spreads over many tasks. Numbering
     restarts for each value of ``within``, which is meant for a handful of large groups.
     """
-    ordered = rows.orderBy(*within, *order).selectExpr("*", "spark_partition_id() as _part")
-    return number_chunks(ordered, ["_part"], name, within)
+    keyed, keys = _with_sort_keys(rows, order)
+    ordered = keyed.orderBy(*within, *keys)
+    return number_chunks(
+        ordered.selectExpr(*rows.columns, "spark_partition_id() as _part"), ["_part"], name, within
+    )
+
+
+def first_rows(rows: DataFrame, order: Sequence[str], name: str, count: int) -> DataFrame:
+    """The first ``count`` rows of :func:`number_rows`; each task passes on only that many."""
+    keyed, keys = _with_sort_keys(rows, order)
+    number = f"bigint(row_number() over (order by {', '.join(keys)})) as {name}"
+    return keyed.orderBy(*keys).limit(count).selectExpr(number, *rows.columns)
+
+
+def _with_sort_keys(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Compute each key once per row; a sort would evaluate it again in every comparison."""
+    keys = [f"_key_{index}" for index in range(len(order))]
+    return rows.selectExpr("*", *(f"{value} as {key}" for value, key in zip(order, keys))), keys
 
 
 def number_chunks(

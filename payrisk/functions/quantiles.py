@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import double, position_at
-from payrisk.functions.frames import aggregate
+from payrisk.functions.frames import aggregate, hot_join
 from payrisk.sources.scratch import materialize_measured
 
 MAX_OPEN_VALUES = 100_000
@@ -42,7 +42,7 @@ def exact_quantiles(
         brackets, measured = materialize_measured(
             _narrow(bracketed, key, quantiles), "quantile-brackets", n_open="max(n_open)"
         )
-        bracketed = values.join(brackets, key)
+        bracketed = hot_join(values, brackets, [key])
     results = (f"{_clamped_quantile(name, share)} as {name}" for name, share in quantiles.items())
     return aggregate(bracketed, [key], "count(*) as n_values", *results)
 
@@ -70,7 +70,7 @@ def _narrow(bracketed: DataFrame, key: str, quantiles: Mapping[str, float]) -> D
             f" {name}_high) as {name}_high",
         ]
     fullest = f"array_max(array({', '.join(f'{name}_inside' for name in quantiles)}))"
-    grids = aggregate(bracketed, [key], *measures)
+    grids = aggregate(bracketed, bracketed.drop("value").columns, *measures)
     return grids.selectExpr(key, *ends, f"{fullest} * 5 div {_STEPS} as n_open")
 
 

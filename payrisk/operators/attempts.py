@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import names_where, texts
-from payrisk.functions.frames import aggregate, lookup
+from payrisk.functions.frames import aggregate, having_key, hot_join
 from payrisk.functions.numbering import number_rows
 from payrisk.operators.staging import PAYMENT_IDENTITY, quarantined_payments, stage_payments
 from payrisk.signals import TYPOLOGY_SIGNALS
@@ -89,14 +89,16 @@ def attempt_payments(attempts: DataFrame, payments: DataFrame) -> DataFrame:
 
 def with_match_counts(attempts: DataFrame, payments: DataFrame) -> DataFrame:
     """Attempt lines with ``n_matches``, found without pairing copies of a line and a payment."""
-    named = payments.join(attempts, list(PAYMENT_IDENTITY), "left_semi")
+    digest = f"xxhash64({', '.join(PAYMENT_IDENTITY)}) as digest"
+    named = having_key(payments.selectExpr("*", digest), attempts.selectExpr(digest), ["digest"])
     matches = aggregate(named, PAYMENT_IDENTITY, "count(*) as n_matches")
-    return lookup(attempts, matches, PAYMENT_IDENTITY, "left").fillna({"n_matches": 0})
+    return hot_join(attempts, matches, PAYMENT_IDENTITY, "left").fillna({"n_matches": 0})
 
 
 def unexplained_payments(attempts: DataFrame, payments: DataFrame) -> DataFrame:
     """The illicit payments that no attempt line describes."""
-    return payments.where("is_laundering = 1").join(attempts, list(PAYMENT_IDENTITY), "left_anti")
+    described = attempts.selectExpr(*PAYMENT_IDENTITY).distinct()
+    return hot_join(payments.where("is_laundering = 1"), described, PAYMENT_IDENTITY, "left_anti")
 
 
 def typology_participants(attempts: DataFrame, payments: DataFrame, scoped: DataFrame) -> DataFrame:

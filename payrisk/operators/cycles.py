@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import hours_after
 from payrisk.functions.frames import aggregate
+from payrisk.operators.pairs import PairGraph
 from payrisk.settings import DEFAULTS, Settings
 
 
@@ -30,18 +31,18 @@ def cycle_2(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return both_ways.where("is_loop").drop("is_loop")
 
 
-def cycle_3(graph: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Loops of three accounts in ``graph``, the pairs with degrees, led by the smallest key.
+def cycle_3(graph: PairGraph, settings: Settings = DEFAULTS) -> DataFrame:
+    """Loops of three accounts, each led by its smallest key.
 
-    Each loop is found once, at its member with the fewest counterparties, by combining only pairs
-    that lead to or from busier accounts. A hub has almost none of those, so its senders are never
-    combined with its receivers, and it is still found in every loop it is part of.
+    A loop is found once, at its lowest member, by combining only pairs that lead to or from higher
+    accounts. Where there are hubs, higher means busier. A hub then has almost no such pairs, so its
+    senders are never combined with its receivers, and it is still found in every loop it is in.
     """
-    from_size, to_size = "from_in + from_out", "to_in + to_out"
-    towards_busier = (
-        f"{from_size} < {to_size} or {from_size} = {to_size} and from_account_key <= to_account_key"
-    )
-    legs = graph.where("from_in > 0 and to_out > 0")
+    legs, upward = graph.pairs, "from_account_key <= to_account_key"
+    if graph.has_hubs:
+        legs = legs.where("from_in > 0 and to_out > 0")
+        growth = "to_in + to_out - from_in - from_out"
+        upward = f"{growth} > 0 or {growth} = 0 and {upward}"
 
     def timely(*numbers: int) -> str:
         latest_start = f"greatest({', '.join(f'first_{n}' for n in numbers)})"
@@ -49,8 +50,8 @@ def cycle_3(graph: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         return f"{latest_start} <= {hours_after(earliest_end, settings.graph_window_hours)}"
 
     loops = (
-        _leg(legs.where(towards_busier), 1, "x", "y")
-        .join(_leg(legs.where(f"not ({towards_busier})"), 3, "z", "x"), "x")
+        _leg(legs.where(upward), 1, "x", "y")
+        .join(_leg(legs.where(f"not ({upward})"), 3, "z", "x"), "x")
         .where(timely(1, 3))
         .join(_leg(legs, 2, "y", "z"), ["y", "z"])
         .where(timely(1, 2, 3))

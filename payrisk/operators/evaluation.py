@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from payrisk.functions.expressions import bigint, ratio, rows_of, text
 from payrisk.functions.frames import aggregate, union
@@ -194,7 +193,7 @@ def baseline_comparison(scores: DataFrame, budgets: Iterable[int]) -> DataFrame:
     )
     placed = number_rows(
         scores.selectExpr("account_key", "is_laundering_account", entries),
-        [*map(F.desc, keys), "account_key"],
+        [*(f"-{key}" for key in keys), "account_key"],
         "place",
         within=["ranker"],
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import rows_of
-from payrisk.functions.frames import aggregate, lookup, small_table, union
+from payrisk.functions.frames import aggregate, having_key, hot_join, small_table, union
 from payrisk.operators.graph.vertices import both_ways, name_groups, numbered_graph
 from payrisk.sources.scratch import LoopState, materialize, materialize_measured
 
@@ -81,9 +81,8 @@ def circular_flow_groups(pairs: DataFrame) -> DataFrame:
 
 def _without_dead_ends(arcs: DataFrame) -> DataFrame:
     """Drop the arcs that cannot be on a loop because nothing leads into or out of them."""
-    entered = arcs.selectExpr("dst as src").distinct()
-    left = arcs.selectExpr("src as dst").distinct()
-    return lookup(lookup(arcs, entered, ["src"], "left_semi"), left, ["dst"], "left_semi")
+    entered = having_key(arcs, arcs.selectExpr("dst as src"), ["src"])
+    return having_key(entered, arcs.selectExpr("src as dst"), ["dst"])
 
 
 def alert_rings(alerts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -103,6 +102,6 @@ def alert_rings(alerts: DataFrame, pairs: DataFrame) -> DataFrame:
         "count(*) as n_accounts",
         "sum(risk_score) as ring_score",
     )
-    return lookup(members, rings, ["ring"]).select(
+    return hot_join(members, rings, ["ring"]).select(
         "account_key", "risk_rank", "ring_key", "n_accounts", "ring_score"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import minute_of, rows_of, time_of
-from payrisk.functions.frames import aggregate, union
+from payrisk.functions.frames import aggregate, having_key, union
 from payrisk.functions.trailing import BLOCK_MINUTES
 from payrisk.operators.pairs import PAIR_KEY
 from payrisk.settings import DEFAULTS, Settings
@@ -77,7 +77,7 @@ def payment_timed_cycles(
     ).select(*_LOOP, "leg.*")
 
     # Per pair and block of time, its payment minutes in that block and the two next to it.
-    paid = edges.join(legs, list(PAIR_KEY), "left_semi").selectExpr(
+    paid = having_key(edges, legs, PAIR_KEY).selectExpr(
         *PAIR_KEY, f"{minute_of('txn_ts')} as minute", "explode(array(-1, 0, 1)) as shift"
     )
     timetable = materialize(

@@ -5,9 +5,8 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from payrisk.functions.frames import aggregate, lookup
+from payrisk.functions.frames import aggregate, hot_join
 from payrisk.functions.numbering import number_rows
 from payrisk.operators.pairs import PAIR_KEY, account_degrees
 from payrisk.sources.scratch import materialize
@@ -27,7 +26,7 @@ class NumberedGraph(NamedTuple):
 def numbered_graph(pairs: DataFrame) -> NumberedGraph:
     """Number the accounts busiest first and otherwise in a repeatable, scrambled order."""
     pairs = materialize(pairs.select(*PAIR_KEY), "pair-keys")
-    order = [F.desc(F.expr("n_in + n_out")), F.xxhash64("account_key"), "account_key"]
+    order = ["-(n_in + n_out)", "xxhash64(account_key)", "account_key"]
     accounts = number_rows(account_degrees(pairs), order, "id").select("id", "account_key")
     arcs = pairs.join(accounts.toDF("src", "from_account_key"), "from_account_key").join(
         accounts.toDF("dst", "to_account_key"), "to_account_key"
@@ -44,4 +43,4 @@ def name_groups(members: DataFrame, accounts: DataFrame, name: str) -> DataFrame
     """Turn ``id`` and ``label`` into the account's key, its group's smallest key and its size."""
     keyed = members.join(accounts, "id")
     groups = aggregate(keyed, ["label"], f"min(account_key) as {name}", "count(*) as n_accounts")
-    return lookup(keyed, groups, ["label"]).select("account_key", name, "n_accounts")
+    return hot_join(keyed, groups, ["label"]).select("account_key", name, "n_accounts")

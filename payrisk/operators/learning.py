@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from payrisk.functions.expressions import double, minute_of, rows_of, text
 from payrisk.functions.frames import aggregate
 from payrisk.functions.numbering import number_rows
 from payrisk.operators.pairs import PAIR_KEY, pair_spans
-from payrisk.operators.scoring import TOTALS, risk_order
+from payrisk.operators.scoring import RISK_ORDER, TOTALS
 from payrisk.operators.timeline import both_legs, payment_conditions, split_condition
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import FLAG_COLUMNS, SIGNALS
@@ -138,7 +138,7 @@ def learned_peer_groups(scores: DataFrame, groups: int = 8, seed: int = 42) -> D
         grouped = scores.selectExpr("*", "0 as peer_group")
     ranked = number_rows(
         grouped.select("account_key", "peer_group", "risk_score", "n_flag_types", *TOTALS),
-        risk_order(),
+        RISK_ORDER,
         "peer_rank",
         within=["peer_group"],
     )
@@ -154,8 +154,12 @@ def _amount_curve(amount: str) -> list[str]:
     return [_log(amount), *(f"greatest({_log(amount)} - {knot}, 0)" for knot in _AMOUNT_KNOTS)]
 
 
+def _number(feature: str) -> str:
+    return f"coalesce(double({feature}), 0)"
+
+
 def _numbers(features: Sequence[str]) -> str:
-    return f"array({', '.join(f'coalesce(double({feature}), 0)' for feature in features)})"
+    return f"array({', '.join(map(_number, features))})"
 
 
 def _with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -177,5 +181,8 @@ def _fit_and_score(
         return test.selectExpr("*", f"{double(labels['lowest'])} as probability")
     regression = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4)
     model = regression.fit(examples.withColumn("features", array_to_vector("numbers")))
-    scored = model.transform(_with_features(test, features))
-    return scored.withColumn("probability", vector_to_array("probability")[1])
+
+    # Written out as an expression, scoring stays in generated code and needs no model in the tasks.
+    terms = (f"{double(w)} * {_number(f)}" for w, f in zip(model.coefficients.toArray(), features))
+    margin = " + ".join([double(model.intercept), *terms])
+    return test.selectExpr("*", f"1 / (1 + exp(-({margin}))) as probability")

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from payrisk.functions.frames import aggregate
 from payrisk.operators.timeline import both_legs
-from payrisk.sources.scratch import materialize
+from payrisk.sources.scratch import materialize, materialize_measured
 
 PAIR_KEY = ("from_account_key", "to_account_key")
+PAIR_COLUMNS = (*PAIR_KEY, "n_txns", "first_ts", "last_ts", "usd_paid")
+MAX_PATHS_PER_PAIR = 8
+MAX_PATHS_THROUGH = 250_000
 _SPAN = ("count(*) as n_txns", "min(txn_ts) as first_ts", "max(txn_ts) as last_ts")
 
 
-def account_pairs(edges: DataFrame) -> DataFrame:
-    """Collapse edges into directed pairs with their count, time span and dollars paid."""
-    return aggregate(edges, PAIR_KEY, *_SPAN, "sum(amount_paid_usd) as usd_paid")
+def account_pairs(edges: DataFrame, *measures: str) -> DataFrame:
+    """Collapse edges into directed pairs with their count, time span and dollars paid.
+
+    Further ``measures`` are taken in the same pass.
+    """
+    return aggregate(edges, PAIR_KEY, *_SPAN, "sum(amount_paid_usd) as usd_paid", *measures)
 
 
 def pair_spans(payments: DataFrame) -> DataFrame:
@@ -41,10 +49,35 @@ def account_degrees(pairs: DataFrame) -> DataFrame:
     )
 
 
-def with_degrees(pairs: DataFrame) -> DataFrame:
-    """Stored pairs with the degrees of both ends, which let path searches steer around hubs."""
-    degrees = materialize(account_degrees(pairs), "degrees")
+def with_degrees(pairs: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+    """Stored pairs with ``from_in``, ``from_out``, ``to_in`` and ``to_out``, their ends' degrees."""
+    if degrees is None:
+        degrees = materialize(account_degrees(pairs), "degrees")
     for end in ("from", "to"):
         named = degrees.toDF(f"{end}_account_key", f"{end}_in", f"{end}_out")
         pairs = pairs.join(named, f"{end}_account_key")
     return materialize(pairs, "pairs-with-degrees")
+
+
+class PairGraph(NamedTuple):
+    """Stored pairs ready for path searches. If there are hubs, they come :func:`with_degrees`."""
+
+    pairs: DataFrame
+    has_hubs: bool
+
+
+def pair_graph(pairs: DataFrame, max_paths_through: int = MAX_PATHS_THROUGH) -> PairGraph:
+    """Count the two-hop paths of stored pairs, to learn whether searches must steer around hubs.
+
+    Listing all such paths is the cheapest search only while there are few of them per pair, and
+    no more through any one account than one task handles with ease.
+    """
+    degrees, paths = materialize_measured(
+        account_degrees(pairs),
+        "degrees",
+        per_pair="coalesce(sum(double(n_in) * n_out) / sum(n_out), 0)",
+        most_through_one="coalesce(max(double(n_in) * n_out), 0)",
+    )
+    if paths["per_pair"] <= MAX_PATHS_PER_PAIR and paths["most_through_one"] <= max_paths_through:
+        return PairGraph(pairs, has_hubs=False)
+    return PairGraph(with_degrees(pairs, degrees), has_hubs=True)

@@ -5,42 +5,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import hours_after
-from payrisk.functions.frames import aggregate, first_per_group, lookup
+from payrisk.functions.frames import aggregate, first_per_group, hot_join
+from payrisk.operators.pairs import PairGraph
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
 
 ROUTE_KEY = ("source_key", "sink_key")
+_PATH_KEY = (*ROUTE_KEY, "intermediary_key")
 
 
-def scatter_gather(graph: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every two-hop path of each route with ``k`` or more intermediaries.
+def scatter_gather(graph: PairGraph, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every two-hop path of each route that has ``scatter_gather_k`` or more intermediaries.
 
-    ``graph`` holds the pairs with degrees. Listing all two-hop paths would combine each sender of
-    a hub with each of its receivers. But the least busy of a route's ``k`` intermediaries cannot be
-    among the ``k - 1`` busiest of its source, nor of its sink. So routes are discovered through
-    quiet intermediaries only, and the few busy ones are then checked route by route. This is the
-    prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006); it loses nothing.
+    The second pair of a path must end after the first begins, and begin at most one window after
+    the first ends. The different paths of a route need not be close in time.
     """
     k = settings.scatter_gather_k
-    scatters = graph.where(f"from_out >= {k} and to_out > 0").selectExpr(
+    is_path = (
+        "source_key <> sink_key and gather_last >= scatter_first"
+        f" and gather_first <= {hours_after('scatter_last', settings.graph_window_hours)}"
+    )
+    if graph.has_hubs and k > 1:
+        hops = _hops_around_hubs(graph.pairs, k, is_path)
+    else:
+        hops = _scatters(graph.pairs).join(_gathers(graph.pairs), "intermediary_key")
+    start = "least(scatter_first, gather_first) as start_ts"
+    paths = materialize(hops.where(is_path).selectExpr(*_PATH_KEY, start), "route-paths")
+    widths = aggregate(paths, ROUTE_KEY, "count(*) as n_intermediaries")
+    routes = materialize(widths.where(f"n_intermediaries >= {k}"), "routes")
+    return paths.join(routes, list(ROUTE_KEY)).select(*_PATH_KEY, "n_intermediaries", "start_ts")
+
+
+def _scatters(pairs: DataFrame, *extra: str) -> DataFrame:
+    return pairs.selectExpr(
         "from_account_key as source_key",
         "to_account_key as intermediary_key",
-        "double(to_in) * to_out as traffic",
         "first_ts as scatter_first",
         "last_ts as scatter_last",
+        *extra,
     )
-    gathers = graph.where(f"to_in >= {k} and from_in > 0").selectExpr(
+
+
+def _gathers(pairs: DataFrame, *extra: str) -> DataFrame:
+    return pairs.selectExpr(
         "to_account_key as sink_key",
         "from_account_key as intermediary_key",
-        "double(from_in) * from_out as traffic",
         "first_ts as gather_first",
         "last_ts as gather_last",
+        *extra,
     )
-    is_path = (
-        "source_key <> sink_key and gather_last >= scatter_first"
-        f" and gather_first <= {hours_after('scatter_last', settings.graph_window_hours)}"
-    )
 
+
+def _hops_around_hubs(pairs: DataFrame, k: int, is_path: str) -> DataFrame:
+    """The two hops of every path of a possible route, without pairing a hub's counterparties.
+
+    The least busy of a route's ``k`` intermediaries cannot be among the ``k - 1`` busiest of its
+    source, nor of its sink. So routes are discovered through quiet intermediaries only, and the few
+    busy ones are then checked route by route. This is the prefix filter of set-similarity joins
+    (Chaudhuri, Ganti and Kaushik, 2006); it loses nothing.
+    """
+    scatters = _scatters(
+        pairs.where(f"from_out >= {k} and to_out > 0"), "double(to_in) * to_out as traffic"
+    )
+    gathers = _gathers(
+        pairs.where(f"to_in >= {k} and from_in > 0"), "double(from_in) * from_out as traffic"
+    )
     quiet_paths = (
         _quiet_hops(scatters, "source_key", k - 1)
         .join(_quiet_hops(gathers, "sink_key", k - 1), "intermediary_key")
@@ -50,21 +79,11 @@ def scatter_gather(graph: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     # every shared intermediary that the quiet paths miss.
     missed = "least(source_key_busiest, sink_key_busiest).intermediary_key"
     candidates = quiet_paths.selectExpr(
-        *ROUTE_KEY,
-        f"explode(array_append(coalesce({missed}, array()), intermediary_key)) as intermediary_key",
+        *ROUTE_KEY, f"explode(array_append({missed}, intermediary_key)) as intermediary_key"
     ).distinct()
-    paths = materialize(
-        candidates.join(scatters, ["source_key", "intermediary_key"])
-        .join(gathers, ["sink_key", "intermediary_key"])
-        .where(is_path)
-        .selectExpr(
-            *ROUTE_KEY, "intermediary_key", "least(scatter_first, gather_first) as start_ts"
-        ),
-        "route-paths",
+    return candidates.join(scatters, ["source_key", "intermediary_key"]).join(
+        gathers, ["sink_key", "intermediary_key"]
     )
-    widths = aggregate(paths, ROUTE_KEY, "count(*) as n_intermediaries")
-    routes = lookup(paths, widths.where(f"n_intermediaries >= {k}"), ROUTE_KEY)
-    return routes.select(*ROUTE_KEY, "intermediary_key", "n_intermediaries", "start_ts")
 
 
 def _quiet_hops(hops: DataFrame, end: str, set_aside: int) -> DataFrame:
@@ -72,5 +91,4 @@ def _quiet_hops(hops: DataFrame, end: str, set_aside: int) -> DataFrame:
     entry, busiest = "struct(traffic, intermediary_key)", f"{end}_busiest"
     top = first_per_group(hops, [end], "traffic desc, intermediary_key desc", set_aside)
     lists = aggregate(top, [end], f"sort_array(collect_list({entry})) as {busiest}")
-    listed = lookup(hops, lists, [end], "left")
-    return listed.where(f"{busiest} is null or {entry} < {busiest}[0]").drop("traffic")
+    return hot_join(hops, lists, [end]).where(f"{entry} < {busiest}[0]").drop("traffic")

@@ -12,6 +12,7 @@ from payrisk.functions.expressions import bigint, double, names_where, ratio
 from payrisk.functions.frames import aggregate
 from payrisk.functions.quantiles import count_quantile
 from payrisk.operators.timeline import (
+    MINUTE_KEY,
     account_timeline,
     both_legs,
     payment_conditions,
@@ -48,10 +49,9 @@ def cross_currency(edges: DataFrame) -> DataFrame:
 
 def screening_hits(edges: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per edge and rule that flags it, for the three rules that need no history."""
-    conditions = payment_conditions(settings)
-    return edges.where(" or ".join(f"({test})" for test in conditions.values())).selectExpr(
+    return _once_per_rule(edges, payment_conditions(settings)).selectExpr(
         "txn_id",
-        f"explode({names_where(conditions)}) as rule_name",
+        "signal as rule_name",
         "txn_ts",
         "from_account_key",
         "to_account_key",
@@ -114,22 +114,38 @@ def high_velocity(edges: DataFrame, timeline: DataFrame, limit: int | None) -> D
     return hits.selectExpr(*_HIT, "n_out_24h", f"{bigint(limit)} as velocity_threshold")
 
 
+def shared_timeline(edges: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """A timeline for all three rules, slimmed down for storing.
+
+    Minutes in which an account only receives are left out, and sums are kept only for hits.
+    """
+    sums = {
+        "usd_24h": _is_structuring(settings),
+        "in_usd_48h": _is_passing_through(settings),
+        "out_usd_48h": _is_passing_through(settings),
+    }
+    sending = account_timeline(both_legs(edges), settings).where("n_txns_out > 0")
+    return sending.selectExpr(
+        *MINUTE_KEY,
+        "n_txns_out",
+        "n_out_24h",
+        "n_split",
+        "n_txns_24h",
+        *(f"if({is_hit}, {name}, null) as {name}" for name, is_hit in sums.items()),
+    )
+
+
 def payment_flags(
     edges: DataFrame, timeline: DataFrame, limit: int | None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every edge with one boolean per rule, from a single join to the flagged minutes."""
-    by_payment = payment_conditions(settings)
-    by_minute = {
-        rule: condition
-        for rule, condition in minute_conditions(limit, settings).items()
-        if rule not in by_payment
-    }
+    by_minute = _minute_conditions(limit, settings)
     flagged = timeline.selectExpr(
-        "account_key", "txn_ts", *(f"{test} as {rule}" for rule, test in by_minute.items())
+        *MINUTE_KEY, *(f"{test} as {rule}" for rule, test in by_minute.items())
     ).where(" or ".join(by_minute))
     flags = {
         **{rule: rule for rule in by_minute},
-        **by_payment,
+        **payment_conditions(settings),
         "structuring_24h": f"structuring_24h and {split_condition(settings)}",
     }
     return _sent_during(edges, flagged, "left").selectExpr(
@@ -146,15 +162,46 @@ def payment_flags(
 
 def flagged_payments(flags: DataFrame) -> DataFrame:
     """The rows of :func:`payment_flags`, once for each ``signal`` that they raise."""
-    conditions = {rule: f"flag_{rule}" for rule in RULES}
-    flagged = flags.where(" or ".join(conditions.values()))
+    return _once_per_rule(flags, {rule: f"flag_{rule}" for rule in RULES})
+
+
+def flagged_minutes(
+    timeline: DataFrame, limit: int | None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The account, minute and ``signal`` of every hit of the three rules that look back."""
+    hits = _once_per_rule(timeline, _minute_conditions(limit, settings))
+    return hits.select(*MINUTE_KEY, "signal")
+
+
+def screening_verdicts(settings: Settings = DEFAULTS) -> list[str]:
+    """Aggregates over edges that tell whether each of the three history-free rules flags any."""
+    return [f"bool_or({test}) as {rule}" for rule, test in payment_conditions(settings).items()]
+
+
+def sender_verdicts(timeline: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """:func:`sender_peaks`, and whether the other two rules that look back flag any payment."""
+    return aggregate(
+        timeline,
+        ["account_key"],
+        "max(n_out_24h) as peak_out_24h",
+        f"bool_or({_is_structuring(settings)}) as structuring_24h",
+        f"bool_or({_is_passing_through(settings)}) as pass_through",
+    )
+
+
+def rule_signals(verdicts: DataFrame, sender: str) -> DataFrame:
+    """``account_key`` and ``signal`` for each true value in a column that is named after a rule."""
+    hits = _once_per_rule(verdicts, {rule: rule for rule in RULES if rule in verdicts.columns})
+    return hits.selectExpr(f"{sender} as account_key", "signal")
+
+
+def _once_per_rule(rows: DataFrame, conditions: dict[str, str]) -> DataFrame:
+    flagged = rows.where(" or ".join(f"({test})" for test in conditions.values()))
     return flagged.selectExpr("*", f"explode({names_where(conditions)}) as signal")
 
 
-def minute_conditions(limit: int | None, settings: Settings = DEFAULTS) -> dict[str, str]:
-    """For each rule, the condition that it flags a payment sent in a minute of the timeline."""
+def _minute_conditions(limit: int | None, settings: Settings) -> dict[str, str]:
     return {
-        **{rule: f"n_{rule} > 0" for rule in payment_conditions(settings)},
         "structuring_24h": _is_structuring(settings),
         "pass_through": _is_passing_through(settings),
         "high_velocity": is_too_fast(limit),

@@ -7,16 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.expressions import bigint, names_where
 from payrisk.functions.frames import aggregate, union
-from payrisk.functions.numbering import number_rows
-from payrisk.operators.rules import minute_conditions
-from payrisk.operators.timeline import both_legs, leg_measures
+from payrisk.functions.numbering import first_rows, number_rows
+from payrisk.operators.pairs import account_pairs
+from payrisk.operators.rules import screening_verdicts
+from payrisk.operators.timeline import both_legs
 from payrisk.settings import DEFAULTS, Settings
-from payrisk.signals import DEFAULT_WEIGHTS, FLAG_COLUMNS, RULES, SIGNALS
+from payrisk.signals import DEFAULT_WEIGHTS, FLAG_COLUMNS, SIGNALS
 
 TOTALS = ("n_txns_out", "n_txns_in", "usd_out", "usd_in")
 ACTIVITY_COLUMNS = (*TOTALS, "is_laundering_account")
@@ -24,6 +24,9 @@ ACTIVITY_COLUMNS = (*TOTALS, "is_laundering_account")
 # Rounded to cents, so that the order in which amounts were added breaks no tie.
 VOLUME = "round(usd_out + usd_in, 2)"
 
+# Riskiest first, as ascending sort keys.
+RISK_ORDER = ("-risk_score", "-n_flag_types", f"-{VOLUME}", "account_key")
+
 # The columns of each typology's findings that name an account raising its signal.
 _ROLES = {
     "fan_out": ("account_key",),
@@ -33,42 +36,32 @@ _ROLES = {
     "cycle_3": ("account_a", "account_b", "account_c"),
     "scatter_gather": ("source_key", "sink_key", "intermediary_key"),
 }
+_FLAGS = [f"int(getbit(coalesce(raised, 0), {bit})) as {f}" for bit, f in enumerate(FLAG_COLUMNS)]
 
 
-def account_activity(edges: DataFrame) -> DataFrame:
-    """What each active account sent and received, and whether it touched an illicit payment."""
-    measures = leg_measures()
-    return aggregate(
-        both_legs(edges),
-        ["account_key"],
-        *(f"{measures[name]} as {name}" for name in TOTALS),
-        f"{measures['n_illicit']} > 0 as is_laundering_account",
+def pair_totals(edges: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The pairs, with all else that scoring needs to know about edges apart from their timing."""
+    return account_pairs(
+        edges,
+        "sum(amount_received_usd) as usd_received",
+        "count_if(is_laundering = 1) as n_illicit",
+        *screening_verdicts(settings),
     )
 
 
-def account_profile(timeline: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """:func:`account_activity`, the velocity peak and the other rules' verdicts per account.
-
-    Scoring needs no more than this, so the flagged payments themselves are never listed.
-    """
-    verdicts = minute_conditions(None, settings)
-    del verdicts["high_velocity"]
+def account_activity(totals: DataFrame) -> DataFrame:
+    """From :func:`pair_totals`: what each active account moved, and whether any of it is illicit."""
     return aggregate(
-        timeline,
+        both_legs(totals),
         ["account_key"],
-        *(f"sum({name}) as {name}" for name in TOTALS),
-        "sum(n_illicit) > 0 as is_laundering_account",
-        "max(n_out_24h) as peak_out_24h",
-        *(f"bool_or({condition}) as {rule}" for rule, condition in verdicts.items()),
+        "sum(if(sent, n_txns, 0)) as n_txns_out",
+        "sum(if(sent, 0, n_txns)) as n_txns_in",
+        "sum(if(sent, coalesce(usd_paid, 0), 0)) as usd_out",
+        "sum(if(sent, 0, coalesce(usd_received, 0))) as usd_in",
+        "bool_or(n_illicit > 0) as is_laundering_account",
     )
 
 
-def profile_signals(profile: DataFrame, limit: int | None) -> DataFrame:
-    """``account_key`` and ``signal`` for every rule that an :func:`account_profile` row trips."""
-    verdicts = {rule: rule for rule in RULES} | {"high_velocity": f"peak_out_24h > {bigint(limit)}"}
-    return profile.selectExpr("account_key", f"explode({names_where(verdicts)}) as signal")
-
-
 def network_signals(findings: Mapping[str, DataFrame]) -> DataFrame:
     """``account_key`` and ``signal`` for every role in the findings of the named typologies."""
     return union(
@@ -81,17 +74,19 @@ def network_signals(findings: Mapping[str, DataFrame]) -> DataFrame:
 
 def signal_flags(signals: DataFrame) -> DataFrame:
     """Twelve 0/1 columns for each account that has a signal; repeated hits add nothing."""
-    flags = (f"max(int(signal = '{signal}')) as f_{signal}" for signal in SIGNALS)
-    return aggregate(signals, ["account_key"], *flags)
+    return _raised(signals).selectExpr("account_key", *_FLAGS)
 
 
 def account_flags(activity: DataFrame, signals: DataFrame) -> DataFrame:
     """Every active account with its twelve flags, all 0 if it has no signal, and its activity."""
-    return activity.join(signal_flags(signals), "account_key", "left").selectExpr(
-        "account_key",
-        *(f"coalesce({flag}, 0) as {flag}" for flag in FLAG_COLUMNS),
-        *ACTIVITY_COLUMNS,
-    )
+    accounts = activity.join(_raised(signals), "account_key", "left")
+    return accounts.selectExpr("account_key", *_FLAGS, *ACTIVITY_COLUMNS)
+
+
+def _raised(signals: DataFrame) -> DataFrame:
+    """Each account's signals as one bit apiece, so that a single number is shuffled."""
+    bits = " ".join(f"when '{signal}' then {1 << bit}" for bit, signal in enumerate(SIGNALS))
+    return aggregate(signals, ["account_key"], f"bit_or(case signal {bits} end) as raised")
 
 
 def weighted_score(weights: Mapping[str, int]) -> str:
@@ -110,21 +105,14 @@ def risk_scores(flags: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def risk_order() -> list[Column]:
-    """Riskiest first: by score, number of signals and volume, and last by key."""
-    return [F.desc("risk_score"), F.desc("n_flag_types"), F.desc(F.expr(VOLUME)), F.asc("account_key")]
-
-
 def account_risk(scores: DataFrame) -> DataFrame:
     """Give every scored account its unique ``risk_rank``."""
-    return number_rows(scores, risk_order(), "risk_rank")
+    return number_rows(scores, RISK_ORDER, "risk_rank")
 
 
 def riskiest(scores: DataFrame, count: int) -> DataFrame:
     """The first ``count`` rows of :func:`account_risk`, without ranking all the others."""
-    top = scores.drop("risk_rank").orderBy(*risk_order()).limit(count)
-    rank = F.row_number().over(Window.orderBy(*risk_order())).cast("bigint")
-    return top.select(rank.alias("risk_rank"), "*")
+    return first_rows(scores.drop("risk_rank"), RISK_ORDER, "risk_rank", count)
 
 
 def is_alert(settings: Settings = DEFAULTS) -> str:

@@ -16,6 +16,7 @@ from payrisk.functions.trailing import Trailing, trailing_totals
 from payrisk.settings import DEFAULTS, Settings
 
 MINUTE_KEY = ("account_key", "txn_ts")
+RULE_MEASURES = ("n_txns_out", "usd_out", "usd_in", "n_split", "usd_split")
 
 
 def payment_conditions(settings: Settings = DEFAULTS) -> dict[str, str]:
@@ -58,22 +59,17 @@ def leg_measures(settings: Settings = DEFAULTS) -> dict[str, str]:
         "n_txns_in": "count_if(not sent)",
         "usd_out": "sum(if(sent, coalesce(amount_paid_usd, 0), 0))",
         "usd_in": "sum(if(sent, 0, coalesce(amount_received_usd, 0)))",
-        "n_illicit": "count_if(is_laundering = 1)",
         "n_split": f"count_if({split})",
         "usd_split": f"sum(if({split}, amount_paid_usd, 0))",
-        **{
-            f"n_{rule}": f"count_if(sent and {condition})"
-            for rule, condition in payment_conditions(settings).items()
-        },
     }
 
 
 def account_minutes(
-    legs: DataFrame, settings: Settings = DEFAULTS, measures: Sequence[str] | None = None
+    legs: DataFrame, settings: Settings = DEFAULTS, measures: Sequence[str] = RULE_MEASURES
 ) -> DataFrame:
-    """One row per account and minute, with the named :func:`leg_measures` or all of them."""
+    """One row per account and minute, with the named :func:`leg_measures`."""
     known = leg_measures(settings)
-    return aggregate(legs, MINUTE_KEY, *(f"{known[name]} as {name}" for name in measures or known))
+    return aggregate(legs, MINUTE_KEY, *(f"{known[name]} as {name}" for name in measures))
 
 
 def combine_minutes(parts: DataFrame) -> DataFrame:
@@ -96,7 +92,7 @@ def with_trailing_totals(minutes: DataFrame, settings: Settings = DEFAULTS) -> D
 
 
 def account_timeline(
-    legs: DataFrame, settings: Settings = DEFAULTS, measures: Sequence[str] | None = None
+    legs: DataFrame, settings: Settings = DEFAULTS, measures: Sequence[str] = RULE_MEASURES
 ) -> DataFrame:
-    """:func:`account_minutes` with their trailing totals: two shuffles serve all six rules."""
+    """:func:`account_minutes` with their trailing totals: two shuffles serve three rules."""
     return with_trailing_totals(account_minutes(legs, settings, measures), settings)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 from collections.abc import Callable, Iterable
 from typing import Any
@@ -99,12 +97,12 @@ class Build(Run):
         super().__init__(inputs, settings)
         self.output_dir = output_dir
         self.written: list[str] = []
-        self._kept = {"timeline", "fan_bursts"}
+        self._kept = {"timeline", "pair_totals", "fan_bursts", "account_activity"}
         self._stored = StoredTables(self.spark, output_dir)
         generation = Location(self.spark, f"{output_dir}/_generation")
         if refresh or not generation.exists():
             generation.write_text(uuid4().hex)
-        self._origin = [generation.read_text(), *inputs.signature()]
+        self._origin = f"{generation.read_text()} {inputs.signature()}"
 
     def make(self, targets: Iterable[str] = STAGES, stop_after: str | None = None) -> Build:
         """Finish the given stages or tables, and any unfinished ones that they read.
@@ -130,7 +128,8 @@ class Build(Run):
         if name not in _STAGE_OF:
             return super()._produce(name, compute)
         path = self._stored.path(name)
-        marker = Location(self.spark, f"{path}/{_MARKER}{self._fingerprint(name)}")
+        fingerprint = self.settings.fingerprint(_SHAPED_BY[_STAGE_OF[name]], salt=self._origin)
+        marker = Location(self.spark, f"{path}/{_MARKER}{fingerprint}")
         if marker.exists():
             log.info("keeping %s", name)
             return getattr(self._stored, name)
@@ -142,11 +141,6 @@ class Build(Run):
         log.info("stored %s", name)
         return stored
 
-    def _fingerprint(self, table: str) -> str:
-        shaping = self.settings.of_stages(_SHAPED_BY[_STAGE_OF[table]])
-        described = json.dumps([self._origin, shaping], sort_keys=True, default=str)
-        return hashlib.sha256(described.encode()).hexdigest()[:16]
-
     # Where a run takes short cuts, the build reads the tables it has stored anyway.
 
     @once
@@ -155,19 +149,11 @@ class Build(Run):
         return self.stage_payments
 
     @once
-    def velocity_limit(self) -> int | None:
-        """The run's own velocity threshold."""
-        return rules.velocity_limit(rules.sender_peaks(self.timeline), self.settings)
-
-    @once
-    def account_flags(self) -> DataFrame:
-        """Flags and activity from the stored payment flags, typologies and edges."""
+    def signals(self) -> DataFrame:
+        """Which account raises which signal, by the stored payment flags and typologies."""
         flags, findings = self.together("payment_flags", "findings")
-        signals = [
-            rules.flagged_payments(flags).selectExpr("from_account_key as account_key", "signal"),
-            scoring.network_signals(findings),
-        ]
-        return scoring.account_flags(scoring.account_activity(self.payment_edges), union(signals))
+        hits = rules.flagged_payments(flags).selectExpr("from_account_key as account_key", "signal")
+        return union([hits, scoring.network_signals(findings)])
 
     @once
     def scores(self) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from concurrent.futures import Future
 from functools import partial, wraps
-from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from payrisk.functions.expressions import bigint
 from payrisk.functions.frames import concurrently, union
 from payrisk.operators import (
     attempts,
@@ -24,7 +25,6 @@ from payrisk.operators import (
     scoring,
     staging,
 )
-from payrisk.operators.timeline import account_timeline, both_legs
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import NETWORK_SIGNALS
 from payrisk.sources.inputs import RawInputs
@@ -34,14 +34,14 @@ from payrisk.sources.scratch import materialize
 _REUSED = (
     "payments",
     "stage_attempts",
-    "account_profile",
-    "account_pairs",
+    "sender_verdicts",
+    "pair_totals",
     "fan_bursts",
     "gather_scatter",
     "cycle_2",
     "cycle_3",
+    "account_activity",
     "scores",
-    "alerts",
 )
 
 
@@ -64,15 +64,18 @@ class Run:
         self.inputs = inputs
         self.settings = settings
         self._kept = {*_REUSED, *keep}
-        self._results: dict[str, Any] = {}
-        self._locks: dict[str, Lock] = {}
+        self._results: dict[str, Future] = {}
 
     def result(self, name: str, compute: Callable[[], Any]) -> Any:
-        """The result called ``name``, computed now unless it is already known."""
-        with self._locks.setdefault(name, Lock()):
-            if name not in self._results:
-                self._results[name] = self._produce(name, compute)
-            return self._results[name]
+        """The result called ``name``. The first to ask computes it; all others share its fate."""
+        mine: Future = Future()
+        if self._results.setdefault(name, mine) is mine:
+            try:
+                mine.set_result(self._produce(name, compute))
+            except BaseException as failure:
+                mine.set_exception(failure)
+                raise
+        return self._results[name].result()
 
     def _produce(self, name: str, compute: Callable[[], Any]) -> Any:
         return materialize(compute(), name) if name in self._kept else compute()
@@ -85,7 +88,8 @@ class Run:
         """A run under changed settings that shares this run's staged payments and rates."""
         other = Run(self.inputs, self.settings.changed(**changes))
         shared = ["payments"] if "base_currency" in changes else ["payments", "payments_usd"]
-        other._results.update({name: getattr(self, name) for name in shared})
+        self.together(*shared)
+        other._results.update({name: self._results[name] for name in shared})
         return other
 
     # Staging
@@ -169,18 +173,18 @@ class Run:
 
     @once
     def timeline(self) -> DataFrame:
-        """Every account's minutes with their trailing totals."""
-        return account_timeline(both_legs(self.payment_edges), self.settings)
+        """The minutes in which accounts send, with their trailing totals."""
+        return rules.shared_timeline(self.payment_edges, self.settings)
 
     @once
-    def account_profile(self) -> DataFrame:
-        """Every account's activity, velocity peak and rule verdicts."""
-        return scoring.account_profile(self.timeline, self.settings)
+    def sender_verdicts(self) -> DataFrame:
+        """Every sender's velocity peak, and whether it splits sums or passes money through."""
+        return rules.sender_verdicts(self.timeline, self.settings)
 
     @once
     def velocity_limit(self) -> int | None:
         """The run's own velocity threshold."""
-        return rules.velocity_limit(self.account_profile, self.settings)
+        return rules.velocity_limit(self.sender_verdicts, self.settings)
 
     @once
     def structuring_band(self) -> DataFrame:
@@ -220,15 +224,20 @@ class Run:
 
     # Network typologies
 
+    @once
+    def pair_totals(self) -> DataFrame:
+        """The edges summed up by pair, in one pass for the graph and for scoring."""
+        return scoring.pair_totals(self.payment_edges, self.settings)
+
     @once
     def account_pairs(self) -> DataFrame:
         """The pair graph."""
-        return pairs.account_pairs(self.payment_edges)
+        return self.pair_totals.select(*pairs.PAIR_COLUMNS)
 
     @once
-    def graph(self) -> DataFrame:
-        """The pairs with the degrees of both ends."""
-        return pairs.with_degrees(self.account_pairs)
+    def graph(self) -> pairs.PairGraph:
+        """The pairs, prepared for path searches."""
+        return pairs.pair_graph(self.account_pairs)
 
     @once
     def fan_bursts(self) -> DataFrame:
@@ -273,16 +282,29 @@ class Run:
     # Scoring and evidence
 
     @once
-    def account_flags(self) -> DataFrame:
-        """Every active account with its twelve flags and its activity."""
+    def account_activity(self) -> DataFrame:
+        """What every active account sent and received."""
+        return scoring.account_activity(self.pair_totals)
+
+    @once
+    def signals(self) -> DataFrame:
+        """Which account raises which signal, found without listing the payments behind it."""
         limit, findings = self.together("velocity_limit", "findings")
         shapes = {name: rows for name, rows in findings.items() if name not in fans.FAN_ENDS}
-        signals = [
-            scoring.profile_signals(self.account_profile, limit),
-            self.fan_bursts.selectExpr("account_key", "detector as signal"),
-            scoring.network_signals(shapes),
-        ]
-        return scoring.account_flags(self.account_profile, union(signals))
+        too_fast = f"peak_out_24h > {bigint(limit)} as high_velocity"
+        return union(
+            [
+                rules.rule_signals(self.pair_totals, "from_account_key"),
+                rules.rule_signals(self.sender_verdicts.selectExpr("*", too_fast), "account_key"),
+                self.fan_bursts.selectExpr("account_key", "detector as signal"),
+                scoring.network_signals(shapes),
+            ]
+        )
+
+    @once
+    def account_flags(self) -> DataFrame:
+        """Every active account with its twelve flags and its activity."""
+        return scoring.account_flags(*self.together("account_activity", "signals"))
 
     @once
     def scores(self) -> DataFrame:

@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every active account sent and received, and whether it touched laundering."""
-    return scoring.account_activity(read_edges(spark, data_dir))
+    return scoring.account_activity(scoring.pair_totals(read_edges(spark, data_dir)))
 
 
 def account_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ SAMPLED = DEFAULTS.changed(sample_rows=500_000)
 # Weight moved from the two weakest rules to two-account loops.
 REWEIGHTED = DEFAULTS.changed(weights={"round_amount": 0, "cross_currency": 0, "cycle_2": 2})
 
+_UP_TO_RANKING = ("rules", "network", "account_risk")
 _RANKING = ("account_key", "risk_rank", "risk_score", "n_flag_types")
 
 
@@ -43,7 +44,7 @@ def retuned_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = RETUNED
 ) -> DataFrame:
     """The stored ranking, rebuilt under changed scope, thresholds and weights."""
-    risk = open_build(spark, data_dir, output_dir, settings).account_risk
+    risk = open_build(spark, data_dir, output_dir, settings).make(_UP_TO_RANKING).account_risk
     return risk.select(*_RANKING, *FLAG_COLUMNS, "n_txns_out", "n_txns_in")
 
 
@@ -51,7 +52,7 @@ def sampled_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SAMPLED
 ) -> DataFrame:
     """The stored ranking of a seeded sample, whose edges are stored once for all detectors."""
-    risk = open_build(spark, data_dir, output_dir, settings).account_risk
+    risk = open_build(spark, data_dir, output_dir, settings).make(_UP_TO_RANKING).account_risk
     return risk.select(*_RANKING, "n_txns_out", "n_txns_in")
 
 

@@ -52,7 +52,7 @@ def cycle_2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cycle_3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed loops of three accounts that are active at about the same time."""
-    return cycles.cycle_3(pairs.with_degrees(materialize(account_pairs(spark, data_dir), "pairs")))
+    return cycles.cycle_3(pairs.pair_graph(materialize(account_pairs(spark, data_dir), "pairs")))
 
 
 def long_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def payment_timed_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_gather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes on which several intermediaries carry money from one source to one sink."""
-    graph = pairs.with_degrees(materialize(_pair_spans(spark, data_dir), "pairs"))
+    graph = pairs.pair_graph(materialize(_pair_spans(spark, data_dir), "pairs"))
     return routes.scatter_gather(graph)
 
 

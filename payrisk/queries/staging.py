@@ -92,14 +92,14 @@ def payment_sample(
 
 def attempt_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of a labelled attempt, linked to the payments it describes."""
-    run = open_run(spark, data_dir)
-    return attempts.attempt_payments(run.stage_attempts, run.stage_payments)
+    lines = open_run(spark, data_dir).stage_attempts
+    return attempts.attempt_payments(lines, read_payments(spark, data_dir))
 
 
 def attempt_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempt lines that match no payment or several, are lawful or have an unknown typology."""
-    run = open_run(spark, data_dir)
-    return attempts.attempt_line_faults(run.stage_attempts, run.stage_payments)
+    lines = open_run(spark, data_dir).stage_attempts
+    return attempts.attempt_line_faults(lines, read_payments(spark, data_dir))
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, fields, replace
 from datetime import datetime
@@ -110,13 +112,15 @@ class Settings:
         weights = {**self.weights, **changes.pop("weights", {})}
         return replace(self, weights=weights, **changes)
 
-    def of_stages(self, stages: Collection[str]) -> dict[str, Any]:
-        """The settings that the given build stages introduce."""
-        return {
+    def fingerprint(self, stages: Collection[str] | None = None, salt: str = "") -> str:
+        """A short digest of the settings that the given build stages introduce, or of all."""
+        values = {
             setting.name: getattr(self, setting.name)
             for setting in fields(self)
-            if setting.metadata["stage"] in stages
+            if stages is None or setting.metadata["stage"] in stages
         }
+        described = json.dumps([salt, values], sort_keys=True, default=str)
+        return hashlib.sha256(described.encode()).hexdigest()[:16]
 
 
 def _zoneless(value: datetime | str | None) -> datetime | None:

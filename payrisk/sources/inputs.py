@@ -27,8 +27,8 @@ class RawInputs(Protocol):
     def attempt_lines(self) -> DataFrame:
         """The labelled attempts, as a gap-free ``file_line`` and the ``line``."""
 
-    def signature(self) -> list[str]:
-        """Values that change when the delivery does."""
+    def signature(self) -> str:
+        """Text that changes when the delivery does."""
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class RawFiles:
             return small_table(self.spark, [], "file_line bigint, line string")
         return text_files.read_numbered_lines(self.spark, path)
 
-    def signature(self) -> list[str]:
+    def signature(self) -> str:
         names = (self.payments_name, self.accounts_name, self.attempts_name)
         return _signature(self.spark, self.folder, names)
 
@@ -96,11 +96,15 @@ class RawTables:
         """Analysts' decisions on accounts."""
         return self.table("case_reviews")
 
-    def signature(self) -> list[str]:
+    def signature(self) -> str:
         names = ("raw_payments.parquet", "raw_accounts.parquet", "attempt_lines.parquet")
         return _signature(self.spark, self.folder, names)
 
 
-def _signature(spark: SparkSession, folder: str, names: tuple[str, ...]) -> list[str]:
-    paths = [f"{folder.rstrip('/')}/{name}" for name in names]
-    return [f"{path}: {Location(spark, path).signature()}" for path in paths]
+def _signature(spark: SparkSession, folder: str, names: tuple[str, ...]) -> str:
+    """A digest of every file's path, size and time of change. No content is read."""
+    paths = [f"{folder}/{name}" for name in names if Location(spark, f"{folder}/{name}").exists()]
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds none of {', '.join(names)}")
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()[0][0])

@@ -23,14 +23,6 @@ class Location:
         """The paths that match this one as a glob pattern."""
         return [found.getPath().toString() for found in self._fs.globStatus(self._path) or ()]
 
-    def signature(self) -> str:
-        """Text that changes when the file is rewritten or the folder gains or loses data."""
-        if not self.exists():
-            return "absent"
-        content = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
-        return f"{content.getFileCount()} files, {content.getLength()} bytes, at {modified}"
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

@@ -8,6 +8,9 @@ Everything lives in one folder per application, which is removed when the applic
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 
 from payrisk.sources.location import OwnFolder
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only local mode may fall back to a temporary one."""
@@ -36,7 +41,22 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
 
 
 def _new_folder(spark: SparkSession, name: str) -> OwnFolder:
-    return OwnFolder(spark, _application_folder(spark, shared_folder(spark)), name)
+    return OwnFolder(spark, _scope.get() or _application_folder(spark, shared_folder(spark)), name)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends.
+
+    For work that stores its result elsewhere, such as each batch of a stream that never stops.
+    """
+    folder = _new_folder(spark, "scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -28,7 +28,7 @@ class CaseStatusMonitor(Monitor):
         """A review may be redelivered at any time, so the ids seen are kept without a watermark."""
         return arrivals.dropDuplicates(["review_id"])
 
-    def apply(self, batch: DataFrame, number: int) -> None:
+    def _apply(self, batch: DataFrame, number: int) -> None:
         reviews = self._landed(batch)
         arrived = counting_reviews(reviews)
         known = self._status.matching(arrived, number - 1)
