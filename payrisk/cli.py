@@ -207,6 +207,6 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--max-files", type=int, help="most files per batch")
 
     job = command(_job)
-    job.add_argument("name", choices=sorted(JOBS), metavar="NAME")
+    job.add_argument("name", choices=sorted(JOBS), metavar="NAME", help="one of: %(choices)s")
     job.add_argument("--input", required=True, help="folder of landed Parquet tables")
     return parser

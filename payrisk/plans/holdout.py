@@ -64,7 +64,7 @@ class Holdout:
 
     def baselines(self) -> DataFrame:
         """The four rankers in each period, at the number of alerts that the pinned cutoff gives."""
-        return _stacked(self.each(_baselines))
+        return _stacked(self.each(baselines_at_cutoff))
 
     def ablation(self) -> DataFrame:
         """What giving signals no weight does in each period."""
@@ -87,7 +87,7 @@ class Holdout:
         summary, baselines = concurrently(
             self.spark,
             lambda: materialize(self.summary(), "holdout-summary"),
-            lambda: self.each(_baselines),
+            lambda: self.each(baselines_at_cutoff),
         )
 
         def write(name: str) -> None:
@@ -141,7 +141,8 @@ def _stacked(periods: dict[str, DataFrame]) -> DataFrame:
     return union(rows.selectExpr(f"'{name}' as window_name", "*") for name, rows in periods.items())
 
 
-def _baselines(run: Run) -> DataFrame:
+def baselines_at_cutoff(run: Run) -> DataFrame:
+    """The four rankers at the number of alerts that a run's pinned cutoff gives."""
     budget = run.scores.where(scoring.is_alert(run.settings)).count()
     comparison = evaluation.baseline_comparison(run.scores, [budget])
     return comparison.select("ranker", "alert_budget", "tp", "precision")

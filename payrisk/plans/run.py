@@ -87,7 +87,7 @@ class Run:
     def variant(self, **changes: Any) -> Run:
         """A run under changed settings that shares this run's staged payments and rates."""
         other = Run(self.inputs, self.settings.changed(**changes))
-        shared = ["payments"] if "base_currency" in changes else ["payments", "payments_usd"]
+        shared = ["payments"] if "base_currency" in changes else ["payments", "converter"]
         self.together(*shared)
         other._results.update({name: self._results[name] for name in shared})
         return other
@@ -149,15 +149,25 @@ class Run:
         """The rates implied by all payments, whatever the scope of the run."""
         return currency.fx_rates(self.payments, self.settings)
 
+    @once
+    def converter(self) -> currency.Converter:
+        """Conversion at those rates."""
+        return currency.Converter(self.fx_rates)
+
     @once
     def payments_usd(self) -> DataFrame:
-        """All payments, converted."""
-        return currency.payments_usd(self.payments, self.fx_rates)
+        """The staged payments with their dollar amounts."""
+        return self.converter(self.stage_payments)
+
+    @once
+    def converted_payments(self) -> DataFrame:
+        """:attr:`payments` with their dollar amounts."""
+        return self.converter(self.payments)
 
     @once
     def scoped_payments(self) -> DataFrame:
         """The converted payments that detection runs on."""
-        return scope.in_scope(self.payments_usd, self.settings)
+        return scope.in_scope(self.converted_payments, self.settings)
 
     @once
     def payment_edges(self) -> DataFrame:

@@ -11,7 +11,7 @@ UNION ALL
 SELECT members[place], 'cycle_' || len(members), 'member', cycle_start_ts,
     (members || members)[place + 1], if(len(members) = 3, (members || members)[place + 2], NULL),
     if(len(members) = 2, n_txns, NULL), usd_paid
-FROM (SELECT *, generate_subscripts(members, 1) AS place FROM closed_walks WHERE len(members) <= 3)
+FROM (SELECT *, generate_subscripts(members, 1) AS place FROM closed_walks)
 UNION ALL
 SELECT unnest([source_key, sink_key]), 'scatter_gather', unnest(['source', 'sink']), min(start_ts),
     unnest([sink_key, source_key]), NULL, count(*), NULL

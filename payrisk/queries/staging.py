@@ -104,8 +104,8 @@ def attempt_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that sums up a delivery."""
-    staged = open_run(spark, data_dir).together("payments_usd", "stage_accounts", "stage_attempts")
-    return profiles.dataset_profile(*staged)
+    staged = ("converted_payments", "stage_accounts", "stage_attempts")
+    return profiles.dataset_profile(*open_run(spark, data_dir).together(*staged))
 
 
 def daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
