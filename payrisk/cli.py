@@ -141,11 +141,13 @@ def _accepted(target: Callable, offered: dict[str, Any]) -> dict[str, Any]:
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> RawInputs:
-    return RawTables(spark, args.input) if args.landed else RawFiles(spark, args.input, *args.names)
+    if args.landed:
+        return RawTables(spark, args.input)
+    return RawFiles(spark, args.input, *args.names, multiline=args.multiline)
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    values = json.loads(args.settings_file.read_text(encoding="utf-8")) if args.settings_file else {}
+    values = json.loads(args.settings_file.read_bytes()) if args.settings_file else {}
     for assignment in args.set:
         name, _, written = assignment.partition("=")
         try:
@@ -172,8 +174,13 @@ def _parser() -> argparse.ArgumentParser:
     )
     raw = argparse.ArgumentParser(add_help=False)
     raw.add_argument("--input", required=True, help="folder of the raw delivery")
-    raw.add_argument("--landed", action="store_true", help="it holds Parquet tables, not text files")
+    raw.add_argument("--landed", action="store_true", help="the input is Parquet tables")
     raw.add_argument("--names", nargs=3, default=[], metavar=("PAYMENTS", "ACCOUNTS", "ATTEMPTS"))
+    raw.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        help="whether quoted CSV fields span lines; found out by a scan unless given",
+    )
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = run.__name__.lstrip("_"), run.__doc__

@@ -88,9 +88,7 @@ def render_case_files(
         "count_if(evidence_class in ('transaction', 'network')) as n_items",
     ).selectExpr("*", f"greatest(n_items - {shown}, 0) as n_more")
 
-    listing = (
-        r"format_string('### %s\n\n%s\n\nItems not shown: %d', evidence_type, lines, n_more)"
-    )
+    listing = r"format_string('### %s\n\n%s\n\nItems not shown: %d', evidence_type, lines, n_more)"
     advice = ", ".join(f"'{signal}', {text(words)}" for signal, words in _GUIDANCE.items())
     guidance = f"concat('- ', evidence_type, ': ', map({advice})[evidence_type])"
     cases = aggregate(
@@ -122,6 +120,7 @@ def render_case_files(
 
 def _section(evidence_class: str, block: str, gap: int = 1) -> str:
     """The blocks of one evidence class in order of their type, ``gap`` line feeds apart."""
-    entry = f"if(evidence_class = '{evidence_class}', struct(evidence_type, {block} as block), null)"
+    typed = f"struct(evidence_type, {block} as block)"
+    entry = f"if(evidence_class = '{evidence_class}', {typed}, null)"
     joined = f"array_join(sort_array(collect_list({entry})).block, repeat('\\n', {gap}))"
     return f"coalesce(nullif({joined}, ''), 'None.')"

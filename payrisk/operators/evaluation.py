@@ -202,8 +202,8 @@ def baseline_comparison(scores: DataFrame, budgets: Iterable[int]) -> DataFrame:
         expected = ratio(f"double({budget}) * n_pos", "n_accounts") if budget else "0"
         found = {name: f"{name}_{budget}" for name in _RANKER_KEYS}
         counts += [
-            f"count_if(is_laundering_account and place <= {budget} and ranker = '{name}') as {alias}"
-            for name, alias in found.items()
+            f"count_if(is_laundering_account and place <= {budget} and ranker = '{name}') as {tp}"
+            for name, tp in found.items()
         ]
         rows += [
             {"alert_budget": bigint(budget), "ranker": text(name), "tp": f"double({tp})"}

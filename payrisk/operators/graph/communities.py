@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import double
-from payrisk.functions.frames import aggregate
+from payrisk.functions.frames import aggregate, hot_join
 from payrisk.operators.graph.vertices import name_groups, numbered_graph
 from payrisk.sources.scratch import LoopState, materialize, materialize_measured
 
@@ -44,15 +44,13 @@ def account_communities(pairs: DataFrame, tolerance: float = 0.02) -> DataFrame:
 
 def _best_moves(links: DataFrame, n_ends: int, step: int) -> DataFrame:
     """Per community that can gain: its best ``gain``, and the ``host`` it joins in this step."""
-    volumes = materialize(aggregate(links, ["src"], "sum(weight) as volume"), "community-volumes")
+    volumes = aggregate(links, ["src"], "sum(weight) as volume")
+    between = links.where("src <> dst")
+    for end in ("src", "dst"):
+        between = hot_join(between, volumes.toDF(end, f"{end}_volume"), [end])
     expected = f"double(src_volume) * dst_volume / {double(n_ends)}"
-    offers = (
-        links.where("src <> dst")
-        .join(volumes.toDF("src", "src_volume"), "src")
-        .join(volumes.toDF("dst", "dst_volume"), "dst")
-        .selectExpr("src", "dst", f"2 * (weight - {expected}) / {double(n_ends)} as gain")
-        .where("gain > 0")
-    )
+    gain = f"2 * (weight - {expected}) / {double(n_ends)} as gain"
+    offers = between.selectExpr("src", "dst", gain).where("gain > 0")
     may_join = f"xxhash64(src, {step}) < 0 and xxhash64(dst, {step}) >= 0"
     return aggregate(
         offers,

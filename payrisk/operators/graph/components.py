@@ -6,39 +6,44 @@ from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import rows_of
 from payrisk.functions.frames import aggregate, having_key, hot_join, small_table, union
+from payrisk.operators.graph.propagation import settle, with_self_arcs
 from payrisk.operators.graph.vertices import both_ways, name_groups, numbered_graph
-from payrisk.sources.scratch import LoopState, materialize, materialize_measured
+from payrisk.sources.scratch import materialize, materialize_measured
+
+_SHORTCUTS = 2
 
 
 def lowest_ancestors(arcs: DataFrame, symmetric: bool = False) -> DataFrame:
     """For every vertex (``id``), the lowest vertex that can reach it (``label``), itself included.
 
-    In each step the labels that just improved travel along the arcs, and every vertex also adopts
-    the label of its label, which lets long paths settle in few steps. If the arcs are
-    ``symmetric``, a vertex hands its improvement back to its former label as well. The loop ends
-    only when nothing changes.
+    Labels that have just improved travel along the arcs. Now and then every vertex also adopts the
+    label of its label, which lets long paths settle in few hops. If the arcs are ``symmetric``, the
+    vertex that a label names first takes the lowest label next to any of its followers.
     """
-    state = LoopState("labels", n_changed="count_if(label < former)")
-    start = rows_of([{"id": "src", "label": "src"}, {"id": "dst", "label": "least(src, dst)"}])
-    labels = state.advance(
-        aggregate(arcs.selectExpr(start), ["id"], "min(label) as label", "id as former")
-    )
-    while state.measured["n_changed"]:
-        senders = labels.selectExpr("id as src", "label", "label < former as improved")
-        shortcuts = labels.where("label < id").selectExpr(
-            "label as src", "id as dst", "label < former as is_new"
+    arcs = with_self_arcs(arcs.where("src <> dst"))
+
+    def lowest(sent: DataFrame) -> DataFrame:
+        return aggregate(
+            sent.where("changed or src = dst"),
+            ["dst as id"],
+            "min(label) < min(if(src = dst, label, null)) as changed",
+            "min(label) as label",
         )
-        heard = union([arcs, shortcuts]).join(senders, "src").where("improved or is_new")
-        offers = [
-            labels.selectExpr("id", "label", "label as former"),
-            heard.selectExpr("dst as id", "label"),
-        ]
+
+    def take_shortcuts(labels: DataFrame) -> DataFrame:
+        named = labels.select("id", "label")
         if symmetric:
-            offers.append(labels.where("label < former").selectExpr("former as id", "label"))
-        labels = state.advance(
-            aggregate(union(offers), ["id"], "min(label) as label", "min(former) as former")
-        )
-    return labels.select("id", "label")
+            offered = arcs.join(named.toDF("src", "label"), "src")
+            borders = offered.join(named.toDF("dst", "id"), "dst")
+            named = aggregate(union([named, borders]), ["id"], "min(label) as label")
+        for _ in range(_SHORTCUTS):
+            labels = hot_join(labels, named.toDF("label", "further"), ["label"]).selectExpr(
+                "id", "changed or further < label as changed", "further as label"
+            )
+        return labels
+
+    start = arcs.where("src = dst").selectExpr("src as id", "src as label", "true as changed")
+    return settle(start, arcs, lowest, take_shortcuts)
 
 
 def circular_flow_groups(pairs: DataFrame) -> DataFrame:

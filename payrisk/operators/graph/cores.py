@@ -2,39 +2,60 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from payrisk.functions.frames import aggregate
+from payrisk.functions.frames import aggregate, having_key, union
+from payrisk.operators.graph.propagation import settle
 from payrisk.operators.graph.vertices import numbered_graph
-from payrisk.sources.scratch import LoopState, materialize
+from payrisk.sources.scratch import materialize, materialize_measured
+
+LEVELS_PER_PASS = 8
 
 
-def dense_cores(pairs: DataFrame) -> DataFrame:
+def dense_cores(pairs: DataFrame, levels_per_pass: int = LEVELS_PER_PASS) -> DataFrame:
     """Each account's ``core_number``: the largest k for which it lies in the network's k-core.
 
     An account's bound starts at its number of neighbours. It is then lowered, again and again, to
     the largest k such that k neighbours have a bound of k or more, which ends at the exact core
-    number (Montresor, De Pellegrini and Miorandi, 2013). Neighbours are counted per bound, so a
-    hub's are never listed in one task. Accounts that reach 1 are final and leave the loop.
+    number (Montresor, De Pellegrini and Miorandi, 2013).
+
+    A pass tells apart only a few levels of k, so an account needs a few counters and no list of its
+    neighbours. The accounts that reach the top level form a smaller network for the next pass.
     """
     graph = numbered_graph(pairs)
-    links = materialize(graph.links(), "links")
-    degrees = materialize(aggregate(links, ["src as id"], "count(*) as n_neighbours"), "degrees")
-
-    state = LoopState("core-bounds", total="coalesce(sum(bound), 0)")
-    bounds, totals = degrees.toDF("id", "bound").where("bound > 1"), []
-    while len(totals) < 2 or totals[-1] < totals[-2]:
-        heard = links.join(bounds.toDF("src", "bound"), "src")
-        supported = aggregate(heard, ["dst as id", "bound"], "count(*) as n").selectExpr(
-            "id", "least(bound, sum(n) over (partition by id order by bound desc)) as supported"
+    links = union([graph.links(), graph.accounts.selectExpr("id as src", "id as dst")])
+    degrees_by_pass, settled = [], []
+    while True:
+        links = materialize(links, "links")
+        degrees, measured = materialize_measured(
+            aggregate(links, ["src as id"], "count(*) - 1 as n_neighbours"),
+            "degrees",
+            fewest="coalesce(min(n_neighbours), 0)",
         )
-        lowered = aggregate(supported, ["id"], "max(supported) as bound")
-        bounds = state.advance(lowered.where("bound > 1"))
-        totals.append(state.measured["total"])
-
-    known = graph.accounts.join(degrees, "id", "left").join(bounds, "id", "left")
-    return known.selectExpr(
-        "account_key",
-        "coalesce(n_neighbours, 0) as n_neighbours",
-        "int(coalesce(bound, int(n_neighbours is not null))) as core_number",
+        degrees_by_pass.append(degrees)
+        floor, top = measured["fewest"], measured["fewest"] + levels_per_pass
+        start = degrees.selectExpr("id", f"int(least(n_neighbours, {top})) as bound")
+        bounds = settle(start, links, partial(_lowered, floor=floor, top=top))
+        settled.append(bounds.where(f"bound < {top}"))
+        deeper = bounds.where(f"bound = {top}")
+        if deeper.isEmpty():
+            break
+        for end in ("src", "dst"):
+            links = having_key(links, deeper.withColumnRenamed("id", end), [end])
+
+    known = graph.accounts.join(degrees_by_pass[0], "id").join(union(settled), "id")
+    return known.selectExpr("account_key", "n_neighbours", "bound as core_number")
+
+
+def _lowered(sent: DataFrame, floor: int, top: int) -> DataFrame:
+    levels = range(floor + 1, top + 1)
+    supported = (f"int(count_if(src <> dst and bound >= {k}) >= {k})" for k in levels)
+    counted = aggregate(
+        sent.where(f"bound > {floor} or src = dst"),
+        ["dst as id"],
+        f"{floor} + {' + '.join(supported)} as lowered",
+        "max(if(src = dst, bound, 0)) as own",
     )
+    return counted.selectExpr("id", "lowered as bound", "lowered < own as changed")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import minute_of, rows_of, time_of
-from payrisk.functions.frames import aggregate, having_key, union
+from payrisk.functions.frames import aggregate, having_key
 from payrisk.functions.trailing import BLOCK_MINUTES
+from payrisk.operators.graph.propagation import settle, with_self_arcs
 from payrisk.operators.pairs import PAIR_KEY
 from payrisk.settings import DEFAULTS, Settings
-from payrisk.sources.scratch import LoopState, materialize
+from payrisk.sources.scratch import materialize
 
 _LOOP = ("account_a", "account_b", "account_c")
 
@@ -20,39 +21,36 @@ def trace_funds(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Each payment of a chain must be strictly later than the one before. Step k knows the earliest
     arrival over chains of at most k payments, and continues only from accounts where that improved.
     """
-    timetable = materialize(
-        aggregate(
-            edges.selectExpr(*PAIR_KEY, f"{minute_of('txn_ts')} as minute"),
-            [*PAIR_KEY, f"minute div {BLOCK_MINUTES} as block"],
-            "collect_set(minute) as minutes",
-        ),
-        "timetable",
+    paid = edges.where("from_account_key <> to_account_key").selectExpr(
+        "from_account_key as src", "to_account_key as dst", f"{minute_of('txn_ts')} as minute"
     )
-    state = LoopState("arrivals", n_improved="count_if(improved)")
-    arrivals = state.advance(
-        origins.selectExpr("account_key", "-1L as arrived", "0 as min_hops", "true as improved")
-    )
-    hops = 0
-    while state.measured["n_improved"]:
-        hops += 1
-        front = arrivals.where("improved").selectExpr("account_key as from_account_key", "arrived")
-        onward = timetable.join(front, "from_account_key").where("array_max(minutes) > arrived")
-        offers = onward.selectExpr(
-            "to_account_key as account_key",
+    blocks = ["src", "dst", f"minute div {BLOCK_MINUTES} as block"]
+    timetable = materialize(aggregate(paid, blocks, "collect_set(minute) as minutes"), "timetable")
+    arcs = with_self_arcs(timetable.drop("block"))
+
+    def receive(sent: DataFrame) -> DataFrame:
+        offers = sent.where("src = dst or changed and array_max(minutes) > arrived").selectExpr(
+            "dst",
+            "if(src = dst, arrived, null) as known",
             "array_min(filter(minutes, paid -> paid > arrived)) as offered",
-            f"{hops} as min_hops",
+            "if(src = dst, min_hops, hop + 1) as min_hops",
+            "hop",
         )
-        arrivals = state.advance(
-            aggregate(
-                union([arrivals, offers]),
-                ["account_key"],
-                "least(min(arrived), min(offered)) as arrived",
-                "min(min_hops) as min_hops",
-                "(min(offered) < min(arrived) or min(arrived) is null) is true as improved",
-            )
+        return aggregate(
+            offers,
+            ["dst as id"],
+            "min(least(known, offered)) as arrived",
+            "min(min_hops) as min_hops",
+            "max(hop) + 1 as hop",
+            "(min(offered) < min(known) or min(known) is null) is true as changed",
         )
-    return arrivals.where("min_hops > 0").selectExpr(
-        "account_key", f"{time_of('arrived')} as first_reached_ts", "min_hops"
+
+    start = origins.selectExpr(
+        "account_key as id", "-1L as arrived", "0 as min_hops", "0 as hop", "true as changed"
+    )
+    reached = settle(start, arcs, receive).where("min_hops > 0")
+    return reached.selectExpr(
+        "id as account_key", f"{time_of('arrived')} as first_reached_ts", "min_hops"
     )
 
 

@@ -10,12 +10,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.expressions import double, minute_of, rows_of, text
-from payrisk.functions.frames import aggregate
+from payrisk.functions.expressions import double, rows_of, text
+from payrisk.functions.frames import aggregate, hot_join
 from payrisk.functions.numbering import number_rows
-from payrisk.operators.pairs import PAIR_KEY, pair_spans
+from payrisk.operators.pairs import PAIR_KEY
 from payrisk.operators.scoring import RISK_ORDER, TOTALS
-from payrisk.operators.timeline import both_legs, payment_conditions, split_condition
+from payrisk.operators.timeline import payment_conditions, split_condition
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import FLAG_COLUMNS, SIGNALS
 from payrisk.sources.scratch import materialize, materialize_measured
@@ -66,7 +66,7 @@ def learned_account_scores(train: DataFrame, test: DataFrame) -> DataFrame:
     """Learn from one period's scored accounts how likely those of a later one are illicit."""
     features = [
         *FLAG_COLUMNS,
-        *map(_log, TOTALS),
+        *map(_coarse_log, TOTALS),
         "n_txns_out = 0",
         "n_txns_in = 0",
         *_amount_curve("try_divide(usd_out, n_txns_out)"),
@@ -77,23 +77,9 @@ def learned_account_scores(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def payment_context(edges: DataFrame) -> DataFrame:
-    """Edges with how often their pair, their sender and their receiver occur among them."""
-    pairs = materialize(pair_spans(edges), "pair-spans")
-    accounts = materialize(
-        aggregate(
-            both_legs(pairs),
-            ["account_key"],
-            "sum(if(sent, n_txns, 0)) as payments_out",
-            "sum(if(sent, 0, n_txns)) as payments_in",
-            "count_if(sent and n_txns = 1) as one_offs_out",
-            "count_if(not sent and n_txns = 1) as one_offs_in",
-        ),
-        "account-context",
-    )
-    for end in ("from", "to"):
-        named = accounts.toDF(*(f"{end}_{column}" for column in accounts.columns))
-        pairs = pairs.join(named, f"{end}_account_key")
-    return edges.join(pairs, list(PAIR_KEY))
+    """Edges with ``n_txns``, the number of payments that their pair has among them."""
+    edges = materialize(edges, "edges")
+    return hot_join(edges, aggregate(edges, PAIR_KEY, "count(*) as n_txns"), PAIR_KEY, "left")
 
 
 def learned_payment_scores(
@@ -105,7 +91,6 @@ def learned_payment_scores(
     """
     formats = train.where("payment_format is not null").groupBy("payment_format").count()
     common = formats.orderBy(F.desc("count"), "payment_format").take(_MAX_FORMATS)
-    counts = ("payments_out", "payments_in", "one_offs_out", "one_offs_in")
     features = [
         *(f"payment_format = {text(row.payment_format)}" for row in common),
         *payment_conditions(settings).values(),
@@ -113,9 +98,7 @@ def learned_payment_scores(
         "amount_paid_usd is null",
         *_amount_curve("amount_paid_usd"),
         "n_txns = 1",
-        _log("n_txns"),
-        _log(f"{minute_of('last_ts')} - {minute_of('first_ts')}"),
-        *(_log(f"{end}_{count}") for end in ("from", "to") for count in counts),
+        _coarse_log("n_txns"),
     ]
     scored = _fit_and_score(train, test, "is_laundering", features)
     return scored.select("txn_id", "probability", "is_laundering")
@@ -150,37 +133,47 @@ def _log(value: str) -> str:
     return f"log1p(least(greatest(double({value}), 0), 1e300))"
 
 
+def _coarse_log(value: str) -> str:
+    """:func:`_log` in steps of a quarter, so that many rows share the same features."""
+    return f"rint(4 * {_log(value)}) / 4"
+
+
 def _amount_curve(amount: str) -> list[str]:
-    return [_log(amount), *(f"greatest({_log(amount)} - {knot}, 0)" for knot in _AMOUNT_KNOTS)]
+    size = _coarse_log(amount)
+    return [size, *(f"greatest({size} - {knot}, 0)" for knot in _AMOUNT_KNOTS)]
 
 
 def _number(feature: str) -> str:
     return f"coalesce(double({feature}), 0)"
 
 
-def _numbers(features: Sequence[str]) -> str:
-    return f"array({', '.join(map(_number, features))})"
-
-
 def _with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.expr(_numbers(features))))
+    numbers = F.expr(f"array({', '.join(map(_number, features))})")
+    return rows.withColumn("features", array_to_vector(numbers))
 
 
 def _fit_and_score(
     train: DataFrame, test: DataFrame, label: str, features: Sequence[str]
 ) -> DataFrame:
-    """Add ``probability`` to ``test``. One class alone predicts itself; no labels at all give 0."""
-    labelled = train.where(f"{label} is not null")
-    examples, labels = materialize_measured(
-        labelled.selectExpr(f"double({label}) as label", f"{_numbers(features)} as numbers"),
-        "examples",
+    """Add ``probability`` to ``test``. One class alone predicts itself; no labels at all give 0.
+
+    Training rows with equal features are counted first, so the fit reads the data only once.
+    """
+    names = [f"x{index}" for index in range(len(features))]
+    labelled = train.where(f"{label} is not null").selectExpr(
+        f"double({label}) as label", *(f"{_number(f)} as {x}" for f, x in zip(features, names))
+    )
+    counted = aggregate(labelled, ["label", *names], "count(*) as n")
+    patterns, labels = materialize_measured(
+        counted.sortWithinPartitions("label", *names),
+        "feature-patterns",
         lowest="coalesce(min(label), 0)",
         highest="coalesce(max(label), 0)",
     )
     if labels["lowest"] == labels["highest"]:
         return test.selectExpr("*", f"{double(labels['lowest'])} as probability")
-    regression = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4)
-    model = regression.fit(examples.withColumn("features", array_to_vector("numbers")))
+    regression = LogisticRegression(weightCol="n", regParam=1e-3, maxIter=50, tol=1e-4)
+    model = regression.fit(_with_features(patterns, names))
 
     # Written out as an expression, scoring stays in generated code and needs no model in the tasks.
     terms = (f"{double(w)} * {_number(f)}" for w, f in zip(model.coefficients.toArray(), features))

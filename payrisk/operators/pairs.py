@@ -50,7 +50,7 @@ def account_degrees(pairs: DataFrame) -> DataFrame:
 
 
 def with_degrees(pairs: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
-    """Stored pairs with ``from_in``, ``from_out``, ``to_in`` and ``to_out``, their ends' degrees."""
+    """Stored pairs with their ends' degrees: ``from_in``, ``from_out``, ``to_in``, ``to_out``."""
     if degrees is None:
         degrees = materialize(account_degrees(pairs), "degrees")
     for end in ("from", "to"):

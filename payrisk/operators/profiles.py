@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from payrisk.functions.expressions import ratio, rows_of, text
-from payrisk.functions.frames import aggregate, union
+from payrisk.functions.expressions import bigint, ratio, rows_of, text
+from payrisk.functions.frames import aggregate, concurrently, union
 from payrisk.functions.quantiles import exact_quantiles
 from payrisk.operators.attempts import unexplained_payments
 from payrisk.operators.staging import PAYMENT_IDENTITY, valid_account_lines, valid_payment_lines
 from payrisk.operators.timeline import both_legs
+from payrisk.sources.scratch import materialize
 
 _SIDES = ("sender", "receiver")
 _KEY_STYLES = ("text", "integer", "number_only")
@@ -18,29 +19,39 @@ _KEY_STYLES = ("text", "integer", "number_only")
 def dataset_profile(payments: DataFrame, accounts: DataFrame, attempts: DataFrame) -> DataFrame:
     """One row about converted ``payments``: size, span, variety and how much attempts explain."""
 
-    def count(rows: DataFrame) -> DataFrame:
-        return aggregate(rows, [], "count(*)")
-
     def variety(names: str) -> DataFrame:
-        return aggregate(payments.selectExpr(f"{names} as name"), [], "count(distinct name)")
+        return aggregate(kinds.selectExpr(f"{names} as name"), [], "count(distinct name)")
 
+    by_kind = aggregate(
+        payments,
+        ["payment_currency", "receiving_currency", "payment_format"],
+        "count(*) as n",
+        "min(txn_ts) as earliest",
+        "max(txn_ts) as latest",
+        "count_if(is_laundering = 1) as illicit",
+    )
     amounts = payments.selectExpr("'paid' as side", "amount_paid_usd")
-    median = exact_quantiles(amounts, "side", "amount_paid_usd", {"median": 0.5})
+    kinds, median, n_outside = concurrently(
+        payments.sparkSession,
+        lambda: materialize(by_kind, "payment-kinds"),
+        lambda: exact_quantiles(amounts, "side", "amount_paid_usd", {"median": 0.5}),
+        unexplained_payments(attempts, payments).count,
+    )
     figures = {
         "n_currencies": variety("explode(array(payment_currency, receiving_currency))"),
         "n_formats": variety("payment_format"),
-        "n_illicit_outside": count(unexplained_payments(attempts, payments)),
         "n_attempts": aggregate(attempts, [], "count(distinct attempt_id)"),
-        "n_listed_accounts": count(accounts),
+        "n_listed_accounts": aggregate(accounts, [], "count(*)"),
         "median_paid_usd": median.select("median"),
     }
     totals = aggregate(
-        payments,
+        kinds,
         [],
-        "count(*) as n_payments",
-        "min(txn_ts) as first_ts",
-        "max(txn_ts) as last_ts",
-        "count_if(is_laundering = 1) as n_illicit",
+        "coalesce(sum(n), 0) as n_payments",
+        "min(earliest) as first_ts",
+        "max(latest) as last_ts",
+        "coalesce(sum(illicit), 0) as n_illicit",
+        f"{bigint(n_outside)} as n_illicit_outside",
     )
     return totals.withColumns({name: rows.scalar() for name, rows in figures.items()}).selectExpr(
         "n_payments",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -40,6 +40,23 @@ def in_scope(payments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return payments.where(between(settings.window_start, settings.window_end))
 
 
+def lines_in_window(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Skip raw lines of days outside the window, by a test on their text that reaches the scan.
+
+    A sample is drawn from all payments, so a sampled run skips none.
+    """
+    if settings.sample_rows is None and settings.window_start is not None:
+        raw = raw.where(f"ts >= '{_written_day(settings.window_start)}'")
+    if settings.sample_rows is None and settings.window_end is not None:
+        last_day = _written_day(settings.window_end - timedelta.resolution)
+        raw = raw.where(f"ts <= '{last_day} 23:59'")
+    return raw
+
+
+def _written_day(moment: datetime) -> str:
+    return moment.date().isoformat().replace("-", "/")
+
+
 def between(start: datetime | None, end: datetime | None) -> str:
     """The condition that ``txn_ts`` is at or after ``start`` and before ``end``, where given."""
     bounds = ((">=", start), ("<", end))

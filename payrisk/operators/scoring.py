@@ -17,6 +17,7 @@ from payrisk.operators.rules import screening_verdicts
 from payrisk.operators.timeline import both_legs
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import DEFAULT_WEIGHTS, FLAG_COLUMNS, SIGNALS
+from payrisk.sources.scratch import materialize
 
 TOTALS = ("n_txns_out", "n_txns_in", "usd_out", "usd_in")
 ACTIVITY_COLUMNS = (*TOTALS, "is_laundering_account")
@@ -50,7 +51,7 @@ def pair_totals(edges: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def account_activity(totals: DataFrame) -> DataFrame:
-    """From :func:`pair_totals`: what each active account moved, and whether any of it is illicit."""
+    """From :func:`pair_totals`: what each active account moved, and if any of it is illicit."""
     return aggregate(
         both_legs(totals),
         ["account_key"],
@@ -134,8 +135,10 @@ def ranked_accounts(
     scores: DataFrame, accounts: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The analysts' short list with bank and owner. An unlisted account leaves a gap in it."""
-    top = F.broadcast(riskiest(scores, settings.ranked_list_size))
-    return accounts.join(top, "account_key").selectExpr(
+    top = F.broadcast(materialize(riskiest(scores, settings.ranked_list_size), "short-list"))
+    # Spark moves the semi-join below any grouping in ``accounts``, so the list is not shuffled.
+    listed = accounts.join(top, "account_key", "left_semi")
+    return listed.join(top, "account_key").selectExpr(
         "risk_rank",
         "account_key",
         "bank_name",

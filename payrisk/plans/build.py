@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.functions.frames import aggregate, union
-from payrisk.operators import rules, scoring
+from payrisk.operators import rules, scope, scoring
 from payrisk.plans.run import Run, once
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import NETWORK_SIGNALS, RULES
@@ -144,9 +144,14 @@ class Build(Run):
     # Where a run takes short cuts, the build reads the tables it has stored anyway.
 
     @once
-    def payments(self) -> DataFrame:
-        """The stored payments, with all their columns."""
-        return self.stage_payments
+    def conversions(self) -> DataFrame:
+        """The stored payments that change currency."""
+        return self.stage_payments.where("is_cross_currency")
+
+    @once
+    def scoped_payments(self) -> DataFrame:
+        """The stored payments that detection runs on."""
+        return scope.in_scope(self.stage_payments, self.settings)
 
     @once
     def signals(self) -> DataFrame:

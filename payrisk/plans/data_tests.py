@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import rows_of, text, texts
-from payrisk.functions.frames import aggregate, concurrently, small_table, union
+from payrisk.functions.frames import aggregate, small_table, union
 from payrisk.operators import checks, scoring
 from payrisk.operators.evaluation import RANKERS
 from payrisk.operators.evidence import EVIDENCE_CLASSES
@@ -18,6 +17,7 @@ from payrisk.plans.build import StoredTables
 from payrisk.plans.run import Run
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import NETWORK_SIGNALS, RULES, TYPOLOGY_SIGNALS
+from payrisk.sources.scratch import materialize
 from payrisk.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
@@ -61,6 +61,9 @@ _ACCEPTED = {
     "baseline_comparison": {"ranker": texts(RANKERS)},
 }
 
+# The fewest and the most violating rows at which a test passes.
+_NONE = (0, 0)
+
 Tables = Run | StoredTables
 
 
@@ -92,12 +95,9 @@ def input_tests(tables: Tables, raw_payments: DataFrame, report_dir: str) -> Ver
         "typology_accepted": checks.unexpected_values(attempts, "typology", TYPOLOGY_SIGNALS),
         "attempt_line_illicit": checks.lawful_attempt_lines(attempts),
     }
-    found = _store_violations(violations, f"{report_dir}/input_violations")
-    rows = {
-        name: {"test_name": name, "n_violations": found[name], "passed": found[name] == 0}
-        for name in violations
-    }
-    return _verdict(tables, "input", rows, "test_name string, n_violations bigint")
+    found = _stored(violations, f"{report_dir}/input_violations")
+    results = _judged(found, dict.fromkeys(violations, _NONE))
+    return _verdict("input", results, "test as test_name", "observed as n_violations")
 
 
 def output_tests(tables: Tables, report_dir: str, settings: Settings = DEFAULTS) -> Verdict:
@@ -120,27 +120,20 @@ def output_tests(tables: Tables, report_dir: str, settings: Settings = DEFAULTS)
             for table, key in _GRAINS.items()
         },
     }
-    counted = ("payment_edges", *RULES, *NETWORK_SIGNALS, "ranked_accounts")
-    subjects = {table: getattr(tables, table) for table in counted}
-    subjects["cutoff_curve"] = tables.cutoff_curve.where("is_chosen_cutoff")
-    found, sizes = concurrently(
-        tables.spark,
-        lambda: _store_violations(violations, f"{report_dir}/output_violations"),
-        lambda: _count_by_test(_tagged(subjects)),
-    )
-
-    # Each test's measured number, and whether it passes.
-    size = settings.ranked_list_size
-    outcomes = {
-        **{f"flag_rate:{r}": (sizes[r], 0 < sizes[r] < sizes["payment_edges"]) for r in RULES},
-        **{f"not_empty:{name}": (sizes[name], sizes[name] > 0) for name in NETWORK_SIGNALS},
-        "row_count:ranked_accounts": (sizes["ranked_accounts"], sizes["ranked_accounts"] == size),
-        "one_chosen_cutoff:cutoff_curve": (sizes["cutoff_curve"], sizes["cutoff_curve"] == 1),
-        **{name: (found[name], found[name] == 0) for name in violations},
+    n_edges, size = tables.payment_edges.count(), settings.ranked_list_size
+    sizes = {
+        **{f"flag_rate:{rule}": (1, n_edges - 1) for rule in RULES},
+        **{f"not_empty:{signal}": (1, None) for signal in NETWORK_SIGNALS},
+        "row_count:ranked_accounts": (size, size),
     }
-    columns = ("test_name", "subject", "observed", "passed")
-    rows = {name: dict(zip(columns, (*name.split(":"), *seen))) for name, seen in outcomes.items()}
-    return _verdict(tables, "output", rows, "test_name string, subject string, observed bigint")
+    counted = {test: getattr(tables, test.split(":")[1]) for test in sizes}
+    chosen = "one_chosen_cutoff:cutoff_curve"
+    sizes[chosen], counted[chosen] = (1, 1), tables.cutoff_curve.where("is_chosen_cutoff")
+
+    found = union([_tagged(counted), _stored(violations, f"{report_dir}/output_violations")])
+    results = _judged(found, sizes | dict.fromkeys(violations, _NONE))
+    names = ("split_part(test, ':', 1) as test_name", "split_part(test, ':', 2) as subject")
+    return _verdict("output", results, *names, "observed")
 
 
 def column_tests(tables: Tables) -> Verdict:
@@ -157,10 +150,12 @@ def column_tests(tables: Tables) -> Verdict:
             figures.append(
                 _count_faults(repeats, table, {(column, "unique"): f"{column} is not null"})
             )
-    results = union(figures).selectExpr("*", "n_violations = 0 as passed").collect()
-    rows = {f"{r.test_name}:{r.table_name}.{r.column_name}": r.asDict() for r in results}
-    schema = "table_name string, column_name string, test_name string, n_violations bigint"
-    return _verdict(tables, "column", rows, schema)
+    results = union(figures).selectExpr(
+        "*",
+        "format_string('%s:%s.%s', test_name, table_name, column_name) as test",
+        "n_violations = 0 as passed",
+    )
+    return _verdict("column", results, *figures[0].columns)
 
 
 def _count_faults(rows: DataFrame, table: str, faults: dict[tuple[str, str], str]) -> DataFrame:
@@ -182,20 +177,28 @@ def _tagged(frames: dict[str, DataFrame], *columns: str) -> DataFrame:
     return union(rows.selectExpr(f"'{name}' as test", *columns) for name, rows in frames.items())
 
 
-def _count_by_test(tagged: DataFrame) -> Counter[str]:
-    return Counter(dict(aggregate(tagged, ["test"], "count(*)").collect()))
+def _stored(violations: dict[str, DataFrame], path: str) -> DataFrame:
+    """Store all violating rows as JSON, each under the name of its ``test``."""
+    return write_table(_tagged(violations, "to_json(struct(*)) as violation"), path)
 
 
-def _store_violations(violations: dict[str, DataFrame], path: str) -> Counter[str]:
-    """Store all violating rows as JSON under their test's name, and count them."""
-    return _count_by_test(write_table(_tagged(violations, "to_json(struct(*)) as violation"), path))
+def _judged(found: DataFrame, allowed: dict[str, tuple[int, int | None]]) -> DataFrame:
+    """Count the rows of each ``test``, which passes from its lowest to its highest count."""
+    limits = small_table(
+        found.sparkSession,
+        [{"test": test, "low": low, "high": high} for test, (low, high) in allowed.items()],
+        "test string, low bigint, high bigint",
+    )
+    counts = limits.join(aggregate(found, ["test"], "count(*) as observed"), "test", "left")
+    passed = "observed between low and coalesce(high, observed) as passed"
+    return counts.fillna({"observed": 0}).selectExpr("*", passed)
 
 
-def _verdict(tables: Tables, suite: str, rows: dict[str, dict], schema: str) -> Verdict:
-    failures = tuple(name for name, row in rows.items() if not row["passed"])
+def _verdict(suite: str, results: DataFrame, *shown: str) -> Verdict:
+    results = materialize(results, f"{suite}-tests")
+    failures = tuple(sorted(row.test for row in results.where("not passed").collect()))
     if failures:
         log.warning("%s tests FAILED: %s", suite, ", ".join(failures))
     else:
-        log.info("all %d %s tests passed", len(rows), suite)
-    results = small_table(tables.spark, list(rows.values()), f"{schema}, passed boolean")
-    return Verdict(results, failures)
+        log.info("all %s tests passed", suite)
+    return Verdict(results.selectExpr(*shown, "passed"), failures)

@@ -49,7 +49,7 @@ class Holdout:
             raise ValueError("the test period must not begin before the train period ends")
         self.spark = run.spark
         self.windows = {
-            name: run.variant(window_start=period.start, window_end=period.end)
+            name: run.variant(["scores"], window_start=period.start, window_end=period.end)
             for name, period in (("train", train), ("test", test))
         }
 

@@ -32,7 +32,6 @@ from payrisk.sources.scratch import materialize
 
 # Tables that nearly every question reads more than once.
 _REUSED = (
-    "payments",
     "stage_attempts",
     "sender_verdicts",
     "pair_totals",
@@ -41,7 +40,6 @@ _REUSED = (
     "cycle_2",
     "cycle_3",
     "account_activity",
-    "scores",
 )
 
 
@@ -84,10 +82,10 @@ class Run:
         """Several results, with the Spark jobs behind them running side by side."""
         return concurrently(self.spark, *(partial(getattr, self, name) for name in names))
 
-    def variant(self, **changes: Any) -> Run:
-        """A run under changed settings that shares this run's staged payments and rates."""
-        other = Run(self.inputs, self.settings.changed(**changes))
-        shared = ["payments"] if "base_currency" in changes else ["payments", "converter"]
+    def variant(self, keep: Collection[str] = (), **changes: Any) -> Run:
+        """A run under changed settings that shares this run's raw payments and rates."""
+        other = Run(self.inputs, self.settings.changed(**changes), keep)
+        shared = ["raw_payments"] if "base_currency" in changes else ["raw_payments", "converter"]
         self.together(*shared)
         other._results.update({name: self._results[name] for name in shared})
         return other
@@ -114,11 +112,6 @@ class Run:
         """The valid payments, typed."""
         return staging.stage_payments(self.raw_payments)
 
-    @once
-    def payments(self) -> DataFrame:
-        """The staged payments without the parts of their keys, which no later step reads."""
-        return self.stage_payments.drop("from_bank_id", "from_account", "to_bank_id", "to_account")
-
     @once
     def stage_accounts(self) -> DataFrame:
         """The account list, one row per key."""
@@ -144,10 +137,15 @@ class Run:
         """The attempt lines that were turned away."""
         return attempts.quarantined_attempts(self.attempt_records)
 
+    @once
+    def conversions(self) -> DataFrame:
+        """The few payments that change currency, picked out before the cost of validating them."""
+        return staging.stage_payments(self.raw_payments.where("pay_cur <> recv_cur"))
+
     @once
     def fx_rates(self) -> DataFrame:
         """The rates implied by all payments, whatever the scope of the run."""
-        return currency.fx_rates(self.payments, self.settings)
+        return currency.fx_rates(self.conversions, self.settings)
 
     @once
     def converter(self) -> currency.Converter:
@@ -159,25 +157,21 @@ class Run:
         """The staged payments with their dollar amounts."""
         return self.converter(self.stage_payments)
 
-    @once
-    def converted_payments(self) -> DataFrame:
-        """:attr:`payments` with their dollar amounts."""
-        return self.converter(self.payments)
-
     @once
     def scoped_payments(self) -> DataFrame:
-        """The converted payments that detection runs on."""
-        return scope.in_scope(self.converted_payments, self.settings)
+        """The staged payments that detection runs on, not yet converted."""
+        lines = scope.lines_in_window(self.raw_payments, self.settings)
+        return scope.in_scope(staging.stage_payments(lines), self.settings)
 
     @once
     def payment_edges(self) -> DataFrame:
         """The scoped payments as edges of the network."""
-        return self.scoped_payments.select(*scope.EDGE_COLUMNS)
+        return self.converter(self.scoped_payments).select(*scope.EDGE_COLUMNS)
 
     @once
     def attempt_payments(self) -> DataFrame:
         """Attempt lines linked to payments."""
-        return attempts.attempt_payments(*self.together("stage_attempts", "payments"))
+        return attempts.attempt_payments(*self.together("stage_attempts", "stage_payments"))
 
     # Payment rules
 
@@ -368,7 +362,7 @@ class Run:
     @once
     def typology_participants(self) -> DataFrame:
         """The accounts of every labelled attempt."""
-        inputs = self.together("stage_attempts", "payments", "scoped_payments")
+        inputs = self.together("stage_attempts", "stage_payments", "scoped_payments")
         return attempts.typology_participants(*inputs)
 
     @once

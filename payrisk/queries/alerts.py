@@ -12,7 +12,7 @@ from payrisk.operators import checks, evidence, reviews, scoring
 from payrisk.operators.case_files import render_case_files
 from payrisk.plans.build import publish_ranked_list
 from payrisk.plans.holdout import TRAIN
-from payrisk.queries.reading import open_run, output_folder, read_edges
+from payrisk.queries.reading import open_run, output_folder
 from payrisk.signals import FLAG_COLUMNS
 from payrisk.sources.inputs import RawTables
 from payrisk.sources.sinks import write_case_files, write_table
@@ -20,10 +20,13 @@ from payrisk.streaming.merges import AlertQueue
 
 log = logging.getLogger(__name__)
 
+# The tables that the evidence ledger reads a second time.
+_LEDGER_INPUTS = ("timeline", "scores")
+
 
 def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every active account sent and received, and whether it touched laundering."""
-    return scoring.account_activity(scoring.pair_totals(read_edges(spark, data_dir)))
+    return scoring.account_activity(scoring.pair_totals(open_run(spark, data_dir).payment_edges))
 
 
 def account_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,19 +41,19 @@ def account_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts at or above the pinned cutoff."""
-    return scoring.alerts(scoring.risk_scores(open_run(spark, data_dir).account_flags))
+    return open_run(spark, data_dir).alerts
 
 
 def ranked_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The analysts' list of the riskiest accounts, also written as ``ranked_accounts.csv``."""
-    ranked = open_run(spark, data_dir, "stage_accounts", "ranked_accounts").ranked_accounts
+    ranked = open_run(spark, data_dir, "ranked_accounts").ranked_accounts
     publish_ranked_list(ranked, output_folder(spark, output_dir))
     return ranked.orderBy("risk_rank")
 
 
 def score_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert's score broken down into its signals and their weights."""
-    return evidence.score_evidence(scoring.risk_scores(open_run(spark, data_dir).account_flags))
+    return evidence.score_evidence(open_run(spark, data_dir).scores)
 
 
 def payment_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +68,7 @@ def network_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_evidence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored ledger that explains every alert, checked to cover exactly the alerts."""
-    run = open_run(spark, data_dir, "timeline")
+    run = open_run(spark, data_dir, *_LEDGER_INPUTS)
     stored = write_table(run.alert_evidence, f"{output_folder(spark, output_dir)}/alert_evidence")
     if n_gaps := checks.evidence_gaps(run.alerts, stored).count():
         raise RuntimeError(f"evidence and alerts differ in {n_gaps} accounts")
@@ -74,12 +77,12 @@ def alert_evidence(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def evidence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much evidence the alerts carry, by class and overall."""
-    return evidence.evidence_coverage(open_run(spark, data_dir, "timeline").alert_evidence)
+    return evidence.evidence_coverage(open_run(spark, data_dir, *_LEDGER_INPUTS).alert_evidence)
 
 
 def case_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every alert's case file, stored in the table ``cases`` and as text under ``case_files``."""
-    run = open_run(spark, data_dir, "timeline", "stage_accounts")
+    run = open_run(spark, data_dir, *_LEDGER_INPUTS, "stage_accounts")
     folder = output_folder(spark, output_dir)
     ledger, accounts = run.together("alert_evidence", "stage_accounts")
     cases = write_table(render_case_files(ledger, accounts, run.alerts.count()), f"{folder}/cases")
@@ -89,7 +92,7 @@ def case_files(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def case_lookup(spark: SparkSession, data_dir: str, ranks: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """The evidence of the first ranks and of every account that has been reviewed."""
-    run = open_run(spark, data_dir, "timeline", "stage_accounts")
+    run = open_run(spark, data_dir, *_LEDGER_INPUTS, "stage_accounts")
     ledger, accounts = run.together("alert_evidence", "stage_accounts")
     requested = evidence.requested_evidence(ledger, RawTables(spark, data_dir).reviews(), ranks)
     return evidence.case_lookup(requested, accounts, run.alerts.count())

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrisk.operators import attempts, checks, evaluation, reports, scope, scoring
+from payrisk.operators import checks, evaluation, reports, scoring
 from payrisk.plans import holdout
 from payrisk.plans.holdout import Holdout
-from payrisk.queries.reading import open_run, output_folder, read_edges, read_transfers
+from payrisk.queries.reading import open_run, output_folder
 
 
 def cutoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume, precision, recall and lift at every score cutoff."""
-    return evaluation.cutoff_curve(scoring.risk_scores(open_run(spark, data_dir).account_flags))
+    return open_run(spark, data_dir).cutoff_curve
 
 
 def flag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,8 +22,7 @@ def flag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typology_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts of every labelled attempt, and of illicit payments outside all attempts."""
-    lines, payments = open_run(spark, data_dir).together("stage_attempts", "payments")
-    return attempts.typology_participants(lines, payments, scope.in_scope(payments))
+    return open_run(spark, data_dir).typology_participants
 
 
 def typology_recall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def typology_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk score against ranking by payment count, by volume and at random."""
-    return open_run(spark, data_dir).baseline_comparison
+    return open_run(spark, data_dir, "scores").baseline_comparison
 
 
 def baseline_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def baseline_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_anchor_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score's true positives compared with pinned figures, as a guard against regressions."""
-    run = open_run(spark, data_dir)
+    run = open_run(spark, data_dir, "scores")
     return checks.metric_anchor_check(run.baseline_comparison, run.settings.metric_anchors)
 
 
@@ -55,29 +54,29 @@ def detector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operating point, precision at the top of the list and the attempts caught."""
-    run = open_run(spark, data_dir, "typology_participants")
+    run = open_run(spark, data_dir, "scores", "typology_participants")
     return reports.headline_metrics(*run.together("scores", "typology_participants"))
 
 
 def activity_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far alerts and top ranks simply follow how busy an account is."""
-    return reports.activity_bias(open_run(spark, data_dir).scores)
+    return reports.activity_bias(open_run(spark, data_dir, "scores").scores)
 
 
 def review_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three alerts and the highest-ranked false positive."""
-    scores = scoring.risk_scores(open_run(spark, data_dir).account_flags)
+    scores = open_run(spark, data_dir).scores
     return reports.review_examples(scoring.account_risk(scores.where(scoring.is_alert())))
 
 
 def holdout_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of the train and the test period."""
-    return holdout.holdout_edges(read_edges(spark, data_dir))
+    return holdout.holdout_edges(open_run(spark, data_dir).payment_edges)
 
 
 def holdout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the two periods share accounts, which limits what the holdout proves."""
-    return holdout.holdout_overlap(read_transfers(spark, data_dir))
+    return holdout.holdout_overlap(open_run(spark, data_dir).scoped_payments)
 
 
 def holdout_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -31,4 +31,4 @@ def learned_payment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped by activity, so that quiet ones are ranked against their like."""
-    return learning.learned_peer_groups(open_run(spark, data_dir).scores)
+    return learning.learned_peer_groups(open_run(spark, data_dir, "scores").scores)

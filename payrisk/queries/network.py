@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators import cycles, fans, pairs, routes, scoring, tuning
 from payrisk.operators.graph import communities, components, cores, loops, neighbourhoods, tracing
-from payrisk.queries.reading import open_run, output_folder, read_edges, read_transfers
+from payrisk.queries.reading import open_run, output_folder
 from payrisk.sources.scratch import materialize
 from payrisk.sources.sinks import write_table
 
 
 def account_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments collapsed into directed relationships between accounts."""
-    return pairs.account_pairs(read_edges(spark, data_dir))
+    return pairs.account_pairs(open_run(spark, data_dir).payment_edges)
 
 
 def _pair_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairs.pair_spans(read_transfers(spark, data_dir))
+    return pairs.pair_spans(open_run(spark, data_dir).scoped_payments)
 
 
 def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +37,12 @@ def gather_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_fan_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fans by all different counterparties, including the known ones."""
-    return fans.distinct_fan_peaks(read_transfers(spark, data_dir))
+    return fans.distinct_fan_peaks(open_run(spark, data_dir).scoped_payments)
 
 
 def fan_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fan detectors measured over a grid of widths and time spans."""
-    return tuning.fan_threshold_sweep(read_transfers(spark, data_dir))
+    return tuning.fan_threshold_sweep(open_run(spark, data_dir).scoped_payments)
 
 
 def cycle_2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +104,6 @@ def top_alert_subgraphs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The neighbourhood of each of the riskiest accounts, exported for a network view."""
-    run = open_run(spark, data_dir)
+    run = open_run(spark, data_dir, "scores")
     subgraphs = neighbourhoods.top_alert_subgraphs(run.scores, run.account_pairs)
     return write_table(subgraphs, f"{output_folder(spark, output_dir)}/top_alert_subgraphs")

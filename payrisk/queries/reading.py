@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from payrisk.operators import currency, scope, staging
 from payrisk.plans.build import Build
 from payrisk.plans.run import Run
 from payrisk.settings import DEFAULTS, Settings
@@ -12,40 +11,11 @@ from payrisk.sources.inputs import RawTables
 from payrisk.sources.scratch import scratch_path
 
 
-def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid payments, typed on the fly."""
-    return staging.stage_payments(RawTables(spark, data_dir).payments())
-
-
-def read_transfers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The payments in scope, for jobs that need no dollar amounts and hence no rates."""
-    return scope.in_scope(read_payments(spark, data_dir), settings)
-
-
-def read_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few payments that change currency, picked out before the cost of validating them."""
-    raw = RawTables(spark, data_dir).payments()
-    return staging.stage_payments(raw.where("pay_cur <> recv_cur"))
-
-
-def read_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rates implied by all payments."""
-    return currency.fx_rates(read_conversions(spark, data_dir))
-
-
-def read_payments_usd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid payments, converted on the fly."""
-    return currency.payments_usd(read_payments(spark, data_dir), read_rates(spark, data_dir))
-
-
-def read_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges, for jobs that read them once."""
-    return scope.payment_edges(read_payments_usd(spark, data_dir))
-
-
-def open_run(spark: SparkSession, data_dir: str, *keep: str) -> Run:
-    """A run under the default settings, for jobs that read the payments several times."""
-    return Run(RawTables(spark, data_dir), keep=keep)
+def open_run(
+    spark: SparkSession, data_dir: str, *keep: str, settings: Settings = DEFAULTS
+) -> Run:
+    """A run on the landed tables; ``keep`` names tables that the job reads more than once."""
+    return Run(RawTables(spark, data_dir), settings, keep)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

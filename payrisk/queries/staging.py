@@ -9,15 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.functions.frames import concurrently, union
 from payrisk.operators import attempts, currency, estimates, profiles, scope, staging
-from payrisk.queries.reading import (
-    open_run,
-    read_conversions,
-    read_edges,
-    read_payments,
-    read_payments_usd,
-    read_rates,
-    read_transfers,
-)
+from payrisk.queries.reading import open_run
 from payrisk.settings import DEFAULTS
 from payrisk.sources.inputs import RawTables
 from payrisk.sources.scratch import materialize
@@ -25,7 +17,7 @@ from payrisk.sources.scratch import materialize
 
 def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid payments, typed, with both account keys."""
-    return read_payments(spark, data_dir)
+    return open_run(spark, data_dir).stage_payments
 
 
 def rejected_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,34 +27,33 @@ def rejected_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that repeat, and so inflate counts and multiply attempt links."""
-    return profiles.repeated_payments(read_payments(spark, data_dir))
+    return profiles.repeated_payments(open_run(spark, data_dir).stage_payments)
 
 
 def fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dollar rate per currency and its spread, derived from the payments."""
-    return read_rates(spark, data_dir)
+    return open_run(spark, data_dir).fx_rates
 
 
 def approx_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The implied rates, estimated in one pass."""
-    return currency.approx_fx_rates(read_conversions(spark, data_dir))
+    return currency.approx_fx_rates(open_run(spark, data_dir).conversions)
 
 
 def fx_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per currency, whether paid and received dollar values agree."""
-    conversions = materialize(read_conversions(spark, data_dir), "conversions")
-    rates = currency.fx_rates(conversions)
-    return currency.fx_consistency(currency.payments_usd(conversions, rates), rates)
+    run = open_run(spark, data_dir, "conversions")
+    return currency.fx_consistency(run.converter(run.conversions), run.fx_rates)
 
 
 def payments_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment with both sides in dollars."""
-    return read_payments_usd(spark, data_dir)
+    return open_run(spark, data_dir).payments_usd
 
 
 def payment_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments between different accounts, on which all detection runs."""
-    return read_edges(spark, data_dir)
+    return open_run(spark, data_dir).payment_edges
 
 
 def payment_sample(
@@ -73,7 +64,7 @@ def payment_sample(
 ) -> DataFrame:
     """Repeatable uniform samples of the given sizes, for trial runs."""
     payments = materialize(
-        read_payments(spark, data_dir).selectExpr(
+        open_run(spark, data_dir).stage_payments.selectExpr(
             "txn_id",
             "txn_ts",
             "from_account_key",
@@ -92,30 +83,29 @@ def payment_sample(
 
 def attempt_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of a labelled attempt, linked to the payments it describes."""
-    lines = open_run(spark, data_dir).stage_attempts
-    return attempts.attempt_payments(lines, read_payments(spark, data_dir))
+    return open_run(spark, data_dir).attempt_payments
 
 
 def attempt_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempt lines that match no payment or several, are lawful or have an unknown typology."""
-    lines = open_run(spark, data_dir).stage_attempts
-    return attempts.attempt_line_faults(lines, read_payments(spark, data_dir))
+    run = open_run(spark, data_dir)
+    return attempts.attempt_line_faults(run.stage_attempts, run.stage_payments)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that sums up a delivery."""
-    staged = ("converted_payments", "stage_accounts", "stage_attempts")
-    return profiles.dataset_profile(*open_run(spark, data_dir).together(*staged))
+    staged = open_run(spark, data_dir).together("payments_usd", "stage_accounts", "stage_attempts")
+    return profiles.dataset_profile(*staged)
 
 
 def daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments and illicit rate by day, which shows the days that suit a holdout."""
-    return profiles.daily_profile(read_transfers(spark, data_dir))
+    return profiles.daily_profile(open_run(spark, data_dir).scoped_payments)
 
 
 def self_transfer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What leaving out self-transfers removes."""
-    return profiles.self_transfer_profile(read_payments(spark, data_dir))
+    return profiles.self_transfer_profile(open_run(spark, data_dir).stage_payments)
 
 
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +116,9 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_network_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated accounts and pairs per day and to date, for sizing budgets and the graph."""
-    return estimates.approx_network_growth(read_transfers(spark, data_dir))
+    return estimates.approx_network_growth(open_run(spark, data_dir).scoped_payments)
 
 
 def approx_hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hubs that dominate traffic, spotted before a full build."""
-    return estimates.approx_hub_accounts(read_transfers(spark, data_dir))
+    return estimates.approx_hub_accounts(open_run(spark, data_dir).scoped_payments)

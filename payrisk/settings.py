@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, fields, replace
 from datetime import datetime
@@ -11,19 +12,22 @@ from typing import Any
 
 from payrisk.signals import DEFAULT_WEIGHTS
 
-_POSITIVE_INTEGERS = (
-    "structuring_min_payments",
-    "structuring_window_hours",
-    "pass_through_window_hours",
-    "velocity_window_hours",
-    "graph_window_hours",
-    "fan_k",
-    "scatter_gather_k",
-    "alert_cutoff",
-    "ranked_list_size",
-    "evidence_items",
-    "case_items_shown",
-)
+# The largest value of each setting that counts something. The limits on hours and on list lengths
+# are what bounds window partitions, per-account lists and broadcasts.
+_MAX_HOURS = 180 * 24
+_COUNT_LIMITS = {
+    "structuring_min_payments": math.inf,
+    "structuring_window_hours": _MAX_HOURS,
+    "pass_through_window_hours": _MAX_HOURS,
+    "velocity_window_hours": _MAX_HOURS,
+    "graph_window_hours": _MAX_HOURS,
+    "fan_k": math.inf,
+    "scatter_gather_k": 1_000,
+    "alert_cutoff": math.inf,
+    "ranked_list_size": 10_000,
+    "evidence_items": 1_000,
+    "case_items_shown": 1_000,
+}
 
 
 def _setting(stage: str, default: Any) -> Any:
@@ -86,10 +90,13 @@ class Settings:
             raise ValueError(f"weights name unknown signals: {unknown}")
         if not all(isinstance(weight, int) and weight >= 0 for weight in self.weights.values()):
             raise ValueError("weights must be whole numbers of 0 or more")
-        for name in _POSITIVE_INTEGERS:
+        for name, limit in _COUNT_LIMITS.items():
             value = getattr(self, name)
-            if not isinstance(value, int) or value < 1:
-                raise ValueError(f"{name} must be a whole number of 1 or more, not {value!r}")
+            if not isinstance(value, int) or not 1 <= value <= limit:
+                raise ValueError(f"{name} must be a whole number from 1 to {limit}, not {value!r}")
+        for setting in fields(self):
+            if setting.type == "float" and not isinstance(getattr(self, setting.name), int | float):
+                raise ValueError(f"{setting.name} must be a number")
         for name in ("velocity_percentile", "alert_budget_share"):
             if not 0 < getattr(self, name) <= 1:
                 raise ValueError(f"{name} must be above 0 and at most 1")

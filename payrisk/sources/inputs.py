@@ -107,4 +107,4 @@ def _signature(spark: SparkSession, folder: str, names: tuple[str, ...]) -> str:
     if not paths:
         raise FileNotFoundError(f"{folder} holds none of {', '.join(names)}")
     files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").collect()[0][0])
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payrisk.functions.expressions import texts
+from payrisk.functions.frames import union
 from payrisk.functions.numbering import number_chunks
 from payrisk.sources.schemas import ACCOUNT_FIELDS, BAD_RECORD, PAYMENT_FIELDS
 
@@ -26,14 +28,13 @@ def read_accounts_csv(spark: SparkSession, path: str, multiline: bool | None = N
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file or folder as ``file_line`` and ``line``, blank ones included."""
     lines = spark.read.text(path, lineSep="\n")
-    return file_order_ids(lines, "file_line").withColumnRenamed("value", "line")
+    return file_order_ids([lines], "file_line").withColumnRenamed("value", "line")
 
 
-def file_order_ids(records: DataFrame, name: str) -> DataFrame:
-    """Number the records of a file scan from 1, by file name and then by place in the file."""
-    located = records.selectExpr(
-        "*", "_metadata.file_path as _file", "_metadata.file_block_start as _split"
-    )
+def file_order_ids(scans: Iterable[DataFrame], name: str) -> DataFrame:
+    """Number the records of file scans from 1, by file name and then by place in the file."""
+    place = ("_metadata.file_path as _file", "_metadata.file_block_start as _split")
+    located = union(scan.selectExpr("*", *place) for scan in scans)
     return number_chunks(located, ["_file", "_split"], name)
 
 
@@ -42,19 +43,28 @@ def _read_csv(
 ) -> DataFrame:
     """Read text fields by position, skipping each file's header.
 
-    A file can only be split among tasks if no quoted field spans lines. Unless ``multiline`` says
-    whether one does, a scan of the raw lines finds out.
+    A file can only be split among tasks if no quoted field in it spans lines. Unless ``multiline``
+    settles that for all files, a scan of the raw lines finds the ones that must be read in one go.
     """
-    if multiline is None:
-        quoted = spark.read.text(path).where("contains(value, '\"')")
-        multiline = quoted.where(f"value rlike r'{_OPEN_QUOTE}'").count() > 0
-    records = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in [*fields, BAD_RECORD]),
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord=BAD_RECORD,
-    )
-    return file_order_ids(records, "line_no")
+
+    def scan(unsplit: bool) -> DataFrame:
+        return spark.read.csv(
+            path,
+            schema=", ".join(f"{name} string" for name in [*fields, BAD_RECORD]),
+            header=True,
+            escape='"',
+            multiLine=unsplit,
+            mode="PERMISSIVE",
+            columnNameOfCorruptRecord=BAD_RECORD,
+        )
+
+    scans = [scan(bool(multiline))]
+    if multiline is None and (files := _files_with_open_quotes(spark, path)):
+        listed = f"_metadata.file_path in ({texts(files)})"
+        scans = [scans[0].where(f"not {listed}"), scan(True).where(listed)]
+    return file_order_ids(scans, "line_no")
+
+
+def _files_with_open_quotes(spark: SparkSession, path: str) -> list[str]:
+    lines = spark.read.text(path).where(f"contains(value, '\"') and value rlike r'{_OPEN_QUOTE}'")
+    return [row.file_path for row in lines.select("_metadata.file_path").distinct().collect()]

@@ -143,7 +143,7 @@ def messy_delivery(seed: int, n_payments: int = 1500, n_accounts: int = 160) ->
     """A random delivery with a hub, a coarse clock that makes ties common, and deliberate dirt."""
     rng = random.Random(seed)
     people = [(str(rng.choice((2, 10, 33))), f"N{n}") for n in range(n_accounts - 3)]
-    people += [("2", "é ü/1"), ("10", "\U0001f4b0"), ("10", "￮")]
+    people += [("2", "é ü/1"), ("10", "\U0001f4b0"), ("10", "\uffee")]
     rates = {DOLLAR: 1, "Crown": 0.125, "O'Mark ${x}": 2, "Scrip": 4}
     amounts = (0, -500, 250, 900, 1000, 1100, 2000, 4999.75, 5000, 7000.5, 9000, 9999.5, 10_000)
     dirt = (
@@ -186,7 +186,8 @@ def messy_delivery(seed: int, n_payments: int = 1500, n_accounts: int = 160) ->
 
     accounts = [account(number, bank) for bank, number in people[:-8]]
     accounts += [account("N1", people[1][0], entity_name="Twice"), account("N2", "x"), account("")]
-    accounts[2:4] = [line | {"entity_name": None, "bank_name": 'A, "B" | Ç'} for line in accounts[2:4]]
+    for line in accounts[2:4]:
+        line.update(entity_name=None, bank_name='A, "B" | Ç')
 
     illicit = [attempt_line(line) for line in payments if line["is_laundering"] == "1"]
     attempts: list[str | None] = [illicit[0], None]

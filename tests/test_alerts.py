@@ -28,7 +28,7 @@ def runs(spark, tmp_path_factory):
     both = []
     for payments in (delivery["payments"], flipped):
         folder = write_tables(tmp_path_factory.mktemp("data"), payments, delivery["accounts"])
-        both.append(Run(RawTables(spark, folder), keep=["timeline", "alert_evidence"]))
+        both.append(Run(RawTables(spark, folder), keep=["timeline", "scores", "alert_evidence"]))
     concurrently(spark, lambda: both[0].alert_evidence, lambda: both[1].alert_evidence)
     return both
 
@@ -131,4 +131,5 @@ def test_a_budget_beyond_the_accounts_has_only_the_random_row_and_fails_its_anch
     assert values(comparison.where("alert_budget = 100"), "ranker") == ["random_expected"]
     assert values(checks.incomplete_budgets(comparison), "alert_budget") == [100]
     anchored = checks.metric_anchor_check(comparison, {1: 0, 2: 1, 100: 0})
-    assert values(anchored, "alert_budget", "status") == [(1, "ok"), (2, "differs"), (100, "missing")]
+    statuses = dict(values(anchored, "alert_budget", "status"))
+    assert statuses == {1: "ok", 2: "differs", 100: "missing"}

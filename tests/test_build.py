@@ -121,7 +121,8 @@ def test_case_files_are_printed_by_rank_or_key(built, stored, capsys):
 
 
 def test_only_tables_that_a_change_touches_are_rebuilt(spark, tmp_path):
-    inputs, output = RawFiles(spark, write_files(tmp_path, [payment()], [], [])), str(tmp_path / "o")
+    inputs = RawFiles(spark, write_files(tmp_path, [payment()], [], []))
+    output = str(tmp_path / "out")
 
     def written(targets=("round_amount", "cycle_2"), refresh=False, **changes):
         return set(Build(inputs, output, Settings(**changes), refresh).make(targets).written)
@@ -142,8 +143,8 @@ def test_only_tables_that_a_change_touches_are_rebuilt(spark, tmp_path):
 def test_every_detector_of_a_sampled_build_reads_the_same_sample(spark, built, tmp_path):
     inputs = RawTables(spark, str(built / "landed"))
     build = Build(inputs, str(tmp_path), Settings(sample_rows=700)).make(["rules", "account_pairs"])
-    sample = scope.sample_payments(Run(inputs).stage_payments, 700, 42).where("not is_self_transfer")
-    drawn = values(sample, "txn_id")
+    sample = scope.sample_payments(Run(inputs).stage_payments, 700, 42)
+    drawn = values(sample.where("not is_self_transfer"), "txn_id")
 
     assert values(build.payment_edges, "txn_id") == drawn
     assert all(set(values(getattr(build, rule), "txn_id")) <= set(drawn) for rule in RULES)

@@ -13,7 +13,8 @@ from payrisk.sources.inputs import RawFiles
 from payrisk.sources.schemas import ACCOUNT_FIELDS, PAYMENT_FIELDS
 from tests.deliveries import account, attempt_line, payment, values, write_csv, write_files
 
-AWKWARD = [" padded ", 'a, "b"', '"', '""', "back\\", '\\"', "#1", "Ç | 確認", "null", "x" * 5000, None]
+AWKWARD = [" padded ", 'a, "b"', '"', '""', "back\\", '\\"', "#1", "Ç | 確認", "null"]
+AWKWARD += ["x" * 5000, None]
 
 
 def _with_small_splits(spark):
@@ -36,7 +37,8 @@ def test_records_are_numbered_in_file_order_however_they_are_divided(spark, tmp_
 @pytest.mark.parametrize("names", [AWKWARD, [*AWKWARD, "two\nlines", 'three\n\n"lines"']])
 def test_fields_are_read_back_exactly(spark, tmp_path, names):
     lines = [account("A", bank_name=name, entity_name=name) for name in names]
-    write_csv(tmp_path / "accounts.csv", lines, ACCOUNT_FIELDS)
+    for name, part in {"a": lines[:10], "b": lines[10:-1], "c": lines[-1:]}.items():
+        write_csv(tmp_path / f"{name} 1.csv", part, ACCOUNT_FIELDS)
 
     records = text_files.read_accounts_csv(_with_small_splits(spark), str(tmp_path))
     assert values(records, "line_no", "bank_name", "entity_name") == [
@@ -96,7 +98,8 @@ def test_case_files_are_found_by_name_and_replace_the_last_ones(spark, tmp_path)
     folder = str(tmp_path / "cases")
     for name in ("case_old.md", "case_new.md"):
         case = {"file_name": name, "markdown": "# Ç\n\ntext\n"}
-        sinks.write_case_files(small_table(spark, [case], "file_name string, markdown string"), folder)
+        cases = small_table(spark, [case], "file_name string, markdown string")
+        sinks.write_case_files(cases, folder)
 
     assert sinks.read_case_file(spark, folder, "case_new.md") == "# Ç\n\ntext\n"
     assert not list(tmp_path.rglob("*case_old*"))

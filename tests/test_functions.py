@@ -29,10 +29,10 @@ def test_rows_are_numbered_without_gaps_across_many_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = session.range(0, 3000, 1, 5).selectExpr("id", "id % 7 as tier", "id % 10 = 0 as rare")
-    expected = sorted(range(3000), key=lambda n: (-(n % 7), n))
+    expected = list(enumerate(sorted(range(3000), key=lambda n: (-(n % 7), n)), 1))
 
-    assert values(number_rows(rows, ["-tier", "id"], "n"), "n", "id") == list(enumerate(expected, 1))
-    assert values(first_rows(rows, ["-tier", "id"], "n", 3), "n", "id") == [(1, 6), (2, 13), (3, 20)]
+    assert values(number_rows(rows, ["-tier", "id"], "n"), "n", "id") == expected
+    assert values(first_rows(rows, ["-tier", "id"], "n", 3), "n", "id") == expected[:3]
     grouped = number_rows(rows, ["id"], "n", within=["rare"])
     assert values(grouped.where("rare"), "n", "id") == list(enumerate(range(0, 3000, 10), 1))
     assert values(grouped.where("not rare"), "n") == list(range(1, 2701))
@@ -42,7 +42,8 @@ def test_rows_are_numbered_without_gaps_across_many_partitions(spark):
 @pytest.mark.parametrize("hours", [48, 24 * 45])
 def test_trailing_totals_equal_a_brute_force_sum_across_blocks(spark, ahead, hours):
     rng = random.Random(hours)
-    moments = {(rng.choice("ab"), at(12 * rng.randrange(300), rng.randrange(2))) for _ in range(500)}
+    times = [at(12 * rng.randrange(300), rng.randrange(2)) for _ in range(500)]
+    moments = {(rng.choice("ab"), when) for when in times}
     rows = [(key, when, rng.randrange(5), rng.uniform(-1e3, 1e6)) for key, when in sorted(moments)]
     frame = small_table(
         spark,
@@ -93,7 +94,9 @@ def test_exact_quantiles_equal_numpy_however_far_they_are_narrowed(spark, max_op
         assert [row[name] for name in shares] == pytest.approx(expected, rel=1e-11)
 
 
-@pytest.mark.parametrize(("share", "n", "expected"), [(0.07, 100, 7), (0.99, 99, 99), (0.99, 101, 100)])
+@pytest.mark.parametrize(
+    ("share", "n", "expected"), [(0.07, 100, 7), (0.99, 99, 99), (0.99, 101, 100)]
+)
 def test_count_quantile_takes_the_exact_position(spark, share, n, expected):
     found = count_quantile(spark.range(1, n + 1), [], "id", share, "picked").first()
     assert tuple(found) == (expected, n, n - expected, n)
@@ -142,4 +145,5 @@ def test_scopes_and_loops_remove_only_their_own_tables(spark):
     later = _local(state.advance(first.selectExpr("id + 1 as id")))
 
     assert state.measured == {"total": 6}
-    assert [path.exists() for path in (outside, inside, earlier, later)] == [True, False, False, True]
+    assert outside.exists() and later.exists()
+    assert not inside.exists() and not earlier.exists()

@@ -76,7 +76,8 @@ def test_rings_span_long_chains_but_never_pass_through_an_account_without_alert(
     }
 
 
-def test_core_numbers_equal_peeling(spark):
+@pytest.mark.parametrize("levels_per_pass", [2, 12])
+def test_core_numbers_equal_peeling(spark, levels_per_pass):
     arcs = random_arcs(3, 80, 190) | set(combinations([f"N{n}" for n in range(9)], 2))
     arcs |= {("hub", f"leaf{n}") for n in range(30)} | {("hub", "N0"), ("N1", "N0"), ("X", "Y")}
     neighbours = successors(arcs, both_ways=True)
@@ -87,7 +88,7 @@ def test_core_numbers_equal_peeling(spark):
         expected.append((weakest, len(neighbours[weakest]), level))
         remaining.remove(weakest)
 
-    found = cores.dense_cores(pairs_frame(spark, arcs))
+    found = cores.dense_cores(pairs_frame(spark, arcs), levels_per_pass)
     assert values(found, *found.columns) == sorted(expected)
 
 

@@ -56,7 +56,8 @@ def test_signal_weights_are_those_of_newtons_method(result, medium_data):
 def test_learned_account_scores_beat_the_weights_on_later_days(result):
     labels = result.is_laundering_account
     assert result.probability.between(0, 1).all()
-    assert area_under_curve(result.probability, labels) > area_under_curve(result.risk_score, labels)
+    by_weights = area_under_curve(result.risk_score, labels)
+    assert area_under_curve(result.probability, labels) > by_weights
 
 
 @pytest.mark.parametrize("job", ["learned_payment_scores"])
@@ -93,7 +94,7 @@ def test_payment_scores_ignore_later_labels_and_survive_odd_rows(spark):
         scored = learning.learned_payment_scores(train, test)
         return [probability for _, probability in values(scored, "txn_id", "probability")]
 
-    train = context([payment(f"A{n}", is_laundering=str(n % 2), amount=9**(n % 2)) for n in range(8)])
+    train = context([payment(f"A{n}", "B", n % 2 * 50, is_laundering=str(n % 2)) for n in range(8)])
     odd = [payment(pay_fmt="never seen"), payment(pay_cur=None, pay_fmt=None), payment(amount=-5)]
     test, flipped = context(odd), context([line | {"is_laundering": "1"} for line in odd])
 

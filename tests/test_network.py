@@ -25,7 +25,7 @@ def test_only_first_payments_make_a_fan_and_each_pair_gives_a_row(spark):
     lines += [payment("edge", f"R{n}", when=at(18 * n)) for n in range(5)]
     lines += [payment("slow", f"R{n}", when=at(18 * n, n)) for n in range(5)]
     lines += [payment("slow", f"R{n}", when=at(100)) for n in range(5)]
-    mirrored = [line | {"from_acct": line["to_acct"], "to_acct": line["from_acct"]} for line in lines]
+    mirrored = [row | {"from_acct": row["to_acct"], "to_acct": row["from_acct"]} for row in lines]
 
     expected = [("1_edge", at(72), 5)] + [("1_wide", at(0), 5)] * 5
     for found in (fans.fan_out(pairs_of(spark, lines)), fans.fan_in(pairs_of(spark, mirrored))):

@@ -70,7 +70,7 @@ def test_pass_through_includes_every_limit(spark):
 
 
 def test_a_payment_without_a_dollar_value_adds_nothing_but_can_pass_through(spark):
-    lines = [payment("X", "A", 2000), payment("A", "Y", 2000), payment("A", "Y", 9, pay_cur="Scrip")]
+    lines = [payment("X", "A", 2000), payment("A", "Y", 2000), payment("A", "Y", pay_cur="Scrip")]
     hits = rules.pass_through(edges(spark, lines))
     assert values(hits, "txn_id", "out_usd_48h") == [(2, 2000), (3, 2000)]
 

@@ -26,6 +26,8 @@ def test_changes_keep_all_that_they_do_not_name():
         {"weights": {"no_such_signal": 1}},
         {"weights": {"fan_in": 1.5}},
         {"fan_k": 0},
+        {"ranked_list_size": 10**9},
+        {"reporting_threshold_usd": "10k"},
         {"graph_window_hours": "72"},
         {"velocity_percentile": 99},
         {"exclude_self_transfers": "no"},
@@ -42,6 +44,7 @@ def test_senseless_settings_are_refused(values):
 
 def test_a_fingerprint_follows_only_the_stages_asked_for():
     reweighted = DEFAULTS.changed(weights={"fan_in": 0})
-    assert reweighted.fingerprint(["staging", "rules"]) == DEFAULTS.fingerprint(["staging", "rules"])
+    upstream = ["staging", "rules"]
+    assert reweighted.fingerprint(upstream) == DEFAULTS.fingerprint(upstream)
     assert reweighted.fingerprint(["scoring"]) != DEFAULTS.fingerprint(["scoring"])
     assert reweighted.fingerprint() != DEFAULTS.fingerprint()

@@ -48,7 +48,8 @@ def test_every_line_is_either_staged_or_explained(spark):
     ]
     raw, last = raw_payments(spark, lines), len(lines)
 
-    assert values(staging.rejected_payments(raw), "line_no", "column_name", "problem", "raw_value") == [
+    rejected = staging.rejected_payments(raw)
+    assert values(rejected, "line_no", "column_name", "problem", "raw_value") == [
         *((n, name, "malformed", value) for n, (name, value) in enumerate(faults, 1)),
         (last - 1, "to_acct", "missing", None),
         (last - 1, "ts", "missing", None),
@@ -76,7 +77,8 @@ def test_a_time_that_the_session_zone_skips_is_kept_as_written(spark):
 
 
 def test_the_earliest_line_describes_an_account_even_with_nulls(spark):
-    lines = [account("X", "007", entity_name=""), account("X", "7"), account("X", None), account("")]
+    lines = [account("X", "007", entity_name=""), account("X", "7")]
+    lines += [account("X", None), account("")]
     raw = small_table(spark, numbered(lines)[::-1], RAW_ACCOUNTS)
     staged = staging.stage_accounts(raw)
     assert values(staged, "account_key", "entity_name", "n_lines") == [("7_X", None, 2)]

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from payrisk.cli import main
 from payrisk.functions.frames import small_table
 from payrisk.plans.holdout import TEST, TRAIN
-from payrisk.queries.reading import read_edges, read_rates
+from payrisk.queries.reading import open_run
 from payrisk.queries.rules import velocity_threshold
 from payrisk.settings import Settings
 from payrisk.sources.schemas import CASE_REVIEWS, RAW_PAYMENTS
@@ -58,7 +58,7 @@ def deliver(folder, number, lines):
 @pytest.fixture(scope="module")
 def replayed(request, spark, whole, tmp_path_factory):
     """Each monitor after three uneven batches, restarted as a new object before each."""
-    rates = read_rates(spark, whole)
+    rates = open_run(spark, whole).fx_rates
     train = Settings(window_start=TRAIN.start, window_end=TRAIN.end)
     later = Settings(window_start=TEST.start)
     monitors = {
@@ -197,9 +197,9 @@ def test_a_half_written_batch_is_not_read_and_is_replaced(spark, tmp_path):
 
 
 def test_merged_deliveries_give_the_pairs_of_the_whole(spark, whole, tmp_path):
-    edges, store = read_edges(spark, whole), PairStore(spark, str(tmp_path))
+    edges, store = open_run(spark, whole).payment_edges, PairStore(spark, str(tmp_path))
     parts = {f"day {n}/3": edges.where(f"pmod(hash(txn_id), 3) = {n}") for n in range(3)}
-    failing = edges.selectExpr("* except (txn_ts)", "if(txn_id > 0, raise_error('x'), txn_ts) txn_ts")
+    failing = edges.where("if(txn_id > 0, raise_error('a made-up failure'), true)")
 
     assert store.merge("day 0/3", parts["day 0/3"])
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
