@@ -63,10 +63,12 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side and return their results in order."""
-    inherit = inheritable_thread_target(spark)
+
+    def inheriting(job: Callable[[], Any]) -> Callable[[], Any]:
+        """Give the job its own copy of the caller's job group, pool and other properties."""
+        wrap = inheritable_thread_target(spark)
+        return wrap(job) if callable(wrap) else job
+
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [
-            pool.submit(copy_context().run, inherit(job) if callable(inherit) else job)
-            for job in jobs
-        ]
+        running = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
         return [job.result() for job in running]

@@ -17,6 +17,7 @@ class CaseStatusMonitor(Monitor):
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
+        self.reviews = self._log("reviews", CASE_REVIEWS)
         self._status = self._table(
             "status",
             "account_key string, outcome string, review_id bigint, reviewed_at timestamp_ntz, "
@@ -24,12 +25,11 @@ class CaseStatusMonitor(Monitor):
             ["account_key"],
         )
 
-    def _prepare(self, arrivals: DataFrame) -> DataFrame:
-        """A review may be redelivered at any time, so the ids seen are kept without a watermark."""
-        return arrivals.dropDuplicates(["review_id"])
-
     def _apply(self, batch: DataFrame, number: int) -> None:
-        reviews = self._landed(batch)
+        """Record the reviews not seen before; one may be redelivered after any length of time."""
+        delivered = self._landed(batch).distinct()
+        unseen = delivered.join(self.reviews.read(number - 1), "review_id", "left_anti")
+        reviews = self.reviews.append(number, unseen)
         arrived = counting_reviews(reviews)
         known = self._status.matching(arrived, number - 1)
         concurrently(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import threading
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -119,6 +120,20 @@ def test_a_hot_key_is_split_even_between_two_aggregations(spark):
     assert "skew=true" in regrouped._jdf.queryExecution().executedPlan().toString()
 
 
+def test_concurrent_jobs_inherit_spark_properties_without_sharing_them(spark):
+    context, both_set = spark.sparkContext, threading.Barrier(2)
+
+    def job(name):
+        inherited = context.getLocalProperty("owner")
+        context.setLocalProperty("owner", name)
+        both_set.wait(timeout=60)
+        return inherited, context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "caller")
+    seen = concurrently(spark, lambda: job("a"), lambda: job("b"))
+    assert seen == [("caller", "a"), ("caller", "b")]
+
+
 def _local(rows) -> Path:
     return Path(rows.inputFiles()[0].removeprefix("file://"))
 
