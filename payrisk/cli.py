@@ -25,7 +25,8 @@ from payrisk.queries import alerts, builds, evaluation, learning, network, rules
 from payrisk.session import open_session
 from payrisk.settings import Settings
 from payrisk.sources.inputs import RawFiles, RawInputs, RawTables
-from payrisk.sources.sinks import write_case_files, write_table
+from payrisk.sources.location import Location
+from payrisk.sources.sinks import unpack_case_files, write_case_files, write_table
 from payrisk.streaming.accounts import AlertMonitor, FanMonitor
 from payrisk.streaming.reviews import CaseStatusMonitor
 from payrisk.streaming.rules import (
@@ -95,20 +96,26 @@ def _holdout(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _cases(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Print the case files of chosen alerts of a stored build, or write those of all."""
+    """Write the case files of chosen alerts as Markdown files, or store those of all alerts."""
     stored = StoredTables(spark, args.output)
     ledger, n_alerts = stored.alert_evidence, evidence.count_alerts(stored.alert_evidence)
-    chosen = bool(args.rank or args.account)
-    if chosen:
-        keys = small_table(spark, [{"account_key": k} for k in args.account], "account_key string")
-        ledger = evidence.requested_evidence(ledger, keys, args.rank)
-    cases = render_case_files(ledger, stored.stage_accounts, n_alerts, args.settings)
-    if not chosen:
-        write_case_files(cases, f"{args.output}/case_files")
+    if not args.rank and not args.account:
+        cases = render_case_files(ledger, stored.stage_accounts, n_alerts, args.settings)
+        cases = write_case_files(cases, f"{args.output}/case_files")
+        if args.unpack:
+            unpack_case_files(cases, f"{args.output}/unpacked_case_files")
         return 0
-    pages = [case.markdown for case in cases.orderBy("risk_rank").collect()]
-    print("\n".join(pages) or "No such alert.")
-    return 0 if pages else 1
+
+    keys = small_table(spark, [{"account_key": key} for key in args.account], "account_key string")
+    chosen = evidence.requested_evidence(ledger, keys, args.rank)
+    cases = render_case_files(chosen, stored.stage_accounts, n_alerts, args.settings).collect()
+    for case in cases:
+        path = f"{args.output}/opened_cases/{case.file_name}"
+        Location(spark, path).write_text(case.markdown)
+        print(f"rank {case.risk_rank}: {path}")
+    if not cases:
+        print("There is no such alert.")
+    return 0 if cases else 1
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -205,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     cases = command(_cases, tuned)
     cases.add_argument("--rank", nargs="+", type=int, default=[])
     cases.add_argument("--account", nargs="+", default=[])
+    cases.add_argument("--unpack", action="store_true", help="also write a loose file per alert")
 
     watch = command(_watch, tuned)
     watch.add_argument("monitor", choices=MONITORS)

@@ -54,6 +54,14 @@ def first_per_group(
     return rows.selectExpr("*", f"{number} as {position}").where(f"{position} <= {limit}")
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let each task read many splits, so that the sketches to merge grow with cores, not data."""
+    spark = rows.sparkSession
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    cores = spark.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, int(configured) if configured.isdigit() else 1))
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A table of a few JSON-compatible rows, made without starting Python workers."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")

@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import double, position_at
-from payrisk.functions.frames import aggregate, hot_join
+from payrisk.functions.frames import aggregate, for_sketching, hot_join
 from payrisk.sources.scratch import materialize_measured
 
 MAX_OPEN_VALUES = 100_000
-_STEPS = 512
+_STEPS = 256
 _GRID = "cast(split('{}', ' ') as array<double>)".format(
     " ".join(str(step / _STEPS) for step in range(_STEPS + 1))
 )
@@ -28,7 +28,7 @@ def exact_quantiles(
 
     Spark's exact ``percentile`` keeps every different value of a group in one task. Clamping the
     values to a bracket around the quantile leaves the result unchanged and only the values inside
-    the bracket different. So brackets are narrowed, about a hundredfold per pass, until at most
+    the bracket different. So brackets are narrowed, about fiftyfold per pass, until at most
     ``max_open_values`` lie inside any of them. Null values are skipped.
     """
     values, measured = materialize_measured(
@@ -50,7 +50,7 @@ def exact_quantiles(
 def _narrow(bracketed: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Lay a grid over the values inside each bracket and keep the few cells at the quantile.
 
-    The sketch behind the grid errs by a tenth of a cell at most; a whole cell is kept to spare.
+    The sketch behind the grid errs by a quarter of a cell at most; a whole cell is kept to spare.
     """
     measures, ends = [], []
     for name, share in quantiles.items():
@@ -58,7 +58,7 @@ def _narrow(bracketed: DataFrame, key: str, quantiles: Mapping[str, float]) -> D
         measures += [
             f"{_position(share)} - count_if(value <= {name}_low) as {name}_position",
             f"count_if({inside}) as {name}_inside",
-            f"approx_percentile(if({inside}, value, null), {_GRID}, {10 * _STEPS}) as {name}_grid",
+            f"approx_percentile(if({inside}, value, null), {_GRID}, {4 * _STEPS}) as {name}_grid",
         ]
         cells_per_value = f"{_STEPS} / greatest({name}_inside, 1)"
         low = f"floor(floor({name}_position) * {cells_per_value}) - 1"
@@ -70,7 +70,7 @@ def _narrow(bracketed: DataFrame, key: str, quantiles: Mapping[str, float]) -> D
             f" {name}_high) as {name}_high",
         ]
     fullest = f"array_max(array({', '.join(f'{name}_inside' for name in quantiles)}))"
-    grids = aggregate(bracketed, bracketed.drop("value").columns, *measures)
+    grids = aggregate(for_sketching(bracketed), bracketed.drop("value").columns, *measures)
     return grids.selectExpr(key, *ends, f"{fullest} * 5 div {_STEPS} as n_open")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import double, ratio, text
-from payrisk.functions.frames import aggregate, small_table, union
+from payrisk.functions.frames import aggregate, for_sketching, small_table, union
 from payrisk.functions.quantiles import exact_quantiles
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
@@ -40,7 +40,7 @@ def approx_fx_rates(
     """Like :func:`fx_rates` in a single pass, each rank being off by at most ``1 / accuracy``."""
     shares = ", ".join(map(double, _RATE_QUANTILES.values()))
     sketched = aggregate(
-        implied_rates(payments, settings),
+        for_sketching(implied_rates(payments, settings)),
         ["currency"],
         "count(*) as n_values",
         f"approx_percentile(rate, array({shares}), {accuracy}) as estimates",

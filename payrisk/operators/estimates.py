@@ -22,11 +22,17 @@ def approx_network_growth(edges: DataFrame, precision_bits: int = 15) -> DataFra
         "receivers": "to_account_key",
         "pairs": "xxhash64(from_account_key, to_account_key)",
     }
-    days = aggregate(
-        edges,
-        ["date(txn_ts) as txn_date"],
+    partial = aggregate(
+        _with_merger(edges),
+        ["merger", "date(txn_ts) as txn_date"],
         "count(*) as n_payments",
         *(f"hll_sketch_agg({key}, {precision_bits}) as {name}" for name, key in sketched.items()),
+    )
+    days = aggregate(
+        partial,
+        ["txn_date"],
+        "sum(n_payments) as n_payments",
+        *(f"hll_union_agg({name}) as {name}" for name in sketched),
     ).selectExpr("*", "hll_union(senders, receivers) as accounts")
     counted = ("accounts", "pairs")
     return days.selectExpr(
@@ -46,12 +52,12 @@ def approx_hub_accounts(edges: DataFrame, share: float = 0.002) -> DataFrame:
 
     Frequent-items sketches are sized to err by less than a quarter of ``share``, and the cut lies
     at three quarters of it. So every account with the full share is reported, and none with less
-    than half. Sketches are merged in two levels, so no task receives one from every input split.
+    than half.
     """
     ends = {"out": "from_account_key", "in": "to_account_key"}
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
     partial = aggregate(
-        edges.selectExpr("*", f"spark_partition_id() % {_SKETCH_MERGERS} as merger"),
+        _with_merger(edges),
         ["merger"],
         "count(*) as n_edges",
         *(f"approx_top_k_accumulate({key}, {tracked}) as {key}" for key in ends.values()),
@@ -72,3 +78,8 @@ def approx_hub_accounts(edges: DataFrame, share: float = 0.002) -> DataFrame:
         .where(f"est_payments >= {double(0.75 * share)} * n_edges")
         .select("account_key", "direction", "est_payments", "n_edges")
     )
+
+
+def _with_merger(edges: DataFrame) -> DataFrame:
+    """Sketches are merged in two levels, so that no task receives one from every input split."""
+    return edges.selectExpr("*", f"spark_partition_id() % {_SKETCH_MERGERS} as merger")

@@ -81,13 +81,11 @@ def evidence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every alert's case file, stored in the table ``cases`` and as text under ``case_files``."""
+    """Every alert's Markdown case file, stored under ``case_files`` and retrievable by name."""
     run = open_run(spark, data_dir, *_LEDGER_INPUTS, "stage_accounts")
-    folder = output_folder(spark, output_dir)
     ledger, accounts = run.together("alert_evidence", "stage_accounts")
-    cases = write_table(render_case_files(ledger, accounts, run.alerts.count()), f"{folder}/cases")
-    write_case_files(cases, f"{folder}/case_files")
-    return cases
+    cases = render_case_files(ledger, accounts, run.alerts.count())
+    return write_case_files(cases, f"{output_folder(spark, output_dir)}/case_files")
 
 
 def case_lookup(spark: SparkSession, data_dir: str, ranks: Sequence[int] = (1, 2, 3)) -> DataFrame:
@@ -113,8 +111,9 @@ def refresh_alert_queue(
     whole = open_run(spark, data_dir)
     early = whole.variant(window_start=TRAIN.start, window_end=TRAIN.end)
     queue = AlertQueue(spark, f"{output_folder(spark, output_dir)}/alert_queue")
-    concurrently(spark, lambda: queue.merge("train-period", early.alerts), lambda: whole.alerts)
+    data = whole.inputs.signature()
+    concurrently(spark, lambda: queue.merge(f"train-{data}", early.alerts), lambda: whole.alerts)
     for _ in range(2):
-        if not queue.merge("whole-period", whole.alerts):
+        if not queue.merge(f"whole-{data}", whole.alerts):
             log.info("the queue already holds the whole period's run")
     return queue.current()

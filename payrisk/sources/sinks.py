@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payrisk.functions.expressions import text
+from payrisk.sources.scratch import materialize
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as a Parquet table and return what is stored."""
@@ -28,20 +31,31 @@ def write_json_report(report: DataFrame, path: str) -> None:
     report.repartition(1).write.json(path, mode="overwrite", ignoreNullFields=False)
 
 
-def write_case_files(cases: DataFrame, path: str) -> None:
-    """Write each case's Markdown as UTF-8 text into its own folder, ``file_name=<name>``."""
-    tasks = cases.sparkSession.sparkContext.defaultParallelism
+def write_case_files(cases: DataFrame, path: str) -> DataFrame:
+    """Store every case file as UTF-8 text in a table ordered by ``file_name``.
+
+    A file per alert would swamp the file system at scale. In this order, :func:`read_case_file`
+    finds a case by the row groups' name ranges and reads just one of them.
+    """
+    return write_table(materialize(cases, "cases").orderBy("file_name"), path)
+
+
+def read_case_file(spark: SparkSession, path: str, file_name: str) -> str:
+    """The Markdown stored under a file name. Accounts that share the name share the file."""
+    named = spark.read.parquet(path).where(f"file_name = {text(file_name)}")
+    pages = sorted(case.markdown for case in named.collect())
+    if not pages:
+        raise FileNotFoundError(f"{path} holds no case file {file_name}")
+    return "\n".join(pages)
+
+
+def unpack_case_files(cases: DataFrame, path: str) -> None:
+    """Write each case as a loose UTF-8 text file, in a folder ``file_name=<name>`` of its own."""
     (
         cases.select("file_name", "markdown")
-        .repartition(tasks, "file_name")
+        .repartition("file_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("file_name")
         .text(path)
     )
-
-
-def read_case_file(spark: SparkSession, path: str, file_name: str) -> str:
-    """The Markdown that :func:`write_case_files` stored under a file name."""
-    stored = spark.read.text(f"{path}/file_name={file_name}", wholetext=True)
-    return stored.first().value.removesuffix("\n")

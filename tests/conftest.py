@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.buffer.pageSize": "2m",
         },
     )

@@ -111,12 +111,13 @@ def test_outputs_are_not_stale_under_the_settings_that_made_them(stored):
     assert checks.stale_outputs(stored.account_risk, stored.alert_evidence, Settings()).isEmpty()
 
 
-def test_case_files_are_printed_by_rank_or_key(built, stored, capsys):
+def test_case_files_are_opened_by_rank_or_key(built, stored):
     second = stored.account_risk.where("risk_rank = 2").first().account_key
     output = ["--output", str(built / "out")]
 
     assert main(["cases", *output, "--rank", "1", "2", "--account", second]) == 0
-    assert capsys.readouterr().out.count("# Case ") == 2
+    pages = [file.read_text(encoding="utf-8") for file in built.glob("out/opened_cases/case_*.md")]
+    assert len(pages) == 2 and any(page.startswith(f"# Case {second}\n") for page in pages)
     assert main(["cases", *output, "--account", "nobody"]) == 1
 
 

@@ -95,11 +95,15 @@ def test_the_ranked_list_is_one_ordered_file_that_replaces_the_last(spark, tmp_p
 
 
 def test_case_files_are_found_by_name_and_replace_the_last_ones(spark, tmp_path):
-    folder = str(tmp_path / "cases")
+    folder, page = str(tmp_path / "cases"), "# Ç\n\ntext\n"
     for name in ("case_old.md", "case_new.md"):
-        case = {"file_name": name, "markdown": "# Ç\n\ntext\n"}
+        case = {"file_name": name, "markdown": page}
         cases = small_table(spark, [case], "file_name string, markdown string")
-        sinks.write_case_files(cases, folder)
-
-    assert sinks.read_case_file(spark, folder, "case_new.md") == "# Ç\n\ntext\n"
-    assert not list(tmp_path.rglob("*case_old*"))
+        sinks.unpack_case_files(sinks.write_case_files(cases, folder), str(tmp_path / "loose"))
+
+    assert sinks.read_case_file(spark, folder, "case_new.md") == page
+    with pytest.raises(FileNotFoundError):
+        sinks.read_case_file(spark, folder, "case_old.md")
+    [loose] = tmp_path.glob("loose/*/*.txt")
+    assert loose.parent.name == "file_name=case_new.md"
+    assert loose.read_text(encoding="utf-8") == f"{page}\n"
