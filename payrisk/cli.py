@@ -7,7 +7,6 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
 from pathlib import Path
 from typing import Any
 
@@ -18,7 +17,7 @@ from payrisk.operators import evidence
 from payrisk.operators import rules as payment_rules
 from payrisk.operators.case_files import render_case_files
 from payrisk.plans.build import STAGES, TABLES, Build, StoredTables
-from payrisk.plans.holdout import TEST, TRAIN, Holdout, Period
+from payrisk.plans.holdout import Holdout
 from payrisk.plans.monitoring import SUITES, run_data_tests, run_monitoring
 from payrisk.plans.run import Run
 from payrisk.queries import alerts, builds, evaluation, learning, network, rules, staging
@@ -58,12 +57,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     try:
-        args.settings = _settings(args)
+        args.changes = _changes(args)
+        args.settings = Settings(**args.changes)
     except (OSError, TypeError, ValueError) as problem:
         parser.error(f"bad settings: {problem}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("payrisk").setLevel(logging.INFO)
-    return args.run(open_session(args.master), args)
+    try:
+        return args.run(open_session(args.master), args)
+    except FileNotFoundError as problem:
+        parser.error(str(problem))
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -89,8 +92,7 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _holdout(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a train and a test period separately and write a JSON report on each."""
-    run = Run(_inputs(spark, args), args.settings)
-    holdout = Holdout(run, Period(*args.train), Period(*args.test))
+    holdout = Holdout(Run(_inputs(spark, args), args.settings))
     holdout.write_reports(f"{args.output}/reports").show(truncate=False)
     return 0
 
@@ -137,7 +139,10 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
 def _job(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one ready-made job on landed tables and store its result."""
     job = JOBS[args.name]
-    result = job(spark, args.input, **_accepted(job, {"output_dir": args.output}))
+    options = _accepted(job, {"output_dir": args.output})
+    if settings := inspect.signature(job).parameters.get("settings"):
+        options["settings"] = settings.default.changed(**args.changes)
+    result = job(spark, args.input, **options)
     write_table(result, f"{args.output}/results/{args.name}").show()
     return 0
 
@@ -153,7 +158,7 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> RawInputs:
     return RawFiles(spark, args.input, *args.names, multiline=args.multiline)
 
 
-def _settings(args: argparse.Namespace) -> Settings:
+def _changes(args: argparse.Namespace) -> dict[str, Any]:
     values = json.loads(args.settings_file.read_bytes()) if args.settings_file else {}
     for assignment in args.set:
         name, _, written = assignment.partition("=")
@@ -165,13 +170,12 @@ def _settings(args: argparse.Namespace) -> Settings:
             values.setdefault("weights", {})[name.removeprefix("weights.")] = value
         else:
             values[name] = value
-    return Settings(**values)
+    return values
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="payrisk", description="Monitor bank payments.")
     parser.add_argument("--master", help="Spark master, unless spark-submit gives one")
-    parser.set_defaults(settings_file=None, set=[])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     tuned = argparse.ArgumentParser(add_help=False)
@@ -203,11 +207,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_test, raw, tuned).add_argument("--suites", nargs="+", choices=SUITES, default=SUITES)
 
-    holdout = command(_holdout, raw, tuned)
-    for flag, period in (("--train", TRAIN), ("--test", TEST)):
-        holdout.add_argument(
-            flag, nargs=2, type=datetime.fromisoformat, default=period, metavar=("START", "END")
-        )
+    command(_holdout, raw, tuned)
 
     cases = command(_cases, tuned)
     cases.add_argument("--rank", nargs="+", type=int, default=[])
@@ -221,7 +221,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="poll this often, such as '5 minutes'; else stop when done")
     watch.add_argument("--max-files", type=int, help="most files per batch")
 
-    job = command(_job)
-    job.add_argument("name", choices=sorted(JOBS), metavar="NAME", help="one of: %(choices)s")
+    job = command(_job, tuned)
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    purposes = (f"  {name:26}{run.__doc__.splitlines()[0]}" for name, run in JOBS.items())
+    job.epilog = "\n".join(["jobs:", *purposes])
+    job.add_argument("name", choices=JOBS, metavar="NAME", help="one of the jobs below")
     job.add_argument("--input", required=True, help="folder of landed Parquet tables")
     return parser

@@ -37,7 +37,7 @@ def in_scope(payments: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         payments = sample_payments(payments, settings.sample_rows, settings.sample_seed)
     if settings.exclude_self_transfers:
         payments = payments.where("not is_self_transfer")
-    return payments.where(between(settings.window_start, settings.window_end))
+    return payments.where(in_window(settings))
 
 
 def lines_in_window(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -57,9 +57,9 @@ def _written_day(moment: datetime) -> str:
     return moment.date().isoformat().replace("-", "/")
 
 
-def between(start: datetime | None, end: datetime | None) -> str:
-    """The condition that ``txn_ts`` is at or after ``start`` and before ``end``, where given."""
-    bounds = ((">=", start), ("<", end))
+def in_window(settings: Settings) -> str:
+    """The condition that ``txn_ts`` lies in the window, whose ends may be open."""
+    bounds = ((">=", settings.window_start), ("<", settings.window_end))
     tests = [f"txn_ts {sign} {timestamp(bound)}" for sign, bound in bounds if bound is not None]
     return " and ".join(tests) or "true"
 

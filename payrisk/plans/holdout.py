@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
 from functools import partial
-from typing import NamedTuple, TypeVar
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 
@@ -15,28 +14,13 @@ from payrisk.operators import evaluation, scope, scoring, tuning
 from payrisk.operators.evaluation import count_hits, lift, precision_and_recall
 from payrisk.operators.timeline import both_legs
 from payrisk.plans.run import Run
+from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
 from payrisk.sources.sinks import write_json_report
 
 T = TypeVar("T")
 
 
-class Period(NamedTuple):
-    """A span of payment time, start included and end excluded."""
-
-    start: datetime
-    end: datetime
-
-    @property
-    def condition(self) -> str:
-        """The condition that ``txn_ts`` lies in the period."""
-        return scope.between(self.start, self.end)
-
-
-TRAIN = Period(datetime(2022, 9, 1), datetime(2022, 9, 6))
-TEST = Period(datetime(2022, 9, 6), datetime(2022, 9, 11))
-
-
 class Holdout:
     """Runs detection and scoring in each period as if its payments were the only ones.
 
@@ -44,13 +28,11 @@ class Holdout:
     exchange rates come from the whole of ``run``.
     """
 
-    def __init__(self, run: Run, train: Period = TRAIN, test: Period = TEST) -> None:
-        if train.end > test.start:
-            raise ValueError("the test period must not begin before the train period ends")
+    def __init__(self, run: Run) -> None:
         self.spark = run.spark
         self.windows = {
-            name: run.variant(["scores"], window_start=period.start, window_end=period.end)
-            for name, period in (("train", train), ("test", test))
+            name: run.variant(period, keep=["scores"])
+            for name, period in run.settings.periods().items()
         }
 
     def each(self, measure: Callable[[Run], T]) -> dict[str, T]:
@@ -99,11 +81,12 @@ class Holdout:
         return summary
 
 
-def holdout_edges(edges: DataFrame, train: Period = TRAIN, test: Period = TEST) -> DataFrame:
+def holdout_edges(edges: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The edges of both periods, each with its ``window_name``."""
-    return edges.where(f"{train.condition} or {test.condition}").selectExpr(
+    train, test = map(scope.in_window, settings.periods().values())
+    return edges.where(f"{train} or {test}").selectExpr(
         "txn_id",
-        f"if({train.condition}, 'train', 'test') as window_name",
+        f"if({train}, 'train', 'test') as window_name",
         "txn_ts",
         "from_account_key",
         "to_account_key",
@@ -113,13 +96,14 @@ def holdout_edges(edges: DataFrame, train: Period = TRAIN, test: Period = TEST)
     )
 
 
-def holdout_overlap(edges: DataFrame, train: Period = TRAIN, test: Period = TEST) -> DataFrame:
+def holdout_overlap(edges: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """How far the periods share accounts. Labels and shares refer to all of ``edges``."""
+    train, test = map(scope.in_window, settings.periods().values())
     accounts = aggregate(
         both_legs(edges),
         ["account_key"],
-        f"bool_or({train.condition}) as in_train",
-        f"bool_or({test.condition}) as in_test",
+        f"bool_or({train}) as in_train",
+        f"bool_or({test}) as in_test",
         "bool_or(is_laundering = 1) as is_laundering_account",
     )
     presence = {

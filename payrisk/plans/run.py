@@ -82,10 +82,11 @@ class Run:
         """Several results, with the Spark jobs behind them running side by side."""
         return concurrently(self.spark, *(partial(getattr, self, name) for name in names))
 
-    def variant(self, keep: Collection[str] = (), **changes: Any) -> Run:
-        """A run under changed settings that shares this run's raw payments and rates."""
-        other = Run(self.inputs, self.settings.changed(**changes), keep)
-        shared = ["raw_payments"] if "base_currency" in changes else ["raw_payments", "converter"]
+    def variant(self, settings: Settings, keep: Collection[str] = ()) -> Run:
+        """A run under other settings that shares this run's raw payments and rates."""
+        other, shared = Run(self.inputs, settings, keep), ["raw_payments"]
+        if settings.base_currency == self.settings.base_currency:
+            shared.append("converter")
         self.together(*shared)
         other._results.update({name: self._results[name] for name in shared})
         return other

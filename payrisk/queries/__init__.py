@@ -1,5 +1,6 @@
 """Ready-made jobs: each takes a session and a folder of landed raw tables, and returns a result.
 
-Jobs that store something also take an ``output_dir``. Without one they write to a new folder under
-``spark.checkpoint.dir``, which lasts as long as the application.
+Jobs that depend on a threshold, window or weight also take ``settings``. Those that store something
+take an ``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir``, which
+lasts as long as the application.
 """

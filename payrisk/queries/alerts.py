@@ -11,8 +11,8 @@ from payrisk.functions.frames import concurrently
 from payrisk.operators import checks, evidence, reviews, scoring
 from payrisk.operators.case_files import render_case_files
 from payrisk.plans.build import publish_ranked_list
-from payrisk.plans.holdout import TRAIN
 from payrisk.queries.reading import open_run, output_folder
+from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import FLAG_COLUMNS
 from payrisk.sources.inputs import RawTables
 from payrisk.sources.sinks import write_case_files, write_table
@@ -24,73 +24,94 @@ log = logging.getLogger(__name__)
 _LEDGER_INPUTS = ("timeline", "scores")
 
 
-def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_activity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What every active account sent and received, and whether it touched laundering."""
-    return scoring.account_activity(scoring.pair_totals(open_run(spark, data_dir).payment_edges))
+    edges = open_run(spark, data_dir, settings).payment_edges
+    return scoring.account_activity(scoring.pair_totals(edges, settings))
 
 
-def account_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All rule hits and network roles, reduced to twelve signals per account."""
-    return open_run(spark, data_dir).account_flags.select("account_key", *FLAG_COLUMNS)
+    return open_run(spark, data_dir, settings).account_flags.select("account_key", *FLAG_COLUMNS)
 
 
-def account_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every active account with its weighted score and its unique rank."""
-    return open_run(spark, data_dir).account_risk
+    return open_run(spark, data_dir, settings).account_risk
 
 
-def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The accounts at or above the pinned cutoff."""
-    return open_run(spark, data_dir).alerts
+    return open_run(spark, data_dir, settings).alerts
 
 
-def ranked_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ranked_accounts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """The analysts' list of the riskiest accounts, also written as ``ranked_accounts.csv``."""
-    ranked = open_run(spark, data_dir, "ranked_accounts").ranked_accounts
-    publish_ranked_list(ranked, output_folder(spark, output_dir))
+    ranked = open_run(spark, data_dir, settings, keep=["ranked_accounts"]).ranked_accounts
+    publish_ranked_list(ranked, output_folder(spark, output_dir), settings)
     return ranked.orderBy("risk_rank")
 
 
-def score_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_evidence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every alert's score broken down into its signals and their weights."""
-    return evidence.score_evidence(open_run(spark, data_dir).scores)
+    return evidence.score_evidence(open_run(spark, data_dir, settings).scores, settings)
 
 
-def payment_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_evidence(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The largest payments behind each rule that an alerted account tripped."""
-    return open_run(spark, data_dir, "timeline").payment_evidence
+    return open_run(spark, data_dir, settings, keep=["timeline"]).payment_evidence
 
 
-def network_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_evidence(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each alerted account's roles and counterparties in the network typologies."""
-    return open_run(spark, data_dir).network_evidence
+    return open_run(spark, data_dir, settings).network_evidence
 
 
-def alert_evidence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def alert_evidence(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """The stored ledger that explains every alert, checked to cover exactly the alerts."""
-    run = open_run(spark, data_dir, *_LEDGER_INPUTS)
+    run = open_run(spark, data_dir, settings, keep=_LEDGER_INPUTS)
     stored = write_table(run.alert_evidence, f"{output_folder(spark, output_dir)}/alert_evidence")
     if n_gaps := checks.evidence_gaps(run.alerts, stored).count():
         raise RuntimeError(f"evidence and alerts differ in {n_gaps} accounts")
     return stored
 
 
-def evidence_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def evidence_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much evidence the alerts carry, by class and overall."""
-    return evidence.evidence_coverage(open_run(spark, data_dir, *_LEDGER_INPUTS).alert_evidence)
+    run = open_run(spark, data_dir, settings, keep=_LEDGER_INPUTS)
+    return evidence.evidence_coverage(run.alert_evidence)
 
 
-def case_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def case_files(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Every alert's Markdown case file, stored under ``case_files`` and retrievable by name."""
-    run = open_run(spark, data_dir, *_LEDGER_INPUTS, "stage_accounts")
+    run = open_run(spark, data_dir, settings, keep=[*_LEDGER_INPUTS, "stage_accounts"])
     ledger, accounts = run.together("alert_evidence", "stage_accounts")
-    cases = render_case_files(ledger, accounts, run.alerts.count())
+    cases = render_case_files(ledger, accounts, run.alerts.count(), settings)
     return write_case_files(cases, f"{output_folder(spark, output_dir)}/case_files")
 
 
-def case_lookup(spark: SparkSession, data_dir: str, ranks: Sequence[int] = (1, 2, 3)) -> DataFrame:
+def case_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    ranks: Sequence[int] = (1, 2, 3),
+) -> DataFrame:
     """The evidence of the first ranks and of every account that has been reviewed."""
-    run = open_run(spark, data_dir, *_LEDGER_INPUTS, "stage_accounts")
+    run = open_run(spark, data_dir, settings, keep=[*_LEDGER_INPUTS, "stage_accounts"])
     ledger, accounts = run.together("alert_evidence", "stage_accounts")
     requested = evidence.requested_evidence(ledger, RawTables(spark, data_dir).reviews(), ranks)
     return evidence.case_lookup(requested, accounts, run.alerts.count())
@@ -102,18 +123,18 @@ def case_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_alert_queue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The queue of the train period's alerts after the whole period's have been merged into it.
 
     The second merge is submitted twice, as a retried job would do; the repeat has no effect.
     """
-    whole = open_run(spark, data_dir)
-    early = whole.variant(window_start=TRAIN.start, window_end=TRAIN.end)
+    whole = open_run(spark, data_dir, settings)
+    early = whole.variant(settings.periods()["train"])
     queue = AlertQueue(spark, f"{output_folder(spark, output_dir)}/alert_queue")
-    data = whole.inputs.signature()
-    concurrently(spark, lambda: queue.merge(f"train-{data}", early.alerts), lambda: whole.alerts)
+    mark = settings.fingerprint(salt=whole.inputs.signature())
+    concurrently(spark, lambda: queue.merge(f"train-{mark}", early.alerts), lambda: whole.alerts)
     for _ in range(2):
-        if not queue.merge(f"whole-{data}", whole.alerts):
+        if not queue.merge(f"whole-{mark}", whole.alerts):
             log.info("the queue already holds the whole period's run")
     return queue.current()

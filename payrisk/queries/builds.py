@@ -31,56 +31,65 @@ _RANKING = ("account_key", "risk_rank", "risk_score", "n_flag_types")
 def resumed_build(
     spark: SparkSession,
     data_dir: str,
+    settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     pause_after: str = "account_pairs",
 ) -> DataFrame:
     """The ranking of a build made in two runs; the second keeps all that the first finished."""
     folder = output_folder(spark, output_dir)
-    open_build(spark, data_dir, folder).make(stop_after=pause_after)
-    return open_build(spark, data_dir, folder).make().account_risk.select(*_RANKING, *TOTALS)
+    open_build(spark, data_dir, settings, folder).make(stop_after=pause_after)
+    restarted = open_build(spark, data_dir, settings, folder).make()
+    return restarted.account_risk.select(*_RANKING, *TOTALS)
 
 
 def retuned_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = RETUNED
+    spark: SparkSession, data_dir: str, settings: Settings = RETUNED, output_dir: str | None = None
 ) -> DataFrame:
     """The stored ranking, rebuilt under changed scope, thresholds and weights."""
-    risk = open_build(spark, data_dir, output_dir, settings).make(_UP_TO_RANKING).account_risk
+    risk = open_build(spark, data_dir, settings, output_dir).make(_UP_TO_RANKING).account_risk
     return risk.select(*_RANKING, *FLAG_COLUMNS, "n_txns_out", "n_txns_in")
 
 
 def sampled_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = SAMPLED
+    spark: SparkSession, data_dir: str, settings: Settings = SAMPLED, output_dir: str | None = None
 ) -> DataFrame:
     """The stored ranking of a seeded sample, whose edges are stored once for all detectors."""
-    risk = open_build(spark, data_dir, output_dir, settings).make(_UP_TO_RANKING).account_risk
+    risk = open_build(spark, data_dir, settings, output_dir).make(_UP_TO_RANKING).account_risk
     return risk.select(*_RANKING, "n_txns_out", "n_txns_in")
 
 
-def input_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def input_tests(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """The data tests of the staged inputs, which are built first only if they are missing."""
     staged = ("stage_payments", "stage_accounts", "stage_attempts", "payments_usd")
-    build = open_build(spark, data_dir, output_dir).make(staged)
+    build = open_build(spark, data_dir, settings, output_dir).make(staged)
     return data_tests.input_tests(build, build.raw_payments, f"{build.output_dir}/reports").results
 
 
-def output_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def output_tests(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """The data tests of a build's results, which are built first only if they are missing."""
     tested = ("rules", "network", "scoring", "baseline_comparison")
-    build = open_build(spark, data_dir, output_dir).make(tested)
-    return data_tests.output_tests(build, f"{build.output_dir}/reports").results
+    build = open_build(spark, data_dir, settings, output_dir).make(tested)
+    return data_tests.output_tests(build, f"{build.output_dir}/reports", settings).results
 
 
-def column_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def column_tests(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Unique, not-null and accepted-value tests of the columns of a whole build."""
-    return data_tests.column_tests(open_build(spark, data_dir, output_dir).make()).results
+    return data_tests.column_tests(open_build(spark, data_dir, settings, output_dir).make()).results
 
 
 def stale_output_check(
     spark: SparkSession,
     data_dir: str,
+    settings: Settings = REWEIGHTED,
     output_dir: str | None = None,
-    current: Settings = REWEIGHTED,
+    built_with: Settings = DEFAULTS,
 ) -> DataFrame:
-    """The accounts whose results, stored under the defaults, disagree with ``current`` settings."""
-    build = open_build(spark, data_dir, output_dir).make(["account_risk", "alert_evidence"])
-    return checks.stale_outputs(build.account_risk, build.alert_evidence, current)
+    """The accounts whose stored scores and evidence no longer agree with today's ``settings``."""
+    build = open_build(spark, data_dir, built_with, output_dir).make(["alert_evidence"])
+    return checks.stale_outputs(build.account_risk, build.alert_evidence, settings)

@@ -8,92 +8,109 @@ from payrisk.operators import checks, evaluation, reports, scoring
 from payrisk.plans import holdout
 from payrisk.plans.holdout import Holdout
 from payrisk.queries.reading import open_run, output_folder
+from payrisk.settings import DEFAULTS, Settings
 
 
-def cutoff_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def cutoff_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Alert volume, precision, recall and lift at every score cutoff."""
-    return open_run(spark, data_dir).cutoff_curve
+    return open_run(spark, data_dir, settings).cutoff_curve
 
 
-def flag_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_performance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Precision, recall and lift of each signal by account and of each rule by payment."""
-    return open_run(spark, data_dir, "timeline").flag_performance
+    return open_run(spark, data_dir, settings, keep=["timeline"]).flag_performance
 
 
-def typology_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+def typology_participants(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The accounts of every labelled attempt, and of illicit payments outside all attempts."""
-    return open_run(spark, data_dir).typology_participants
+    return open_run(spark, data_dir, settings).typology_participants
 
 
-def typology_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+def typology_recall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many attempts and accounts of each typology are caught."""
-    return open_run(spark, data_dir, "typology_participants").typology_recall
+    return open_run(spark, data_dir, settings, keep=["typology_participants"]).typology_recall
 
 
-def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The risk score against ranking by payment count, by volume and at random."""
-    return open_run(spark, data_dir, "scores").baseline_comparison
+    return open_run(spark, data_dir, settings, keep=["scores"]).baseline_comparison
 
 
-def baseline_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_margin(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The score's margin over the better activity baseline at each budget."""
-    return evaluation.baseline_margin(baseline_comparison(spark, data_dir))
+    return evaluation.baseline_margin(baseline_comparison(spark, data_dir, settings))
 
 
-def metric_anchor_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_anchor_check(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The score's true positives compared with pinned figures, as a guard against regressions."""
-    run = open_run(spark, data_dir, "scores")
-    return checks.metric_anchor_check(run.baseline_comparison, run.settings.metric_anchors)
+    run = open_run(spark, data_dir, settings, keep=["scores"])
+    return checks.metric_anchor_check(run.baseline_comparison, settings.metric_anchors)
 
 
-def detector_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each rule and typology found, for accepting a build."""
-    run = open_run(spark, data_dir, "timeline")
+    run = open_run(spark, data_dir, settings, keep=["timeline"])
     return reports.detector_counts(*run.together("payment_flags", "findings", "account_flags"))
 
 
-def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def headline_metrics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The operating point, precision at the top of the list and the attempts caught."""
-    run = open_run(spark, data_dir, "scores", "typology_participants")
-    return reports.headline_metrics(*run.together("scores", "typology_participants"))
+    run = open_run(spark, data_dir, settings, keep=["scores", "typology_participants"])
+    return reports.headline_metrics(*run.together("scores", "typology_participants"), settings)
 
 
-def activity_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_bias(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far alerts and top ranks simply follow how busy an account is."""
-    return reports.activity_bias(open_run(spark, data_dir, "scores").scores)
+    run = open_run(spark, data_dir, settings, keep=["scores"])
+    return reports.activity_bias(run.scores, settings)
 
 
-def review_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_examples(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The top three alerts and the highest-ranked false positive."""
-    scores = open_run(spark, data_dir).scores
-    return reports.review_examples(scoring.account_risk(scores.where(scoring.is_alert())))
+    scores = open_run(spark, data_dir, settings).scores
+    return reports.review_examples(scoring.account_risk(scores.where(scoring.is_alert(settings))))
 
 
-def holdout_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_edges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The edges of the train and the test period."""
-    return holdout.holdout_edges(open_run(spark, data_dir).payment_edges)
+    return holdout.holdout_edges(open_run(spark, data_dir, settings).payment_edges, settings)
 
 
-def holdout_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far the two periods share accounts, which limits what the holdout proves."""
-    return holdout.holdout_overlap(open_run(spark, data_dir).scoped_payments)
+    return holdout.holdout_overlap(open_run(spark, data_dir, settings).scoped_payments, settings)
 
 
-def holdout_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def holdout_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Whether threshold and cutoff carry over to later days; writes a JSON report per period."""
-    return Holdout(open_run(spark, data_dir)).write_reports(output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    return Holdout(open_run(spark, data_dir, settings)).write_reports(folder)
 
 
-def holdout_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_curves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cutoff curve of each period, detected on its own."""
-    return Holdout(open_run(spark, data_dir)).curves()
+    return Holdout(open_run(spark, data_dir, settings)).curves()
 
 
-def holdout_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_baselines(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Whether the score still beats the activity baselines in each period."""
-    return Holdout(open_run(spark, data_dir)).baselines()
+    return Holdout(open_run(spark, data_dir, settings)).baselines()
 
 
-def signal_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_ablation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What giving a signal no weight does to alerts, precision and recall in each period."""
-    return Holdout(open_run(spark, data_dir)).ablation()
+    return Holdout(open_run(spark, data_dir, settings)).ablation()

@@ -7,28 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from payrisk.operators import learning, reviews
 from payrisk.plans.holdout import Holdout
 from payrisk.queries.reading import open_run
+from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.inputs import RawTables
 
 
-def learned_signal_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_signal_weights(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The twelve signal weights, learned from analysts' dispositions."""
+    flags = open_run(spark, data_dir, settings).account_flags
     status = reviews.case_status(RawTables(spark, data_dir).reviews())
-    return learning.learned_signal_weights(open_run(spark, data_dir).account_flags, status)
+    return learning.learned_signal_weights(flags, status)
 
 
-def learned_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_account_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The test period's accounts, scored by a model of the train period's."""
-    periods = Holdout(open_run(spark, data_dir)).each(lambda run: run.scores)
+    periods = Holdout(open_run(spark, data_dir, settings)).each(lambda run: run.scores)
     return learning.learned_account_scores(**periods)
 
 
-def learned_payment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_payment_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The test period's payments, scored by a model of the train period's."""
-    holdout = Holdout(open_run(spark, data_dir))
+    holdout = Holdout(open_run(spark, data_dir, settings))
     periods = holdout.each(lambda run: learning.payment_context(run.payment_edges))
-    return learning.learned_payment_scores(**periods)
+    return learning.learned_payment_scores(**periods, settings=settings)
 
 
-def learned_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_peer_groups(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Accounts grouped by activity, so that quiet ones are ranked against their like."""
-    return learning.learned_peer_groups(open_run(spark, data_dir, "scores").scores)
+    return learning.learned_peer_groups(open_run(spark, data_dir, settings, keep=["scores"]).scores)

@@ -7,103 +7,118 @@ from pyspark.sql import DataFrame, SparkSession
 from payrisk.operators import cycles, fans, pairs, routes, scoring, tuning
 from payrisk.operators.graph import communities, components, cores, loops, neighbourhoods, tracing
 from payrisk.queries.reading import open_run, output_folder
+from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
 from payrisk.sources.sinks import write_table
 
 
-def account_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Payments collapsed into directed relationships between accounts."""
-    return pairs.account_pairs(open_run(spark, data_dir).payment_edges)
+    return pairs.account_pairs(open_run(spark, data_dir, settings).payment_edges)
 
 
-def _pair_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairs.pair_spans(open_run(spark, data_dir).scoped_payments)
+def _pair_spans(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return pairs.pair_spans(open_run(spark, data_dir, settings).scoped_payments)
 
 
-def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def fan_out(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accounts that start paying many new receivers within days."""
-    return fans.fan_out(materialize(_pair_spans(spark, data_dir), "pairs"))
+    return fans.fan_out(materialize(_pair_spans(spark, data_dir, settings), "pairs"), settings)
 
 
-def fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
+def fan_in(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accounts that start receiving from many new senders within days."""
-    return fans.fan_in(materialize(_pair_spans(spark, data_dir), "pairs"))
+    return fans.fan_in(materialize(_pair_spans(spark, data_dir, settings), "pairs"), settings)
 
 
-def gather_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+def gather_scatter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Accounts that collect from many new senders and then pay many new receivers."""
-    return fans.gather_scatter(fans.fan_bursts(_pair_spans(spark, data_dir)))
+    bursts = fans.fan_bursts(_pair_spans(spark, data_dir, settings), settings)
+    return fans.gather_scatter(bursts, settings)
 
 
-def distinct_fan_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_fan_peaks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fans by all different counterparties, including the known ones."""
-    return fans.distinct_fan_peaks(open_run(spark, data_dir).scoped_payments)
+    return fans.distinct_fan_peaks(open_run(spark, data_dir, settings).scoped_payments, settings)
 
 
-def fan_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def fan_threshold_sweep(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The fan detectors measured over a grid of widths and time spans."""
-    return tuning.fan_threshold_sweep(open_run(spark, data_dir).scoped_payments)
+    return tuning.fan_threshold_sweep(open_run(spark, data_dir, settings).scoped_payments)
 
 
-def cycle_2(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_2(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Two accounts that pay each other at about the same time."""
-    return cycles.cycle_2(account_pairs(spark, data_dir))
+    return cycles.cycle_2(account_pairs(spark, data_dir, settings), settings)
 
 
-def cycle_3(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_3(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Closed loops of three accounts that are active at about the same time."""
-    return cycles.cycle_3(pairs.pair_graph(materialize(account_pairs(spark, data_dir), "pairs")))
+    stored = materialize(account_pairs(spark, data_dir, settings), "pairs")
+    return cycles.cycle_3(pairs.pair_graph(stored), settings)
 
 
-def long_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_cycles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Loops of four to six accounts, which the two shorter detectors miss."""
-    graph = pairs.with_degrees(materialize(account_pairs(spark, data_dir), "pairs"))
-    return loops.long_cycles(graph)
+    stored = materialize(account_pairs(spark, data_dir, settings), "pairs")
+    return loops.long_cycles(pairs.with_degrees(stored), settings)
 
 
-def payment_timed_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_timed_cycles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which three-account loops are backed by payments that go around in order."""
-    run = open_run(spark, data_dir)
-    return tracing.payment_timed_cycles(run.cycle_3, run.account_pairs, run.payment_edges)
+    run = open_run(spark, data_dir, settings)
+    return tracing.payment_timed_cycles(run.cycle_3, run.account_pairs, run.payment_edges, settings)
 
 
-def scatter_gather(spark: SparkSession, data_dir: str) -> DataFrame:
+def scatter_gather(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Routes on which several intermediaries carry money from one source to one sink."""
-    graph = pairs.pair_graph(materialize(_pair_spans(spark, data_dir), "pairs"))
-    return routes.scatter_gather(graph)
+    stored = materialize(_pair_spans(spark, data_dir, settings), "pairs")
+    return routes.scatter_gather(pairs.pair_graph(stored), settings)
 
 
-def circular_flow_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def circular_flow_groups(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Groups of accounts within which money can return to its origin."""
-    return components.circular_flow_groups(_pair_spans(spark, data_dir))
+    return components.circular_flow_groups(_pair_spans(spark, data_dir, settings))
 
 
-def dense_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_cores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every account's core number, which marks the dense parts of the network."""
-    return cores.dense_cores(_pair_spans(spark, data_dir))
+    return cores.dense_cores(_pair_spans(spark, data_dir, settings))
 
 
-def account_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_communities(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The network divided into communities that deal mostly with each other."""
-    return communities.account_communities(_pair_spans(spark, data_dir))
+    return communities.account_communities(_pair_spans(spark, data_dir, settings))
 
 
-def alert_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_rings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Alerts that pay each other, bundled so that one investigation covers each ring."""
-    run = open_run(spark, data_dir)
+    run = open_run(spark, data_dir, settings)
     return components.alert_rings(run.alerts, run.account_pairs)
 
 
-def trace_funds(spark: SparkSession, data_dir: str, origins: int = 10) -> DataFrame:
+def trace_funds(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, origins: int = 10
+) -> DataFrame:
     """Every account that money from the riskiest accounts could have reached."""
-    run = open_run(spark, data_dir)
+    run = open_run(spark, data_dir, settings)
     return tracing.trace_funds(run.payment_edges, scoring.riskiest(run.scores, origins))
 
 
 def top_alert_subgraphs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The neighbourhood of each of the riskiest accounts, exported for a network view."""
-    run = open_run(spark, data_dir, "scores")
-    subgraphs = neighbourhoods.top_alert_subgraphs(run.scores, run.account_pairs)
+    run = open_run(spark, data_dir, settings, keep=["scores"])
+    subgraphs = neighbourhoods.top_alert_subgraphs(run.scores, run.account_pairs, settings)
     return write_table(subgraphs, f"{output_folder(spark, output_dir)}/top_alert_subgraphs")

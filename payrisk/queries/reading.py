@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 from payrisk.plans.build import Build
@@ -12,7 +14,7 @@ from payrisk.sources.scratch import scratch_path
 
 
 def open_run(
-    spark: SparkSession, data_dir: str, *keep: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, keep: Collection[str] = ()
 ) -> Run:
     """A run on the landed tables; ``keep`` names tables that the job reads more than once."""
     return Run(RawTables(spark, data_dir), settings, keep)
@@ -24,7 +26,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def open_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, settings: Settings, output_dir: str | None
 ) -> Build:
     """A stored build that carries on from whatever is still valid in its output folder."""
     return Build(RawTables(spark, data_dir), output_folder(spark, output_dir), settings)

@@ -13,14 +13,12 @@ from datetime import datetime
 from importlib.resources import files
 from string import Template
 
-from payrisk.plans.holdout import TEST, TRAIN
 from payrisk.queries.builds import RETUNED
 from payrisk.settings import DEFAULTS, Settings
 
 _VARIANTS = {
-    "train": DEFAULTS.changed(window_start=TRAIN.start, window_end=TRAIN.end),
-    "test": DEFAULTS.changed(window_start=TEST.start, window_end=TEST.end),
-    "monitored": DEFAULTS.changed(window_start=TEST.start),
+    **DEFAULTS.periods(),
+    "monitored": DEFAULTS.changed(window_start=DEFAULTS.test_start),
     "retuned": RETUNED,
 }
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(?:([a-z]+)__)?(\w+)")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payrisk.functions.frames import concurrently, union
 from payrisk.operators import attempts, currency, estimates, profiles, scope, staging
 from payrisk.queries.reading import open_run
-from payrisk.settings import DEFAULTS
+from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.inputs import RawTables
 from payrisk.sources.scratch import materialize
 
@@ -30,41 +30,41 @@ def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.repeated_payments(open_run(spark, data_dir).stage_payments)
 
 
-def fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One dollar rate per currency and its spread, derived from the payments."""
-    return open_run(spark, data_dir).fx_rates
+    return open_run(spark, data_dir, settings).fx_rates
 
 
-def approx_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_fx_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The implied rates, estimated in one pass."""
-    return currency.approx_fx_rates(open_run(spark, data_dir).conversions)
+    return currency.approx_fx_rates(open_run(spark, data_dir, settings).conversions, settings)
 
 
-def fx_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def fx_consistency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per currency, whether paid and received dollar values agree."""
-    run = open_run(spark, data_dir, "conversions")
+    run = open_run(spark, data_dir, settings, keep=["conversions"])
     return currency.fx_consistency(run.converter(run.conversions), run.fx_rates)
 
 
-def payments_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_usd(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every payment with both sides in dollars."""
-    return open_run(spark, data_dir).payments_usd
+    return open_run(spark, data_dir, settings).payments_usd
 
 
-def payment_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_edges(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The payments between different accounts, on which all detection runs."""
-    return open_run(spark, data_dir).payment_edges
+    return open_run(spark, data_dir, settings).payment_edges
 
 
 def payment_sample(
     spark: SparkSession,
     data_dir: str,
+    settings: Settings = DEFAULTS,
     sizes: Sequence[int] = (2_000, 500_000),
-    seed: int = DEFAULTS.sample_seed,
 ) -> DataFrame:
     """Repeatable uniform samples of the given sizes, for trial runs."""
     payments = materialize(
-        open_run(spark, data_dir).stage_payments.selectExpr(
+        open_run(spark, data_dir, settings).stage_payments.selectExpr(
             "txn_id",
             "txn_ts",
             "from_account_key",
@@ -75,7 +75,7 @@ def payment_sample(
     )
 
     def draw(size: int) -> DataFrame:
-        sample = scope.sample_payments(payments, size, seed)
+        sample = scope.sample_payments(payments, size, settings.sample_seed)
         return sample.selectExpr(f"bigint({size}) as sample_rows", "*")
 
     return union(concurrently(spark, *(partial(draw, size) for size in sizes)))
@@ -92,15 +92,15 @@ def attempt_line_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.attempt_line_faults(run.stage_attempts, run.stage_payments)
 
 
-def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One row that sums up a delivery."""
-    staged = open_run(spark, data_dir).together("payments_usd", "stage_accounts", "stage_attempts")
-    return profiles.dataset_profile(*staged)
+    staged = ("payments_usd", "stage_accounts", "stage_attempts")
+    return profiles.dataset_profile(*open_run(spark, data_dir, settings).together(*staged))
 
 
-def daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Payments and illicit rate by day, which shows the days that suit a holdout."""
-    return profiles.daily_profile(open_run(spark, data_dir).scoped_payments)
+    return profiles.daily_profile(open_run(spark, data_dir, settings).scoped_payments)
 
 
 def self_transfer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,11 +114,15 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.key_audit(raw.payments(), raw.accounts())
 
 
-def approx_network_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_network_growth(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Estimated accounts and pairs per day and to date, for sizing budgets and the graph."""
-    return estimates.approx_network_growth(open_run(spark, data_dir).scoped_payments)
+    return estimates.approx_network_growth(open_run(spark, data_dir, settings).scoped_payments)
 
 
-def approx_hub_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hub_accounts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The hubs that dominate traffic, spotted before a full build."""
-    return estimates.approx_hub_accounts(open_run(spark, data_dir).scoped_payments)
+    return estimates.approx_hub_accounts(open_run(spark, data_dir, settings).scoped_payments)

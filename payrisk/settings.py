@@ -37,7 +37,11 @@ def _setting(stage: str, default: Any) -> Any:
 
 @dataclass(frozen=True)
 class Settings:
-    """Settings of one run. Times may be ISO text; ``weights`` may name only those that change."""
+    """Settings of one run.
+
+    Times may be ISO text. A window or period includes its start and excludes its end. ``weights``
+    need name only the signals that differ from the defaults.
+    """
 
     base_currency: str = _setting("staging", "US Dollar")
     exclude_self_transfers: bool = _setting("staging", True)
@@ -73,10 +77,15 @@ class Settings:
     # Pinned true positives of the risk score, by alert budget.
     metric_anchors: Mapping[int, int] = _setting("reporting", {100: 41, 2147: 270})
 
+    train_start: datetime = _setting("reporting", datetime(2022, 9, 1))
+    train_end: datetime = _setting("reporting", datetime(2022, 9, 6))
+    test_start: datetime = _setting("reporting", datetime(2022, 9, 6))
+    test_end: datetime = _setting("reporting", datetime(2022, 9, 11))
+
     def __post_init__(self) -> None:
+        times = [setting.name for setting in fields(self) if setting.type.startswith("datetime")]
         tidied = {
-            "window_start": _zoneless(self.window_start),
-            "window_end": _zoneless(self.window_end),
+            **{name: _zoneless(getattr(self, name)) for name in times},
             "weights": {**DEFAULT_WEIGHTS, **self.weights},
             "extra_budgets": tuple(int(budget) for budget in self.extra_budgets),
             "metric_anchors": {int(at): int(tp) for at, tp in self.metric_anchors.items()},
@@ -108,6 +117,8 @@ class Settings:
             raise ValueError("sample_rows must be 1 or more")
         if self.window_start and self.window_end and self.window_start >= self.window_end:
             raise ValueError("window_start must lie before window_end")
+        if not self.train_start < self.train_end <= self.test_start < self.test_end:
+            raise ValueError("the train and test periods must be in order and must not overlap")
 
     @property
     def max_score(self) -> int:
@@ -119,6 +130,13 @@ class Settings:
         weights = {**self.weights, **changes.pop("weights", {})}
         return replace(self, weights=weights, **changes)
 
+    def periods(self) -> dict[str, Settings]:
+        """These settings narrowed to each period of the holdout, by the period's name."""
+        return {
+            "train": self.changed(window_start=self.train_start, window_end=self.train_end),
+            "test": self.changed(window_start=self.test_start, window_end=self.test_end),
+        }
+
     def fingerprint(self, stages: Collection[str] | None = None, salt: str = "") -> str:
         """A short digest of the settings that the given build stages introduce, or of all."""
         values = {

@@ -155,8 +155,9 @@ def test_every_detector_of_a_sampled_build_reads_the_same_sample(spark, built, t
 
 def test_the_holdout_writes_one_report_per_period(built, tmp_path):
     places = ["--landed", "--input", str(built / "landed"), "--output", str(tmp_path)]
-    periods = ["--train", "2022-09-01", "2022-09-08", "--test", "2022-09-08", "2022-09-20"]
-    assert main(["holdout", *places, *periods]) == 0
+    periods = tmp_path / "periods.json"
+    periods.write_text(json.dumps({"train_end": "2022-09-08", "test_start": "2022-09-08"}))
+    assert main(["holdout", *places, f"--settings={periods}", "--set", "test_end=2022-09-20"]) == 0
 
     [file] = tmp_path.glob("reports/holdout_test.json/*.json")
     report = json.loads(file.read_text())

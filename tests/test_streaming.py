@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from payrisk.cli import main
 from payrisk.functions.frames import small_table
-from payrisk.plans.holdout import TEST, TRAIN
 from payrisk.queries.reading import open_run
 from payrisk.queries.rules import velocity_threshold
 from payrisk.settings import Settings
@@ -59,8 +58,8 @@ def deliver(folder, number, lines):
 def replayed(request, spark, whole, tmp_path_factory):
     """Each monitor after three uneven batches, restarted as a new object before each."""
     rates = open_run(spark, whole).fx_rates
-    train = Settings(window_start=TRAIN.start, window_end=TRAIN.end)
-    later = Settings(window_start=TEST.start)
+    train = Settings().periods()["train"]
+    later = Settings(window_start=train.window_end)
     monitors = {
         "screening_hits": (ScreeningMonitor, [rates], Settings()),
         "structuring_24h": (StructuringMonitor, [rates], Settings()),
