@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.frames import aggregate, small_table
-from payrisk.sources.scratch import materialize
+from payrisk.functions.frames import aggregate
+from payrisk.sources.scratch import materialize, store_rows
 
 
 def number_rows(
@@ -62,6 +62,6 @@ def number_chunks(
 
     types = dict(stored.dtypes)
     schema = ", ".join([*(f"{key} {types[key]}" for key in keys), "_shift bigint"])
-    shifted = stored.join(F.broadcast(small_table(rows.sparkSession, shifts, schema)), keys)
+    shifted = stored.join(F.broadcast(store_rows(rows.sparkSession, shifts, schema)), keys)
     kept = [column for column in rows.columns if column not in chunk]
     return shifted.selectExpr(f"_slot + _shift as {name}", *kept)

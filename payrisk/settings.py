@@ -43,6 +43,7 @@ class Settings:
     need name only the signals that differ from the defaults.
     """
 
+    # Which payments detection runs on, and the currency they are compared in.
     base_currency: str = _setting("staging", "US Dollar")
     exclude_self_transfers: bool = _setting("staging", True)
     window_start: datetime | None = _setting("staging", None)
@@ -50,6 +51,7 @@ class Settings:
     sample_rows: int | None = _setting("staging", None)
     sample_seed: int = _setting("staging", 42)
 
+    # The limits of the six payment rules.
     reporting_threshold_usd: float = _setting("rules", 10_000)
     structuring_band_low_usd: float = _setting("rules", 9_000)
     structuring_floor_usd: float = _setting("rules", 5_000)
@@ -62,21 +64,25 @@ class Settings:
     velocity_percentile: float = _setting("rules", 0.99)
     round_amount_unit: float = _setting("rules", 1_000)
 
+    # The window of all network typologies, the width of a fan, and that of a route.
     graph_window_hours: int = _setting("network", 72)
     fan_k: int = _setting("network", 5)
     scatter_gather_k: int = _setting("network", 3)
 
+    # The score, and how much of the result analysts are shown.
     weights: Mapping[str, int] = _setting("scoring", DEFAULT_WEIGHTS)
     alert_cutoff: int = _setting("scoring", 6)
     ranked_list_size: int = _setting("scoring", 100)
     evidence_items: int = _setting("scoring", 20)
     case_items_shown: int = _setting("reporting", 10)
 
+    # The share of accounts that analysts can review, and further alert counts to compare at.
     alert_budget_share: float = _setting("evaluation", 0.01)
     extra_budgets: tuple[int, ...] = _setting("evaluation", (100,))
     # Pinned true positives of the risk score, by alert budget.
     metric_anchors: Mapping[int, int] = _setting("reporting", {100: 41, 2147: 270})
 
+    # The two periods of the time holdout.
     train_start: datetime = _setting("reporting", datetime(2022, 9, 1))
     train_end: datetime = _setting("reporting", datetime(2022, 9, 6))
     test_start: datetime = _setting("reporting", datetime(2022, 9, 6))

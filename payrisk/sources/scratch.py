@@ -7,8 +7,9 @@ Everything lives in one folder per application, which is removed when the applic
 
 from __future__ import annotations
 
+import json
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -17,7 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.sources.location import OwnFolder
+from payrisk.sources.location import Location, OwnFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -76,6 +77,13 @@ def materialize_measured(
     return _store(rows, scratch_path(rows.sparkSession, name), measures)
 
 
+def store_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A table of JSON-compatible rows that may be too many to be literals in a plan."""
+    path = f"{scratch_path(spark, 'rows')}.json"
+    Location(spark, path).write_text("\n".join(map(json.dumps, rows)))
+    return spark.read.schema(schema).json(path)
+
+
 def _store(
     rows: DataFrame, path: str, measures: dict[str, str]
 ) -> tuple[DataFrame, dict[str, Any]]:

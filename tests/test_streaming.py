@@ -14,6 +14,7 @@ from payrisk.queries.rules import velocity_threshold
 from payrisk.settings import Settings
 from payrisk.sources.schemas import CASE_REVIEWS, RAW_PAYMENTS
 from payrisk.streaming.accounts import AlertMonitor, FanMonitor
+from payrisk.streaming.history import AccountHistory
 from payrisk.streaming.merges import AlertQueue, PairStore
 from payrisk.streaming.reviews import CaseStatusMonitor
 from payrisk.streaming.rules import (
@@ -188,6 +189,23 @@ def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, tmp_path):
     assert [batch.is_full for batch in table.log.batches()] == [True, False, True, False, True]
 
 
+def test_a_batch_reads_only_the_history_that_it_can_reach(spark, tmp_path):
+    history = AccountHistory(spark, str(tmp_path), "n bigint", hours=24)
+
+    def add(number, *times):
+        rows = [{"account_key": key, "txn_ts": at(h).isoformat(), "n": h} for key, h in times]
+        schema = "account_key string, txn_ts timestamp_ntz, n bigint"
+        return history.add(number, small_table(spark, rows, schema)).context
+
+    add(0, ("A", 0))
+    add(1, ("A", 475), ("A", 476), ("B", 490), ("A", 524), ("A", 525))
+    assert add(2).isEmpty()
+    context = add(3, ("A", 500))
+
+    assert values(context, "n") == [476, 500, 524]
+    assert not any("/0000000000-" in file for file in context.inputFiles())
+
+
 def test_a_half_written_batch_is_not_read_and_is_replaced(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
     spark.range(7).write.parquet(str(tmp_path / "0000000000-part"))
