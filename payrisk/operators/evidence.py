@@ -38,10 +38,8 @@ def score_evidence(scores: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
-def payment_evidence(
-    alerts: DataFrame, flags: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The largest payments behind each rule that an alerted account tripped."""
+def payment_items(flags: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The largest payments behind each rule that an account tripped."""
     items = flagged_payments(flags).selectExpr(
         "from_account_key as account_key",
         "signal as evidence_type",
@@ -51,14 +49,13 @@ def payment_evidence(
         "to_account_key as counterparty",
         "payment_format",
     )
-    largest = _first_items(items, alerts, "amount_usd desc nulls last, txn_id", settings)
+    order = "amount_usd desc nulls last, txn_id"
+    largest = first_per_group(items, _ITEM_GROUP, order, settings.evidence_items, "item_no")
     return largest.select(*_ITEM_GROUP, "item_no", *items.columns[len(_ITEM_GROUP) :])
 
 
-def network_evidence(
-    alerts: DataFrame, findings: Mapping[str, DataFrame], settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Each alerted account's earliest roles and counterparties in the six network typologies."""
+def network_items(findings: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
+    """Each account's earliest roles and counterparties in the six network typologies."""
     paths = findings["scatter_gather"]
     routes = aggregate(paths, [*ROUTE_KEY, "n_intermediaries"], "min(start_ts) as start_ts")
     fan = {"event_ts": "detect_ts", "quantity": "new_counterparties_window"}
@@ -98,7 +95,7 @@ def network_evidence(
         ),
     ]
     order = "event_ts, counterparty, role, third_party"
-    return _first_items(union(items), alerts, order, settings).select(
+    return first_per_group(union(items), _ITEM_GROUP, order, settings.evidence_items).select(
         *_ITEM_GROUP, "role", "event_ts", "counterparty", "third_party", "quantity", "amount_usd"
     )
 
@@ -122,10 +119,9 @@ def _items(rows: DataFrame, signal: str, roles: list[dict[str, str]], **facts: s
     return rows.selectExpr(rows_of(roles), f"'{signal}' as evidence_type", *shared)
 
 
-def _first_items(items: DataFrame, alerts: DataFrame, order: str, settings: Settings) -> DataFrame:
-    """Cut to the limit before joining, so that a hub's items are dropped where they are read."""
-    kept = first_per_group(items, _ITEM_GROUP, order, settings.evidence_items, "item_no")
-    return kept.join(alerts, "account_key", "left_semi")
+def of_alerts(items: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The items of alerted accounts. Being cut to the limit already, they bring no hot key."""
+    return items.join(alerts, "account_key", "left_semi")
 
 
 def profile_evidence(alerts: DataFrame) -> DataFrame:

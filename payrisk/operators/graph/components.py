@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import rows_of
 from payrisk.functions.frames import aggregate, having_key, hot_join, small_table, union
 from payrisk.operators.graph.propagation import settle, with_self_arcs
 from payrisk.operators.graph.vertices import both_ways, name_groups, numbered_graph
-from payrisk.sources.scratch import materialize, materialize_measured
+from payrisk.sources.scratch import LoopState, materialize
 
 _SHORTCUTS = 2
 
+# Trimming goes on for as long as a pass leaves less than this share of the arcs.
+_WORTH_TRIMMING = 0.6
+
 
 def lowest_ancestors(arcs: DataFrame, symmetric: bool = False) -> DataFrame:
     """For every vertex (``id``), the lowest vertex that can reach it (``label``), itself included.
@@ -54,14 +59,14 @@ def circular_flow_groups(pairs: DataFrame) -> DataFrame:
     the same two labels, so all other arcs are dropped and the search repeats on what is left.
     """
     graph = numbered_graph(pairs)
-    arcs, measured = materialize_measured(graph.arcs, "open-arcs", n_arcs="count(*)")
+    arcs, n_arcs = _without_dead_ends(graph.arcs)
     settled = [small_table(pairs.sparkSession, [], "id bigint, label bigint")]
 
     # Even vertices carry the graph and odd ones its reverse, so that one loop serves both.
     doubled = rows_of(
         [{"src": "2 * src", "dst": "2 * dst"}, {"src": "2 * dst + 1", "dst": "2 * src + 1"}]
     )
-    while measured["n_arcs"]:
+    while n_arcs:
         labels = materialize(
             aggregate(
                 lowest_ancestors(arcs.selectExpr(doubled)),
@@ -76,18 +81,19 @@ def circular_flow_groups(pairs: DataFrame) -> DataFrame:
         alike = arcs.join(unsettled.withColumnRenamed("id", "src"), "src").join(
             unsettled.withColumnRenamed("id", "dst"), ["dst", "upstream", "downstream"]
         )
-        arcs, measured = materialize_measured(
-            _without_dead_ends(materialize(alike.select("src", "dst"), "alike-arcs")),
-            "open-arcs",
-            n_arcs="count(*)",
-        )
+        arcs, n_arcs = _without_dead_ends(alike.select("src", "dst"))
     return name_groups(union(settled), graph.accounts, "group_key").where("n_accounts > 1")
 
 
-def _without_dead_ends(arcs: DataFrame) -> DataFrame:
-    """Drop the arcs that cannot be on a loop because nothing leads into or out of them."""
-    entered = having_key(arcs, arcs.selectExpr("dst as src"), ["src"])
-    return having_key(entered, arcs.selectExpr("src as dst"), ["dst"])
+def _without_dead_ends(arcs: DataFrame) -> tuple[DataFrame, int]:
+    """Drop arcs that nothing leads into or out of; return the rest, stored, and their number."""
+    state = LoopState("open-arcs", n_arcs="count(*)")
+    arcs, before = state.advance(arcs), math.inf
+    while 0 < state.measured["n_arcs"] < _WORTH_TRIMMING * before:
+        before = state.measured["n_arcs"]
+        entered = having_key(arcs, arcs.selectExpr("dst as src"), ["src"])
+        arcs = state.advance(having_key(entered, arcs.selectExpr("src as dst"), ["dst"]))
+    return arcs, state.measured["n_arcs"]
 
 
 def alert_rings(alerts: DataFrame, pairs: DataFrame) -> DataFrame:

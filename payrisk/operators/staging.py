@@ -127,8 +127,11 @@ def _bank_id(bank: str) -> str:
 
 
 def _account_key(bank: str, number: str) -> str:
-    """Files pad bank ids in different ways, so the key holds the id as an integer."""
-    return f"concat(string({_bank_id(bank)}), '_', {number})"
+    """Files pad bank ids in different ways, so the key holds the id as an integer.
+
+    A valid line always has a key. Saying so spares every join a null test that builds it again.
+    """
+    return f"coalesce(concat(string({_bank_id(bank)}), '_', {number}), '')"
 
 
 def _rules_for(raw: DataFrame, rules: dict[str, str]) -> dict[str, str]:

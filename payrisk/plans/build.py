@@ -94,10 +94,9 @@ class Build(Run):
         settings: Settings = DEFAULTS,
         refresh: bool = False,
     ) -> None:
-        super().__init__(inputs, settings)
+        super().__init__(inputs, settings, keep=["timeline"])
         self.output_dir = output_dir
         self.written: list[str] = []
-        self._kept = {"timeline", "pair_totals", "fan_bursts", "account_activity"}
         self._stored = StoredTables(self.spark, output_dir)
         generation = Location(self.spark, f"{output_dir}/_generation")
         if refresh or not generation.exists():

@@ -30,8 +30,8 @@ from payrisk.signals import NETWORK_SIGNALS
 from payrisk.sources.inputs import RawInputs
 from payrisk.sources.scratch import materialize
 
-# Tables that nearly every question reads more than once.
-_REUSED = (
+# Small tables that are read more than once, or can be worked out while other steps run.
+_ALWAYS_KEPT = (
     "stage_attempts",
     "sender_verdicts",
     "pair_totals",
@@ -40,6 +40,8 @@ _REUSED = (
     "cycle_2",
     "cycle_3",
     "account_activity",
+    "payment_items",
+    "network_items",
 )
 
 
@@ -51,8 +53,9 @@ def once(compute: Callable[[Any], Any]) -> property:
 class Run:
     """The results of one set of inputs under one set of settings, computed as they are asked for.
 
-    Tables that several steps read are stored in the shared scratch folder; ``keep`` names further
-    ones to store. All others stay lazy, so Spark reads only the rows and columns they need.
+    A few small tables are stored in the shared scratch folder, and ``keep`` names further ones to
+    store. All others stay lazy, so Spark reads only the rows and columns they need. To ask many
+    questions of one run, keep ``payment_edges``, ``timeline`` and ``scores``.
     """
 
     def __init__(
@@ -61,7 +64,7 @@ class Run:
         self.spark = inputs.spark
         self.inputs = inputs
         self.settings = settings
-        self._kept = {*_REUSED, *keep}
+        self._kept = {*_ALWAYS_KEPT, *keep}
         self._results: dict[str, Future] = {}
 
     def result(self, name: str, compute: Callable[[], Any]) -> Any:
@@ -331,15 +334,25 @@ class Run:
         """The analysts' short list."""
         return scoring.ranked_accounts(*self.together("scores", "stage_accounts"), self.settings)
 
+    @once
+    def payment_items(self) -> DataFrame:
+        """Every account's largest flagged payments, which can be picked while scoring runs."""
+        return evidence.payment_items(self.payment_flags, self.settings)
+
+    @once
+    def network_items(self) -> DataFrame:
+        """Every account's earliest network roles, likewise."""
+        return evidence.network_items(self.findings, self.settings)
+
     @once
     def payment_evidence(self) -> DataFrame:
-        """The largest flagged payments of every alert."""
-        return evidence.payment_evidence(*self.together("alerts", "payment_flags"), self.settings)
+        """The payment items of the alerts."""
+        return evidence.of_alerts(*self.together("payment_items", "alerts"))
 
     @once
     def network_evidence(self) -> DataFrame:
-        """The earliest network roles of every alert."""
-        return evidence.network_evidence(self.alerts, self.findings, self.settings)
+        """The network items of the alerts."""
+        return evidence.of_alerts(*self.together("network_items", "alerts"))
 
     @once
     def alert_evidence(self) -> DataFrame:

@@ -11,7 +11,7 @@ from payrisk.functions.frames import concurrently
 from payrisk.operators import checks, evidence, reviews, scoring
 from payrisk.operators.case_files import render_case_files
 from payrisk.plans.build import publish_ranked_list
-from payrisk.queries.reading import open_run, output_folder
+from payrisk.queries.reading import FLAG_INPUTS, open_run, output_folder
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import FLAG_COLUMNS
 from payrisk.sources.inputs import RawTables
@@ -21,7 +21,7 @@ from payrisk.streaming.merges import AlertQueue
 log = logging.getLogger(__name__)
 
 # The tables that the evidence ledger reads a second time.
-_LEDGER_INPUTS = ("timeline", "scores")
+_LEDGER_INPUTS = (*FLAG_INPUTS, "scores")
 
 
 def account_activity(
@@ -65,7 +65,7 @@ def payment_evidence(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The largest payments behind each rule that an alerted account tripped."""
-    return open_run(spark, data_dir, settings, keep=["timeline"]).payment_evidence
+    return open_run(spark, data_dir, settings, keep=FLAG_INPUTS).payment_evidence
 
 
 def network_evidence(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payrisk.operators import checks, evaluation, reports, scoring
 from payrisk.plans import holdout
 from payrisk.plans.holdout import Holdout
-from payrisk.queries.reading import open_run, output_folder
+from payrisk.queries.reading import FLAG_INPUTS, open_run, output_folder
 from payrisk.settings import DEFAULTS, Settings
 
 
@@ -20,7 +20,7 @@ def flag_performance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Precision, recall and lift of each signal by account and of each rule by payment."""
-    return open_run(spark, data_dir, settings, keep=["timeline"]).flag_performance
+    return open_run(spark, data_dir, settings, keep=FLAG_INPUTS).flag_performance
 
 
 def typology_participants(
@@ -57,7 +57,7 @@ def metric_anchor_check(
 
 def detector_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each rule and typology found, for accepting a build."""
-    run = open_run(spark, data_dir, settings, keep=["timeline"])
+    run = open_run(spark, data_dir, settings, keep=FLAG_INPUTS)
     return reports.detector_counts(*run.together("payment_flags", "findings", "account_flags"))
 
 

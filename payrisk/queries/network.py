@@ -111,7 +111,7 @@ def trace_funds(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, origins: int = 10
 ) -> DataFrame:
     """Every account that money from the riskiest accounts could have reached."""
-    run = open_run(spark, data_dir, settings)
+    run = open_run(spark, data_dir, settings, keep=["payment_edges"])
     return tracing.trace_funds(run.payment_edges, scoring.riskiest(run.scores, origins))
 
 

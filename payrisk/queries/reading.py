@@ -12,6 +12,9 @@ from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.inputs import RawTables
 from payrisk.sources.scratch import scratch_path
 
+# What a job reads again if it needs the flagged payments as well as the scores.
+FLAG_INPUTS = ("payment_edges", "timeline")
+
 
 def open_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, keep: Collection[str] = ()
