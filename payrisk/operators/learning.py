@@ -18,7 +18,7 @@ from payrisk.operators.scoring import RISK_ORDER, TOTALS
 from payrisk.operators.timeline import payment_conditions, split_condition
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import FLAG_COLUMNS, SIGNALS
-from payrisk.sources.scratch import materialize, materialize_measured
+from payrisk.sources.scratch import materialize_measured
 
 _MAX_FORMATS = 16
 
@@ -76,16 +76,10 @@ def learned_account_scores(train: DataFrame, test: DataFrame) -> DataFrame:
     return scored.select("account_key", "probability", "risk_score", "is_laundering_account")
 
 
-def payment_context(edges: DataFrame) -> DataFrame:
-    """Edges with ``n_txns``, the number of payments that their pair has among them."""
-    edges = materialize(edges, "edges")
-    return hot_join(edges, aggregate(edges, PAIR_KEY, "count(*) as n_txns"), PAIR_KEY, "left")
-
-
 def learned_payment_scores(
     train: DataFrame, test: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Learn from one period's :func:`payment_context` how likely later payments are illicit.
+    """Learn from one period's edges how likely later payments are illicit.
 
     The most common payment formats each get a feature; rare and unseen ones share the baseline.
     """
@@ -100,10 +94,15 @@ def learned_payment_scores(
         "n_txns = 1",
         _coarse_log("n_txns"),
     ]
-    scored = _fit_and_score(train, test, "is_laundering", features)
+    scored = _fit_and_score(*map(_with_pair_counts, (train, test)), "is_laundering", features)
     return scored.select("txn_id", "probability", "is_laundering")
 
 
+def _with_pair_counts(edges: DataFrame) -> DataFrame:
+    """Add ``n_txns``, the number of payments that an edge's pair has in the same period."""
+    return hot_join(edges, aggregate(edges, PAIR_KEY, "count(*) as n_txns"), PAIR_KEY, "left")
+
+
 def learned_peer_groups(scores: DataFrame, groups: int = 8, seed: int = 42) -> DataFrame:
     """Cluster accounts by their standardised log activity, and rank each among its peers."""
     coordinates = [_log(total) for total in TOTALS]

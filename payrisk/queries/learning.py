@@ -9,6 +9,7 @@ from payrisk.plans.holdout import Holdout
 from payrisk.queries.reading import open_run
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.inputs import RawTables
+from payrisk.sources.scratch import materialize
 
 
 def learned_signal_weights(
@@ -33,7 +34,7 @@ def learned_payment_scores(
 ) -> DataFrame:
     """The test period's payments, scored by a model of the train period's."""
     holdout = Holdout(open_run(spark, data_dir, settings))
-    periods = holdout.each(lambda run: learning.payment_context(run.payment_edges))
+    periods = holdout.each(lambda run: materialize(run.payment_edges, "edges"))
     return learning.learned_payment_scores(**periods, settings=settings)
 
 

@@ -87,16 +87,13 @@ def test_peer_groups_are_tight_and_ranked_by_risk(result, medium_data):
 
 
 def test_payment_scores_ignore_later_labels_and_survive_odd_rows(spark):
-    def context(lines):
-        return learning.payment_context(edges(spark, lines))
-
     def probabilities(train, test):
         scored = learning.learned_payment_scores(train, test)
         return [probability for _, probability in values(scored, "txn_id", "probability")]
 
-    train = context([payment(f"A{n}", "B", n % 2 * 50, is_laundering=str(n % 2)) for n in range(8)])
+    train = edges(spark, [payment(amount=5), payment(amount=5000, is_laundering="1")] * 4)
     odd = [payment(pay_fmt="never seen"), payment(pay_cur=None, pay_fmt=None), payment(amount=-5)]
-    test, flipped = context(odd), context([line | {"is_laundering": "1"} for line in odd])
+    test, flipped = edges(spark, odd), edges(spark, [line | {"is_laundering": "1"} for line in odd])
 
     scored = probabilities(train, test)
     assert all(0 <= p <= 1 for p in scored) and probabilities(train, flipped) == scored
