@@ -11,6 +11,7 @@ from payrisk.functions.frames import aggregate, for_sketching, hot_join
 from payrisk.sources.scratch import materialize_measured
 
 MAX_OPEN_VALUES = 100_000
+_MAX_BROADCAST_BYTES = 2**23
 _STEPS = 256
 _GRID = "cast(split('{}', ' ') as array<double>)".format(
     " ".join(str(step / _STEPS) for step in range(_STEPS + 1))
@@ -40,8 +41,13 @@ def exact_quantiles(
     bracketed = values.selectExpr("*", *unbounded)
     while measured["n_open"] > max_open_values:
         brackets, measured = materialize_measured(
-            _narrow(bracketed, key, quantiles), "quantile-brackets", n_open="max(n_open)"
+            _narrow(bracketed, key, quantiles),
+            "quantile-brackets",
+            n_open="max(n_open)",
+            n_bytes=f"sum(octet_length(string({key})) + {16 * len(quantiles)})",
         )
+        if measured["n_bytes"] <= _MAX_BROADCAST_BYTES:
+            brackets = brackets.hint("broadcast")
         bracketed = hot_join(values, brackets, [key])
     results = (f"{_clamped_quantile(name, share)} as {name}" for name, share in quantiles.items())
     return aggregate(bracketed, [key], "count(*) as n_values", *results)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import names_where, texts
-from payrisk.functions.frames import aggregate, having_key, hot_join
+from payrisk.functions.frames import aggregate, hot_join
 from payrisk.functions.numbering import number_rows
 from payrisk.operators.staging import PAYMENT_IDENTITY, quarantined_payments, stage_payments
 from payrisk.signals import TYPOLOGY_SIGNALS
@@ -88,10 +88,14 @@ def attempt_payments(attempts: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def with_match_counts(attempts: DataFrame, payments: DataFrame) -> DataFrame:
-    """Attempt lines with ``n_matches``, found without pairing copies of a line and a payment."""
-    digest = f"xxhash64({', '.join(PAYMENT_IDENTITY)}) as digest"
-    named = having_key(payments.selectExpr("*", digest), attempts.selectExpr(digest), ["digest"])
-    matches = aggregate(named, PAYMENT_IDENTITY, "count(*) as n_matches")
+    """Attempt lines with ``n_matches``, found without pairing copies of a line and a payment.
+
+    Copies are counted before any shuffle. If the attempts are few enough to broadcast, Spark moves
+    the semi-join ahead of the counting, and only the payments that they name are shuffled.
+    """
+    counted = aggregate(payments, PAYMENT_IDENTITY, "count(*) as n_matches")
+    described = attempts.selectExpr(*PAYMENT_IDENTITY).distinct()
+    matches = counted.join(described, list(PAYMENT_IDENTITY), "left_semi")
     return hot_join(attempts, matches, PAYMENT_IDENTITY, "left").fillna({"n_matches": 0})
 
 

@@ -18,7 +18,7 @@ _LOOP = ("account_a", "account_b", "account_c")
 def trace_funds(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every account that money from ``origins`` could reach, how early and in how few payments.
 
-    Each payment of a chain must be strictly later than the one before. Step k knows the earliest
+    Each payment of a chain must be strictly later than the one before. Hop k knows the earliest
     arrival over chains of at most k payments, and continues only from accounts where that improved.
     """
     paid = edges.where("from_account_key <> to_account_key").selectExpr(

@@ -1,7 +1,7 @@
 """The six payment rules. Each flags edges and attributes the hit to the sender.
 
-The three rules that look back in time are decided per account and minute on the timeline. Each
-builds just the part of the timeline that it needs, unless it is given one that is shared.
+The three rules that look back in time are decided per account and minute. They can run on one
+:func:`shared_timeline`, or each on just the part of the timeline that it needs.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.functions.expressions import texts
 from payrisk.functions.frames import aggregate, union
 from payrisk.functions.numbering import first_rows, number_rows
 from payrisk.operators.pairs import account_pairs
@@ -17,7 +18,7 @@ from payrisk.operators.rules import screening_verdicts
 from payrisk.operators.timeline import both_legs
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import DEFAULT_WEIGHTS, FLAG_COLUMNS, SIGNALS
-from payrisk.sources.scratch import materialize
+from payrisk.sources.scratch import materialize_measured
 
 TOTALS = ("n_txns_out", "n_txns_in", "usd_out", "usd_in")
 ACTIVITY_COLUMNS = (*TOTALS, "is_laundering_account")
@@ -135,10 +136,13 @@ def ranked_accounts(
     scores: DataFrame, accounts: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The analysts' short list with bank and owner. An unlisted account leaves a gap in it."""
-    top = F.broadcast(materialize(riskiest(scores, settings.ranked_list_size), "short-list"))
-    # Spark moves the semi-join below any grouping in ``accounts``, so the list is not shuffled.
-    listed = accounts.join(top, "account_key", "left_semi")
-    return listed.join(top, "account_key").selectExpr(
+    top, short_list = materialize_measured(
+        riskiest(scores, settings.ranked_list_size), "short-list", keys="collect_list(account_key)"
+    )
+    # A filter on the few keys is applied below any grouping, so the account list is not shuffled.
+    keys = texts(short_list["keys"]) or "null"
+    listed = accounts.where(f"account_key in ({keys})")
+    return listed.join(F.broadcast(top), "account_key").selectExpr(
         "risk_rank",
         "account_key",
         "bank_name",

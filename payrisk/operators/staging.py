@@ -95,14 +95,19 @@ def rejected_payments(raw: DataFrame) -> DataFrame:
 
 def stage_accounts(raw: DataFrame) -> DataFrame:
     """One row per account key, described by its earliest valid line."""
+    keyed = valid_account_lines(raw).selectExpr(
+        f"{_account_key('bank_id', 'account_number')} as account_key",
+        f"{_bank_id('bank_id')} as bank_id",
+        "* except (bank_id)",
+    )
     accounts = aggregate(
-        valid_account_lines(raw),
-        [f"{_bank_id('bank_id')} as bank_id", "account_number"],
+        keyed,
+        ["account_key", "bank_id", "account_number"],
         "min_by(struct(bank_name, entity_id, entity_name), line_no) as earliest",
         "count(*) as n_lines",
     )
     return accounts.selectExpr(
-        f"{_account_key('bank_id', 'account_number')} as account_key",
+        "account_key",
         "bank_id",
         "nullif(earliest.bank_name, '') as bank_name",
         "account_number",

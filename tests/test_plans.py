@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from payrisk import RawTables, Run, Settings
-from payrisk.operators import rules
+from payrisk.operators import rules, scoring
+from payrisk.signals import FLAG_COLUMNS
 
 
 def plan_of(rows) -> str:
@@ -55,3 +56,14 @@ def test_velocity_reads_two_columns_and_sums_them_before_the_first_shuffle(large
 
     assert "ReadSchema: struct<txn_ts:timestamp_ntz,from_account_key:string>" in plan
     assert plan.index("partial_count") < plan.index("hashpartitioning(account_key")
+
+
+def test_only_the_accounts_of_the_short_list_are_grouped(large, small_data):
+    scores = large.range(3).selectExpr(
+        "string(id) as account_key",
+        *(f"0 as {name}" for name in (*FLAG_COLUMNS, *scoring.TOTALS)),
+    )
+    accounts = Run(RawTables(large, small_data)).stage_accounts
+    plan = plan_of(scoring.ranked_accounts(scoring.risk_scores(scores), accounts))
+
+    assert plan.index(" IN (0,1,2)") < plan.index("partial_min_by")
