@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import json
 import tempfile
-from collections.abc import Iterable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +24,10 @@ from payrisk.sources.location import Location, OwnFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_freeing: Counter[SparkSession] = Counter()
+_freeing_lock = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only local mode may fall back to a temporary one."""
@@ -77,6 +83,34 @@ def materialize_measured(
     return _store(rows, scratch_path(rows.sparkSession, name), measures)
 
 
+def stored_result(spark: SparkSession, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and keep nothing that it needed on the way.
+
+    Its shuffle files go as soon as the table that they led to is written, and its intermediate
+    tables when it ends, so a chain of such steps needs the disk of the largest and not of all.
+    """
+    path = scratch_path(spark, name)
+    with scratch_scope(spark), _shuffles_freed(spark):
+        return _store(compute(), path, {})[0]
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, unless the user has decided."""
+    with _freeing_lock:
+        ours = _freeing[spark] > 0 or spark.conf.get(_FREE_SHUFFLES, None) is None
+        if ours:
+            _freeing[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _freeing_lock:
+            _freeing[spark] -= ours
+            if ours and not _freeing[spark]:
+                spark.conf.unset(_FREE_SHUFFLES)
+
+
 def store_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A table of JSON-compatible rows that may be too many to be literals in a plan."""
     path = f"{scratch_path(spark, 'rows')}.json"
