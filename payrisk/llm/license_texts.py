@@ -154,7 +154,9 @@ def wordings() -> Iterator[tuple[str, str]]:
     for identifier in sorted({*TEXTS, *NAMES}):
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         for name in NAMES.get(identifier, ()):
-            for called in (name, f"the {name}", f"a {name}"):
+            # Spaces do not count, so "a GPLv3" would pass for another licence.
+            articles = ("", "the ", "a ") if identifier.startswith("CC") else ("", "the ")
+            for called in (article + name for article in articles):
                 yield from ((identifier, f"{opening} {called}") for opening in _OPENINGS)
                 if identifier in TEXTS:
                     yield identifier, f"{called}\n{TEXTS[identifier]}"
