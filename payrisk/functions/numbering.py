@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from payrisk.functions.frames import aggregate
 from payrisk.sources.scratch import materialize, store_rows
 
+_MAX_BROADCAST_ROWS = 1_000_000
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = ()
@@ -21,10 +23,7 @@ def number_rows(
     restarts for each value of ``within``, which is meant for a handful of large groups.
     """
     keyed, keys = _with_sort_keys(rows, order)
-    ordered = keyed.orderBy(*within, *keys)
-    return number_chunks(
-        ordered.selectExpr(*rows.columns, "spark_partition_id() as _part"), ["_part"], name, within
-    )
+    return _number_ranges(keyed.orderBy(*within, *keys).selectExpr(*rows.columns), name, within)
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], name: str, count: int) -> DataFrame:
@@ -40,17 +39,33 @@ def _with_sort_keys(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, l
     return rows.selectExpr("*", *(f"{value} as {key}" for value, key in zip(order, keys))), keys
 
 
-def number_chunks(
-    rows: DataFrame, chunk: Sequence[str], name: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """Number rows that already lie in order inside chunks, such as file splits or sorted ranges.
+def running_counts(rows: DataFrame, position: str, **conditions: str) -> DataFrame:
+    """Count the rows up to each one that meet each condition, by a unique integer ``position``.
+
+    Positions should be dense, like line numbers. Windows then span a block of about a million of
+    them, and only one row per block is ordered in one place.
+    """
+    blocked = rows.selectExpr("*", f"shiftright({position}, 20) as _block")
+    totals = aggregate(
+        blocked, ["_block"], *(f"count_if({met}) as _{name}" for name, met in conditions.items())
+    )
+    before = totals.selectExpr(
+        "_block", *(f"sum(_{x}) over (order by _block) - _{x} as _{x}" for x in conditions)
+    )
+    within = f"over (partition by _block order by {position})"
+    counts = (f"_{name} + count_if({met}) {within} as {name}" for name, met in conditions.items())
+    return blocked.join(before, "_block").selectExpr(*rows.columns, *counts)
+
+
+def _number_ranges(ordered: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
+    """Number rows that lie in order within and across their partitions.
 
-    The ``chunk`` columns identify and order the chunks, and are dropped. The rows are stored
-    first, so that a retried task cannot renumber them. What is then collected and broadcast is
-    one count per chunk, which is bounded by the number of tasks and not by the number of rows.
+    The rows are stored first, so that a retried task cannot renumber them. What is then collected
+    is one count per partition and group, which the setting for shuffle partitions bounds.
     """
-    stored = materialize(rows.selectExpr("*", "monotonically_increasing_id() as _slot"), name)
-    keys = [*within, *chunk]
+    places = "spark_partition_id() as _part", "monotonically_increasing_id() as _slot"
+    stored = materialize(ordered.selectExpr("*", *places), name)
+    keys = [*within, "_part"]
     sizes = aggregate(stored, keys, "count(*) as size", "min(_slot) as first_slot").collect()
 
     numbered: Counter[tuple] = Counter()
@@ -62,6 +77,6 @@ def number_chunks(
 
     types = dict(stored.dtypes)
     schema = ", ".join([*(f"{key} {types[key]}" for key in keys), "_shift bigint"])
-    shifted = stored.join(F.broadcast(store_rows(rows.sparkSession, shifts, schema)), keys)
-    kept = [column for column in rows.columns if column not in chunk]
-    return shifted.selectExpr(f"_slot + _shift as {name}", *kept)
+    table = store_rows(ordered.sparkSession, shifts, schema)
+    shifted = stored.join(F.broadcast(table) if len(shifts) <= _MAX_BROADCAST_ROWS else table, keys)
+    return shifted.selectExpr(f"_slot + _shift as {name}", *ordered.columns)

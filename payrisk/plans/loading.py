@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from payrisk.plans.build import Build
-from payrisk.sources.inputs import RawInputs
+from payrisk.sources.inputs import RawFiles, RawInputs
 
 
 def load_payments(inputs: RawInputs, output_dir: str) -> DataFrame:
-    """Store the staged payments, and make sure that every record read is staged or quarantined."""
+    """Store the staged payments, and make sure that every record read is staged or quarantined.
+
+    Records of files are numbered by their physical lines, so a swallowed line would leave a gap.
+    """
     build = _load(inputs, output_dir, "stage_payments")
-    counts = dict(
-        build.row_counts(["raw_payments", "stage_payments", "quarantined_payments"]).collect()
-    )
-    if counts["stage_payments"] + counts["quarantined_payments"] != counts["raw_payments"]:
-        raise RuntimeError(f"staging lost or doubled records: {counts}")
+    expected = "coalesce(max(line_no), 0)" if isinstance(inputs, RawFiles) else "count(*)"
+    n_records = build.raw_payments.selectExpr(expected).first()[0]
+    counts = dict(build.row_counts(["stage_payments", "quarantined_payments"]).collect())
+    if sum(counts.values()) != n_records:
+        raise RuntimeError(f"staging lost or doubled some of {n_records} records: {counts}")
     return build.stage_payments
 
 

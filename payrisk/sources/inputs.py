@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.functions.frames import small_table
 from payrisk.functions.numbering import number_rows
-from payrisk.sources import schemas, text_files
+from payrisk.sources import csv_files, schemas, text_files
 from payrisk.sources.location import Location
 
 
@@ -35,8 +35,8 @@ class RawInputs(Protocol):
 class RawFiles:
     """A delivery of text files. Each name may be one file or a folder of files in name order.
 
-    The attempts are only needed for evaluation and may be absent. Set ``multiline`` if it is known
-    whether quoted fields span lines; that saves a scan.
+    The attempts are only needed for evaluation and may be absent. Without ``multiline``, a quoted
+    field never continues on the next line.
     """
 
     spark: SparkSession
@@ -44,15 +44,15 @@ class RawFiles:
     payments_name: str = "payments.csv"
     accounts_name: str = "accounts.csv"
     attempts_name: str = "attempts.txt"
-    multiline: bool | None = None
+    multiline: bool = True
 
     def payments(self) -> DataFrame:
         path = f"{self.folder}/{self.payments_name}"
-        return text_files.read_payments_csv(self.spark, path, self.multiline)
+        return csv_files.read_payments_csv(self.spark, path, self.multiline)
 
     def accounts(self) -> DataFrame:
         path = f"{self.folder}/{self.accounts_name}"
-        return text_files.read_accounts_csv(self.spark, path, self.multiline)
+        return csv_files.read_accounts_csv(self.spark, path, self.multiline)
 
     def attempt_lines(self) -> DataFrame:
         path = f"{self.folder}/{self.attempts_name}"

@@ -1,70 +1,83 @@
-"""CSV and text files read in parallel, with every record numbered in file order."""
+"""Text files read in parallel, with every line numbered in file order and none of them copied."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payrisk.functions.expressions import texts
-from payrisk.functions.frames import union
-from payrisk.functions.numbering import number_chunks
-from payrisk.sources.schemas import ACCOUNT_FIELDS, BAD_RECORD, PAYMENT_FIELDS
-
-# A line on which a quoted field is opened and not closed.
-_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
-
+from payrisk.functions.frames import aggregate, hot_join, small_table
+from payrisk.sources.scratch import materialize_measured
 
-def read_payments_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
-    """The payment records of a CSV file or folder: ``line_no`` and eleven text fields."""
-    return _read_csv(spark, path, PAYMENT_FIELDS, multiline)
-
-
-def read_accounts_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
-    """The account records of a CSV file or folder: ``line_no`` and five text fields."""
-    return _read_csv(spark, path, ACCOUNT_FIELDS, multiline)
+_SPLIT = ("_file", "_split")
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_MAX_BROADCAST_BYTES = 256 << 20
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file or folder as ``file_line`` and ``line``, blank ones included."""
-    lines = spark.read.text(path, lineSep="\n")
-    return file_order_ids([lines], "file_line").withColumnRenamed("value", "line")
+    slotted = with_slot(scan_lines(spark, path), "file_line")
+    return FileOrder(slotted, "file_line").numbered(slotted).select("file_line", "line")
 
 
-def file_order_ids(scans: Iterable[DataFrame], name: str) -> DataFrame:
-    """Number the records of file scans from 1, by file name and then by place in the file."""
-    place = ("_metadata.file_path as _file", "_metadata.file_block_start as _split")
-    located = union(scan.selectExpr("*", *place) for scan in scans)
-    return number_chunks(located, ["_file", "_split"], name)
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` up to its line feed, from splits that are the same in every later scan.
 
+    Spark sizes splits by the cores that it has at the moment. The files are therefore opened in a
+    copy of the session where that number is fixed, whatever executors come or go afterwards.
+    """
+    fixed = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    cores = spark.sparkContext.defaultParallelism
+    fixed.conf.set(_MIN_SPLITS, spark.conf.get(_MIN_SPLITS, None) or cores)
+    scan = fixed.read.text(path, lineSep="\n").select(
+        "_metadata.file_path", "_metadata.file_block_start", "value"
+    )
+    return small_table(spark, [], "_file string, _split bigint, line string").union(scan)
 
-def _read_csv(
-    spark: SparkSession, path: str, fields: Iterable[str], multiline: bool | None
-) -> DataFrame:
-    """Read text fields by position, skipping each file's header.
 
-    A file can only be split among tasks if no quoted field in it spans lines. Unless ``multiline``
-    settles that for all files, a scan of the raw lines finds the ones that must be read in one go.
-    """
+def with_slot(scanned: DataFrame, name: str) -> DataFrame:
+    """Give all or some :func:`scan_lines` a column that counts up within each split."""
+    return scanned.selectExpr("*", f"monotonically_increasing_id() as {name}")
 
-    def scan(unsplit: bool) -> DataFrame:
-        return spark.read.csv(
-            path,
-            schema=", ".join(f"{name} string" for name in [*fields, BAD_RECORD]),
-            header=True,
-            escape='"',
-            multiLine=unsplit,
-            mode="PERMISSIVE",
-            columnNameOfCorruptRecord=BAD_RECORD,
-        )
 
-    scans = [scan(bool(multiline))]
-    if multiline is None and (files := _files_with_open_quotes(spark, path)):
-        listed = f"_metadata.file_path in ({texts(files)})"
-        scans = [scans[0].where(f"not {listed}"), scan(True).where(listed)]
-    return file_order_ids(scans, "line_no")
+class FileOrder:
+    """Turns the slots called ``name`` into numbers from 1, by file name and place in the file.
 
+    One scan counts the lines of each split, so that later scans know how many lie before theirs.
+    ``counts`` holds the total ``n_lines``, and that of lines meeting each ``counted`` condition.
+    """
 
-def _files_with_open_quotes(spark: SparkSession, path: str) -> list[str]:
-    lines = spark.read.text(path).where(f"contains(value, '\"') and value rlike r'{_OPEN_QUOTE}'")
-    return [row.file_path for row in lines.select("_metadata.file_path").distinct().collect()]
+    def __init__(self, slotted: DataFrame, name: str, **counted: str) -> None:
+        counted = {"n_lines": "true", **counted}
+        sizes = aggregate(
+            slotted,
+            _SPLIT,
+            f"min({name}) as first",
+            *(f"count_if({condition}) as {count}" for count, condition in counted.items()),
+        )
+        so_far = f"over (order by {', '.join(_SPLIT)})"
+        splits, self.counts = materialize_measured(
+            sizes.selectExpr(
+                "*",
+                f"sum(n_lines) {so_far} - n_lines as n_before",
+                f"count_if(_split = 0) {so_far} as n_files",
+            ),
+            "splits",
+            n_bytes="coalesce(sum(octet_length(_file) + 100), 0)",
+            **{count: f"coalesce(sum({count}), 0)" for count in counted},
+        )
+        splits = splits.select(*_SPLIT, "first", "n_lines", "n_before", "n_files")
+        small = self.counts.pop("n_bytes") <= _MAX_BROADCAST_BYTES
+        self._name, self._splits = name, F.broadcast(splits) if small else splits
+
+    def numbered(self, slotted: DataFrame) -> DataFrame:
+        """The lines with their numbers, their ``file_number`` and whether each ``opens_file``."""
+        place = f"{self._name} - first"
+        changed = "raise_error(concat(_file, ' changed while it was read'))"
+        number = f"if({place} between 0 and n_lines - 1, n_before + {place} + 1, {changed})"
+        columns = {
+            self._name: F.expr(number),
+            "file_number": F.col("n_files"),
+            "opens_file": F.expr(f"_split = 0 and {place} = 0"),
+        }
+        joined = hot_join(slotted, self._splits, _SPLIT, "left")
+        return joined.withColumns(columns).drop("first", "n_lines", "n_before", "n_files")

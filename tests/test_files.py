@@ -8,7 +8,7 @@ import pytest
 
 from payrisk.functions.frames import small_table
 from payrisk.plans import loading
-from payrisk.sources import sinks, text_files
+from payrisk.sources import csv_files, sinks, text_files
 from payrisk.sources.inputs import RawFiles
 from payrisk.sources.schemas import ACCOUNT_FIELDS, PAYMENT_FIELDS
 from tests.deliveries import account, attempt_line, payment, values, write_csv, write_files
@@ -30,7 +30,7 @@ def test_records_are_numbered_in_file_order_however_they_are_divided(spark, tmp_
     for index, (start, end) in enumerate(zip(cuts, cuts[1:])):
         write_csv(tmp_path / f"part {index}.csv", lines[start:end], PAYMENT_FIELDS)
 
-    records = text_files.read_payments_csv(_with_small_splits(spark), str(tmp_path))
+    records = csv_files.read_payments_csv(_with_small_splits(spark), str(tmp_path))
     assert values(records, "line_no", "amt_paid") == [(n, str(n)) for n in range(1, 601)]
 
 
@@ -40,12 +40,67 @@ def test_fields_are_read_back_exactly(spark, tmp_path, names):
     for name, part in {"a": lines[:10], "b": lines[10:-1], "c": lines[-1:]}.items():
         write_csv(tmp_path / f"{name} 1.csv", part, ACCOUNT_FIELDS)
 
-    records = text_files.read_accounts_csv(_with_small_splits(spark), str(tmp_path))
+    records = csv_files.read_accounts_csv(_with_small_splits(spark), str(tmp_path))
     assert values(records, "line_no", "bank_name", "entity_name") == [
         (n, name, name) for n, name in enumerate(names, 1)
     ]
 
 
+def _write_lines(path, fields, lines):
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join([",".join(fields.values()), *lines]) + "\n", newline="")
+
+
+@pytest.mark.parametrize("cuts", [(0, 10_000), (0, 11, 12, 7000, 10_000)])
+def test_a_stray_quote_costs_its_own_line_only(spark, tmp_path, cuts):
+    lines = [attempt_line(payment(amount=n)) for n in range(1, 10_001)]
+    lines[10] = lines[10].replace("ACH,0", '"Wire, cut off')
+    for index, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        _write_lines(tmp_path / f"payments.csv/{index}.csv", PAYMENT_FIELDS, lines[start:end])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 200_000 // len(cuts))
+
+    staged = loading.load_payments(RawFiles(session, str(tmp_path)), str(tmp_path / "out"))
+    quarantine = spark.read.parquet(str(tmp_path / "out/quarantine/quarantined_payments"))
+    assert values(staged, "txn_id", "amount_paid") == [(n, n) for n in range(1, 10_001) if n != 11]
+    assert values(quarantine, "line_no", "bad_record") == [(11, lines[10])]
+
+
+def test_two_stray_quotes_swallow_nothing_while_real_line_breaks_survive(spark, tmp_path):
+    plain = [f"Bank,1,N{n},E,name" for n in range(300)]
+    lines = ['Bank,1,open,E,"stray', *plain, 'Bank,1,close,E,stray"', "", " \r"]
+    lines += ['Bank,1,broken,E,"two', "", 'lines"']
+    # The second of these lines could also open a field that the third closes.
+    lines += ['"a', '",1,first,E,name', '",1,2,3,4', '",1,second,E,name', 'Bank,1,last,E,"cut']
+    _write_lines(tmp_path / "a.csv", ACCOUNT_FIELDS, lines)
+    _write_lines(tmp_path / "b.csv", ACCOUNT_FIELDS, ['off"', "Bank,1,next,E,name"])
+
+    records = csv_files.read_accounts_csv(_with_small_splits(spark), str(tmp_path))
+    found = values(records, "line_no", "bank_name", "account_number", "entity_name", "bad_record")
+    assert [row[0] for row in found] == list(range(1, 309))
+    assert [row[1:] for row in found] == [
+        (None, None, None, 'Bank,1,open,E,"stray'),
+        *(("Bank", f"N{n}", "name", None) for n in range(300)),
+        ("Bank", "close", 'stray"', None),
+        ("Bank", "broken", "two\n\nlines", None),
+        ("a\n", "first", "name", None),
+        (",1,2,3,4\n", "second", "name", None),
+        (None, None, None, 'Bank,1,last,E,"cut'),
+        (None, None, None, 'off"'),
+        ("Bank", "next", "name", None),
+    ]
+
+
+def test_numbers_hold_when_the_cluster_would_split_the_files_differently_later(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", [payment(amount=n) for n in range(1, 601)], PAYMENT_FIELDS)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+
+    records = csv_files.read_payments_csv(session, str(tmp_path))
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "37")
+    assert values(records, "line_no", "amt_paid") == [(n, str(n)) for n in range(1, 601)]
+
+
 def test_blank_lines_keep_their_number_and_a_carriage_return_ends_none(spark, tmp_path):
     lines = ["", "a\rb\r", *(f"line {n}" for n in range(2000)), ""]
     (tmp_path / "attempts.txt").write_text("\n".join(lines) + "\n", newline="")
