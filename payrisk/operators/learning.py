@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -20,7 +21,11 @@ from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import FLAG_COLUMNS, SIGNALS
 from payrisk.sources.scratch import materialize_measured
 
-_MAX_FORMATS = 16
+log = logging.getLogger(__name__)
+
+# A format's share of illicit payments is smoothed as if it had this many average payments more.
+_FORMAT_PRIOR = 20
+_FORMAT_FOLDS = 5
 
 # Where the response to a log amount may bend: at about 400, 3,000 and 22,000 dollars.
 _AMOUNT_KNOTS = (6, 8, 10)
@@ -44,9 +49,11 @@ def learned_signal_weights(
     raised = {**dict(zip(SIGNALS, FLAG_COLUMNS)), "intercept": "1"}
     weights = ["double(null)"] * len(raised)
     if seen["both_outcomes"]:
-        model = LogisticRegression(
+        regression = LogisticRegression(
             weightCol="n", regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-9
-        ).fit(_with_features(patterns, FLAG_COLUMNS))
+        )
+        model = regression.fit(_with_features(patterns, FLAG_COLUMNS))
+        _warn_if_cut_short(regression, model.summary.totalIterations)
         weights = [double(weight) for weight in (*model.coefficients.toArray(), model.intercept)]
     counts = aggregate(
         patterns,
@@ -81,12 +88,12 @@ def learned_payment_scores(
 ) -> DataFrame:
     """Learn from one period's edges how likely later payments are illicit.
 
-    The most common payment formats each get a feature; rare and unseen ones share the baseline.
+    A format enters as its share of illicit training payments, so any number of formats can be told
+    apart. An unseen one is taken for average.
     """
-    formats = train.where("payment_format is not null").groupBy("payment_format").count()
-    common = formats.orderBy(F.desc("count"), "payment_format").take(_MAX_FORMATS)
+    train, test = _with_format_risk(train, test)
     features = [
-        *(f"payment_format = {text(row.payment_format)}" for row in common),
+        "format_risk",
         *payment_conditions(settings).values(),
         split_condition(settings),
         "amount_paid_usd is null",
@@ -98,6 +105,40 @@ def learned_payment_scores(
     return scored.select("txn_id", "probability", "is_laundering")
 
 
+def _with_format_risk(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``format_risk``, the log of how much more often than average a format is illicit.
+
+    A training payment gets the figure of the other folds. Its own label would make every rare
+    format look telling.
+    """
+    key = "xxhash64(payment_format) as format_id"
+    train = train.selectExpr("*", key, f"pmod(xxhash64(txn_id), {_FORMAT_FOLDS}) as fold")
+    counts = ("count(is_laundering) as n", "count_if(is_laundering = 1) as n_illicit")
+    folds, overall = materialize_measured(
+        aggregate(train, ["format_id", "fold"], *counts),
+        "format-folds",
+        share="double(coalesce(sum(n_illicit), 0) + 1) / (coalesce(sum(n), 0) + 2)",
+    )
+    average = double(overall["share"])
+
+    def risk(n_illicit: str, n: str) -> str:
+        share = f"({n_illicit} + {_FORMAT_PRIOR} * {average}) / ({n} + {_FORMAT_PRIOR})"
+        return f"rint(8 * ln({share} / {average})) / 8 as format_risk"
+
+    others = (f"sum({count}) over (partition by format_id) - {count}" for count in ("n_illicit", "n"))
+    left_out = folds.selectExpr("format_id", "fold", risk(*others))
+    whole = aggregate(folds, ["format_id"], risk("sum(n_illicit)", "sum(n)"))
+    return (
+        hot_join(train, left_out, ["format_id", "fold"], "left"),
+        hot_join(test.selectExpr("*", key), whole, ["format_id"], "left"),
+    )
+
+
+def _warn_if_cut_short(solver: LogisticRegression | KMeans, n_iterations: int) -> None:
+    if n_iterations >= solver.getMaxIter():
+        log.warning("%s had not converged after %d steps", type(solver).__name__, n_iterations)
+
+
 def _with_pair_counts(edges: DataFrame) -> DataFrame:
     """Add ``n_txns``, the number of payments that an edge's pair has in the same period."""
     return hot_join(edges, aggregate(edges, PAIR_KEY, "count(*) as n_txns"), PAIR_KEY, "left")
@@ -115,7 +156,9 @@ def learned_peer_groups(scores: DataFrame, groups: int = 8, seed: int = 42) -> D
     if varying:
         points = _with_features(scores, varying)
         clustering = KMeans(k=groups, seed=seed, maxIter=40, tol=0.01, predictionCol="peer_group")
-        grouped = clustering.fit(points).transform(points)
+        model = clustering.fit(points)
+        _warn_if_cut_short(clustering, model.summary.numIter)
+        grouped = model.transform(points)
     else:
         grouped = scores.selectExpr("*", "0 as peer_group")
     ranked = number_rows(
@@ -173,6 +216,7 @@ def _fit_and_score(
         return test.selectExpr("*", f"{double(labels['lowest'])} as probability")
     regression = LogisticRegression(weightCol="n", regParam=1e-3, maxIter=50, tol=1e-4)
     model = regression.fit(_with_features(patterns, names))
+    _warn_if_cut_short(regression, model.summary.totalIterations)
 
     # Written out as an expression, scoring stays in generated code and needs no model in the tasks.
     terms = (f"{double(w)} * {_number(f)}" for w, f in zip(model.coefficients.toArray(), features))

@@ -101,6 +101,20 @@ def test_payment_scores_ignore_later_labels_and_survive_odd_rows(spark):
     assert probabilities(train.limit(0), test) == [0, 0, 0]
 
 
+def test_the_rarest_of_forty_formats_are_told_apart(spark):
+    lines = [
+        payment(pay_fmt=f"format {kind}", is_laundering=str(int(n < 2)))
+        for kind in range(38)
+        for n in range(40)
+    ]
+    lines += [payment(pay_fmt="rare lawful"), payment(pay_fmt="rare illicit", is_laundering="1")] * 20
+    later = [payment(pay_fmt=name) for name in ("rare lawful", "never seen", "rare illicit")]
+
+    scored = learning.learned_payment_scores(edges(spark, lines), edges(spark, later))
+    lawful, unseen, illicit = (p for _, p in values(scored, "txn_id", "probability"))
+    assert lawful < unseen < 0.1 and illicit > 0.5
+
+
 def test_degenerate_accounts_give_null_weights_and_shared_groups(spark):
     scores = spark.range(6).selectExpr(
         "string(id) as account_key",
