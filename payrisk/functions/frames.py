@@ -38,6 +38,33 @@ def hot_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "i
     return joined.drop(*names)
 
 
+def grid_join(left: DataFrame, right: DataFrame, on: Sequence[str], side: int = 1024) -> DataFrame:
+    """An inner join for keys that are frequent on both sides, with far more rows out than in.
+
+    Adaptive execution goes by input size and would not split those. Here each key's rows are
+    counted, and its result is cut into cells of about ``side`` by ``side`` rows.
+    """
+    sides = union(
+        rows.selectExpr(*on, f"{is_left} as _left") for rows, is_left in ((left, 1), (right, 0))
+    )
+    grids = aggregate(
+        sides,
+        on,
+        f"ceil(sum(_left) / {side}) as _n_rows",
+        f"ceil(sum(1 - _left) / {side}) as _n_columns",
+    ).where("_n_rows > 0 and _n_columns > 0")
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return hot_join(rows, grids, on).selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), _n_{own}s) as _{own}",
+            f"explode(sequence(0, _n_{other}s - 1)) as _{other}",
+        )
+
+    cells = in_cells(left, "row", "column"), in_cells(right, "column", "row")
+    return cells[0].join(cells[1], [*on, "_row", "_column"]).drop("_row", "_column")
+
+
 def having_key(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. A key may be very frequent on either side."""
     return hot_join(rows, wanted.selectExpr(*on).distinct(), on, "left_semi")

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from payrisk.functions.expressions import hours_after, rows_of
-from payrisk.functions.frames import aggregate, union
+from payrisk.functions.expressions import hours_after, minute_of, rows_of
+from payrisk.functions.frames import aggregate, grid_join, union
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
 
 _PLACE = ["root", "forward", "here"]
+_SPAN = ("latest_start", "earliest_end")
+_MAX_PERIODS = 32
 
 
 def long_cycles(
@@ -21,21 +23,31 @@ def long_cycles(
 
     A loop is searched for only from its busiest member, so a hub is not walked through on behalf
     of its counterparties. From that root the search goes halfway with the money and halfway against
-    it, at first noting only which accounts it reaches. Paths are spelled out afterwards, and only
-    to accounts where the two halves meet.
+    it, at first noting only which accounts it reaches and within what span of time. Paths are
+    spelled out afterwards, and only to accounts where the two halves meet in time.
     """
     timely = f"latest_start <= {hours_after('earliest_end', settings.graph_window_hours)}"
     halves = {length: ((length + 1) // 2, length // 2) for length in lengths}
-    layers = _layers(graph, depth=(max(lengths) + 1) // 2)
+    layers = _layers(graph, depth=(max(lengths) + 1) // 2, timely=timely)
 
     arrivals = union(
-        layers[depth].where(f"forward = {forward}").selectExpr(*_PLACE, f"{length} as n_accounts")
+        layers[depth]
+        .where(f"forward = {forward}")
+        .selectExpr(*_PLACE, *_SPAN, f"{length} as n_accounts")
         for length, depths in halves.items()
         for forward, depth in zip(("true", "false"), depths)
     )
     meetings = aggregate(
-        arrivals, ["root", "here", "n_accounts"], "bool_or(forward) and bool_or(not forward) as met"
-    ).where("met")
+        arrivals,
+        ["root", "here", "n_accounts"],
+        "bool_or(forward) and bool_or(not forward) as met",
+        "greatest(min(latest_start) filter (where forward),"
+        " min(latest_start) filter (where not forward)) as latest_start",
+        "least(max(earliest_end) filter (where forward),"
+        " max(earliest_end) filter (where not forward)) as earliest_end",
+    ).where(f"met and {timely}")
+    opens, closes = _minutes(settings)
+    period = f"greatest({60 * settings.graph_window_hours}, ({closes} - {opens}) div {_MAX_PERIODS})"
 
     # Walk from each meeting point back to the root, on both sides, a layer at a time.
     paths = materialize(meetings, "cycle-meetings").selectExpr(
@@ -45,7 +57,9 @@ def long_cycles(
         "n_accounts",
         "explode(array(true, false)) as forward",
         "cast(array() as array<string>) as trail",
-        *(f"cast(null as timestamp_ntz) as {t}" for t in ("start", "latest_start", "earliest_end")),
+        "cast(null as timestamp_ntz) as start",
+        *_SPAN,
+        f"{period} as period_minutes",
         "double(0) as usd",
     )
     for depth in sorted(layers, reverse=True):
@@ -53,19 +67,39 @@ def long_cycles(
         waiting = [paths.where(f"not {due}")] if depth > min(lengths) // 2 else []
         paths = union([_step_back(paths.where(due), layers[depth]).where(timely), *waiting])
 
-    loops = _close(materialize(paths, "half-cycles")).where(timely)
+    loops = _close(materialize(paths, "half-cycles"), settings).where(timely)
     return loops.select("cycle_path", "n_accounts", "cycle_start_ts", "usd_paid")
 
 
-def _layers(graph: DataFrame, depth: int) -> dict[int, DataFrame]:
-    """For each d, the steps that can be the d-th of a path from a root through quieter accounts."""
+def _minutes(settings: Settings) -> tuple[str, str]:
+    """The first and last minute of a path's span. Paths fit in one loop if their spans overlap."""
+    end = hours_after("earliest_end", settings.graph_window_hours)
+    return minute_of("latest_start"), minute_of(end)
+
+
+def _layers(graph: DataFrame, depth: int, timely: str) -> dict[int, DataFrame]:
+    """For each d, the steps that can be the d-th of a path from a root through quieter accounts.
+
+    A step carries a span that holds those of all paths that it ends, and is left out if even that
+    is not timely.
+    """
     steps = _steps(graph)
+    spans = "first_ts as latest_start", "last_ts as earliest_end"
     outset = steps.where("here_rank < origin_rank")
-    layers = {1: outset.selectExpr("origin as root", "origin_rank as root_rank", "*")}
+    layers = {1: outset.selectExpr("origin as root", "origin_rank as root_rank", "*", *spans)}
     for d in range(2, depth + 1):
-        reached = layers[d - 1].selectExpr("root", "root_rank", "forward", "here as origin")
-        onward = reached.distinct().join(steps, ["forward", "origin"])
-        kept = onward.where("here_rank < root_rank").drop("origin_rank", "here_rank")
+        reached = aggregate(
+            layers[d - 1],
+            ["root", "root_rank", "forward", "here as origin"],
+            "min(latest_start) as since",
+            "max(earliest_end) as until",
+        )
+        onward = reached.join(steps, ["forward", "origin"]).selectExpr(
+            "* except (since, until)",
+            "greatest(since, first_ts) as latest_start",
+            "least(until, last_ts) as earliest_end",
+        )
+        kept = onward.where(f"here_rank < root_rank and {timely}").drop("origin_rank", "here_rank")
         layers[d] = materialize(kept, "cycle-layer")
     return layers
 
@@ -90,7 +124,7 @@ def _steps(graph: DataFrame) -> DataFrame:
 
 
 def _step_back(paths: DataFrame, layer: DataFrame) -> DataFrame:
-    extended = paths.join(layer, _PLACE).where("not array_contains(trail, origin)")
+    extended = paths.join(layer.drop(*_SPAN), _PLACE).where("not array_contains(trail, origin)")
     return extended.selectExpr(
         "root",
         "forward",
@@ -98,6 +132,7 @@ def _step_back(paths: DataFrame, layer: DataFrame) -> DataFrame:
         "origin as here",
         "middle",
         "n_accounts",
+        "period_minutes",
         "least(start, first_ts) as start",
         "greatest(latest_start, first_ts) as latest_start",
         "least(earliest_end, last_ts) as earliest_end",
@@ -105,16 +140,20 @@ def _step_back(paths: DataFrame, layer: DataFrame) -> DataFrame:
     )
 
 
-def _close(paths: DataFrame) -> DataFrame:
-    """Join the halves that share nothing but their ends, and start each loop at its lowest key."""
-    meeting = ["root", "middle", "n_accounts"]
-    half = "struct(trail, start, latest_start, earliest_end, usd)"
-    joined = (
-        paths.where("forward")
-        .selectExpr(*meeting, f"{half} as ahead")
-        .join(paths.where("not forward").selectExpr(*meeting, f"{half} as back"), meeting)
-        .where("size(array_intersect(ahead.trail, back.trail)) = 1")
-    )
+def _close(paths: DataFrame, settings: Settings) -> DataFrame:
+    """Join the halves that share nothing but their ends, and start each loop at its lowest key.
+
+    Halves meet only in periods that both their spans touch, and count in the first of those.
+    """
+    meeting = ["root", "middle", "n_accounts", "period"]
+    opens, closes = (f"{minute} div period_minutes" for minute in _minutes(settings))
+    dated = paths.selectExpr("*", f"explode(sequence({opens}, {closes})) as period")
+    half = f"struct(trail, start, latest_start, earliest_end, usd, period = {opens} as opens)"
+    joined = grid_join(
+        dated.where("forward").selectExpr(*meeting, f"{half} as ahead"),
+        dated.where("not forward").selectExpr(*meeting, f"{half} as back"),
+        meeting,
+    ).where("(ahead.opens or back.opens) and size(array_intersect(ahead.trail, back.trail)) = 1")
     loops = joined.selectExpr(
         "array_distinct(concat(array(root), ahead.trail, reverse(back.trail))) as members",
         "n_accounts",

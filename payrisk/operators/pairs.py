@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ PAIR_KEY = ("from_account_key", "to_account_key")
 PAIR_COLUMNS = (*PAIR_KEY, "n_txns", "first_ts", "last_ts", "usd_paid")
 MAX_PATHS_PER_PAIR = 8
 MAX_PATHS_THROUGH = 250_000
+MAX_LIGHT_DEGREE = 32
 _SPAN = ("count(*) as n_txns", "min(txn_ts) as first_ts", "max(txn_ts) as last_ts")
 
 
@@ -60,10 +62,16 @@ def with_degrees(pairs: DataFrame, degrees: DataFrame | None = None) -> DataFram
 
 
 class PairGraph(NamedTuple):
-    """Stored pairs ready for path searches. If there are hubs, they come :func:`with_degrees`."""
+    """Stored pairs ready for path searches. If there are hubs, they come :func:`with_degrees`.
+
+    An account is heavy if it has more than ``light_degree`` senders and as many receivers too.
+    There are at most ``n_heavy`` such accounts.
+    """
 
     pairs: DataFrame
     has_hubs: bool
+    n_heavy: float = math.inf
+    light_degree: int = MAX_LIGHT_DEGREE
 
 
 def pair_graph(pairs: DataFrame, max_paths_through: int = MAX_PATHS_THROUGH) -> PairGraph:
@@ -77,7 +85,8 @@ def pair_graph(pairs: DataFrame, max_paths_through: int = MAX_PATHS_THROUGH) ->
         "degrees",
         per_pair="coalesce(sum(double(n_in) * n_out) / sum(n_out), 0)",
         most_through_one="coalesce(max(double(n_in) * n_out), 0)",
+        n_heavy=f"count_if(least(n_in, n_out) > {MAX_LIGHT_DEGREE})",
     )
     if paths["per_pair"] <= MAX_PATHS_PER_PAIR and paths["most_through_one"] <= max_paths_through:
         return PairGraph(pairs, has_hubs=False)
-    return PairGraph(with_degrees(pairs, degrees), has_hubs=True)
+    return PairGraph(with_degrees(pairs, degrees), has_hubs=True, n_heavy=paths["n_heavy"])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import hours_after
-from payrisk.functions.frames import aggregate, first_per_group, hot_join
+from payrisk.functions.frames import aggregate, first_per_group, grid_join, hot_join, union
 from payrisk.operators.pairs import PairGraph
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
@@ -13,6 +15,8 @@ from payrisk.sources.scratch import materialize
 ROUTE_KEY = ("source_key", "sink_key")
 _PATH_KEY = (*ROUTE_KEY, "intermediary_key")
 
+Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+
 
 def scatter_gather(graph: PairGraph, settings: Settings = DEFAULTS) -> DataFrame:
     """Every two-hop path of each route that has ``scatter_gather_k`` or more intermediaries.
@@ -21,19 +25,26 @@ def scatter_gather(graph: PairGraph, settings: Settings = DEFAULTS) -> DataFrame
     the first ends. The different paths of a route need not be close in time.
     """
     k = settings.scatter_gather_k
-    is_path = (
-        "source_key <> sink_key and gather_last >= scatter_first"
+    timely = (
+        "gather_last >= scatter_first"
         f" and gather_first <= {hours_after('scatter_last', settings.graph_window_hours)}"
     )
     if graph.has_hubs and k > 1:
-        hops = _hops_around_hubs(graph.pairs, k, is_path)
+        hops = _hops_around_hubs(graph, k, timely)
     else:
-        hops = _scatters(graph.pairs).join(_gathers(graph.pairs), "intermediary_key")
-    start = "least(scatter_first, gather_first) as start_ts"
-    paths = materialize(hops.where(is_path).selectExpr(*_PATH_KEY, start), "route-paths")
+        join = grid_join if graph.has_hubs else hot_join
+        hops = join(_scatters(graph.pairs), _gathers(graph.pairs), ["intermediary_key"])
+    paths = hops.where(f"source_key <> sink_key and {timely}").selectExpr(
+        *_PATH_KEY, "least(scatter_first, gather_first) as start_ts"
+    )
+    return _of_wide_routes(paths, k).select(*_PATH_KEY, "n_intermediaries", "start_ts")
+
+
+def _of_wide_routes(paths: DataFrame, k: int) -> DataFrame:
+    paths = materialize(paths, "route-paths")
     widths = aggregate(paths, ROUTE_KEY, "count(*) as n_intermediaries")
     routes = materialize(widths.where(f"n_intermediaries >= {k}"), "routes")
-    return paths.join(routes, list(ROUTE_KEY)).select(*_PATH_KEY, "n_intermediaries", "start_ts")
+    return paths.join(routes, list(ROUTE_KEY))
 
 
 def _scatters(pairs: DataFrame, *extra: str) -> DataFrame:
@@ -56,39 +67,108 @@ def _gathers(pairs: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _hops_around_hubs(pairs: DataFrame, k: int, is_path: str) -> DataFrame:
+def _hops_around_hubs(graph: PairGraph, k: int, timely: str) -> DataFrame:
     """The two hops of every path of a possible route, without pairing a hub's counterparties.
 
-    The least busy of a route's ``k`` intermediaries cannot be among the ``k - 1`` busiest of its
-    source, nor of its sink. So routes are discovered through quiet intermediaries only, and the few
-    busy ones are then checked route by route. This is the prefix filter of set-similarity joins
-    (Chaudhuri, Ganti and Kaushik, 2006); it loses nothing.
+    A light account has few senders or few receivers, so the paths through all of them are a bounded
+    multiple of the pairs. Routes with a light intermediary are discovered that way, and their heavy
+    ones are then looked up route by route. Only routes of ``k`` heavy accounts need another search.
     """
     scatters = _scatters(
-        pairs.where(f"from_out >= {k} and to_out > 0"), "double(to_in) * to_out as traffic"
+        graph.pairs.where(f"from_out >= {k} and to_out > 0"), "least(to_in, to_out) as traffic"
     )
     gathers = _gathers(
-        pairs.where(f"to_in >= {k} and from_in > 0"), "double(from_in) * from_out as traffic"
+        graph.pairs.where(f"to_in >= {k} and from_in > 0"), "least(from_in, from_out) as traffic"
     )
-    quiet_paths = (
-        _quiet_hops(scatters, "source_key", k - 1)
-        .join(_quiet_hops(gathers, "sink_key", k - 1), "intermediary_key")
-        .where(is_path)
+    light = f"traffic <= {graph.light_degree}"
+    candidates = _discovered(scatters, gathers, k, timely, hot_join, through=light)
+    if graph.n_heavy >= k:
+        candidates = materialize(candidates, "light-paths")
+        heavy = [
+            _in_groups(hops.where(f"not {light}"), end)
+            for hops, end in zip((scatters, gathers), ROUTE_KEY)
+        ]
+        found = [candidates, _heavy_paths_of(candidates, *heavy), _heavy_routes(*heavy, k, timely)]
+        candidates = union(found).distinct()
+    return _with_hops(candidates, scatters, gathers)
+
+
+def _discovered(
+    scatters: DataFrame, gathers: DataFrame, k: int, timely: str, join: Join, through: str = "true"
+) -> DataFrame:
+    """The possible paths of the routes whose least busy intermediary meets ``through``.
+
+    The least busy of a route's ``k`` intermediaries cannot be among the ``k - 1`` busiest of its
+    source, nor of its sink. So those are set aside, and only checked for the routes that the others
+    turn up. This is the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006).
+    """
+    quiet = (
+        _quiet_hops(hops, end, k - 1).where(through).drop("traffic")
+        for hops, end in zip((scatters, gathers), ROUTE_KEY)
     )
     # Of the two lists that were set aside, the one reaching down to the quieter account holds
     # every shared intermediary that the quiet paths miss.
     missed = "least(source_key_busiest, sink_key_busiest).intermediary_key"
-    candidates = quiet_paths.selectExpr(
-        *ROUTE_KEY, f"explode(array_append({missed}, intermediary_key)) as intermediary_key"
-    ).distinct()
-    return candidates.join(scatters, ["source_key", "intermediary_key"]).join(
+    every = f"explode(array_append({missed}, intermediary_key)) as intermediary_key"
+    return join(*quiet, ["intermediary_key"]).where(timely).selectExpr(*ROUTE_KEY, every).distinct()
+
+
+def _with_hops(paths: DataFrame, scatters: DataFrame, gathers: DataFrame) -> DataFrame:
+    return paths.join(scatters, ["source_key", "intermediary_key"]).join(
         gathers, ["sink_key", "intermediary_key"]
     )
 
 
+def _in_groups(hops: DataFrame, end: str) -> DataFrame:
+    """Stored hops with each end's number of them, and a ``group`` for its set of intermediaries."""
+    ends = aggregate(
+        hops, [end], "count(*) as n_hops", "bit_xor(xxhash64(intermediary_key)) as group"
+    )
+    return materialize(hot_join(hops, ends, [end]), "heavy-hops")
+
+
+def _heavy_paths_of(paths: DataFrame, scatters: DataFrame, gathers: DataFrame) -> DataFrame:
+    """For each route of ``paths``, the heavy intermediaries of whichever end has fewer."""
+    routes = paths.select(*ROUTE_KEY).distinct()
+    for hops, end in zip((scatters, gathers), ROUTE_KEY):
+        routes = hot_join(routes, hops.selectExpr(end, f"n_hops as {end}_hops").distinct(), [end])
+    return union(
+        hot_join(routes.where(f"source_key_hops {fewer} sink_key_hops"), hops, [end]).select(
+            *_PATH_KEY
+        )
+        for hops, end, fewer in zip((scatters, gathers), ROUTE_KEY, ("<=", ">"))
+    )
+
+
+def _heavy_routes(scatters: DataFrame, gathers: DataFrame, k: int, timely: str) -> DataFrame:
+    """The possible paths of routes with ``k`` heavy intermediaries.
+
+    The many accounts that deal with the same hubs are searched as one, active whenever any of them
+    is. Only the groups that have a route between them are expanded into their members.
+    """
+    merged = [
+        aggregate(
+            hops,
+            [f"group as {end}", "intermediary_key", "traffic"],
+            f"min({leg}_first) as {leg}_first",
+            f"max({leg}_last) as {leg}_last",
+        )
+        for hops, end, leg in zip((scatters, gathers), ROUTE_KEY, ("scatter", "gather"))
+    ]
+    merged = [materialize(hops, "group-hops") for hops in merged]
+    paths = _with_hops(_discovered(*merged, k, timely, grid_join), *merged).where(timely)
+    wide = _of_wide_routes(paths.select(*_PATH_KEY), k).selectExpr(
+        "source_key as group", "sink_key as sink_group", "intermediary_key"
+    )
+    sources = scatters.select("group", "intermediary_key", "source_key")
+    sinks = gathers.selectExpr("group as sink_group", "intermediary_key", "sink_key")
+    begun = materialize(grid_join(wide, sources, ["group", "intermediary_key"]), "first-hops")
+    return grid_join(begun, sinks, ["sink_group", "intermediary_key"]).select(*_PATH_KEY)
+
+
 def _quiet_hops(hops: DataFrame, end: str, set_aside: int) -> DataFrame:
     """Hops except those to each end's busiest intermediaries, which are listed on every row."""
     entry, busiest = "struct(traffic, intermediary_key)", f"{end}_busiest"
     top = first_per_group(hops, [end], "traffic desc, intermediary_key desc", set_aside)
     lists = aggregate(top, [end], f"sort_array(collect_list({entry})) as {busiest}")
-    return hot_join(hops, lists, [end]).where(f"{entry} < {busiest}[0]").drop("traffic")
+    return hot_join(hops, lists, [end]).where(f"{entry} < {busiest}[0]")

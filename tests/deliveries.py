@@ -77,6 +77,18 @@ def edges(spark: SparkSession, lines: Iterable[dict], settings: Settings = DEFAU
     return scope.payment_edges(converted, settings)
 
 
+def spokes(spark: SparkSession, count: int, sender: str, receiver: str, day: int = 0) -> DataFrame:
+    """``count`` pairs that are active on one day; a ``#`` in a name stands for the pair's number."""
+    when = f"timestamp_ntz'{at(24 * day)}'"
+    return spark.range(0, count, 1, 1).selectExpr(
+        f"replace('{sender}', '#', string(id)) as from_account_key",
+        f"replace('{receiver}', '#', string(id)) as to_account_key",
+        f"{when} as first_ts",
+        f"{when} as last_ts",
+        "1d as usd_paid",
+    )
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or the sorted tuples of several."""
     table = rows.select(*columns).toArrow()

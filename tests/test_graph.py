@@ -8,12 +8,12 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from payrisk.functions.frames import small_table
+from payrisk.functions.frames import small_table, union
 from payrisk.operators.graph import communities, components, cores, loops, tracing
 from payrisk.operators.pairs import PAIR_KEY, account_pairs, with_degrees
 from payrisk.queries import network
 from tests.comparison import stated
-from tests.deliveries import at, edges, payment, values
+from tests.deliveries import at, edges, payment, spokes, values
 
 
 def pairs_frame(spark, arcs):
@@ -151,3 +151,13 @@ def test_funds_move_strictly_forward_and_the_fastest_chain_need_not_be_the_short
         ("1_C", at(3), 1),
         ("1_D", at(4), 4),
     ]
+
+
+def test_halves_between_two_hubs_are_not_paired_across_time(spark):
+    n = 60_000
+    pairs = [spokes(spark, n, "H1", "A#", day=0), spokes(spark, n, "A#", "H2", day=0)]
+    pairs += [spokes(spark, n, "H2", "B#", day=9), spokes(spark, n, "B#", "H1", day=9)]
+    pairs += [spokes(spark, 1, *arc, day=4) for arc in pairwise(["H1", "P", "H2", "Q", "H1"])]
+
+    found = loops.long_cycles(with_degrees(union(pairs)))
+    assert values(found, "cycle_path") == ["H1>P>H2>Q"]

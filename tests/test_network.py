@@ -9,11 +9,12 @@ from itertools import product
 
 import pytest
 
+from payrisk.functions.frames import union
 from payrisk.operators import cycles, fans, routes
 from payrisk.operators.pairs import PAIR_KEY, PairGraph, account_pairs, pair_graph, with_degrees
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
-from tests.deliveries import at, edges, payment, values
+from tests.deliveries import at, edges, payment, spokes, values
 
 
 def pairs_of(spark, lines, settings=DEFAULTS):
@@ -54,9 +55,9 @@ def test_two_account_loops_are_timed_by_pair_and_ordered_as_text(spark):
     ]
 
 
-@pytest.mark.parametrize("around_hubs", [False, True])
+@pytest.mark.parametrize("search", ["plain", "few hubs", "many hubs"])
 @pytest.mark.parametrize(("k", "self_transfers"), [(1, False), (2, True), (3, False), (4, True)])
-def test_loops_and_routes_equal_brute_force(spark, around_hubs, k, self_transfers):
+def test_loops_and_routes_equal_brute_force(spark, search, k, self_transfers):
     rng = random.Random(k)
     names = [f"N{n}" for n in range(24)] + ["hub1", "hub2", "hub3"] * 5
     lines = [
@@ -65,7 +66,10 @@ def test_loops_and_routes_equal_brute_force(spark, around_hubs, k, self_transfer
     ]
     settings = Settings(scatter_gather_k=k, exclude_self_transfers=not self_transfers)
     pairs = pairs_of(spark, lines, settings)
-    graph = PairGraph(with_degrees(pairs) if around_hubs else pairs, around_hubs)
+    graph = PairGraph(pairs, has_hubs=False)
+    if search != "plain":
+        heavy = {"light_degree": 5} if search == "many hubs" else {"n_heavy": 0}
+        graph = PairGraph(with_degrees(pairs), has_hubs=True, **heavy)
 
     spans = {row[:2]: row[2:] for row in values(pairs, *PAIR_KEY, "first_ts", "last_ts")}
     window = timedelta(hours=72)
@@ -91,14 +95,14 @@ def test_loops_and_routes_equal_brute_force(spark, around_hubs, k, self_transfer
 
 
 def test_a_hub_with_billions_of_paths_is_searched_in_full(spark):
-    spokes = spark.range(60_000).selectExpr(
+    wheel = spark.range(60_000).selectExpr(
         "inline(array(struct(concat('S', id), 'hub'), struct('hub', concat('T', id))))"
     )
     extra = spark.sql(
         "values ('S1', 'M1'), ('S1', 'M2'), ('M1', 'T1'), ('M2', 'T1'), ('T7', 'S9'), ('S2', 'M1')"
     )
     when = "timestamp_ntz'2022-09-01'"
-    pairs = spokes.union(extra).toDF(*PAIR_KEY)
+    pairs = wheel.union(extra).toDF(*PAIR_KEY)
     graph = pair_graph(
         pairs.selectExpr("*", f"{when} as first_ts", f"{when} as last_ts", "1d as usd_paid")
     )
@@ -110,3 +114,17 @@ def test_a_hub_with_billions_of_paths_is_searched_in_full(spark):
     assert values(routes.scatter_gather(graph), *routes.ROUTE_KEY, "intermediary_key") == [
         ("S1", "T1", middle) for middle in ("M1", "M2", "hub")
     ]
+
+
+def test_five_hubs_hide_no_route_and_pair_no_counterparties(spark):
+    n = 60_000
+    pairs = [spokes(spark, n, "S#", hub) for hub in ("H1", "H2", "H3")]
+    pairs += [spokes(spark, n, hub, "T#") for hub in ("H3", "H4", "H5")]
+    pairs += [spokes(spark, 2 * n, hub, "X#") for hub in ("H1", "H2")]
+    pairs += [spokes(spark, 2 * n, "Y#", hub) for hub in ("H4", "H5")]
+    pairs += [spokes(spark, 1, "S7", "H4"), spokes(spark, 1, "H1", "T9")]
+
+    found = routes.scatter_gather(pair_graph(materialize(union(pairs), "pairs")))
+    assert values(found, *routes.ROUTE_KEY, "intermediary_key") == [
+        ("S7", "T9", hub) for hub in ("H1", "H3", "H4")
+    ]
