@@ -32,8 +32,13 @@ def fan_bursts(
     pairs: DataFrame, settings: Settings = DEFAULTS, detectors: Sequence[str] = tuple(FAN_ENDS)
 ) -> DataFrame:
     """The :func:`first_contacts` at which the trailing count of new counterparties is a fan."""
+    return bursts_among(first_contacts(pairs, detectors), settings)
+
+
+def bursts_among(contacts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """:func:`fan_bursts` of first contacts that have been counted already."""
     recent = {"new_counterparties_window": Trailing("n_pairs", settings.graph_window_hours)}
-    counted = trailing_totals(first_contacts(pairs, detectors), FAN_KEY, "detect_ts", recent)
+    counted = trailing_totals(contacts, FAN_KEY, "detect_ts", recent)
     return counted.where(f"new_counterparties_window >= {settings.fan_k}")
 
 

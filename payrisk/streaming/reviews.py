@@ -8,6 +8,11 @@ from payrisk.functions.frames import concurrently, union
 from payrisk.operators.reviews import counting_reviews, latest_status, quarantined_reviews
 from payrisk.sources.schemas import CASE_REVIEWS
 from payrisk.streaming.monitor import Monitor
+from payrisk.streaming.tables import PartitionedLog
+
+# Ids rise in the order of filing, so a batch mostly falls into the latest few ranges. The ranges
+# wrap around, which bounds the partitions even if ids are scattered.
+_BY_ID_RANGE = "pmod(coalesce(shiftright(review_id, 20), 0), 256)"
 
 
 class CaseStatusMonitor(Monitor):
@@ -17,7 +22,7 @@ class CaseStatusMonitor(Monitor):
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
-        self.reviews = self._log("reviews", CASE_REVIEWS)
+        self.reviews = PartitionedLog(spark, f"{state_dir}/reviews", CASE_REVIEWS, _BY_ID_RANGE)
         self._status = self._table(
             "status",
             "account_key string, outcome string, review_id bigint, reviewed_at timestamp_ntz, "
@@ -28,7 +33,8 @@ class CaseStatusMonitor(Monitor):
     def _apply(self, batch: DataFrame, number: int) -> None:
         """Record the reviews not seen before; one may be redelivered after any length of time."""
         delivered = self._landed(batch).distinct()
-        unseen = delivered.join(self.reviews.read(number - 1), "review_id", "left_anti")
+        seen = self.reviews.read(number - 1, self.reviews.partitions_of(delivered, number - 1))
+        unseen = delivered.join(seen, "review_id", "left_anti")
         reviews = self.reviews.append(number, unseen)
         arrived = counting_reviews(reviews)
         known = self._status.matching(arrived, number - 1)

@@ -23,6 +23,7 @@ from payrisk.operators.timeline import (
 )
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.streaming.monitor import PaymentMonitor
+from payrisk.streaming.tables import by_day
 
 _HIT = "txn_id bigint, from_account_key string, txn_ts timestamp_ntz"
 
@@ -70,7 +71,9 @@ class StructuringMonitor(PaymentMonitor):
         self._parts = self._history(
             "txn_id bigint, amount_paid_usd double", settings.structuring_window_hours
         )
-        self._hits = self._table("hits", f"{_HIT}, n_txns_24h bigint, usd_24h double", ["txn_id"])
+        self._hits = self._table(
+            "hits", f"{_HIT}, n_txns_24h bigint, usd_24h double", _HIT_KEY, by_day("txn_ts")
+        )
 
     def _update(self, payments: DataFrame, number: int) -> None:
         parts = self._convert(payments).where(split_condition(self.settings))
@@ -99,14 +102,18 @@ class PassThroughMonitor(PaymentMonitor):
             "txn_id bigint, sent boolean, amount_paid_usd double, amount_received_usd double",
             settings.pass_through_window_hours,
         )
-        self._hits = self._table("hits", f"{_HIT}, in_usd_48h double, out_usd_48h double", _HIT_KEY)
+        self._hits = self._table(
+            "hits", f"{_HIT}, in_usd_48h double, out_usd_48h double", _HIT_KEY, by_day("txn_ts")
+        )
 
     def _update(self, payments: DataFrame, number: int) -> None:
         revision = self._legs.add(number, both_legs(self._convert(payments)))
         timeline = account_timeline(revision.context, self.settings, rules.PASS_THROUGH_MEASURES)
         sent = revision.affected(revision.context.where("sent"))
         edges = sent.withColumnRenamed("account_key", "from_account_key")
-        stale = self._hits.current(number - 1, lambda r: revision.affected(r, "from_account_key"))
+        stale = self._hits.current(
+            number - 1, lambda hits: revision.affected(hits, "from_account_key"), revision.days
+        )
         self._hits.upsert(number, rules.pass_through(edges, self.settings, timeline), stale)
 
     def result(self) -> DataFrame:

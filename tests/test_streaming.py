@@ -12,10 +12,12 @@ from payrisk.functions.frames import small_table
 from payrisk.queries.reading import open_run
 from payrisk.queries.rules import velocity_threshold
 from payrisk.settings import Settings
+from payrisk.sources.location import Location
 from payrisk.sources.schemas import CASE_REVIEWS, RAW_PAYMENTS
 from payrisk.streaming.accounts import AlertMonitor, FanMonitor
 from payrisk.streaming.history import AccountHistory
 from payrisk.streaming.merges import AlertQueue, PairStore
+from payrisk.streaming.network import NetworkStore
 from payrisk.streaming.reviews import CaseStatusMonitor
 from payrisk.streaming.rules import (
     PassThroughMonitor,
@@ -28,6 +30,7 @@ from tests.comparison import assert_same_rows, stated
 from tests.deliveries import (
     DOLLAR,
     at,
+    edges,
     messy_delivery,
     numbered,
     payment,
@@ -176,7 +179,7 @@ def test_the_latest_decision_stands_and_redelivery_changes_nothing(spark, tmp_pa
 
 
 def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, batch int", ["id"], compact_every=2)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, batch int", ["id"], "0", compact_every=2)
     expected = {}
     for number in range(5):
         rows = spark.range(number, number + 2).selectExpr("id", f"{number} as batch")
@@ -186,7 +189,40 @@ def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, tmp_path):
 
         assert values(table.current(), "id", "batch") == sorted(expected.items())
         assert number == 0 or set(values(changed, "id")) == {number - 2, number, number + 1}
-    assert [batch.is_full for batch in table.log.batches()] == [True, False, True, False, True]
+    holders = [table.manifest(number).holders["0"] for number in range(5)]
+    assert holders == [[0], [0, 1], [2], [2, 3], [4]]
+
+
+def test_a_batch_opens_and_compacts_only_its_partitions_and_lists_only_its_own_folder(
+    spark, tmp_path, monkeypatch
+):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], "id div 10", compact_every=3)
+    table.upsert(0, spark.range(40))
+    listed, matches = [], Location.matches
+    monkeypatch.setattr(Location, "matches", lambda at: listed.append(matches(at)) or listed[-1])
+
+    one = spark.range(25, 26)
+    for number in range(1, 7):
+        known = table.matching(one, number - 1)
+        assert 0 < len(known.inputFiles()) <= 3
+        assert all("/_part=2/" in file for file in known.inputFiles())
+        table.upsert(number, known)
+    assert [len(found) for found in listed] == [1] * 12
+    assert table.manifest().holders == {"0": [0], "1": [0], "2": [6], "3": [0]}
+    assert values(table.current(), "id") == list(range(40))
+
+
+def test_a_small_batch_at_a_hub_searches_only_the_routes_through_what_changed(spark, tmp_path):
+    lines = [payment("hub", f"R{n}") for n in range(200)]
+    lines += [payment(f"R{n}", f"X{n}") for n in range(200)]
+    lines += [payment(middle, "T") for middle in ("R0", "R1", "M")]
+    store = NetworkStore(spark, str(tmp_path))
+    store.apply(0, edges(spark, lines))
+
+    widened = store.apply(1, edges(spark, [payment("hub", "M"), payment("hub", "R9")]))
+    searched = values(store.around(1, widened), "from_account_key", "to_account_key")
+    middles = ["1_M", "1_R0", "1_R1"]
+    assert searched == [(m, "1_T") for m in middles] + [("1_hub", m) for m in middles]
 
 
 def test_a_batch_reads_only_the_history_that_it_can_reach(spark, tmp_path):
@@ -203,12 +239,12 @@ def test_a_batch_reads_only_the_history_that_it_can_reach(spark, tmp_path):
     context = add(3, ("A", 500))
 
     assert values(context, "n") == [476, 500, 524]
-    assert not any("/0000000000-" in file for file in context.inputFiles())
+    assert not any("/0000000000/" in file for file in context.inputFiles())
 
 
 def test_a_half_written_batch_is_not_read_and_is_replaced(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
-    spark.range(7).write.parquet(str(tmp_path / "0000000000-part"))
+    spark.range(7).write.parquet(str(tmp_path / "0000000000"))
     assert log.read().isEmpty()
     assert log.append(0, spark.range(2)).count() == log.append(0, spark.range(5)).count() == 2
 
