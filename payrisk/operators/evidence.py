@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import names_where, rows_of
-from payrisk.functions.frames import aggregate, first_per_group, union
+from payrisk.functions.frames import aggregate, first_per_group, hot_join, union
 from payrisk.operators.routes import ROUTE_KEY
 from payrisk.operators.rules import flagged_payments
 from payrisk.operators.scoring import is_alert
@@ -38,8 +38,10 @@ def score_evidence(scores: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     )
 
 
-def payment_items(flags: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The largest payments behind each rule that an account tripped."""
+def payment_evidence(
+    flags: DataFrame, alerts: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The largest payments behind each rule that an alerted account tripped."""
     items = flagged_payments(flags).selectExpr(
         "from_account_key as account_key",
         "signal as evidence_type",
@@ -50,12 +52,15 @@ def payment_items(flags: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         "payment_format",
     )
     order = "amount_usd desc nulls last, txn_id"
-    largest = first_per_group(items, _ITEM_GROUP, order, settings.evidence_items, "item_no")
+    alerted = hot_join(items, alerts.select("account_key"), ["account_key"], "left_semi")
+    largest = first_per_group(alerted, _ITEM_GROUP, order, settings.evidence_items, "item_no")
     return largest.select(*_ITEM_GROUP, "item_no", *items.columns[len(_ITEM_GROUP) :])
 
 
-def network_items(findings: Mapping[str, DataFrame], settings: Settings = DEFAULTS) -> DataFrame:
-    """Each account's earliest roles and counterparties in the six network typologies."""
+def network_evidence(
+    findings: Mapping[str, DataFrame], alerts: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each alerted account's earliest roles and counterparties in the six network typologies."""
     paths = findings["scatter_gather"]
     routes = aggregate(paths, [*ROUTE_KEY, "n_intermediaries"], "min(start_ts) as start_ts")
     fan = {"event_ts": "detect_ts", "quantity": "new_counterparties_window"}
@@ -95,7 +100,8 @@ def network_items(findings: Mapping[str, DataFrame], settings: Settings = DEFAUL
         ),
     ]
     order = "event_ts, counterparty, role, third_party"
-    return first_per_group(union(items), _ITEM_GROUP, order, settings.evidence_items).select(
+    alerted = hot_join(union(items), alerts.select("account_key"), ["account_key"], "left_semi")
+    return first_per_group(alerted, _ITEM_GROUP, order, settings.evidence_items).select(
         *_ITEM_GROUP, "role", "event_ts", "counterparty", "third_party", "quantity", "amount_usd"
     )
 
@@ -119,11 +125,6 @@ def _items(rows: DataFrame, signal: str, roles: list[dict[str, str]], **facts: s
     return rows.selectExpr(rows_of(roles), f"'{signal}' as evidence_type", *shared)
 
 
-def of_alerts(items: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The items of alerted accounts. Being cut to the limit already, they bring no hot key."""
-    return items.join(alerts, "account_key", "left_semi")
-
-
 def profile_evidence(alerts: DataFrame) -> DataFrame:
     """One row per alert that says how active the account is."""
     return alerts.selectExpr(

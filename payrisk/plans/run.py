@@ -40,8 +40,7 @@ _ALWAYS_KEPT = (
     "cycle_2",
     "cycle_3",
     "account_activity",
-    "payment_items",
-    "network_items",
+    "alerted",
 )
 
 
@@ -335,24 +334,19 @@ class Run:
         return scoring.ranked_accounts(*self.together("scores", "stage_accounts"), self.settings)
 
     @once
-    def payment_items(self) -> DataFrame:
-        """Every account's largest flagged payments, which can be picked while scoring runs."""
-        return evidence.payment_items(self.payment_flags, self.settings)
-
-    @once
-    def network_items(self) -> DataFrame:
-        """Every account's earliest network roles, likewise."""
-        return evidence.network_items(self.findings, self.settings)
+    def alerted(self) -> DataFrame:
+        """The keys of the alerts, so that evidence is only ranked for those few accounts."""
+        return self.scores.where(scoring.is_alert(self.settings)).select("account_key")
 
     @once
     def payment_evidence(self) -> DataFrame:
-        """The payment items of the alerts."""
-        return evidence.of_alerts(*self.together("payment_items", "alerts"))
+        """The alerts' largest flagged payments."""
+        return evidence.payment_evidence(*self.together("payment_flags", "alerted"), self.settings)
 
     @once
     def network_evidence(self) -> DataFrame:
-        """The network items of the alerts."""
-        return evidence.of_alerts(*self.together("network_items", "alerts"))
+        """The alerts' earliest network roles."""
+        return evidence.network_evidence(*self.together("findings", "alerted"), self.settings)
 
     @once
     def alert_evidence(self) -> DataFrame:
