@@ -18,7 +18,7 @@ from payrisk.operators import rules as payment_rules
 from payrisk.operators.case_files import render_case_files
 from payrisk.plans.build import STAGES, TABLES, Build, StoredTables
 from payrisk.plans.holdout import Holdout
-from payrisk.plans.monitoring import SUITES, run_data_tests, run_monitoring
+from payrisk.plans.monitoring import ALL_SUITES, SUITES, run_data_tests, run_monitoring
 from payrisk.plans.run import Run
 from payrisk.queries import alerts, builds, evaluation, learning, network, rules, staging
 from payrisk.session import open_session
@@ -143,7 +143,8 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> int:
     if settings := inspect.signature(job).parameters.get("settings"):
         options["settings"] = settings.default.changed(**args.changes)
     result = job(spark, args.input, **options)
-    write_table(result, f"{args.output}/results/{args.name}").show()
+    stored = write_table(result, f"{args.output}/results/{args.name}")
+    stored.orderBy("_metadata.file_name", "_metadata.row_index").show()
     return 0
 
 
@@ -190,7 +191,8 @@ def _parser() -> argparse.ArgumentParser:
     raw.add_argument(
         "--multiline",
         action=argparse.BooleanOptionalAction,
-        help="whether quoted CSV fields span lines; found out by a scan unless given",
+        default=True,
+        help="whether a quoted CSV field may span lines",
     )
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -205,7 +207,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--stop-after", choices=TABLES, metavar="TABLE")
     build.add_argument("--refresh", action="store_true", help="rebuild finished tables too")
 
-    command(_test, raw, tuned).add_argument("--suites", nargs="+", choices=SUITES, default=SUITES)
+    test = command(_test, raw, tuned)
+    test.add_argument("--suites", nargs="+", choices=ALL_SUITES, default=SUITES)
 
     command(_holdout, raw, tuned)
 

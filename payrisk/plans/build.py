@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Iterable
 from typing import Any
@@ -55,14 +56,25 @@ _SHAPED_BY = {
     "evaluation": tuple(STAGES),
 }
 _MARKER = "_finished-"
+_EXPECTED = "_expected.json"
+
+
+class OutdatedTableError(FileNotFoundError):
+    """A stored table was made from other inputs or settings than the folder's latest build."""
 
 
 class StoredTables:
-    """Read-only access to the finished tables in a build's output folder, as attributes."""
+    """Read-only access to the finished tables in a build's output folder, as attributes.
+
+    A table is refused if the build that started last would have to make it again, so tables of
+    different runs are never mixed.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
+        expected = Location(spark, f"{output_dir}/{_EXPECTED}")
+        self._expected = json.loads(expected.exists() and expected.read_text() or "{}")
 
     def path(self, table: str) -> str:
         """Where a table is stored."""
@@ -72,8 +84,11 @@ class StoredTables:
     def __getattr__(self, table: str) -> DataFrame:
         if table not in _STAGE_OF:
             raise AttributeError(table)
-        if not Location(self.spark, f"{self.path(table)}/{_MARKER}*").matches():
+        marker = f"{self.path(table)}/{_MARKER}"
+        if not Location(self.spark, f"{marker}*").matches():
             raise FileNotFoundError(f"{self.output_dir} holds no finished table {table}")
+        if not Location(self.spark, f"{marker}{self._expected.get(_STAGE_OF[table])}").exists():
+            raise OutdatedTableError(f"{table} in {self.output_dir} is outdated; build it again")
         self.__dict__[table] = self.spark.read.parquet(self.path(table))
         return self.__dict__[table]
 
@@ -97,11 +112,15 @@ class Build(Run):
         super().__init__(inputs, settings, keep=["timeline"])
         self.output_dir = output_dir
         self.written: list[str] = []
-        self._stored = StoredTables(self.spark, output_dir)
         generation = Location(self.spark, f"{output_dir}/_generation")
         if refresh or not generation.exists():
             generation.write_text(uuid4().hex)
-        self._origin = f"{generation.read_text()} {inputs.signature()}"
+        origin = f"{generation.read_text()} {inputs.signature()}"
+        self._fingerprints = {
+            stage: settings.fingerprint(shaping, origin) for stage, shaping in _SHAPED_BY.items()
+        }
+        Location(self.spark, f"{output_dir}/{_EXPECTED}").write_text(json.dumps(self._fingerprints))
+        self._stored = StoredTables(self.spark, output_dir)
 
     def make(self, targets: Iterable[str] = STAGES, stop_after: str | None = None) -> Build:
         """Finish the given stages or tables, and any unfinished ones that they read.
@@ -127,8 +146,7 @@ class Build(Run):
         if name not in _STAGE_OF:
             return super()._produce(name, compute)
         path = self._stored.path(name)
-        fingerprint = self.settings.fingerprint(_SHAPED_BY[_STAGE_OF[name]], salt=self._origin)
-        marker = Location(self.spark, f"{path}/{_MARKER}{fingerprint}")
+        marker = Location(self.spark, f"{path}/{_MARKER}{self._fingerprints[_STAGE_OF[name]]}")
         if marker.exists():
             log.info("keeping %s", name)
             return getattr(self._stored, name)

@@ -158,6 +158,15 @@ def column_tests(tables: Tables) -> Verdict:
     return _verdict("column", results, *figures[0].columns)
 
 
+def anchor_tests(tables: Tables, settings: Settings = DEFAULTS) -> Verdict:
+    """Test the score's true positives against the pinned ones; a missing budget fails too."""
+    compared = checks.metric_anchor_check(tables.baseline_comparison, settings.metric_anchors)
+    results = compared.selectExpr(
+        "*", "format_string('%s:%d', status, alert_budget) as test", "status = 'ok' as passed"
+    )
+    return _verdict("anchor", results, *compared.columns)
+
+
 def _count_faults(rows: DataFrame, table: str, faults: dict[tuple[str, str], str]) -> DataFrame:
     counts = (f"count_if({fault}) as {column}_{test}" for (column, test), fault in faults.items())
     return aggregate(rows, [], *counts).selectExpr(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -12,9 +13,11 @@ from payrisk.cli import main
 from payrisk.operators import checks, scope
 from payrisk.plans import data_tests
 from payrisk.plans.build import STAGES, TABLES
+from payrisk.plans.loading import load_payments
+from payrisk.queries import builds
 from payrisk.signals import RULES
 from tests.comparison import assert_same_rows, stated
-from tests.deliveries import messy_delivery, payment, values, write_files, write_tables
+from tests.deliveries import DOLLAR, messy_delivery, payment, values, write_files, write_tables
 
 DELIVERY = messy_delivery(seed=3)
 
@@ -74,6 +77,35 @@ def test_failed_data_tests_are_reported_with_their_rows_and_set_the_status(spark
     assert json.loads(twice)["account_number"] == "N1"
 
 
+def test_anchors_are_tested_on_request_and_fail_if_they_differ_or_are_missing(built, stored):
+    places = ["--input", str(built / "in"), "--output", str(built / "out")]
+    found = stored.baseline_comparison.where("ranker = 'model' and alert_budget = 100").first().tp
+
+    def status(anchors):
+        pinned = f"metric_anchors={json.dumps(anchors)}"
+        return main(["test", *places, "--suites", "anchors", "--set", pinned])
+
+    assert not (built / "out/reports/anchors_tests.json").exists()
+    assert [status({100: found}), status({100: found + 1}), status({99_999: 0})] == [0, 1, 1]
+
+
+@pytest.mark.parametrize("event", ["reload", "retune", "interrupted refresh"])
+def test_tables_of_an_earlier_run_are_refused(spark, built, tmp_path, capsys, event):
+    output = str(shutil.copytree(built / "out", tmp_path / "out"))
+    inputs = RawFiles(spark, str(built / "in"))
+    if event == "reload":
+        load_payments(RawFiles(spark, write_files(tmp_path / "in", [payment()], [], [])), output)
+    elif event == "retune":
+        Build(inputs, output, Settings(weights={"fan_in": 9})).make(["stage_payments"])
+    else:
+        Build(inputs, output, refresh=True).make(stop_after="stage_payments")
+
+    assert not StoredTables(spark, output).stage_payments.isEmpty()
+    with pytest.raises(SystemExit):
+        main(["cases", "--output", output, "--rank", "1"])
+    assert f"alert_evidence in {output} is outdated" in capsys.readouterr().err
+
+
 def test_each_planted_defect_fails_its_own_test(stored, tmp_path):
     def failures():
         output = data_tests.output_tests(stored, str(tmp_path))
@@ -153,6 +185,19 @@ def test_every_detector_of_a_sampled_build_reads_the_same_sample(spark, built, t
     assert_same_rows(build.fx_rates, stated("fx_rates", inputs.folder))
 
 
+def test_a_sample_is_ranked_like_a_delivery_of_the_sampled_lines_alone(spark, tmp_path):
+    lines = [line for line in DELIVERY["payments"] if line["pay_cur"] == line["recv_cur"] == DOLLAR]
+    whole, settings = write_tables(tmp_path / "whole", lines), Settings(sample_rows=400)
+    run = Run(RawTables(spark, whole))
+    drawn = set(values(scope.sample_payments(run.stage_payments, 400, 42), "txn_id"))
+    sampled = [line for line, n in zip(lines, values(run.raw_payments, "line_no")) if n in drawn]
+
+    ranking = builds.sampled_build(spark, whole, settings, str(tmp_path / "out"))
+    expected = stated("account_risk", write_tables(tmp_path / "sampled", sampled))
+    assert len(sampled) == 400 < len(lines) and max(expected["risk_score"].to_pylist()) > 5
+    assert_same_rows(ranking, expected.select(ranking.columns))
+
+
 def test_the_holdout_writes_one_report_per_period(built, tmp_path):
     places = ["--landed", "--input", str(built / "landed"), "--output", str(tmp_path)]
     periods = tmp_path / "periods.json"
