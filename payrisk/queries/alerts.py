@@ -114,7 +114,8 @@ def case_lookup(
     run = open_run(spark, data_dir, settings, keep=[*_LEDGER_INPUTS, "stage_accounts"])
     ledger, accounts = run.together("alert_evidence", "stage_accounts")
     requested = evidence.requested_evidence(ledger, RawTables(spark, data_dir).reviews(), ranks)
-    return evidence.case_lookup(requested, accounts, run.alerts.count())
+    found = evidence.case_lookup(requested, accounts, run.alerts.count())
+    return found.orderBy("risk_rank", "evidence_class", "evidence_type", "event_ts")
 
 
 def case_status(spark: SparkSession, data_dir: str) -> DataFrame:

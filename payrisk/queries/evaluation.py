@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payrisk.operators import checks, evaluation, reports, scoring
+from payrisk.operators.attempts import UNCLASSIFIED
 from payrisk.plans import holdout
 from payrisk.plans.holdout import Holdout
 from payrisk.queries.reading import FLAG_INPUTS, open_run, output_folder
@@ -13,14 +15,15 @@ from payrisk.settings import DEFAULTS, Settings
 
 def cutoff_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Alert volume, precision, recall and lift at every score cutoff."""
-    return open_run(spark, data_dir, settings).cutoff_curve
+    return open_run(spark, data_dir, settings).cutoff_curve.orderBy("cutoff", ascending=False)
 
 
 def flag_performance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Precision, recall and lift of each signal by account and of each rule by payment."""
-    return open_run(spark, data_dir, settings, keep=FLAG_INPUTS).flag_performance
+    run = open_run(spark, data_dir, settings, keep=FLAG_INPUTS)
+    return run.flag_performance.orderBy("level", "flag_name")
 
 
 def typology_participants(
@@ -32,19 +35,22 @@ def typology_participants(
 
 def typology_recall(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many attempts and accounts of each typology are caught."""
-    return open_run(spark, data_dir, settings, keep=["typology_participants"]).typology_recall
+    run = open_run(spark, data_dir, settings, keep=["typology_participants"])
+    return run.typology_recall.orderBy(F.col("typology") == UNCLASSIFIED, "typology")
 
 
 def baseline_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The risk score against ranking by payment count, by volume and at random."""
-    return open_run(spark, data_dir, settings, keep=["scores"]).baseline_comparison
+    run = open_run(spark, data_dir, settings, keep=["scores"])
+    return run.baseline_comparison.orderBy("alert_budget", "ranker")
 
 
 def baseline_margin(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The score's margin over the better activity baseline at each budget."""
-    return evaluation.baseline_margin(baseline_comparison(spark, data_dir, settings))
+    margins = evaluation.baseline_margin(baseline_comparison(spark, data_dir, settings))
+    return margins.orderBy("alert_budget")
 
 
 def metric_anchor_check(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.inputs import RawTables
 from payrisk.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 # What a job reads again if it needs the flagged payments as well as the scores.
 FLAG_INPUTS = ("payment_edges", "timeline")
 
@@ -24,8 +27,11 @@ def open_run(
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder that was asked for, or a new one in the shared scratch folder."""
-    return output_dir or scratch_path(spark, "output")
+    """The folder that was asked for, or else a temporary one in the shared scratch folder."""
+    if not output_dir:
+        output_dir = scratch_path(spark, "output")
+        log.warning("no output_dir given: writing to %s, which is removed at exit", output_dir)
+    return output_dir
 
 
 def open_build(

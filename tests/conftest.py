@@ -31,10 +31,16 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """A delivery of a few thousand payments."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """A delivery of a few ten thousand payments, enough to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
+
+
+def _sample(name: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return os.path.join(folder, name)
