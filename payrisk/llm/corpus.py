@@ -11,6 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from payrisk.functions.frames import aggregate
 from payrisk.llm.texts import CHUNK_BYTES, ROW_BYTES, chunks
 
 BLOCK_BYTES = 8 << 20
@@ -63,11 +64,23 @@ class Blocks:
     A task reduces a block to its distinct tokens before anything else is shuffled, and what is
     learned about those tokens is sent back to the block. However frequent a token is, it thus
     travels once per block. The ``block`` depends on the row alone, so a rerun task finds the same.
+
+    Identical rows therefore share a block. If they would overfill it, they are merged beforehand,
+    and ``copies`` says how many rows each one stands for.
     """
 
     def __init__(self, rows: DataFrame, block_bytes: int) -> None:
-        size = rows.select(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 1
-        busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, size // CHUNK_BYTES)
+        sizes = rows.selectExpr("key", f"bigint(octet_length(text)) + {ROW_BYTES} as size")
+        by_key = aggregate(sizes, ["key"], "sum(size) as all", "max(size) as one")
+        totals = ("sum(all)", "sum(one)", "max(all - one)")
+        size, merged_size, most_repeated = (n or 1 for n in by_key.selectExpr(*totals).first())
+        if most_repeated > block_bytes // 2:
+            rows, size = aggregate(rows, rows.columns, "count(*) as copies"), merged_size
+        else:
+            rows = rows.selectExpr("*", "1L as copies")
+
+        self.spark = rows.sparkSession
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, size // CHUNK_BYTES)
         self.count = max(math.ceil(size / block_bytes), busy_cores)
         block = F.pmod(F.xxhash64("key"), F.lit(self.count)).cast("int")
         self._blocks = self._grouped(rows.withColumn("block", block), "block")

@@ -73,10 +73,12 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     smallest is the ``license_id``. Each row, repeated or without an id, gives one row.
     """
     known = _known_digests(known_licenses(docs.sparkSession) if catalogue is None else catalogue)
-    parts = docs.select(document_key(), F.posexplode(_digests()).alias("part", "digest"))
+    # Identical rows are counted and repeated split by split, so that no task gets them all.
+    rows = docs.select(document_key(), F.spark_partition_id().alias("split"), "text")
+    parts = rows.select("key", "split", F.posexplode(_digests()).alias("part", "digest"))
     found = aggregate(
         hot_join(parts, known, ["digest"], "left").where("part = 0 or identifiers is not null"),
-        ["key"],
+        ["key", "split"],
         "count_if(part = 0) as n_rows",
         "max(if(part = 0, digest, null)) as digest",
         "max(if(part = 0, identifiers[0], null)) as license_id",

@@ -6,8 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from payrisk.llm.corpus import BLOCK_BYTES
+from payrisk.functions.frames import hot_join
+from payrisk.llm.corpus import BLOCK_BYTES, Blocks, document_key, whole_text
 from payrisk.llm.ppm import ppm_model
 from payrisk.llm.texts import Tokens, words
 from payrisk.llm.token_sums import CountModel, token_sums
@@ -35,9 +37,11 @@ def score_documents(
     and scored, and ids play no part. Without training rows all symbols are equally likely. Rows
     that were learned from score better than others, so compare like with like.
     """
-    by_byte = token_sums(docs, train, ppm_model(order, _folded if fold else None), block_bytes)
-    by_word = token_sums(docs, train, CountModel("binary", _words_and_end, _add_one), block_bytes)
-    return by_word.join(by_byte.select("key", "score").dropDuplicates(["key"]), "key").selectExpr(
+    learned = F.coalesce(train, F.lit(False)).alias("learned")
+    blocks = Blocks(docs.select(document_key(), whole_text(), learned), block_bytes)
+    by_byte = token_sums(blocks, ppm_model(order, _folded if fold else None)).drop("n_tokens")
+    by_word = token_sums(blocks, CountModel("binary", _words_and_end, _add_one))
+    return hot_join(docs.select(document_key()), by_word.join(by_byte, "key"), ["key"]).selectExpr(
         "key.doc_id",
         "n_tokens",
         "bigint(known) as n_known",

@@ -55,8 +55,8 @@ def drop_near_duplicates(
     It is the one with the smallest id, and of those the one whose text has the smallest hash.
     """
     firsts = _groups(docs, scheme or MinHash(), tile_rows).where("key = first")
-    staying = keyed(docs).join(firsts, "key", "left_semi")
-    return staying.dropDuplicates(["key"]).select("row.*")
+    once = keyed(docs).dropDuplicates(["key"])
+    return once.join(firsts.select("key").distinct(), "key").select("row.*")
 
 
 def _groups(docs: DataFrame, scheme: MinHash, tile_rows: int) -> DataFrame:
@@ -128,10 +128,10 @@ def _candidates(sets: DataFrame, texts: DataFrame) -> DataFrame:
         "collect_list(bucket) as shared",
         "sum(size - 1) as centrality",
     )
-    found = sets.join(colliding, "id").withColumn("key", F.col("first.key")).join(texts, "key")
+    wanted = sets.join(colliding, "id").withColumn("key", F.col("first.key"))
+    found = hot_join(texts, wanted, ["key"]).dropDuplicates(["id"]).drop("key", "first", "digest")
     cost = F.expr(f"1 + octet_length(text) div {_BYTES_PER_ROW}")
-    described = found.dropDuplicates(["key"]).drop("key", "first", "digest").withColumn("cost", cost)
-    return materialize(described, "candidates")
+    return materialize(found.withColumn("cost", cost), "candidates")
 
 
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:

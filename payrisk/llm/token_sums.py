@@ -13,12 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from payrisk.functions.frames import aggregate, hot_join
 from payrisk.llm.arrays import offsets_of, sums
-from payrisk.llm.corpus import KEY_SCHEMA, KEY_TYPE, Blocks, document_key, whole_text
+from payrisk.llm.corpus import KEY_SCHEMA, KEY_TYPE, Blocks
 from payrisk.llm.texts import Tokens, chunks
 from payrisk.sources.scratch import materialize, stored_result
 
@@ -37,13 +36,14 @@ class CountModel(NamedTuple):
     estimate: Callable[[DataFrame], DataFrame]
 
 
-def token_sums(docs: DataFrame, train: Column, model: CountModel, block_bytes: int) -> DataFrame:
-    """For each row its ``key``, ``n_tokens`` and the sum of each of the model's values."""
+def token_sums(blocks: Blocks, model: CountModel) -> DataFrame:
+    """For each ``key``, its ``n_tokens`` and the sum of each of the model's values.
+
+    The model is counted from the rows whose column ``learned`` is true.
+    """
     tokenize = model.tokenize
 
     def compute() -> DataFrame:
-        learned = F.coalesce(train, F.lit(False)).alias("learned")
-        blocks = Blocks(docs.select(document_key(), whole_text(), learned), block_bytes)
         seen = materialize(
             blocks.apply(
                 lambda block: _count(block, tokenize),
@@ -61,17 +61,17 @@ def token_sums(docs: DataFrame, train: Column, model: CountModel, block_bytes: i
             ", ".join([KEY_SCHEMA, "n_tokens long", *(f"{name} double" for name in names)]),
         )
 
-    return stored_result(docs.sparkSession, "token-sums", compute)
+    return stored_result(blocks.spark, "token-sums", compute).dropDuplicates(["key"])
 
 
 def _count(block: pa.Table, tokenize: Tokenize) -> pa.Table:
-    learned = block["learned"].to_numpy()
+    weights = block["learned"].to_numpy() * block["copies"].to_numpy().astype(float)
     vocabularies, counts = [], []
     for rows, texts in chunks(block["text"]):
         tokens = tokenize(texts)
-        counted = tokens.ids[np.repeat(learned[rows], np.diff(tokens.offsets))]
+        weight = np.repeat(weights[rows], np.diff(tokens.offsets))
         vocabularies.append(tokens.vocabulary)
-        counts.append(np.bincount(counted, minlength=len(tokens.vocabulary)))
+        counts.append(np.bincount(tokens.ids, weight, minlength=len(tokens.vocabulary)))
     merged = pa.concat_arrays(vocabularies).dictionary_encode()
     totals = np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
     sender = pa.repeat(block["block"][0], len(totals))
