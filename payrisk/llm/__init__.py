@@ -14,5 +14,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with each job, so executors need NumPy and PyArrow but not this library.
+# Task code travels with each job, so executors need this package's dependencies but not it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,7 +10,7 @@ Item = TypeVar("Item")
 
 
 class Pool(Generic[Item]):
-    """Items waiting to be packed, as a multiset of lengths; equally long ones leave newest first."""
+    """Items waiting to be packed, as a multiset of lengths; ties leave newest first."""
 
     def __init__(self) -> None:
         self._items: dict[int, list[Item]] = {}

@@ -74,9 +74,8 @@ class Fingerprinter:
 
     def _sorted_hashes(self, words: Column) -> Column:
         last = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))
-        hashes = F.transform(
-            F.sequence(F.lit(1), last), lambda at: F.xxhash64(F.slice(words, at, self.shingle_words))
-        )
+        starts = F.sequence(F.lit(1), last)
+        hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, self.shingle_words)))
         return F.sort_array(hashes)
 
     def _bin_of(self, hashed: Column) -> Column:
@@ -94,8 +93,8 @@ class Fingerprinter:
         """The ``minima``, and the same ``by_bin`` with nulls for the empty bins before them."""
 
         def after_gap(hashed: Column, index: Column) -> Column:
-            gap = F.array_repeat(F.lit(None).cast("long"), self._bins_skipped(minima, hashed, index))
-            return F.concat(gap, F.array(hashed))
+            n_empty = self._bins_skipped(minima, hashed, index)
+            return F.concat(F.array_repeat(F.lit(None).cast("long"), n_empty), F.array(hashed))
 
         by_bin = F.flatten(F.transform(minima, after_gap))
         return F.struct(minima.alias("minima"), by_bin.alias("by_bin"))

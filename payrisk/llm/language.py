@@ -47,7 +47,7 @@ _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codes`` and ``trust`` have a row per language, ``weights`` per feature; columns are bits."""
+    """A column per bit: ``codes`` and ``trust`` by language, and ``weights`` by feature."""
 
     languages: tuple[str, ...]
     codes: np.ndarray
@@ -100,8 +100,8 @@ def fit_languages(labelled: DataFrame, trust_rows: int = 2000) -> LanguageModel:
     model = LanguageModel(languages, codes, _bit_classifiers(counts, codes), np.ones(codes.shape))
     if len(languages) < 2:
         return model
-    size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
-    sample = rows.where(F.pmod(F.xxhash64("text"), size) < trust_rows)
+    size_of = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))
+    sample = rows.where(F.pmod(F.xxhash64("text"), size_of[F.col("lang")]) < trust_rows)
     return replace(model, trust=_measure_trust(sample, model))
 
 
@@ -195,7 +195,7 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _bit_classifiers(counts: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Naive Bayes for each bit, scaled so that the closest language of either side votes 1 or -1."""
+    """Naive Bayes for each bit, scaled so that each side's closest language votes 1 or -1."""
     shares = counts / counts.sum(axis=1, keepdims=True)
     weights = np.zeros((counts.shape[1], codes.shape[1]), np.float32)
     for bit, positive in enumerate(codes.T > 0):

@@ -61,8 +61,8 @@ def pack_documents(
     """Place every id of every document, followed by ``end_id``, in exactly one sequence.
 
     Returns a row per piece: ``doc_id``, its ``start`` and ``length`` among the document's
-    ``doc_tokens``, its ``sequence_id`` (unique, with gaps), its ``offset`` there, and its ``ids`` as
-    little-endian unsigned 32-bit numbers. A document is cut at multiples of ``capacity``, and
+    ``doc_tokens``, its ``sequence_id`` (unique, with gaps), its ``offset`` there, and its ``ids``
+    as little-endian unsigned 32-bit numbers. A document is cut at multiples of ``capacity``, and
     otherwise only to fill a window whose best fit leaves more than ``max_slack`` places empty. A
     task lets ``pool_windows`` windows' worth of ids wait. Only the driver reads the tokenizer file.
 
@@ -85,7 +85,7 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """A row per sequence for a trainer: ``capacity`` encoded ``ids``, and where its pieces start."""
+    """A row per sequence for a trainer: ``capacity`` encoded ``ids`` and the pieces' offsets."""
     piece = F.struct("offset", F.col("ids").cast("string").alias("ids"))
     grouped = pieces.groupBy("sequence_id").agg(
         F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("length").alias("n_tokens")

@@ -116,7 +116,7 @@ def score_quality(statistics: DataFrame, model: QualityModel, threshold: float =
 
 
 def isotonic_fit(points: Iterable[tuple[float, float, float]]) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators among (x, y, weight) until y rises; return the pools' mean x and y."""
+    """Pool adjacent violators among (x, y, weight) until y rises; return each pool's means."""
     pools: list[np.ndarray] = []
     for x, y, weight in sorted(points):
         pool = np.array([x * weight, y * weight, weight])

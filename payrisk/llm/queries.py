@@ -77,12 +77,14 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
     docs = read_table(spark, data_dir, "documents")
-    return pack_documents(docs, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) as ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = pack_documents(docs, tokenizer_file(TOKENIZER, tokenizer_dir), END_ID)
+    crc = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
 def _marked(results: DataFrame, held_out: Column) -> DataFrame:

@@ -16,8 +16,8 @@ def tile_links(tile: pa.Table, scheme: MinHash) -> pa.Table:
     """Confirmed links (``src``, ``dst``) that connect whatever the tile's similar pairs connect.
 
     Rows are ``on_left`` or not. A pair across the sides is a candidate if it shares a bucket and
-    is not in one ``component`` yet. Candidates face the Bayesian test, and only the survivors' texts
-    are split into shingles. Fewer links than rows come out, however many pairs are similar.
+    is not in one ``component`` yet. Candidates face the Bayesian test, and only the survivors'
+    texts are split into shingles. Fewer links than rows come out, however many pairs are similar.
     """
     ids, components = tile["id"].to_numpy(), tile["component"].to_numpy()
     buckets = as_matrix(tile["buckets"].combine_chunks(), scheme.n_bands)

@@ -38,7 +38,7 @@ def near_duplicate_groups(rows: Sequence[Row], width: int, percent: int = 80) ->
         for shingle in own:
             holders[shingle].append(row)
     firsts = [min({rows[member][0] for member in group} - {None}, default=None) for group in groups]
-    return [(id_, len(own), first, id_ == first) for (id_, _), own, first in zip(rows, sets, firsts)]
+    return [(id_, len(own), low, id_ == low) for (id_, _), own, low in zip(rows, sets, firsts)]
 
 
 def repeats(rows: Sequence[Row], window: int) -> list[tuple]:

@@ -17,7 +17,8 @@ from tests.llm.corpora import bag, prose, with_clashes
 def turns(spark, rows):
     named = [dict(zip(("conv_id", "turn", "role", "text"), row)) for row in rows]
     random.Random(0).shuffle(named)
-    return with_clashes(small_table(spark, named, "conv_id long, turn long, role string, text string"))
+    schema = "conv_id long, turn long, role string, text string"
+    return with_clashes(small_table(spark, named, schema))
 
 
 def digest(parts):
@@ -51,7 +52,7 @@ def test_the_machine_judges_the_order_however_it_is_cut_into_blocks(spark, block
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
     verdicts = {"ua": (0, True), "suaua": (0, True), "uau": (0, False), "aua": (1, False)}
     verdicts |= {"uua": (1, False), "uasua": (1, False), "uta": (2, False)}
-    rows = [(n, 3 * i, roles[x], "") for n, order in enumerate(verdicts) for i, x in enumerate(order)]
+    rows = [(n, 3 * i, roles[x], "") for n, xs in enumerate(verdicts) for i, x in enumerate(xs)]
 
     judged = judge_conversations(format_conversations(turns(spark, rows), block_turns=block_turns))
     assert [row[1:] for row in sorted(bag(judged))] == list(verdicts.values())
@@ -74,7 +75,8 @@ def test_no_text_can_forge_a_control_string(spark):
 def test_odd_rows_and_a_long_conversation(spark):
     rows = [(1, -300, "user", None), (1, 0, None, "no role"), (1, 1, "assistant", "")]
     rows += [(1, 2, "assistant", "tie"), (1, 2, "assistant", "tie"), (1, 2, "user", "a")]
-    rows += [(1, 2, "user", "b"), (1, 2**62, "x[SAYS]", "y"), (1, None, "assistant", prose(1, 40_000))]
+    rows += [(1, 2, "user", "b"), (1, 2**62, "x[SAYS]", "y")]
+    rows += [(1, None, "assistant", prose(1, 40_000))]
     rows += [(None, 0, "user", "no id"), (None, None, None, None)]
     rows += [(2, n, ("user", "assistant")[n % 2], str(n)) for n in range(12_000)]
     assert_round_trip(format_conversations(turns(spark, rows)), rows)

@@ -61,7 +61,9 @@ def test_odd_rows(spark, model):
 
     assert model.languages == tuple(SYLLABLES)
     assert bag(found) == Counter(
-        (row[0], "cc" if row[0] == 20 else "aa", False, 1) if row in lettered else (row[0], "und", True, 0)
+        (row[0], "cc" if row[0] == 20 else "aa", False, 1)
+        if row in lettered
+        else (row[0], "und", True, 0)
         for row in rows
     )
     assert bag(keep_identified(docs, model)) == untouched(lettered)

@@ -58,7 +58,8 @@ def test_own_catalogues_with_ties_nulls_or_no_rows(spark):
     own = with_clashes(documents(spark, entries, license_id=["b", "a", "c", "d", None]))
 
     nothing = (None, [])
-    assert scanned(spark, ["Do as you like!", "", "other"], own) == [("a", ["a", "b"]), *[nothing] * 2]
+    found = scanned(spark, ["Do as you like!", "", "other"], own)
+    assert found == [("a", ["a", "b"]), nothing, nothing]
     assert scanned(spark, ["Do as you like!"], own.limit(0)) == [nothing]
     assert scanned(spark, []) == []
 

@@ -32,7 +32,7 @@ def numbered_words(name, start, end):
 
 
 @pytest.mark.parametrize(("n_common", "surviving"), [(80, 1), (45, 0)])
-def test_the_bayesian_test_keeps_pairs_on_the_threshold_and_prunes_distant_ones(n_common, surviving):
+def test_pruning_keeps_pairs_on_the_threshold_and_drops_distant_ones(n_common, surviving):
     scheme, n_pairs = MinHash(shingle_words=1), 2000
     texts = [numbered_words(pair, 0, size) for size in (100, n_common) for pair in range(n_pairs)]
     sketches = scheme.sketch(pa.array(texts))

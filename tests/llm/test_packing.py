@@ -100,7 +100,8 @@ def test_no_documents_give_no_pieces(spark):
 
 def test_the_job_pads_less_than_a_percent(spark, small_data):
     ids = {doc_id: np.array([*ids_of(text), 1], "<u4") for doc_id, text in sample(small_data)}
-    pieces, n_tokens = queries.packed_pieces(spark, small_data).collect(), sum(map(len, ids.values()))
+    pieces = queries.packed_pieces(spark, small_data).collect()
+    n_tokens = sum(map(len, ids.values()))
 
     assert sum(piece.length for piece in pieces) == n_tokens
     assert n_tokens > 0.99 * 2048 * len(sequences_of(pieces, 2048))

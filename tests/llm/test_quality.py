@@ -56,7 +56,8 @@ def test_adjacent_violators_are_pooled_by_weight():
 
 def test_the_summed_equations_give_the_ridge_solution_and_odd_rows_a_score(spark, statistics):
     given = [(doc_id, doc_id % 2) for doc_id, _ in EXAMPLES]
-    model = fit_quality(statistics, labels(spark, [*given, given[0], (None, 1), (5, None), (99, 0)]))
+    ignored = [given[0], (None, 1), (5, None), (99, 0)]
+    model = fit_quality(statistics, labels(spark, given + ignored))
     x = model.features(matrix_rows(text_statistics(pa.array([text for _, text in EXAMPLES]))))
     direct = np.linalg.solve(x.T @ x + 0.1 * np.eye(x.shape[1]), x.T @ [y for _, y in given])
     assert model.weights == pytest.approx(direct, abs=1e-8)

@@ -27,7 +27,8 @@ def test_the_index_holds_the_transform_and_streams_the_longest_matches(passages)
     index = RunLengthIndex(pa.array(passages))
     symbols = [symbol for passage in passages for symbol in (*passage, SEPARATOR)]
     order = sorted(range(len(symbols)), key=lambda at: symbols[at:])
-    assert np.repeat(index.heads, np.diff(index.run_rows)).tolist() == [symbols[i - 1] for i in order]
+    transform = np.repeat(index.heads, np.diff(index.run_rows))
+    assert transform.tolist() == [symbols[at - 1] for at in order]
 
     def match(a, b):
         return len(os.path.commonprefix([symbols[a : symbols.index(SEPARATOR, a)], symbols[b:]]))
