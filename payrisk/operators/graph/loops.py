@@ -47,7 +47,8 @@ def long_cycles(
         " max(earliest_end) filter (where not forward)) as earliest_end",
     ).where(f"met and {timely}")
     opens, closes = _minutes(settings)
-    period = f"greatest({60 * settings.graph_window_hours}, ({closes} - {opens}) div {_MAX_PERIODS})"
+    window_minutes = 60 * settings.graph_window_hours
+    period = f"greatest({window_minutes}, ({closes} - {opens}) div {_MAX_PERIODS})"
 
     # Walk from each meeting point back to the root, on both sides, a layer at a time.
     paths = materialize(meetings, "cycle-meetings").selectExpr(

@@ -125,7 +125,7 @@ def _with_format_risk(train: DataFrame, test: DataFrame) -> tuple[DataFrame, Dat
         share = f"({n_illicit} + {_FORMAT_PRIOR} * {average}) / ({n} + {_FORMAT_PRIOR})"
         return f"rint(8 * ln({share} / {average})) / 8 as format_risk"
 
-    others = (f"sum({count}) over (partition by format_id) - {count}" for count in ("n_illicit", "n"))
+    others = (f"sum({n}) over (partition by format_id) - {n}" for n in ("n_illicit", "n"))
     left_out = folds.selectExpr("format_id", "fold", risk(*others))
     whole = aggregate(folds, ["format_id"], risk("sum(n_illicit)", "sum(n)"))
     return (

@@ -78,7 +78,7 @@ def edges(spark: SparkSession, lines: Iterable[dict], settings: Settings = DEFAU
 
 
 def spokes(spark: SparkSession, count: int, sender: str, receiver: str, day: int = 0) -> DataFrame:
-    """``count`` pairs that are active on one day; a ``#`` in a name stands for the pair's number."""
+    """``count`` pairs that are active on one day; a ``#`` in a name stands for its number."""
     when = f"timestamp_ntz'{at(24 * day)}'"
     return spark.range(0, count, 1, 1).selectExpr(
         f"replace('{sender}', '#', string(id)) as from_account_key",

@@ -107,7 +107,8 @@ def test_the_rarest_of_forty_formats_are_told_apart(spark):
         for kind in range(38)
         for n in range(40)
     ]
-    lines += [payment(pay_fmt="rare lawful"), payment(pay_fmt="rare illicit", is_laundering="1")] * 20
+    lines += [payment(pay_fmt="rare lawful")] * 20
+    lines += [payment(pay_fmt="rare illicit", is_laundering="1")] * 20
     later = [payment(pay_fmt=name) for name in ("rare lawful", "never seen", "rare illicit")]
 
     scored = learning.learned_payment_scores(edges(spark, lines), edges(spark, later))
