@@ -42,11 +42,12 @@ def find_repeats(
     spans; texts of any length are searched whole.
     """
     spans = _repeated_spans(docs, min_bytes, block_bytes, shard_bytes)
+    kept = bind(F.col("data"), lambda data: _outside(data, F.col("spans")))
     return _with_spans(docs.select("doc_id", "text"), spans).select(
         "row.doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         "spans",
-        _outside(F.col("data"), F.col("spans")).cast("binary").alias("kept"),
+        kept.cast("binary").alias("kept"),
     )
 
 
@@ -57,17 +58,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     if the cuts leave only white space. Documents without repeats, also null and empty ones, and all
     other columns are returned as they came.
     """
-    data, spans = F.col("data"), F.col("spans")
-
-    def boundary(place: Column, step: int) -> Column:
-        """The nearest place in the direction of ``step`` that is not inside a character."""
-        near = F.sequence(place, place + 3 * step)
-        inside = F.lit(b"\x80"), F.lit(b"\xbf")
-        free = F.filter(near, lambda at: ~F.substring(data, at + 1, 1).between(*inside))
-        return F.coalesce(F.get(free, 0), place)
-
-    narrowed = F.transform(spans, lambda s: _span(boundary(s["start"], 1), boundary(s["end"], -1)))
-    rest = _outside(data, F.filter(narrowed, lambda span: span["start"] < span["end"]))
+    spans = F.col("spans")
+    rest = bind(F.col("data"), lambda data: _outside(data, _whole_characters(data, spans)))
     marked = _with_spans(docs, _repeated_spans(docs, min_bytes, BLOCK_BYTES, SHARD_BYTES))
     left = F.when(F.size(spans) == 0, F.array(F.col("row.text"))).otherwise(
         F.filter(F.array(rest), lambda text: text.rlike(r"\S"))
@@ -214,12 +206,28 @@ def _union(starts: Column, ends: Column) -> Column:
     return F.zip_with(opening, closing, _span)
 
 
+def _whole_characters(data: Column, spans: Column) -> Column:
+    """The spans narrowed until neither end lies inside a character."""
+
+    def boundary(place: Column, step: int) -> Column:
+        continuing = F.lit(b"\x80"), F.lit(b"\xbf")
+        near = F.sequence(place, place + 3 * step)
+        free = F.filter(near, lambda at: ~F.substring(data, at + 1, 1).between(*continuing))
+        return F.coalesce(F.get(free, 0), place)
+
+    narrowed = F.transform(spans, lambda s: _span(boundary(s["start"], 1), boundary(s["end"], -1)))
+    return F.filter(narrowed, lambda span: span["start"] < span["end"])
+
+
 def _outside(data: Column, spans: Column) -> Column:
-    """The bytes before, between and after the spans, as a string that need not be valid UTF-8."""
+    """The bytes before, between and after the spans, as a string that need not be valid UTF-8.
+
+    ``data`` should be bound, because reading a binary column copies it each time.
+    """
 
-    def gaps(data: Column, spans: Column) -> Column:
-        starts = F.array_prepend(spans["end"], 0)
-        ends = F.array_append(spans["start"], F.length(data))
+    def gaps(cuts: Column) -> Column:
+        starts = F.array_prepend(cuts["end"], 0)
+        ends = F.array_append(cuts["start"], F.length(data))
         return F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
 
-    return F.array_join(bind(data, lambda held: bind(spans, lambda cuts: gaps(held, cuts))), "")
+    return F.array_join(bind(spans, gaps), "")
