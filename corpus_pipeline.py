@@ -8,8 +8,6 @@ without an id, extra columns and an empty table; see the operator that it calls.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from payrisk.llm.near_duplicates import drop_near_duplicates
 from payrisk.llm.packing import pack_documents, tokenizer_file
 from payrisk.llm.queries import END_ID, TOKENIZER, read_table
 from payrisk.llm.repeats import remove_repeats
-from payrisk.sources.scratch import stored_result
+from payrisk.sources.scratch import LoopState, stored_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +59,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result in the shared checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored_result(spark, name, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to the shared checkpoint folder and read back, and is removed
+    once the next one is stored.
+    """
+
+    def apply_stages() -> DataFrame:
+        *filters, last = (stage for _, stage in STAGES)
+        docs, kept = read_table(spark, sf_dir, "documents"), LoopState("documents")
+        for stage in filters:
+            docs = kept.advance(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir)
+
+    return stored_result(spark, "pieces", apply_stages)
