@@ -65,9 +65,8 @@ def _groups(docs: DataFrame, scheme: MinHash, tile_rows: int) -> DataFrame:
     def compute() -> DataFrame:
         texts = docs.select(document_key(), whole_text())
         sketch = text_function(scheme.sketch, SKETCH_SCHEMA, _SKETCHED_BYTES)
-        sketches = materialize(
-            texts.select("key", sketch("text").alias("sketch")).select("key", "sketch.*"), "sketches"
-        )
+        sketched = texts.select("key", sketch("text").alias("sketch"))
+        sketches = materialize(sketched.select("key", "sketch.*"), "sketches")
         sets = materialize(
             aggregate(
                 sketches.where("n_shingles > 0"),
