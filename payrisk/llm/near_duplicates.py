@@ -155,8 +155,8 @@ def _stray_tiles(followers: DataFrame, tile_rows: int) -> DataFrame:
     """Tiles that hold every pair of a bucket's followers that lie in different components.
 
     A stray is a member outside its bucket's largest component, so each such pair has one. A set
-    goes to one block only, among the others of its largest bucket; since a set's buckets overlap,
-    few pairs of blocks then cover all bands.
+    goes to one block only, named after the component that dominates its fullest bucket. All strays
+    around one group thus share a few full blocks, and few pairs of blocks cover all bands.
     """
     parts = aggregate(followers, ["bucket", "component"], "count(*) as size")
     mixed = aggregate(
@@ -168,11 +168,12 @@ def _stray_tiles(followers: DataFrame, tile_rows: int) -> DataFrame:
     ).where("n_components > 1")
     members = materialize(
         hot_join(followers, mixed, ["bucket"]).selectExpr(
-            "bucket", "size", "id", "cost", "component <> largest as stray"
+            "bucket", "size", "largest", "id", "cost", "component <> largest as stray"
         ),
         "mixed-buckets",
     )
-    homes = aggregate(members, ["id", "cost"], "xxhash64(max(struct(size, bucket, stray))) as home")
+    home = "xxhash64(max_by(struct(largest, stray), struct(size, bucket))) as home"
+    homes = aggregate(members, ["id", "cost"], home)
     blocks = materialize(_in_blocks(homes, "home", tile_rows).select("id", "block"), "blocks")
 
     present = aggregate(members.join(blocks, "id"), ["bucket", "block"], "bool_or(stray) as stray")
