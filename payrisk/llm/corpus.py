@@ -18,6 +18,8 @@ BLOCK_BYTES = 8 << 20
 KEY_SCHEMA = "key struct<doc_id: long, text_hash: long>"
 KEY_TYPE = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())])
 
+_MODEST_TASKS = 2000
+
 
 def document_key() -> Column:
     """A join key that is never null and tells apart different texts under one id."""
@@ -59,7 +61,7 @@ def text_function(
 
 
 class Blocks:
-    """Rows with a ``key`` and a ``text``, dealt into ``count`` blocks of one task each.
+    """Rows with a ``key`` and a ``text``, dealt into ``count`` blocks that fit in memory.
 
     A task reduces a block to its distinct tokens before anything else is shuffled, and what is
     learned about those tokens is sent back to the block. However frequent a token is, it thus
@@ -96,7 +98,9 @@ class Blocks:
         return self._blocks.cogroup(self._grouped(replies, "sender")).applyInArrow(compute, schema)
 
     def _grouped(self, rows: DataFrame, block: str) -> GroupedData:
-        return rows.repartitionById(self.count, block).groupBy(block)
+        """A task per block while that is a modest number, and else as many as shuffles have."""
+        most_tasks = max(_MODEST_TASKS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartitionById(min(self.count, most_tasks), block).groupBy(block)
 
 
 def sum_vectors(partial: DataFrame, *by: str) -> pa.Table:

@@ -69,13 +69,14 @@ def test_odd_rows_limits_and_overlaps(spark):
 
 
 @pytest.mark.parametrize("window", [7, 50])
-def test_salted_shards_lose_no_match(spark, window):
+def test_salted_shards_and_shared_tasks_lose_no_match(spark, monkeypatch, window):
+    monkeypatch.setattr("payrisk.llm.corpus._MODEST_TASKS", 1)
     rng = random.Random(window)
     parts = [prose(n, rng.randint(1, 12), "bb") for n in range(12)]
     rows = [(rng.randrange(500), " ".join(rng.choices(parts, k=5))) for _ in range(300)]
     rows += [rows[0]] * 150
 
-    found = find_repeats(documents(spark, rows), window, block_bytes=40_000, shard_bytes=2000)
+    found = find_repeats(documents(spark, rows), window, block_bytes=5000, shard_bytes=2000)
     assert bag(found) == Counter(plain.repeats(rows, window))
 
 
