@@ -50,6 +50,23 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return totals
 
 
+def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of non-negative 64-bit values, and the place of each value among them.
+
+    All values are written into a table by their hash. Only those that find another value in their
+    slot afterwards are sorted, which is few of them if values repeat a lot.
+    """
+    bits = max(len(values).bit_length() - 2, 1)
+    slots = (values.view(np.uint64) * GOLDEN >> 64 - bits).view(np.int64)
+    table = np.full(1 << bits, -1)
+    table[slots] = values
+    filled, displaced = table >= 0, np.flatnonzero(table[slots] != values)
+    places = (np.cumsum(filled, dtype=np.int32) - 1)[slots]
+    others, other_places = np.unique(values[displaced], return_inverse=True)
+    places[displaced] = np.count_nonzero(filled) + other_places
+    return np.concatenate([table[filled], others]), places
+
+
 def eight_bytes(data: np.ndarray, beyond: int = 0) -> np.ndarray:
     """The eight bytes from each position on as a little-endian number, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(beyond + 8, np.uint8)])

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from payrisk.functions.frames import aggregate
+from payrisk.llm.arrays import factorize
 from payrisk.llm.texts import Tokens, text_bytes
 from payrisk.llm.token_sums import CountModel
 
@@ -72,12 +73,15 @@ def node_probabilities(counts: DataFrame, order: int) -> DataFrame:
 def _deepest_nodes(texts: pa.Array, order: int) -> Tokens:
     """Each byte of each text, and its end, with the ``order`` symbols before it."""
     data, offsets = text_bytes(texts)
-    symbols = np.insert(data.astype(np.int64), offsets[1:], BOUNDARY)
+    symbols = np.insert(data.astype(np.int16), offsets[1:], BOUNDARY)
     offsets = offsets + np.arange(len(offsets))
-    nodes = symbols.copy()
-    for back in range(1, order + 1):
-        symbols[1:] = symbols[:-1] << _BITS
-        symbols[offsets[:-1]] = BOUNDARY << _BITS * back
-        nodes |= symbols
-    encoded = pa.array(nodes).dictionary_encode()
-    return Tokens(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+    earlier = [symbols]
+    for _ in range(order):
+        earlier.append(np.roll(earlier[-1], 1))
+        earlier[-1][offsets[:-1]] = BOUNDARY
+    nodes = earlier.pop().astype(np.int64)
+    while earlier:
+        nodes <<= _BITS
+        nodes |= earlier.pop()
+    distinct, ids = factorize(nodes)
+    return Tokens(pa.array(distinct), ids, offsets)
