@@ -91,6 +91,12 @@ def test_two_stray_quotes_swallow_nothing_while_real_line_breaks_survive(spark,
     ]
 
 
+def test_a_file_without_line_feeds_is_refused_and_not_taken_for_a_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b,c,d,e\rBank,1,N,E,name\r", newline="")
+    with pytest.raises(Exception, match="must end its lines with LF or CRLF"):
+        csv_files.read_accounts_csv(spark, str(tmp_path)).collect()
+
+
 def test_numbers_hold_when_the_cluster_would_split_the_files_differently_later(spark, tmp_path):
     write_csv(tmp_path / "a.csv", [payment(amount=n) for n in range(1, 601)], PAYMENT_FIELDS)
     session = spark.newSession()
