@@ -5,17 +5,21 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column
 
 from payrisk.llm.arrays import GOLDEN, matrix_rows, mix, offsets_of, owners, ranges, run_offsets
 from payrisk.llm.texts import Tokens, words
 
 SKETCH_SCHEMA = "digest binary, n_shingles long, buckets array<long>, signature binary"
 
+Sizes = TypeVar("Sizes", np.ndarray, Column)
+
 _MAX_BAND_ROWS = 16
 _BATCH = 32
 
@@ -44,13 +48,7 @@ class MinHash:
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Each text's set as a digest, its size, a bucket per band and a byte per minimum."""
-        tokens = words(pc.ascii_lower(texts))
-        columns, offsets = self._shingles(tokens, tokens.hashes())
-        hashes = np.zeros(offsets[-1], np.uint64)
-        for column in columns:
-            hashes = (hashes ^ hashes >> 32) * GOLDEN + column
-        hashes, offsets = _as_sets(mix(hashes), offsets)
-
+        hashes, offsets = self.hashed_sets(texts)
         minima = self._minima((hashes >> 32).astype(np.uint32) | 1, offsets)
         buckets = np.arange(self.n_bands, dtype=np.uint64) * GOLDEN
         for row in range(self.band_rows):
@@ -77,6 +75,15 @@ class MinHash:
             alive, matches = alive[plausible], matches[plausible]
         return alive
 
+    def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted 64-bit hashes of the texts' distinct shingles, and their offsets."""
+        tokens = words(pc.ascii_lower(texts))
+        columns, offsets = self._shingles(tokens, tokens.hashes())
+        hashes = np.zeros(offsets[-1], np.uint64)
+        for column in columns:
+            hashes = (hashes ^ hashes >> 32) * GOLDEN + column
+        return _as_sets(mix(hashes), offsets)
+
     def exact_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' sets and their offsets, numbered by the words themselves and not by hashes."""
         tokens = words(pc.ascii_lower(texts))
@@ -86,7 +93,7 @@ class MinHash:
         shingles = pa.Array.from_buffers(kind, offsets[-1], [None, spelled])
         return _as_sets(shingles.dictionary_encode().indices.to_numpy().copy(), offsets)
 
-    def reached(self, n_common: np.ndarray, n_either: np.ndarray) -> np.ndarray:
+    def reached(self, n_common: Sizes, n_either: Sizes) -> Sizes:
         """Whether an intersection and a union are similar enough, in integer arithmetic."""
         return n_common * self.threshold.denominator >= n_either * self.threshold.numerator
 

@@ -3,16 +3,19 @@
 Equal sets are merged first, and pairs within a bucket are never listed. Each set is compared with
 the leader of each of its buckets, which joins up a group of near copies in linear work. Only where
 a bucket then still holds several components are its strays compared with its other members, in
-tiles of bounded size. No bucket is capped, so no candidate goes unexamined.
+tiles of bounded size, unless too much of them is their own. No bucket is capped.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.expressions import rows_of
 from payrisk.functions.frames import aggregate, hot_join
+from payrisk.llm.arrays import lists
 from payrisk.llm.corpus import document_key, keyed, text_function, whole_text
 from payrisk.llm.minhash import SKETCH_SCHEMA, MinHash
 from payrisk.llm.tiles import tile_links
@@ -72,6 +75,7 @@ def _groups(docs: DataFrame, scheme: MinHash, tile_rows: int) -> DataFrame:
                 sketches.where("n_shingles > 0"),
                 ["digest"],
                 "min(struct(key.doc_id is null as unnamed, key)) as first",
+                "first(n_shingles) as n_shingles",
                 "first(buckets) as buckets",
                 "first(signature) as signature",
             ).withColumn("id", F.monotonically_increasing_id()),
@@ -90,7 +94,9 @@ def _groups(docs: DataFrame, scheme: MinHash, tile_rows: int) -> DataFrame:
 def _components(sets: DataFrame, texts: DataFrame, scheme: MinHash, tile_rows: int) -> DataFrame:
     """A ``label`` for the ``id`` of each set that is linked with another."""
     candidates = _candidates(sets, texts)
-    members = candidates.selectExpr("id", "centrality", "cost", "explode(shared) as bucket")
+    members = candidates.selectExpr(
+        "id", "centrality", "cost", "n_shingles", "explode(shared) as bucket"
+    )
     leaders = aggregate(members, ["bucket"], "max(struct(centrality, id)).id as leader")
     followers = materialize(
         hot_join(members.drop("centrality"), leaders, ["bucket"]).where("id <> leader"), "followers"
@@ -105,10 +111,15 @@ def _components(sets: DataFrame, texts: DataFrame, scheme: MinHash, tile_rows: i
     stars = materialize(links(_leader_tiles(followers, tile_rows), apart), "links")
     labels = lowest_ancestors(both_ways(stars), symmetric=True)
 
-    remaining = _stray_tiles(_labelled(followers, labels), tile_rows)
-    further, measured = materialize_measured(
-        links(remaining, _labelled(candidates, labels)), "links", n_links="count(*)"
+    unsettled, measured = materialize_measured(
+        _able_to_link(_mixed_buckets(_labelled(followers, labels)), candidates, scheme),
+        "unsettled",
+        n_strays="count_if(stray)",
     )
+    if not measured["n_strays"]:
+        return labels
+    found = links(_stray_tiles(unsettled, tile_rows), _labelled(candidates, labels))
+    further, measured = materialize_measured(found, "links", n_links="count(*)")
     if not measured["n_links"]:
         return labels
     return lowest_ancestors(both_ways(further.union(labels.select("id", "label"))), symmetric=True)
@@ -151,27 +162,54 @@ def _leader_tiles(followers: DataFrame, tile_rows: int) -> DataFrame:
     return blocks.selectExpr("~block as left_block", "block as right_block", sides).distinct()
 
 
-def _stray_tiles(followers: DataFrame, tile_rows: int) -> DataFrame:
-    """Tiles that hold every pair of a bucket's followers that lie in different components.
-
-    A stray is a member outside its bucket's largest component, so each such pair has one. A set
-    goes to one block only, named after the component that dominates its fullest bucket. All strays
-    around one group thus share a few full blocks, and few pairs of blocks cover all bands.
-    """
-    parts = aggregate(followers, ["bucket", "component"], "count(*) as size")
+def _mixed_buckets(followers: DataFrame) -> DataFrame:
+    """The followers in buckets with several components; those outside the largest are strays."""
+    parts = aggregate(
+        followers, ["bucket", "component"], "count(*) as size", "min(n_shingles) as smallest_set"
+    )
     mixed = aggregate(
         parts,
         ["bucket"],
         "max(struct(size, component)).component as largest",
         "sum(size) as size",
+        "min(smallest_set) as smallest_set",
         "count(*) as n_components",
     ).where("n_components > 1")
-    members = materialize(
-        hot_join(followers, mixed, ["bucket"]).selectExpr(
-            "bucket", "size", "largest", "id", "cost", "component <> largest as stray"
+    members = hot_join(followers, mixed, ["bucket"]).drop("leader", "label", "n_components")
+    return materialize(members.selectExpr("*", "component <> largest as stray"), "mixed-buckets")
+
+
+def _able_to_link(members: DataFrame, candidates: DataFrame, scheme: MinHash) -> DataFrame:
+    """The members that have enough shingles in common with other components, taken together.
+
+    That count bounds the intersection with any one of them, so nothing is lost. It rules out what
+    would otherwise fill the tiles: many texts that add their own words to one template.
+    """
+
+    def hashed(texts: pa.Array) -> pa.Array:
+        hashes, offsets = scheme.hashed_sets(texts)
+        return lists(hashes.view(np.int64), offsets)
+
+    shingles = materialize(
+        candidates.join(members.select("id", "component").distinct(), "id").select(
+            "id", "component", F.explode(text_function(hashed, "array<long>")("text")).alias("hash")
         ),
-        "mixed-buckets",
+        "shingles",
+    )
+    crossing = aggregate(shingles, ["hash"], "min(component) < max(component) as crosses")
+    bounds = aggregate(
+        hot_join(shingles, crossing.where("crosses"), ["hash"]), ["id"], "count(*) as most_common"
     )
+    least_union = F.expr("n_shingles + greatest(smallest_set - most_common, 0)")
+    return members.join(bounds, "id").where(scheme.reached(F.col("most_common"), least_union))
+
+
+def _stray_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Tiles that hold every pair of a bucket's members of which one at least is a stray.
+
+    A set goes to one block only, named after the component that dominates its fullest bucket. All
+    strays around one group thus share a few full blocks, and few pairs of blocks cover all bands.
+    """
     home = "xxhash64(max_by(struct(largest, stray), struct(size, bucket))) as home"
     homes = aggregate(members, ["id", "cost"], home)
     blocks = materialize(_in_blocks(homes, "home", tile_rows).select("id", "block"), "blocks")

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from payrisk.llm import queries
+from payrisk.llm import near_duplicates, queries
 from payrisk.llm.arrays import as_matrix
 from payrisk.llm.minhash import MinHash
 from payrisk.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -70,6 +70,21 @@ def test_no_link_is_lost_in_buckets_full_of_near_misses(spark):
     assert bag(near_duplicate_groups(documents(spark, rows), tile_rows=16)) == Counter(expected)
 
 
+def test_many_texts_on_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    template, compared, tiles = prose("template", 100), [], near_duplicates._stray_tiles
+    rows = [(n, f"{template} {numbered_words(n, 0, 20)}") for n in range(5000)]
+    rows += [(5000, f"{rows[77][1]} more")]
+
+    def counting(members, tile_rows):
+        compared.append(members.select("id").distinct().count())
+        return tiles(members, tile_rows)
+
+    monkeypatch.setattr(near_duplicates, "_stray_tiles", counting)
+    found = near_duplicate_groups(documents(spark, rows)).where("not kept")
+    assert bag(found.select("doc_id", "component_id")) == {(5000, 77): 1}
+    assert sum(compared) <= 2
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(with_clashes(documents(spark, ODD_ROWS)))
     copies = {(7, prose("twice", 40).upper()), (None, prose("one id", 40))}
