@@ -64,7 +64,7 @@ def pack_documents(
     ``doc_tokens``, its ``sequence_id`` (unique, with gaps), its ``offset`` there, and its ``ids``
     as little-endian unsigned 32-bit numbers. A document is cut at multiples of ``capacity``, and
     otherwise only to fill a window whose best fit leaves more than ``max_slack`` places empty. A
-    task lets ``pool_windows`` windows' worth of ids wait. Only the driver reads the tokenizer file.
+    task lets ``pool_windows`` windows' worth of ids wait. Executors need no tokenizer file.
 
     A null or empty text is the end id alone. Repeated rows are each packed, and so is a row without
     an id. Pieces of equal length are taken in a fixed order, so the same split packs the same way.
