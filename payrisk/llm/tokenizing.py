@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 from itertools import chain
 
@@ -30,6 +31,7 @@ _WORDWISE_STEPS = [
 ]
 _PUNCTUATION = '!"#$%&()*+,./:;=?@'
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_LOWER_CASE_WORD = re.compile(f"[{_LATIN_LETTERS.lower()}]+")
 _MAX_REMEMBERED = 1 << 20
 
 
@@ -42,6 +44,10 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._wordwise = _is_wordwise(json.loads(definition))
+        self._spellings = {
+            ord(letter): self._tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
+            for letter in (_LATIN_LETTERS if self._wordwise else "")
+        }
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -75,10 +81,11 @@ class Encoder:
         self._known, self._known_ids = pa.array([], pa.string()), _id_lists([])
 
     def _part_ids(self, part: str) -> list[int]:
-        """Lower-case ASCII letters pass all steps unchanged, so they go straight to the model."""
-        if part.isascii() and part.isalpha() and part.islower():
-            return [token.id for token in self._model.tokenize(part)]
-        return self._ids(part)
+        """The steps only respell lower-case Latin letters, so those go straight to the model."""
+        if not _LOWER_CASE_WORD.fullmatch(part):
+            return self._ids(part)
+        spelled = part if part.isascii() else part.translate(self._spellings)
+        return [token.id for token in self._model.tokenize(spelled)]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids

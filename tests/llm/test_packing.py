@@ -53,6 +53,11 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, texts):
     assert encoded.to_pylist() == [ids_of(text, name) for text in texts]
 
 
+def test_every_latin_character_is_encoded_as_the_tokenizer_would():
+    texts = [f"{letter} a{letter}{letter}b," for letter in map(chr, range(0x250))]
+    assert loaded(queries.TOKENIZER)[1].encode(pa.array(texts)).to_pylist() == [*map(ids_of, texts)]
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 30), max_size=9), st.integers(0, 64))
 def test_no_subset_fills_the_room_better(lengths, room):
