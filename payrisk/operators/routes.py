@@ -31,9 +31,10 @@ def scatter_gather(graph: PairGraph, settings: Settings = DEFAULTS) -> DataFrame
     )
     if graph.has_hubs and k > 1:
         hops = _hops_around_hubs(graph, k, timely)
+    elif graph.has_hubs:
+        hops = grid_join(_scatters(graph.pairs), _gathers(graph.pairs), ["intermediary_key"])
     else:
-        join = grid_join if graph.has_hubs else hot_join
-        hops = join(_scatters(graph.pairs), _gathers(graph.pairs), ["intermediary_key"])
+        hops = _scatters(graph.pairs).join(_gathers(graph.pairs), "intermediary_key")
     paths = hops.where(f"source_key <> sink_key and {timely}").selectExpr(
         *_PATH_KEY, "least(scatter_first, gather_first) as start_ts"
     )
