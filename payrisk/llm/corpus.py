@@ -85,7 +85,7 @@ class Blocks:
         busy_cores = min(self.spark.sparkContext.defaultParallelism, size // CHUNK_BYTES)
         self.count = max(math.ceil(size / block_bytes), busy_cores)
         block = F.pmod(F.xxhash64("key"), F.lit(self.count)).cast("int")
-        self._blocks = self._grouped(rows.withColumn("block", block), "block")
+        self._blocks = self.grouped(rows.withColumn("block", block), "block")
 
     def apply(self, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """The rows that ``compute`` makes of each block."""
@@ -95,9 +95,9 @@ class Blocks:
         self, replies: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """The rows that ``compute`` makes of each block and the replies that name it ``sender``."""
-        return self._blocks.cogroup(self._grouped(replies, "sender")).applyInArrow(compute, schema)
+        return self._blocks.cogroup(self.grouped(replies, "sender")).applyInArrow(compute, schema)
 
-    def _grouped(self, rows: DataFrame, block: str) -> GroupedData:
+    def grouped(self, rows: DataFrame, block: str) -> GroupedData:
         """A task per block while that is a modest number, and else as many as shuffles have."""
         most_tasks = max(_MODEST_TASKS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         return rows.repartitionById(min(self.count, most_tasks), block).groupBy(block)

@@ -21,7 +21,7 @@ _END = b"\n"
 def score_documents(
     docs: DataFrame,
     train: Column,
-    order: int = 4,
+    order: int = 5,
     fold: bool = True,
     block_bytes: int = 2 * BLOCK_BYTES,
 ) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from payrisk.llm.arrays import offsets_of, ranges, run_offsets
+from payrisk.llm.arrays import mix, offsets_of, ranges, run_offsets
 
 CHUNK_BYTES = 1 << 20
 
@@ -28,8 +28,7 @@ class Tokens(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each token that does not depend on the batch."""
-        distinct = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[self.ids]
+        return token_hashes(self.vocabulary)[self.ids]
 
     def spaced(self, values: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
         """One value per token with ``gap`` zeros around each text, and where each text starts."""
@@ -40,6 +39,14 @@ class Tokens(NamedTuple):
         return padded, starts
 
 
+def token_hashes(tokens: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, or of each 64-bit number."""
+    if pa.types.is_int64(tokens.type):
+        return mix(tokens.to_numpy().view(np.uint64))
+    spelled = tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     """The size of each text; 0 for a null."""
     return pc.binary_length(texts).fill_null(0).to_numpy()

@@ -1,8 +1,10 @@
 """Score documents under a model that is counted from the corpus and too large to broadcast.
 
-Each block of documents reports its distinct tokens with their training counts. The counts are
-summed and turned into a table of values per token, the blocks' tokens are joined to that table, and
-each block adds up the values for its documents.
+Counts go up a tree and values come back down it. Each block of documents deals its distinct tokens
+by hash to the cells that it shares with a fixed number of other blocks, as one row of arrays per
+cell. A cell thus holds about one block's worth of tokens, however large the corpus is. Only the
+distinct tokens of the cells become rows of their own, which are summed, turned into values and
+joined. The cells then answer their blocks, and each block adds up the values for its documents.
 """
 
 from __future__ import annotations
@@ -16,16 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from payrisk.functions.frames import aggregate, hot_join
-from payrisk.llm.arrays import offsets_of, sums
+from payrisk.llm.arrays import lists, offsets_of, sums
 from payrisk.llm.corpus import KEY_SCHEMA, KEY_TYPE, Blocks
-from payrisk.llm.texts import Tokens, chunks
+from payrisk.llm.texts import Tokens, chunks, token_hashes
 from payrisk.sources.scratch import materialize, stored_result
 
+BLOCKS_PER_CELL = 64
+
 Tokenize = Callable[[pa.Array], Tokens]
 
 
 class CountModel(NamedTuple):
-    """How texts become tokens of a Spark type, and how counts become values.
+    """How texts become tokens of the Spark type ``long`` or ``binary``, and counts become values.
 
     ``estimate`` gets every ``token`` of the corpus with its training ``count``, which may be 0, and
     returns each ``token`` with one or more double columns.
@@ -41,22 +45,34 @@ def token_sums(blocks: Blocks, model: CountModel) -> DataFrame:
 
     The model is counted from the rows whose column ``learned`` is true.
     """
-    tokenize = model.tokenize
+    tokenize, n_cells = model.tokenize, min(blocks.count, BLOCKS_PER_CELL)
 
     def compute() -> DataFrame:
-        seen = materialize(
+        asked = materialize(
             blocks.apply(
-                lambda block: _count(block, tokenize),
-                f"token {model.token_type}, count long, sender int",
+                lambda block: _count(block, tokenize, n_cells),
+                f"cell int, sender int, token array<{model.token_type}>, count array<long>",
             ),
             "block-tokens",
         )
+        seen = materialize(
+            blocks.grouped(asked, "cell").applyInArrow(
+                _merge, f"cell int, token {model.token_type}, count long"
+            ),
+            "cell-tokens",
+        )
         values = model.estimate(
             materialize(aggregate(seen, ["token"], "sum(count) as count"), "token-counts")
         )
         names = [column for column in values.columns if column != "token"]
+        priced = materialize(hot_join(seen.drop("count"), values, ["token"]), "cell-values")
+        cells = blocks.grouped(asked.drop("count"), "cell").cogroup(blocks.grouped(priced, "cell"))
+        replies = cells.applyInArrow(
+            lambda questions, known: _answer(questions, known, names),
+            ", ".join(["cell int, sender int", *(f"{name} array<double>" for name in names)]),
+        )
         return blocks.apply_with(
-            hot_join(seen.drop("count"), values, ["token"]),
+            replies,
             lambda block, reply: _add_up(block, reply, tokenize, names),
             ", ".join([KEY_SCHEMA, "n_tokens long", *(f"{name} double" for name in names)]),
         )
@@ -64,7 +80,23 @@ def token_sums(blocks: Blocks, model: CountModel) -> DataFrame:
     return stored_result(blocks.spark, "token-sums", compute).dropDuplicates(["key"])
 
 
-def _count(block: pa.Table, tokenize: Tokenize) -> pa.Table:
+def _dealt(vocabularies: list[pa.Array], n_cells: int) -> tuple[pa.ListArray, np.ndarray]:
+    """The distinct tokens by cell, and the place of each given one among them.
+
+    The order depends on the set of tokens alone, so an answer need not repeat the question.
+    """
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    cells = (token_hashes(merged.dictionary) % np.uint64(n_cells)).astype(np.int16)
+    order = pc.sort_indices(merged.dictionary).to_numpy().view(np.int64)
+    order = order[np.argsort(cells[order], kind="stable")]
+    places = np.empty(len(order), np.int32)
+    places[order] = np.arange(len(order))
+    bounds = pa.array(offsets_of(np.bincount(cells, minlength=n_cells)), pa.int32())
+    by_cell = pa.ListArray.from_arrays(bounds, merged.dictionary.take(order))
+    return by_cell, places[merged.indices.to_numpy()]
+
+
+def _count(block: pa.Table, tokenize: Tokenize, n_cells: int) -> pa.Table:
     weights = block["learned"].to_numpy() * block["copies"].to_numpy().astype(float)
     vocabularies, counts = [], []
     for rows, texts in chunks(block["text"]):
@@ -72,17 +104,39 @@ def _count(block: pa.Table, tokenize: Tokenize) -> pa.Table:
         weight = np.repeat(weights[rows], np.diff(tokens.offsets))
         vocabularies.append(tokens.vocabulary)
         counts.append(np.bincount(tokens.ids, weight, minlength=len(tokens.vocabulary)))
-    merged = pa.concat_arrays(vocabularies).dictionary_encode()
-    totals = np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
-    sender = pa.repeat(block["block"][0], len(totals))
-    return pa.table({"token": merged.dictionary, "count": totals, "sender": sender})
+    by_cell, places = _dealt(vocabularies, n_cells)
+    totals = np.bincount(places, np.concatenate(counts)).astype(np.int64)
+    sender = block["block"][0]
+    return pa.table(
+        {
+            "cell": sender.as_py() // n_cells * n_cells + np.arange(n_cells, dtype=np.int32),
+            "sender": pa.repeat(sender, n_cells),
+            "token": by_cell,
+            "count": lists(totals, by_cell.offsets.to_numpy()),
+        }
+    )
+
+
+def _merge(cell: pa.Table) -> pa.Table:
+    merged = cell["token"].combine_chunks().flatten().dictionary_encode()
+    totals = np.bincount(merged.indices.to_numpy(), pc.list_flatten(cell["count"]).to_numpy())
+    number = pa.repeat(cell["cell"][0], len(totals))
+    return pa.table({"cell": number, "token": merged.dictionary, "count": totals.astype(np.int64)})
+
+
+def _answer(questions: pa.Table, known: pa.Table, names: list[str]) -> pa.Table:
+    asked = questions["token"].combine_chunks()
+    places = pc.index_in(asked.flatten(), known["token"].combine_chunks()).to_numpy()
+    bounds = offsets_of(asked.value_lengths().to_numpy())
+    values = {name: lists(known[name].to_numpy()[places], bounds) for name in names}
+    return pa.table({"cell": questions["cell"], "sender": questions["sender"], **values})
 
 
 def _add_up(block: pa.Table, reply: pa.Table, tokenize: Tokenize, names: list[str]) -> pa.Table:
     parts = [tokenize(texts) for _, texts in chunks(block["text"])]
-    asked = pa.concat_arrays([part.vocabulary for part in parts])
-    places = pc.index_in(asked, reply["token"].combine_chunks()).to_numpy()
+    _, places = _dealt([part.vocabulary for part in parts], n_cells=len(reply))
     places = np.split(places, offsets_of([len(part.vocabulary) for part in parts])[1:-1])
+    reply = reply.sort_by("cell")
 
     def total(values: np.ndarray) -> np.ndarray:
         return np.concatenate([sums(values[at][p.ids], p.offsets) for at, p in zip(places, parts)])
@@ -91,6 +145,6 @@ def _add_up(block: pa.Table, reply: pa.Table, tokenize: Tokenize, names: list[st
         {
             "key": block["key"].cast(KEY_TYPE),
             "n_tokens": np.concatenate([np.diff(part.offsets) for part in parts]),
-            **{name: total(reply[name].to_numpy()) for name in names},
+            **{name: total(pc.list_flatten(reply[name]).to_numpy()) for name in names},
         }
     )
