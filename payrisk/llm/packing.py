@@ -8,13 +8,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, islice
+from itertools import accumulate, groupby, islice
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,20 +67,24 @@ def pack_documents(
 
     A null or empty text is the end id alone. Repeated rows are each packed, and so is a row without
     an id. Pieces of equal length are taken in a fixed order, so the same split packs the same way.
+    Shuffled rows have no fixed order: store them first, or store the pieces before shuffling those.
     """
     if capacity < 1 or pool_windows < 1 or max_slack < 0:
         raise ValueError("capacity and pool_windows must be positive, and max_slack not negative")
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _tokenized(batches, Encoder(definition.value), end_id)
-        windows = _windows(documents, capacity, max_slack, pool_windows * capacity)
-        numbered = enumerate(windows, TaskContext.get().partitionId() << 32)
-        while some := list(islice(numbered, _SEQUENCES_PER_BATCH)):
-            yield _as_rows(some)
+        for split, own in groupby(filter(len, batches), lambda batch: batch["split"][0].as_py()):
+            documents = _tokenized(own, Encoder(definition.value), end_id)
+            windows = _windows(documents, capacity, max_slack, pool_windows * capacity)
+            numbered = enumerate(windows, split << 32)
+            while some := list(islice(numbered, _SEQUENCES_PER_BATCH)):
+                yield _as_rows(some)
 
     schema = ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"])
-    return docs.select("doc_id", valid_text()).mapInArrow(pack, schema)
+    # Sequences are numbered by split and not by task, as a later coalesce gives a task several.
+    texts = docs.select("doc_id", valid_text(), F.spark_partition_id().alias("split"))
+    return texts.mapInArrow(pack, schema)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

@@ -70,6 +70,12 @@ def test_no_subset_fills_the_room_better(lengths, room):
     assert sum(chosen.elements()) == max(total for total in sums if total <= room)
 
 
+def test_sequences_stay_apart_when_one_task_packs_several_splits(spark):
+    docs = spark.range(0, 6, 1, 3).selectExpr("id as doc_id", "repeat('word ', 20) as text")
+    packed = pack_documents(docs, tokenizer_file(queries.TOKENIZER), 1, capacity=64)
+    assert len(sequences_of(packed.coalesce(1).collect(), 64)) == 3
+
+
 def test_every_id_of_odd_rows_lies_in_one_piece_and_reaches_its_sequence(spark):
     docs = with_clashes(documents(spark, ODD_ROWS))
     packed = pack_documents(docs, tokenizer_file(queries.TOKENIZER), 1, capacity=64, pool_windows=2)
