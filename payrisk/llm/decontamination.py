@@ -17,16 +17,19 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.frames import aggregate, hot_join
+from payrisk.functions.frames import aggregate, grid_join, hot_join, union
 from payrisk.llm.arrays import GOLDEN, matrix_rows, mix, owners
 from payrisk.llm.corpus import document_key, keyed, valid_text
 from payrisk.llm.texts import Tokens, chunks, translated, words
-from payrisk.sources.scratch import materialize_measured, stored_result
+from payrisk.sources.scratch import materialize, materialize_measured, stored_result
 
 # ASCII punctuation and control characters separate words, as does typographic punctuation.
 _SEPARATED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _TYPOGRAPHIC = r"[\x{A0}¡«»¿\x{2000}-\x{206F}]"
 
+# A seed, or a word beside it, is common if more places in the benchmark than this have it.
+MAX_RARE = 64
+
 _FILTER_BITS_PER_SEED = 4096
 _MAX_FILTER_BITS = 1 << 28
 _CHUNK_BYTES = 1 << 18
@@ -112,7 +115,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
         )
         known = docs.sparkSession.sparkContext.broadcast(_bit_filter(items, measured["n_seeds"]))
         probes = _seed_rows(docs.select(document_key(), valid_text()), seeds, known)
-        hits = _verified(hot_join(probes, items, ["seed"]), seeds)
+        hits = _verified(_hits(probes, items, seeds), seeds)
         aligned = aggregate(
             hits,
             ["key", "item_id", "item_word - word as shift"],
@@ -124,6 +127,63 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
     return stored_result(docs.sparkSession, "overlaps", compute)
 
 
+def _hits(probes: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Document and item seeds side by side: every pair inside an overlap, perhaps more than once.
+
+    A stock phrase of many items and many documents does not pair them all. An overlap around such a
+    common seed either has a rare word of the item, and is joined on that, or has only common ones.
+    """
+    common, measured = materialize_measured(
+        aggregate(items, ["seed"], "count(*) as size").where(f"size > {MAX_RARE}").select("seed"),
+        "common-seeds",
+        n_seeds="count(*)",
+    )
+    if not measured["n_seeds"]:
+        return hot_join(probes, items, ["seed"])
+
+    def by_word(rows: DataFrame, around: str) -> DataFrame:
+        return rows.selectExpr("*", f"posexplode({around}) as (place, hash)").where("hash <> 0")
+
+    probes, word = materialize(probes, "probes"), ["seed", "place", "hash"]
+    stock = hot_join(probes, common, ["seed"], "left_semi")
+    beside = by_word(hot_join(items, common, ["seed"], "left_semi"), "item_around")
+    rated = aggregate(beside, word, f"count(*) <= {MAX_RARE} as rare")
+    beside = materialize(hot_join(beside, rated, word), "item-words")
+    patterns = aggregate(beside, items.columns, "bit_or(if(rare, 0L, shiftleft(1L, place))) common")
+    found = (
+        hot_join(probes, hot_join(items, common, ["seed"], "left_anti"), ["seed"]),
+        hot_join(by_word(stock, "around"), beside.where("rare"), word),
+        _hits_on_common_words(stock, patterns, seeds),
+    )
+    return union(hits.select(*probes.drop("seed").columns, *items.columns) for hits in found)
+
+
+def _hits_on_common_words(probes: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Items whose ``common`` words form the same outline are compared as one, then listed."""
+    outlined = materialize(
+        items.selectExpr("*", f"{_in_full_windows('common', seeds)} as enough")
+        .where("enough <> 0")
+        .selectExpr(
+            "*",
+            "transform(item_around, (hash, place) -> hash * getbit(enough, place)) as outline",
+            f"least(n_item_words, {seeds.min_matches}) as needed",
+        ),
+        "outlines",
+    )
+    outlines = outlined.selectExpr("seed", "outline as item_around", "needed as n_item_words")
+    fitting = _verified(hot_join(probes, outlines.distinct(), ["seed"]), seeds).selectExpr(
+        *probes.columns, "item_around as outline", "n_item_words as needed"
+    )
+    return grid_join(materialize(fitting, "fitting"), outlined, ["seed", "outline", "needed"])
+
+
+def _in_full_windows(marks: str, seeds: SpacedSeeds) -> str:
+    """The bits of ``marks`` that lie in a window with as many of them as an overlap needs."""
+    windows = (f"{marks} & {((1 << seeds.window) - 1) << i}L" for i in range(seeds.window))
+    needed = f"least(n_item_words, {seeds.min_matches})"
+    return " | ".join(f"if(bit_count({bits}) >= {needed}, {bits}, 0L)" for bits in windows)
+
+
 def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The hits inside an overlap. Bit ``i`` of ``equal`` is word ``i`` of the words around."""
     reach = seeds.window - 1
@@ -131,13 +191,10 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         f"if(around[{i}] = item_around[{i}] and around[{i}] <> 0, {1 << i}L, 0L)"
         for i in range(2 * reach + 1)
     )
-    windows = (f"equal & {((1 << seeds.window) - 1) << i}L" for i in range(seeds.window))
-    needed = f"least(n_item_words, {seeds.min_matches})"
-    matched = " | ".join(f"if(bit_count({bits}) >= {needed}, {bits}, 0L)" for bits in windows)
     return (
         hits.where(f"n_item_words >= {seeds.min_item_words}")
         .selectExpr("*", f"explode(array({' + '.join(equal)})) as equal")
-        .selectExpr("*", f"{matched} as matched")
+        .selectExpr("*", f"{_in_full_windows('equal', seeds)} as matched")
         .where("matched <> 0")
         .selectExpr(
             "*",

@@ -9,6 +9,7 @@ import pytest
 
 from payrisk.llm import queries
 from payrisk.llm.decontamination import (
+    MAX_RARE,
     SpacedSeeds,
     benchmark_overlaps,
     drop_contaminated,
@@ -41,6 +42,26 @@ def test_any_three_substitutions_are_seen_through_and_four_are_not(spark):
     assert found == Counter(plain.overlaps(rows, [(1, item)]))
 
 
+def test_items_made_from_one_template_lose_no_overlap(spark):
+    short, long = prose("short", 12, "bb"), prose("long", 15, "bb")
+    items = [(n, f"{(short, long)[n % 2]} own{n} {prose(n, 8)}") for n in range(2 * MAX_RARE + 4)]
+    texts = [short, long, f"{short} own2", replaced(long, [3, 9]), replaced(long, [3, 9, 11])]
+    rows = [*enumerate([*texts, items[4][1], replaced(items[5][1], [1, 14])]), (None, long)]
+
+    found = benchmark_overlaps(documents(spark, rows), benchmark(spark, items))
+    assert bag(found) == Counter(plain.overlaps(rows, items))
+
+
+def test_a_stock_phrase_does_not_pair_every_item_with_every_document(spark):
+    def texts(tag):
+        ends = (" ".join(f"{tag}{n}x{at}" for at in range(7)) for n in range(10_000))
+        return list(enumerate(f"which of the following is true {end}" for end in ends))
+
+    items = texts("item")
+    docs = documents(spark, [*texts("doc"), (-1, items[7][1])])
+    assert bag(benchmark_overlaps(docs, benchmark(spark, items))) == {(-1, 7, 0, 12, 0): 1}
+
+
 def test_odd_rows_on_both_sides(spark):
     ending = " ".join(ODD_ROWS[-1][1].split()[-13:])
     items = [(1, None), (2, ""), (3, prose("tiny", 7)), (4, prose("short", 9, "bb")), (5, ending)]
