@@ -9,12 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from payrisk.functions.expressions import minute_of, rows_of, text, time_of
-from payrisk.functions.frames import aggregate
+from payrisk.functions.expressions import hours_after, minute_of, rows_of, text, time_of
+from payrisk.functions.frames import aggregate, hot_join, union
 from payrisk.functions.trailing import Trailing, trailing_totals
 from payrisk.operators.pairs import PAIR_KEY
 from payrisk.operators.timeline import both_legs
 from payrisk.settings import DEFAULTS, Settings
+from payrisk.sources.scratch import materialize
 
 # The end of a pair that each detector watches.
 FAN_ENDS = {"fan_out": "from_account_key", "fan_in": "to_account_key"}
@@ -70,6 +71,56 @@ def fan_summary(bursts: DataFrame) -> DataFrame:
     )
 
 
+def fan_counterparties(
+    pairs: DataFrame, accounts: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The stored ``pairs`` that some fan event counted, with the owner of each counterparty.
+
+    ``n_same_owner`` is the number of other counterparties of that account and detector with the
+    same ``entity_id``. It is 0 where the owner is not known.
+    """
+    ends = rows_of(
+        {"detector": text(name), "account_key": own, "counterparty": other}
+        for (name, own), other in zip(FAN_ENDS.items(), reversed(FAN_ENDS.values()))
+    )
+    counted = _counted_minutes(materialize(first_contacts(pairs), "contacts"), settings)
+    legs = pairs.selectExpr(ends, "first_ts", "n_txns", "usd_paid")
+    covered = hot_join(legs, counted, [*FAN_KEY, "first_ts"])
+    owners = accounts.selectExpr("account_key as counterparty", "entity_id")
+    owned = materialize(hot_join(covered, owners, ["counterparty"], "left"), "counterparties")
+    by_owner = [*FAN_KEY, "entity_id"]
+    shared = aggregate(owned, by_owner, "count(*) - 1 as n_others").where("n_others > 0")
+    return hot_join(owned, shared, by_owner, "left").selectExpr(
+        "detector",
+        "account_key",
+        "counterparty",
+        "first_ts",
+        "first_detect_ts",
+        "n_txns",
+        "usd_paid",
+        "entity_id",
+        "coalesce(n_others, 0) as n_same_owner",
+    )
+
+
+def _counted_minutes(contacts: DataFrame, settings: Settings) -> DataFrame:
+    """The minutes of first contacts that a burst follows within the window, and the first such.
+
+    Time is cut into blocks as long as the window, each of which also sees the bursts of the next.
+    """
+    hours = settings.graph_window_hours
+    block = f"{minute_of('detect_ts')} div {60 * hours}"
+    starts = contacts.selectExpr(*FAN_KEY, "detect_ts as first_ts", f"{block} as block")
+    bursts = bursts_among(contacts, settings).selectExpr(
+        *FAN_KEY, "detect_ts", f"explode(array({block} - 1, {block})) as block"
+    )
+    later = f"partition by {', '.join(FAN_KEY)}, block order by coalesce(first_ts, detect_ts) desc"
+    looked = union([starts, bursts]).selectExpr(
+        *FAN_KEY, "first_ts", f"min(detect_ts) over ({later}) as first_detect_ts"
+    )
+    return looked.where(f"first_detect_ts <= {hours_after('first_ts', hours)}")
+
+
 def gather_scatter(bursts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Accounts whose fan-in events are followed by a fan-out event within the window.
 

@@ -1,4 +1,8 @@
-"""Scatter-gather: several intermediaries carry money from one source to one sink."""
+"""Two accounts that are linked through several others.
+
+In scatter-gather, intermediaries carry money from one source to one sink. A bipartite block is the
+same shape with the second hop turned around: two senders pay the same receivers.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import hours_after
 from payrisk.functions.frames import aggregate, first_per_group, grid_join, hot_join, union
-from payrisk.operators.pairs import PairGraph
+from payrisk.operators.pairs import MAX_LIGHT_DEGREE, PairGraph
 from payrisk.settings import DEFAULTS, Settings
-from payrisk.sources.scratch import materialize
+from payrisk.sources.scratch import materialize, materialize_measured
 
 ROUTE_KEY = ("source_key", "sink_key")
 _PATH_KEY = (*ROUTE_KEY, "intermediary_key")
@@ -41,6 +45,48 @@ def scatter_gather(graph: PairGraph, settings: Settings = DEFAULTS) -> DataFrame
     return _of_wide_routes(paths, k).select(*_PATH_KEY, "n_intermediaries", "start_ts")
 
 
+def bipartite_blocks(
+    pairs: DataFrame, settings: Settings = DEFAULTS, light_degree: int = MAX_LIGHT_DEGREE
+) -> DataFrame:
+    """One row per shared receiver of two senders that share ``bipartite_k`` or more.
+
+    A receiver is shared if the later of the two stored ``pairs`` to it begins at most one window
+    after the earlier ends. Different receivers need not be paid close in time. The senders of a
+    receiver that has more than ``light_degree`` are only paired where that can complete a block.
+    """
+    k = settings.bipartite_k
+    ended = hours_after("least(scatter_last, gather_last)", settings.graph_window_hours)
+    timely, ordered = f"greatest(scatter_first, gather_first) <= {ended}", "source_key < sink_key"
+
+    senders = aggregate(pairs, ["from_account_key"], "count(*) as n").where(f"n >= {k}")
+    wide = materialize(hot_join(pairs, senders, ["from_account_key"], "left_semi"), "wide-pairs")
+    receivers, measured = materialize_measured(
+        aggregate(wide, ["to_account_key"], "count(*) as traffic").where("traffic > 1"),
+        "shared-receivers",
+        n_heavy=f"count_if(traffic > {light_degree})",
+    )
+    shared = materialize(hot_join(wide, receivers, ["to_account_key"]), "shared-pairs")
+    turned = shared.withColumns(
+        {"from_account_key": shared.to_account_key, "to_account_key": shared.from_account_key}
+    )
+    sides = (
+        _scatters(shared, "traffic", "usd_paid as usd_a"),
+        _gathers(turned, "traffic", "usd_paid as usd_b"),
+    )
+    hops = _possible_hops(*sides, k, timely, ordered, light_degree, measured["n_heavy"])
+    paths = hops.where(timely).selectExpr(
+        *_PATH_KEY, "least(scatter_first, gather_first) as start_ts", "usd_a + usd_b as usd_paid"
+    )
+    return _of_wide_routes(paths, k).selectExpr(
+        "source_key as sender_a",
+        "sink_key as sender_b",
+        "intermediary_key as receiver_key",
+        "n_intermediaries as n_receivers",
+        "start_ts",
+        "usd_paid",
+    )
+
+
 def _of_wide_routes(paths: DataFrame, k: int) -> DataFrame:
     paths = materialize(paths, "route-paths")
     widths = aggregate(paths, ROUTE_KEY, "count(*) as n_intermediaries")
@@ -69,28 +115,41 @@ def _gathers(pairs: DataFrame, *extra: str) -> DataFrame:
 
 
 def _hops_around_hubs(graph: PairGraph, k: int, timely: str) -> DataFrame:
-    """The two hops of every path of a possible route, without pairing a hub's counterparties.
-
-    A light account has few senders or few receivers, so the paths through all of them are a bounded
-    multiple of the pairs. Routes with a light intermediary are discovered that way, and their heavy
-    ones are then looked up route by route. Only routes of ``k`` heavy accounts need another search.
-    """
     scatters = _scatters(
         graph.pairs.where(f"from_out >= {k} and to_out > 0"), "least(to_in, to_out) as traffic"
     )
     gathers = _gathers(
         graph.pairs.where(f"to_in >= {k} and from_in > 0"), "least(from_in, from_out) as traffic"
     )
-    light = f"traffic <= {graph.light_degree}"
-    candidates = _discovered(scatters, gathers, k, timely, hot_join, through=light)
-    if graph.n_heavy >= k:
+    ends = "source_key <> sink_key"
+    return _possible_hops(scatters, gathers, k, timely, ends, graph.light_degree, graph.n_heavy)
+
+
+def _possible_hops(
+    scatters: DataFrame,
+    gathers: DataFrame,
+    k: int,
+    timely: str,
+    ends: str,
+    light_degree: int,
+    n_heavy: float,
+) -> DataFrame:
+    """Both hops of every path of a possible route between ``ends``, without pairing all of a hub's.
+
+    A light account has few hops on one side, so the paths through all of them are a bounded
+    multiple of the pairs. Routes with a light intermediary are discovered that way, and their heavy
+    ones are then looked up route by route. Only routes of ``k`` heavy accounts need another search.
+    """
+    light = f"traffic <= {light_degree}"
+    candidates = _discovered(scatters, gathers, k, timely, hot_join, through=light).where(ends)
+    if n_heavy >= k:
         candidates = materialize(candidates, "light-paths")
         heavy = [
             _in_groups(hops.where(f"not {light}"), end)
             for hops, end in zip((scatters, gathers), ROUTE_KEY)
         ]
         found = [candidates, _heavy_paths_of(candidates, *heavy), _heavy_routes(*heavy, k, timely)]
-        candidates = union(found).distinct()
+        candidates = union(found).where(ends).distinct()
     return _with_hops(candidates, scatters, gathers)
 
 

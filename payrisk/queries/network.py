@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators import cycles, fans, pairs, routes, scoring, tuning
-from payrisk.operators.graph import communities, components, cores, loops, neighbourhoods, tracing
+from payrisk.operators.graph import (
+    communities,
+    components,
+    cores,
+    layering,
+    loops,
+    neighbourhoods,
+    tracing,
+)
 from payrisk.queries.reading import open_run, output_folder
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
@@ -37,6 +45,14 @@ def gather_scatter(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return fans.gather_scatter(bursts, settings)
 
 
+def fan_counterparties(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The new counterparties behind every fan, and which of them share an owner."""
+    stored = materialize(account_pairs(spark, data_dir, settings), "pairs")
+    return fans.fan_counterparties(stored, open_run(spark, data_dir).stage_accounts, settings)
+
+
 def distinct_fan_peaks(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -82,6 +98,20 @@ def scatter_gather(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return routes.scatter_gather(pairs.pair_graph(stored), settings)
 
 
+def bipartite_blocks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Two senders that pay the same three or more receivers at about the same time."""
+    stored = materialize(account_pairs(spark, data_dir, settings), "pairs")
+    return routes.bipartite_blocks(stored, settings)
+
+
+def layering_chains(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Single payments that are handed on nearly whole from account to account."""
+    run = open_run(spark, data_dir, settings, keep=["payment_edges"])
+    return layering.layering_chains(run.payment_edges, settings)
+
+
 def circular_flow_groups(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -23,6 +23,7 @@ _COUNT_LIMITS = {
     "graph_window_hours": _MAX_HOURS,
     "fan_k": math.inf,
     "scatter_gather_k": 1_000,
+    "bipartite_k": 1_000,
     "alert_cutoff": math.inf,
     "ranked_list_size": 10_000,
     "evidence_items": 1_000,
@@ -68,6 +69,8 @@ class Settings:
     graph_window_hours: int = _setting("network", 72)
     fan_k: int = _setting("network", 5)
     scatter_gather_k: int = _setting("network", 3)
+    # How many receivers two senders must share to be a bipartite block, which is not scored.
+    bipartite_k: int = _setting("reporting", 3)
 
     # The score, and how much of the result analysts are shown.
     weights: Mapping[str, int] = _setting("scoring", DEFAULT_WEIGHTS)
@@ -117,6 +120,8 @@ class Settings:
                 raise ValueError(f"{name} must be above 0 and at most 1")
         if not isinstance(self.exclude_self_transfers, bool):
             raise ValueError("exclude_self_transfers must be true or false")
+        if self.bipartite_k < 2:
+            raise ValueError("bipartite_k must be 2 or more")
         if self.round_amount_unit <= 0:
             raise ValueError("round_amount_unit must be above 0")
         if self.sample_rows is not None and self.sample_rows < 1:

@@ -9,7 +9,7 @@ from itertools import product
 
 import pytest
 
-from payrisk.functions.frames import union
+from payrisk.functions.frames import small_table, union
 from payrisk.operators import cycles, fans, routes
 from payrisk.operators.pairs import PAIR_KEY, PairGraph, account_pairs, pair_graph, with_degrees
 from payrisk.settings import DEFAULTS, Settings
@@ -128,3 +128,53 @@ def test_five_hubs_hide_no_route_and_pair_no_counterparties(spark):
     assert values(found, *routes.ROUTE_KEY, "intermediary_key") == [
         ("S7", "T9", hub) for hub in ("H1", "H3", "H4")
     ]
+
+
+@pytest.mark.parametrize(("k", "light_degree"), [(3, 1000), (3, 6), (2, 0)])
+def test_bipartite_blocks_equal_brute_force(spark, k, light_degree):
+    rng = random.Random(light_degree)
+    names = [f"N{n}" for n in range(24)] + ["hub1", "hub2", "hub3"] * 5
+    lines = [
+        payment(rng.choice(names), rng.choice(names), when=at(24 * rng.randrange(12)))
+        for _ in range(330)
+    ]
+    pairs = pairs_of(spark, lines)
+    spans = values(pairs, *PAIR_KEY, "first_ts", "last_ts")
+    shared = [
+        (a, b, to_a)
+        for (a, to_a, first_a, last_a), (b, to_b, first_b, last_b) in product(spans, spans)
+        if a < b and to_a == to_b and max(first_a, first_b) - min(last_a, last_b) <= timedelta(3)
+    ]
+    widths = Counter(row[:2] for row in shared)
+    blocks = [(*row, widths[row[:2]]) for row in shared if widths[row[:2]] >= k]
+
+    found = routes.bipartite_blocks(pairs, Settings(bipartite_k=k), light_degree)
+    assert blocks and values(found, *found.columns[:4]) == sorted(blocks)
+
+
+def test_senders_that_share_only_two_hubs_are_not_paired(spark):
+    pairs = [spokes(spark, 60_000, "S#", receiver) for receiver in ("H1", "H2", "own#")]
+    pairs += [spokes(spark, 1, "S7", "own9")]
+    found = routes.bipartite_blocks(materialize(union(pairs), "pairs"))
+    assert values(found, *found.columns) == [
+        ("S7", "S9", receiver, 3, at(0), 2) for receiver in ("H1", "H2", "own9")
+    ]
+
+
+def test_a_fan_names_the_counterparties_that_it_counted_and_their_owners(spark):
+    starts = {"old": at(0), "A": at(0, 1), "B": at(70), "C": at(71), "D": at(72, 1)}
+    starts |= {"E": at(72, 1), "F": at(100), "late": at(200)}
+    pairs = pairs_of(spark, [payment("fan", name, when=when) for name, when in starts.items()])
+    owners = {"old": "one", "A": "one", "B": "one", "C": "two", "D": None}
+    listed = [{"account_key": f"1_{name}", "entity_id": owner} for name, owner in owners.items()]
+
+    accounts = small_table(spark, listed, "account_key string, entity_id string")
+    found = fans.fan_counterparties(pairs, accounts)
+    assert values(found, "counterparty", "first_detect_ts", "entity_id", "n_same_owner") == [
+        ("1_A", at(72, 1), "one", 1),
+        ("1_B", at(72, 1), "one", 1),
+        ("1_C", at(72, 1), "two", 0),
+        ("1_D", at(72, 1), None, 0),
+        ("1_E", at(72, 1), None, 0),
+        ("1_F", at(100), None, 0),
+    ]
