@@ -14,6 +14,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Replace only the partitions that ``rows`` fall in, and return the whole stored table."""
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def write_ranked_csv(ranked: DataFrame, path: str) -> None:
     """Write the short list of riskiest accounts as a folder with one CSV file, in rank order."""
     ranked.repartition(1).sortWithinPartitions("risk_rank").write.csv(
