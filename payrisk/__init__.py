@@ -1,8 +1,10 @@
 """Find signs of money laundering in large tables of bank payments, with PySpark."""
 
+from payrisk.plans.backfill import backfill_scores
 from payrisk.plans.build import Build, StoredTables
 from payrisk.plans.holdout import Holdout
 from payrisk.plans.monitoring import run_monitoring
+from payrisk.plans.release import live_release, release_build
 from payrisk.plans.run import Run
 from payrisk.session import open_session
 from payrisk.settings import Settings
@@ -16,6 +18,9 @@ __all__ = [
     "Run",
     "Settings",
     "StoredTables",
+    "backfill_scores",
+    "live_release",
     "open_session",
+    "release_build",
     "run_monitoring",
 ]

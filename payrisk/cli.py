@@ -1,4 +1,4 @@
-"""The command line: build, test, holdout, cases, watch and job."""
+"""The command line: build, test, release, report, history, holdout, cases, watch and job."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 from typing import Any
 
@@ -16,9 +17,13 @@ from payrisk.functions.frames import small_table
 from payrisk.operators import evidence
 from payrisk.operators import rules as payment_rules
 from payrisk.operators.case_files import render_case_files
+from payrisk.operators.history import alert_history
+from payrisk.plans.backfill import backfill_scores
 from payrisk.plans.build import STAGES, TABLES, Build, StoredTables
 from payrisk.plans.holdout import Holdout
 from payrisk.plans.monitoring import ALL_SUITES, SUITES, run_data_tests, run_monitoring
+from payrisk.plans.release import ReleaseRefusedError, live_release, release_build
+from payrisk.plans.report import write_metrics_report
 from payrisk.plans.run import Run
 from payrisk.queries import alerts, builds, evaluation, learning, network, rules, staging
 from payrisk.session import open_session
@@ -90,6 +95,35 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0 if all(verdict.passed for verdict in verdicts.values()) else 1
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Build and test a candidate, and publish it; fails if a test or an anchor forbids that."""
+    status = 0
+    try:
+        release_build(_inputs(spark, args), args.output, args.settings, waived=args.waive)
+    except ReleaseRefusedError as refusal:
+        print(refusal)
+        status = 1
+    live = live_release(spark, args.output)
+    print(f"live: run {live.run_no} in {live.tables.output_dir}" if live else "live: nothing yet")
+    return status
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Write the evaluation report of a build as Markdown, storing first what the build lacks."""
+    path = f"{args.output}/reports/metrics.md"
+    write_metrics_report(Build(_inputs(spark, args), args.output, args.settings), path)
+    print(path)
+    return 0
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Store every account's score and rank as they stood at the end of each day."""
+    path = f"{args.output}/score_history"
+    scores = backfill_scores(_inputs(spark, args), path, args.days, args.settings)
+    alert_history(scores, args.settings).orderBy("risk_rank", "as_of_date").show()
+    return 0
+
+
 def _holdout(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a train and a test period separately and write a JSON report on each."""
     holdout = Holdout(Run(_inputs(spark, args), args.settings))
@@ -210,6 +244,14 @@ def _parser() -> argparse.ArgumentParser:
     test = command(_test, raw, tuned)
     test.add_argument("--suites", nargs="+", choices=ALL_SUITES, default=SUITES)
 
+    release = command(_release, raw, tuned)
+    release.add_argument("--waive", nargs="+", default=[], metavar="SUITE:TEST")
+
+    command(_report, raw, tuned)
+
+    history = command(_history, raw, tuned)
+    history.add_argument("--days", nargs="+", type=date.fromisoformat, help="by default all")
+
     command(_holdout, raw, tuned)
 
     cases = command(_cases, tuned)

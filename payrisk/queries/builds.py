@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
-from payrisk.operators import checks
+from payrisk.functions.frames import small_table
+from payrisk.operators import checks, evidence, history
 from payrisk.operators.scoring import TOTALS
 from payrisk.plans import data_tests
+from payrisk.plans.backfill import backfill_scores
+from payrisk.plans.build import StoredTables
+from payrisk.plans.release import Decision, ReleaseRefusedError, live_release, release_build
 from payrisk.queries.reading import open_build, output_folder
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import FLAG_COLUMNS
+from payrisk.sources.inputs import RawTables
 
 # Tighter network typologies over all payments, with the two weakest rules given no weight.
 RETUNED = DEFAULTS.changed(
@@ -26,6 +35,10 @@ REWEIGHTED = DEFAULTS.changed(weights={"round_amount": 0, "cross_currency": 0, "
 
 _UP_TO_RANKING = ("rules", "network", "account_risk")
 _RANKING = ("account_key", "risk_rank", "risk_score", "n_flag_types")
+_RELEASE_LOG = (
+    "run_no int, n_alerts bigint, n_failed bigint, n_blocking bigint, n_anchors_failed bigint,"
+    " released boolean, live_run int, live_alerts bigint"
+)
 
 
 def resumed_build(
@@ -93,3 +106,59 @@ def stale_output_check(
     """The accounts whose stored scores and evidence no longer agree with today's ``settings``."""
     build = open_build(spark, data_dir, built_with, output_dir).make(["alert_evidence"])
     return checks.stale_outputs(build.account_risk, build.alert_evidence, settings)
+
+
+def score_history(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    days: Collection[date] | None = None,
+) -> DataFrame:
+    """The alerts as they stood at the end of each day, and when each was first raised.
+
+    Backfills ``days``, by default all, and reads the result from the whole stored history.
+    """
+    path = f"{output_folder(spark, output_dir)}/score_history"
+    scores = backfill_scores(RawTables(spark, data_dir), path, days, settings)
+    return history.alert_history(scores, settings)
+
+
+def gated_release(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Three runs through the release gate, and which release is live after each.
+
+    The first waives nothing. The second accepts the delivery: it waives what failed and pins the
+    first run's true positives. The third tries to take the weight off the two weakest rules.
+    """
+    inputs, folder, runs = RawTables(spark, data_dir), output_folder(spark, output_dir), []
+
+    def attempt(tuned: Settings, **gate: Any) -> Decision:
+        try:
+            decision = release_build(inputs, folder, tuned, **gate)
+        except ReleaseRefusedError as refusal:
+            decision = refusal.decision
+        live = live_release(spark, folder)
+        runs.append(
+            {
+                "run_no": decision.run_no,
+                "n_alerts": decision.n_alerts,
+                "n_failed": len(decision.failed),
+                "n_blocking": len(decision.blocking),
+                "n_anchors_failed": len(decision.anchors_failed),
+                "released": decision.released,
+                "live_run": live and live.run_no,
+                "live_alerts": live and evidence.count_alerts(live.tables.alert_evidence),
+            }
+        )
+        return decision
+
+    first = attempt(settings)
+    measured = StoredTables(spark, first.folder).baseline_comparison.where(
+        f"ranker = 'model' and alert_budget in (100, {first.n_alerts})"
+    )
+    anchors = {row.alert_budget: int(row.tp) for row in measured.collect()}
+    for tuned in (settings, settings.changed(weights={"round_amount": 0, "cross_currency": 0})):
+        attempt(tuned, anchors=anchors, waived=first.failed)
+    return small_table(spark, runs, _RELEASE_LOG)

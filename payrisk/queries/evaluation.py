@@ -9,6 +9,7 @@ from payrisk.operators import checks, evaluation, reports, scoring
 from payrisk.operators.attempts import UNCLASSIFIED
 from payrisk.plans import holdout
 from payrisk.plans.holdout import Holdout
+from payrisk.plans.report import write_metrics_report
 from payrisk.queries.reading import FLAG_INPUTS, open_run, output_folder
 from payrisk.settings import DEFAULTS, Settings
 
@@ -75,6 +76,14 @@ def headline_metrics(
     return reports.headline_metrics(*run.together("scores", "typology_participants"), settings)
 
 
+def metrics_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """The rows of the evaluation report, which is written to ``reports/metrics.md``."""
+    run = open_run(spark, data_dir, settings, [*FLAG_INPUTS, "scores", "typology_participants"])
+    return write_metrics_report(run, f"{output_folder(spark, output_dir)}/reports/metrics.md")
+
+
 def activity_bias(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far alerts and top ranks simply follow how busy an account is."""
     run = open_run(spark, data_dir, settings, keep=["scores"])
