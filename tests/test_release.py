@@ -98,4 +98,5 @@ def test_a_report_without_alerts_replaces_the_last_and_shows_nulls(spark, tmp_pa
     assert_same_rows(rows.drop_columns("report_line"), stated("report_rows", data))
     page, lines = report.read_text(encoding="utf-8"), rows["report_line"].to_pylist()
     assert [written for written in page.splitlines() if written in lines] == lines
-    assert "| STACK | 1 | 0 | 0.0000 | 2 | 0 | 0.0000 | n/a | n/a |" in page and "earlier" not in page
+    assert "| STACK | 1 | 0 | 0.0000 | 2 | 0 | 0.0000 | n/a | n/a |" in page
+    assert "earlier" not in page
