@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from payrisk.llm.arrays import GOLDEN, eight_bytes, first_bytes, mix, ranges, run_offsets
+from payrisk.llm.arrays import GOLDEN, eight_bytes, first_bytes, mix, ranges, run_offsets, sliding
 from payrisk.llm.texts import chunks, text_bytes
 
 _CHUNK_BYTES = 1 << 16
@@ -45,7 +45,7 @@ def _runs(texts: pa.Array, first_row: int, window: int) -> AnchoredRuns:
     ranks = first_bytes(eights, ranked_bytes) * GOLDEN & _HIGH_HALF
     ranks |= np.arange(len(ranks), dtype=np.uint64)
     place = np.arange(len(data), dtype=np.int32)
-    lowest = _sliding_minimum(ranks, n_ranked)[: len(data)].astype(np.int32)
+    lowest = sliding(ranks, n_ranked, np.minimum)[: len(data)].astype(np.int32)
     chosen = lowest - (lowest - place) // n_places * n_places
 
     too_near_the_end = np.minimum(np.diff(offsets), window - 1)
@@ -60,12 +60,3 @@ def _runs(texts: pa.Array, first_row: int, window: int) -> AnchoredRuns:
     row = np.searchsorted(offsets, start, side="right") - 1
     numbers = (row + first_row, start - offsets[row], count)
     return AnchoredRuns(*(column.astype(np.int32) for column in numbers), anchor)
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values

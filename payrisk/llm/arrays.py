@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -42,6 +44,16 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edge)
 
 
+def sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
+    """Combine every ``width`` values in a row, from halves that may overlap."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = combine(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each sequence as a float; 0 for an empty one."""
     filled = np.diff(offsets) > 0

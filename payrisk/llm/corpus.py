@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from payrisk.functions.frames import aggregate
 from payrisk.llm.texts import CHUNK_BYTES, ROW_BYTES, chunks
@@ -18,7 +21,10 @@ BLOCK_BYTES = 8 << 20
 KEY_SCHEMA = "key struct<doc_id: long, text_hash: long>"
 KEY_TYPE = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())])
 
+LAST_ID = 2**63 - 1
+
 _MODEST_TASKS = 2000
+_ROWS_AT_ONCE = 512
 
 
 def document_key() -> Column:
@@ -28,6 +34,11 @@ def document_key() -> Column:
     ).alias("key")
 
 
+def precedence(doc_id: str = "doc_id") -> Column:
+    """The id as an order without nulls, in which a row that has none comes last."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_ID))
+
+
 def whole_text() -> Column:
     """The text, with a null taken as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
@@ -60,6 +71,26 @@ def text_function(
     return by_chunk
 
 
+def map_rows(
+    rows: DataFrame, convert: Callable[[Iterable[tuple]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Stream each partition's rows through ``convert`` as tuples, in order and a few at a time."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                columns = batch.slice(start, _ROWS_AT_ONCE).columns
+                yield from zip(*(column.to_pylist() for column in columns))
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        converted = convert(tuples(batches))
+        while some := list(islice(converted, _ROWS_AT_ONCE)):
+            yield pa.record_batch(list(map(pa.array, zip(*some), fields.types)), schema=fields)
+
+    return rows.mapInArrow(each, schema)
+
+
 class Blocks:
     """Rows with a ``key`` and a ``text``, dealt into ``count`` blocks that fit in memory.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm.decontamination import flag_contamination
+from payrisk.llm.duplicate_spans import find_duplicate_spans
 from payrisk.llm.language import fit_languages, identify_language
 from payrisk.llm.licenses import scan_licenses
 from payrisk.llm.likelihood import score_documents
@@ -14,10 +15,13 @@ from payrisk.llm.near_duplicates import near_duplicate_groups
 from payrisk.llm.packing import pack_documents, tokenizer_file
 from payrisk.llm.quality import document_statistics, fit_quality, score_quality
 from payrisk.llm.repeats import find_repeats
+from payrisk.llm.search import rank_documents
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
+_REMOVED = "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) as n_removed"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -71,12 +75,24 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_repeats(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "n_bytes",
-        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) as n_removed",
+        _REMOVED,
         "bigint(size(spans)) as n_spans",
         "sha2(kept, 256) as kept_sha256",
     )
 
 
+def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 50 words of an earlier one, and a digest of the rest."""
+    found = find_duplicate_spans(read_table(spark, data_dir, "documents"))
+    return found.selectExpr("doc_id", "n_words", _REMOVED, "sha2(kept, 256) as kept_sha256")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark)
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
