@@ -2,96 +2,72 @@
 
 from __future__ import annotations
 
-import hashlib
-import re
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions.frames import aggregate, hot_join, small_table
 from payrisk.llm.corpus import document_key, text_function, valid_text
+from payrisk.llm.license_digests import LONG_LICENSES
+from payrisk.llm.license_forms import part_digests
 from payrisk.llm.license_texts import wordings
 from payrisk.sources.scratch import materialize_measured
 
-# Spellings and terms that mean the same in a licence, each with the form that stands for both.
-EQUIVALENTS = {
-    b"acknowledgement": b"acknowledgment",
-    b"analyse": b"analyze",
-    b"authoris": b"authoriz",
-    b"behaviour": b"behavior",
-    b"catalogue": b"catalog",
-    b"centre": b"center",
-    b"favour": b"favor",
-    b"fulfilment": b"fulfillment",
-    b"https": b"http",
-    b"judgement": b"judgment",
-    b"labour": b"labor",
-    b"licenc": b"licens",
-    b"offence": b"offense",
-    b"organis": b"organiz",
-    b"owner": b"holder",
-    b"programme": b"program",
-    b"recognis": b"recogniz",
-    b"utilis": b"utiliz",
-    b"whilst": b"while",
-    b"&": b"and",
-}
-
-# What is left out at the start of a line, after any comment marks: a claim of copyright, with the
-# reservation that may follow it on the next line, or the number or letter of a list item.
-_CLAIM = (
-    r"(?:copyright[ \t]*(?:\(c\)|©|[\[<{\d])|©|\(c\)[ \t]*\d).*(?:\n[^\w\n]*all rights reserved)?"
-)
-_LIST_ITEM = r"\(?(?:\d{1,2}|[a-z])[.)][ \t]"
-_OPENING = re.compile(rf"\n[ \t/*#;%!<>-]*+(?:{_CLAIM}|{_LIST_ITEM})".encode())
-
-_ASCII_MARKS = bytes(b for b in range(128) if not chr(b).isalnum() and chr(b) != "\n")
-_OTHER_MARKS = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
-
 # 2^19 digests with their identifiers take about 100 MB in a hash table.
 _MAX_BROADCAST_DIGESTS = 1 << 19
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue, as ``license_id`` and ``text``; union it with your own for more."""
+    """The built-in catalogue: a ``license_id`` with its ``text`` or, if long, a ``known_digest``.
+
+    Union it by name with your own for more, in which ``known_digest`` may be missing.
+    """
     rows = [{"license_id": identifier, "text": text} for identifier, text in wordings()]
-    return small_table(spark, rows, "license_id string, text string")
+    for identifier, digests in LONG_LICENSES.items():
+        rows += [{"license_id": identifier, "known_digest": digest} for digest in digests]
+    return small_table(spark, rows, "license_id string, text string, known_digest string")
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Look up each document in a ``catalogue`` of licence texts, by default the built-in one.
 
     Texts are compared by the SHA-256 ``digest`` of their canonical form, which is blind to case,
-    white space, punctuation, list numbers, copyright lines and ``EQUIVALENTS``, but to no other
-    change. ``license_id`` is the licence that the entire document is. ``licenses`` also holds,
-    sorted, those that one entire paragraph or line of it is, and ``has_license`` says if any is.
+    layout, punctuation, list marks, claims of copyright and equivalent spellings, but to no other
+    change. ``license_id`` is the licence that the entire document is. Only if it is none, the
+    sorted ``licenses`` are those that one entire paragraph or line is. ``has_license`` says if any
+    is.
 
     A text of which nothing is left, also a null or empty one, has a null digest and no licence, and
     such entries of the catalogue are ignored. If entries tie on a digest, all are listed and the
-    smallest is the ``license_id``. Each row, repeated or without an id, gives one row.
+    smallest is the ``license_id``. Each row, repeated or without an id, gives one row, so an empty
+    table gives none. Other columns are ignored whatever their names.
     """
     known = _known_digests(known_licenses(docs.sparkSession) if catalogue is None else catalogue)
     # Identical rows are counted and repeated split by split, so that no task gets them all.
     rows = docs.select(document_key(), F.spark_partition_id().alias("split"), "text")
     parts = rows.select("key", "split", F.posexplode(_digests()).alias("part", "digest"))
+    listed = "sort_array(array_distinct(flatten(collect_set({}))))".format
     found = aggregate(
         hot_join(parts, known, ["digest"], "left").where("part = 0 or identifiers is not null"),
         ["key", "split"],
         "count_if(part = 0) as n_rows",
         "max(if(part = 0, digest, null)) as digest",
-        "max(if(part = 0, identifiers[0], null)) as license_id",
-        "sort_array(array_distinct(flatten(collect_set(identifiers)))) as licenses",
+        f"{listed('if(part < 2, identifiers, null)')} as entire",
+        f"{listed('identifiers')} as stated",
     )
     return found.selectExpr("*", "explode(sequence(1, n_rows))").selectExpr(
-        "key.doc_id", "digest", "license_id", "licenses", "size(licenses) > 0 as has_license"
+        "key.doc_id",
+        "digest",
+        "get(entire, 0) as license_id",
+        "if(size(entire) > 0, entire, stated) as licenses",
+        "size(stated) > 0 as has_license",
     )
 
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
     """Each known ``digest`` with its ``identifiers``; broadcast only if measured to be few."""
-    named = catalogue.select(F.col("license_id").cast("string"), _digests()[0].alias("digest"))
+    given = F.col("known_digest") if "known_digest" in catalogue.columns else F.lit(None)
+    digests = F.array_append(F.slice(_digests(), 1, 2), given.cast("string"))
+    named = catalogue.select(F.col("license_id").cast("string"), F.explode(digests).alias("digest"))
     known, measured = materialize_measured(
         aggregate(named.dropna(), ["digest"], "sort_array(collect_set(license_id)) as identifiers"),
         "license-digests",
@@ -101,26 +77,4 @@ def _known_digests(catalogue: DataFrame) -> DataFrame:
 
 
 def _digests() -> Column:
-    """The digests of the entire text, and then of its paragraphs and lines."""
-
-    def of_parts(lines: bytes) -> list[str | None]:
-        paragraphs = [part.replace(b"\n", b"") for part in lines.split(b"\n\n")]
-        parts = dict.fromkeys([b"".join(paragraphs), *paragraphs, *lines.split()])
-        return [hashlib.sha256(part).hexdigest() for part in parts if part] or [None]
-
-    def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(map(of_parts, _canonical_lines(texts)), pa.list_(pa.string()))
-
-    return text_function(of_texts, "array<string>")(valid_text())
-
-
-def _canonical_lines(texts: pa.Array) -> list[bytes]:
-    """The canonical forms with their line feeds still in place."""
-    reduced = []
-    for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist():
-        text = _OPENING.sub(b"\n", b"\n" + text)
-        for spelling, standard in EQUIVALENTS.items():
-            text = text.replace(spelling, standard)
-        reduced.append(text.translate(None, _ASCII_MARKS))
-    bare = pc.replace_substring_regex(pa.array(reduced, pa.string()), _OTHER_MARKS, "")
-    return bare.cast(pa.binary()).to_pylist()
+    return text_function(part_digests, "array<string>")(valid_text())

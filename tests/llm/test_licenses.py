@@ -4,13 +4,45 @@ from __future__ import annotations
 
 import hashlib
 import textwrap
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import Path
+
+import pyarrow as pa
+import pytest
 
 from payrisk.llm import queries
+from payrisk.llm.license_digests import LONG_LICENSES
+from payrisk.llm.license_forms import entire_digests, part_digests
 from payrisk.llm.license_texts import TEXTS, wordings
 from payrisk.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sample, with_clashes
 
+# The licence files that Debian and its relatives install, with their SPDX identifiers.
+SYSTEM_FOLDER = Path("/usr/share/common-licenses")
+SYSTEM_FILES = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
+
+@pytest.fixture(scope="module")
+def long_texts():
+    if not all((SYSTEM_FOLDER / name).exists() for name in SYSTEM_FILES):
+        pytest.skip("this system has no copies of the common licences")
+    return {spdx: (SYSTEM_FOLDER / name).read_text() for name, spdx in SYSTEM_FILES.items()}
+
 
 def scanned(spark, texts, catalogue=None):
     found = scan_licenses(documents(spark, enumerate(texts)), catalogue)
@@ -39,6 +71,55 @@ def test_layout_spelling_and_holders_do_not_matter_but_words_do(spark):
     assert scanned(spark, cases) == [(found, [found] if found else []) for found in cases.values()]
 
 
+def test_entire_long_licences_are_named_however_they_are_wrapped(spark, long_texts):
+    def layouts(text):
+        paragraphs = "\n\n".join(textwrap.fill(part, 47) for part in text.split("\n\n"))
+        yield from (text, text.upper(), " ".join(text.split()), textwrap.fill(text, 61), paragraphs)
+        yield textwrap.indent(paragraphs, "# ").replace("\n", "\r\n")
+        yield textwrap.fill(text.partition("END OF TERMS AND CONDITIONS")[0], 100)
+
+    cases = [(spdx, layout) for spdx, text in long_texts.items() for layout in layouts(text)]
+    identifiers, texts = zip(*cases)
+    assert scanned(spark, texts) == [(identifier, [identifier]) for identifier in identifiers]
+    assert all(set(entire_digests(long_texts[x])) & set(LONG_LICENSES[x]) for x in LONG_LICENSES)
+
+
+def test_holders_and_addresses_in_long_licences_do_not_matter_but_terms_do(spark, long_texts):
+    apache, lesser = long_texts["Apache-2.0"], long_texts["LGPL-3.0-only"]
+    signed = apache.replace("[yyyy] [name of copyright owner]", "2031 The Example Authors")
+    texts = [textwrap.fill(signed, 55), lesser.replace("<https://fsf.org/>", "1 Main St,\n Boston")]
+    texts += [apache.replace("irrevocable", "revocable"), lesser[:-200]]
+    assert texts[1] != lesser and signed != apache
+    assert [row[0] for row in scanned(spark, texts)] == ["Apache-2.0", "LGPL-3.0-only", None, None]
+
+
+def test_a_claim_of_copyright_takes_nothing_else_with_it(spark):
+    mit = " ".join(TEXTS["MIT"].split())
+    cases = {
+        f"Copyright (c) 2020 Ada. {mit}": "MIT",
+        f"MIT License Copyright (c) 2020 J. Doe <j@example.org> and others {mit}": "MIT",
+        f"Copyright 2019 ada\nCopyright 2020 bob\n{mit}": "MIT",
+        "Copyright 2020 Acme Inc. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        f"Copyright 2020 Acme Inc. No commercial use. {mit}": None,
+        f"Copyright 2020 Ada\nNo commercial use\n{mit}": None,
+    }
+    assert [row[0] for row in scanned(spark, cases)] == list(cases.values())
+
+
+def test_the_job_equals_a_lookup_in_a_dictionary(spark, medium_data):
+    known = defaultdict(set)
+    for identifier, text in wordings():
+        for digest in entire_digests(text):
+            known[digest].add(identifier)
+    ids, texts = zip(*sample(medium_data))
+    expected = Counter()
+    for doc_id, digests in zip(ids, part_digests(pa.array(texts)).to_pylist()):
+        entire, stated = (sorted(set().union(*(known[x] for x in digests[:n]))) for n in (2, None))
+        found = min(entire, default=None), tuple(entire or stated), bool(stated)
+        expected[doc_id, digests[0], *found] += 1
+    assert bag(queries.license_scan(spark, medium_data)) == expected
+
+
 def test_paragraphs_and_lines_are_found_at_the_end_of_a_long_text(spark):
     text = f"{prose(1, 40_000)}\nLicensed under CC BY-NC 4.0.\n{TEXTS['MPL-2.0']}"
     assert scanned(spark, [text]) == [(None, ["CC-BY-NC-4.0", "MPL-2.0"])]
