@@ -6,7 +6,7 @@ documents are joined on these hashes, and the words around each hit are then com
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -23,9 +23,12 @@ from payrisk.llm.corpus import document_key, keyed, valid_text
 from payrisk.llm.texts import Tokens, chunks, translated, words
 from payrisk.sources.scratch import materialize, materialize_measured, stored_result
 
-# ASCII punctuation and control characters separate words, as does typographic punctuation.
+# ASCII punctuation and control characters separate words, as do typographic and wide punctuation.
 _SEPARATED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
-_TYPOGRAPHIC = r"[\x{A0}¡«»¿\x{2000}-\x{206F}]"
+_TYPOGRAPHIC = r"[\x{A0}¡«»¿\x{2000}-\x{206F}\x{3000}-〃〈-】〔-〟・！-／：-＠［-｀｛-･]"
+
+# The scripts that put no spaces between words. Each of their characters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}\p{Tibetan}]\p{M}*"
 
 # A seed, or a word beside it, is common if more places in the benchmark than this have it.
 MAX_RARE = 64
@@ -34,33 +37,58 @@ _FILTER_BITS_PER_SEED = 4096
 _MAX_FILTER_BITS = 1 << 28
 _CHUNK_BYTES = 1 << 18
 
+Splitter = Callable[[pa.Array], Tokens]
+Masks = dict[int, list[str]]
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is ``min_matches`` equal words within ``window`` words that lie side by side.
 
-    An item with fewer words than that must match whole, and one below ``min_item_words`` is too
-    common a phrase to count. The ``masks`` are checked to hit every possible overlap.
+    An item shorter than the window may lose the same share of its words, rounded down, and one of
+    fewer than ``exact_below`` none. The ``masks`` are checked to hit every possible overlap, and
+    short items that could slip through them get masks of their own.
     """
 
     masks: tuple[str, ...] = ("111111", "1101111", "1111011")
     window: int = 16
     min_matches: int = 13
-    min_item_words: int = 8
+    exact_below: int = 8
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_item_words <= self.min_matches <= self.window <= 32:
-            raise ValueError("expected 0 < min_item_words <= min_matches <= window <= 32")
+        if not 0 < self.exact_below <= self.min_matches <= self.window <= 32:
+            raise ValueError("expected 0 < exact_below <= min_matches <= window <= 32")
         if any(not mask or mask.strip("01") or mask.strip("0") != mask for mask in self.masks):
             raise ValueError("a mask is made of 0 and 1, and starts and ends with 1")
-        overlaps = [range(self.min_item_words), *combinations(range(self.window), self.min_matches)]
-        for equal in map(set, overlaps):
-            if not any({at + x for x in read} <= equal for read in self.offsets() for at in equal):
-                raise ValueError(f"no mask hits an overlap in the words {sorted(equal)}")
-
-    def offsets(self) -> list[list[int]]:
-        """For each mask, the words that it reads."""
-        return [[at for at, flag in enumerate(mask) if flag == "1"] for mask in self.masks]
+        if missed := self._missed(self.masks, self.window):
+            raise ValueError(f"no mask hits an overlap in the words {missed}")
+
+    def needed(self, n_words: int) -> int:
+        """The equal words that an overlap with an item of at most ``window`` words must have."""
+        replaceable = n_words * (self.window - self.min_matches) // self.window
+        return n_words if n_words < self.exact_below else n_words - replaceable
+
+    def masks_for(self, n_words: int) -> list[str]:
+        """Masks that hit every overlap with such an item, each reading as many words as it can."""
+        if not self._missed(self.masks, n_words):
+            return list(self.masks)
+        for weight in range(min(mask.count("1") for mask in self.masks), 0, -1):
+            masks = [("1" * gap + "0").ljust(weight + 1, "1").strip("0") for gap in range(weight)]
+            if not self._missed(masks, n_words):
+                break
+        for spare in masks[::-1]:
+            if not self._missed(others := [mask for mask in masks if mask != spare], n_words):
+                masks = others
+        return masks
+
+    def _missed(self, masks: Iterable[str], n_words: int) -> tuple[int, ...] | None:
+        """The equal words of some overlap that none of the masks hits."""
+        placed = [int(mask[::-1], 2) << at for mask in masks for at in range(n_words)]
+        for equal in combinations(range(n_words), self.needed(n_words)):
+            unequal = ~sum(1 << at for at in equal)
+            if all(mask & unequal for mask in placed):
+                return equal
+        return None
 
 
 def benchmark_overlaps(
@@ -70,8 +98,12 @@ def benchmark_overlaps(
 
     Returns a row for each ``doc_id``, ``item_id`` and alignment of the two: the document's
     ``first_word`` and ``last_word`` in the overlap, counted from 0, and the ``item_word`` opposite
-    the first. Case and punctuation are ignored. Null, empty and short texts overlap nothing, on
-    either side. Repeated rows give their overlaps once, and null ids are reported as null.
+    the first. Case and punctuation are ignored, and in scripts without spaces each character is a
+    word. Every item is looked for, however short; one of punctuation alone, among the runs of
+    characters between spaces.
+
+    Null and blank texts overlap nothing, on either side, and neither does an empty table. Repeated
+    rows give their overlaps once, null ids are reported as null, and other columns are ignored.
     """
     found = _overlaps(docs, benchmark, seeds or SpacedSeeds())
     return found.select("key.doc_id", "item_id", "first_word", "last_word", "item_word")
@@ -97,36 +129,55 @@ def flag_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None, min_words: int = 1
 ) -> DataFrame:
-    """The rows without :func:`benchmark_overlaps`, unchanged; all of them if there are no items."""
+    """The rows without :func:`benchmark_overlaps`, unchanged; all of them if there are no items.
+
+    If short items are stock phrases, ``min_words`` lets overlaps of fewer words pass.
+    """
     found = _overlaps(docs, benchmark, seeds or SpacedSeeds())
+    found = found.where(f"last_word - first_word + 1 >= {min_words}")
     return keyed(docs).join(found.select("key"), "key", "left_anti").select("row.*")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     def compute() -> DataFrame:
-        items, measured = materialize_measured(
-            _seed_rows(benchmark.select(F.col("item_id").alias("key"), valid_text()), seeds).toDF(
-                "item_id", "seed", "item_word", "n_item_words", "item_around"
-            ),
-            "item-seeds",
-            n_seeds="count(*)",
-        )
-        known = docs.sparkSession.sparkContext.broadcast(_bit_filter(items, measured["n_seeds"]))
-        probes = _seed_rows(docs.select(document_key(), valid_text()), seeds, known)
-        hits = _verified(_hits(probes, items, seeds), seeds)
-        aligned = aggregate(
-            hits,
-            ["key", "item_id", "item_word - word as shift"],
-            "min(first_word) as first_word",
-            "max(last_word) as last_word",
-        )
-        return aligned.withColumn("item_word", F.expr("first_word + shift")).drop("shift")
+        return union(_aligned(docs, benchmark, seeds, *splitters) for splitters in readings)
 
+    readings = (_plain_words, _plain_words), (words, _symbols_of_wordless)
     return stored_result(docs.sparkSession, "overlaps", compute)
 
 
+def _aligned(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, of_docs: Splitter, of_items: Splitter
+) -> DataFrame:
+    """The overlaps under one way of splitting; documents are read only if some item has seeds."""
+    lengths = range(1, seeds.window + 1)
+    masks = {length: seeds.masks_for(length) for length in lengths}
+    needed = f"array({', '.join(str(seeds.needed(n)) for n in lengths)})[length - 1] as needed"
+    texts = benchmark.select(F.col("item_id").alias("key"), valid_text())
+    items, measured = materialize_measured(
+        _seed_rows(texts, of_items, masks, seeds.window),
+        "item-seeds",
+        n_seeds="count(*)",
+        lengths="coalesce(bit_or(shiftleft(1L, length)), 0)",
+    )
+    items = items.selectExpr(
+        "key as item_id", "seed", "word as item_word", needed, "around as item_around"
+    )
+    used = sorted({mask for n in lengths if measured["lengths"] >> n & 1 for mask in masks[n]})
+    known = docs.sparkSession.sparkContext.broadcast(_bit_filter(items, measured["n_seeds"]))
+    texts = (docs if used else docs.limit(0)).select(document_key(), valid_text())
+    probes = _seed_rows(texts, of_docs, dict.fromkeys(lengths, used), seeds.window, known)
+    aligned = aggregate(
+        _verified(_hits(probes, items, seeds), seeds),
+        ["key", "item_id", "item_word - word as shift"],
+        "min(first_word) as first_word",
+        "max(last_word) as last_word",
+    )
+    return aligned.withColumn("item_word", F.expr("first_word + shift")).drop("shift")
+
+
 def _hits(probes: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """Document and item seeds side by side: every pair inside an overlap, perhaps more than once.
 
@@ -166,13 +217,12 @@ def _hits_on_common_words(probes: DataFrame, items: DataFrame, seeds: SpacedSeed
         .selectExpr(
             "*",
             "transform(item_around, (hash, place) -> hash * getbit(enough, place)) as outline",
-            f"least(n_item_words, {seeds.min_matches}) as needed",
         ),
         "outlines",
     )
-    outlines = outlined.selectExpr("seed", "outline as item_around", "needed as n_item_words")
+    outlines = outlined.selectExpr("seed", "outline as item_around", "needed")
     fitting = _verified(hot_join(probes, outlines.distinct(), ["seed"]), seeds).selectExpr(
-        *probes.columns, "item_around as outline", "n_item_words as needed"
+        *probes.columns, "item_around as outline", "needed"
     )
     return grid_join(materialize(fitting, "fitting"), outlined, ["seed", "outline", "needed"])
 
@@ -180,8 +230,7 @@ def _hits_on_common_words(probes: DataFrame, items: DataFrame, seeds: SpacedSeed
 def _in_full_windows(marks: str, seeds: SpacedSeeds) -> str:
     """The bits of ``marks`` that lie in a window with as many of them as an overlap needs."""
     windows = (f"{marks} & {((1 << seeds.window) - 1) << i}L" for i in range(seeds.window))
-    needed = f"least(n_item_words, {seeds.min_matches})"
-    return " | ".join(f"if(bit_count({bits}) >= {needed}, {bits}, 0L)" for bits in windows)
+    return " | ".join(f"if(bit_count({bits}) >= needed, {bits}, 0L)" for bits in windows)
 
 
 def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -192,8 +241,7 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         for i in range(2 * reach + 1)
     )
     return (
-        hits.where(f"n_item_words >= {seeds.min_item_words}")
-        .selectExpr("*", f"explode(array({' + '.join(equal)})) as equal")
+        hits.selectExpr("*", f"explode(array({' + '.join(equal)})) as equal")
         .selectExpr("*", f"{_in_full_windows('equal', seeds)} as matched")
         .where("matched <> 0")
         .selectExpr(
@@ -220,42 +268,53 @@ def _bit_filter(items: DataFrame, n_seeds: int) -> np.ndarray:
     return known
 
 
-def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, known: Broadcast | None = None) -> DataFrame:
+def _seed_rows(
+    texts: DataFrame, split: Splitter, masks: Masks, window: int, known: Broadcast | None = None
+) -> DataFrame:
+    """The seeds of each text under the ``masks`` for its ``length``, which stops at ``window``."""
+
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, part in chunks(batch["text"], _CHUNK_BYTES):
-                yield from _seeds(batch["key"][rows], _plain_words(part), seeds, known)
+                yield from _seeds(batch["key"][rows], split(part), masks, window, known)
 
     key_type = texts.schema["key"].dataType.simpleString()
-    columns = "seed long, word long, n_words long, around array<long>"
+    columns = "seed long, word long, length int, around array<long>"
     return texts.mapInArrow(each, f"key {key_type}, {columns}")
 
 
 def _plain_words(texts: pa.Array) -> Tokens:
-    lowered = pc.replace_substring_regex(pc.utf8_lower(texts), _TYPOGRAPHIC, " ")
-    return words(translated(lowered, _SEPARATED))
+    lowered = pc.utf8_lower(texts)
+    apart = pc.replace_substring_regex(lowered, f"({_UNSPACED})|{_TYPOGRAPHIC}", r" \1 ")
+    return words(translated(apart, _SEPARATED))
+
+
+def _symbols_of_wordless(texts: pa.Array) -> Tokens:
+    return words(pc.if_else(np.diff(_plain_words(texts).offsets) == 0, texts, ""))
 
 
 def _seeds(
-    keys: pa.Array, tokens: Tokens, seeds: SpacedSeeds, known: Broadcast | None
+    keys: pa.Array, tokens: Tokens, masks: Masks, window: int, known: Broadcast | None
 ) -> Iterator[pa.RecordBatch]:
     """Each seed with the hashes of the words ``around`` its first, 0 beyond the text."""
-    padded, starts = tokens.spaced(tokens.hashes() | 1, seeds.window)
-    places = np.flatnonzero(padded)
-    rows, n_words = owners(tokens.offsets), np.diff(tokens.offsets)
-    factors = mix(np.arange(1, seeds.window + 1, dtype=np.uint64) * GOLDEN) | 1
-    reach = np.arange(1 - seeds.window, seeds.window)
-    for read in seeds.offsets():
-        summed = sum(padded[at : at - seeds.window] * factors[at] for at in read)[places]
+    padded, starts = tokens.spaced(tokens.hashes() | 1, window)
+    places, rows = np.flatnonzero(padded), owners(tokens.offsets)
+    lengths = np.diff(tokens.offsets).clip(max=window).astype(np.int32)
+    factors = mix(np.arange(1, window + 1, dtype=np.uint64) * GOLDEN) | 1
+    reach = np.arange(1 - window, window)
+    for mask in sorted(set().union(*masks.values())):
+        read = [at for at, flag in enumerate(mask) if flag == "1"]
+        wanted = np.array([mask in masks.get(length, ()) for length in range(window + 1)])
+        summed = sum(padded[at : at - window] * factors[at] for at in read)[places]
         hashes = (summed ^ summed >> 32).view(np.int64)
         kept = np.arange(len(hashes))
         if known is not None:
             slots = known.value[hashes >> 6 & len(known.value) - 1]
             kept = np.flatnonzero(slots >> (hashes & 63) & 1)
-        kept = kept[padded[places[kept] + read[-1]] != 0]
+        kept = kept[(padded[places[kept] + read[-1]] != 0) & wanted[lengths[rows[kept]]]]
         row, place = rows[kept], places[kept]
         around = matrix_rows(padded.view(np.int64)[place[:, None] + reach])
         yield pa.record_batch(
-            [keys.take(row), hashes[kept], place - starts[row], n_words[row], around],
-            ["key", "seed", "word", "n_words", "around"],
+            [keys.take(row), hashes[kept], place - starts[row], lengths[row], around],
+            ["key", "seed", "word", "length", "around"],
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import groupby
 
 Row = tuple[int | None, str | None]
@@ -94,11 +94,17 @@ class Ppm:
 
 
 def overlaps(docs: Sequence[Row], items: Sequence[Row]) -> set[tuple]:
-    """Slide every item along every document, looking for 13 equal words within 16."""
+    """Slide every item along every document, looking for enough equal words within 16."""
 
     def tokens(text: str | None) -> list[str]:
-        return re.findall(r"[^\W_]+", (text or "").lower())
+        return re.findall(r"[ぁ-鿿]|[^\W_ぁ-鿿]+", (text or "").lower())
 
+    wordless = [item for item in items if not tokens(item[1])]
+    return _slid(docs, items, tokens) | _slid(docs, wordless, lambda text: (text or "").split())
+
+
+def _slid(docs: Sequence[Row], items: Sequence[Row], tokens: Callable) -> set[tuple]:
+    needed_by_length = (0, 1, 2, 3, 4, 5, 6, 7, 7, 8, 9, 9, 10, 11, 12, 13, 13)
     places = defaultdict(list)
     for number, (_, text) in enumerate(items):
         for at, word in enumerate(tokens(text)):
@@ -109,9 +115,8 @@ def overlaps(docs: Sequence[Row], items: Sequence[Row]) -> set[tuple]:
     for doc_id, text in docs:
         equal = ((n, j - i, i) for i, word in enumerate(tokens(text)) for n, j in places[word])
         for (number, shift), hits in groupby(sorted(equal), lambda hit: hit[:2]):
-            at, needed = [hit[2] for hit in hits], min(lengths[number], 13)
-            close = [(a, b) for a, b in zip(at, at[needed - 1 :]) if b - a < 16]
-            if close and needed >= 8:
+            at, needed = [hit[2] for hit in hits], needed_by_length[min(lengths[number], 16)]
+            if close := [(a, b) for a, b in zip(at, at[needed - 1 :]) if b - a < 16]:
                 first, last = close[0][0], close[-1][1]
                 found.add((doc_id, items[number][0], first, last, first + shift))
     return found

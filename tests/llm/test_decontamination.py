@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+import corpus_pipeline
 from payrisk.llm import queries
 from payrisk.llm.decontamination import (
     MAX_RARE,
@@ -42,6 +43,41 @@ def test_any_three_substitutions_are_seen_through_and_four_are_not(spark):
     assert found == Counter(plain.overlaps(rows, [(1, item)]))
 
 
+def test_short_items_are_found_with_every_allowed_substitution_and_no_more(spark):
+    allowed = {n: 0 if n < 8 else 1 if n < 11 else 2 for n in range(1, 16)}
+    items = [(n, " ".join(f"item{n}word{at}" for at in range(n))) for n in allowed]
+    copies = [
+        (len(places) <= allowed[n], f"before {replaced(text, places)} after")
+        for n, text in items
+        for count in range(allowed[n] + 2)
+        for places in combinations(range(n), count)
+    ]
+    rows = [(doc_id, text) for doc_id, (_, text) in enumerate(copies)]
+
+    found = bag(benchmark_overlaps(documents(spark, rows), benchmark(spark, items)))
+    assert {row[0] for row in found} == {doc_id for doc_id, (near, _) in enumerate(copies) if near}
+    assert found == Counter(plain.overlaps(rows, items))
+
+
+def test_short_unspaced_and_wordless_items_are_flagged_and_leave_the_pipeline(spark, tmp_path):
+    # The questions are made up.
+    sums = "一辆汽车每小时行驶六十公里，从甲地到乙地需要三个小时，那么两地之间的距离是多少公里？"
+    twelve = "Which planet of the solar system has the largest number of moons?"
+    seven = "Who wrote the novel Pride and Prejudice?"
+    items = list(enumerate([seven, sums, twelve, "+[->+<]", "東京"]))
+    leaks = [seven, f"请看：{sums}答案如下", sums.replace("六", "八"), replaced(twelve, [5])]
+    leaks += ["run +[->+<] twice", "ここは東京です"]
+    clean = ["Who wrote the novel Sense and Sensibility?", "一辆汽车停在路边。", "+[->+<]+", "東の京"]
+    rows = list(enumerate(leaks + clean))
+    docs, tests = documents(spark, rows), benchmark(spark, items)
+
+    assert bag(benchmark_overlaps(docs, tests)) == Counter(plain.overlaps(rows, items))
+    tests.select("item_id", "text").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(kept.collect()) == rows[len(leaks) :]
+    assert sorted(drop_contaminated(docs, tests, min_words=3).collect()) == rows[4:]
+
+
 def test_items_made_from_one_template_lose_no_overlap(spark):
     short, long = prose("short", 12, "bb"), prose("long", 15, "bb")
     items = [(n, f"{(short, long)[n % 2]} own{n} {prose(n, 8)}") for n in range(2 * MAX_RARE + 4)]
@@ -71,7 +107,7 @@ def test_odd_rows_on_both_sides(spark):
     docs, tests = with_clashes(documents(spark, rows)), benchmark(spark, items)
     clean = [row for row in rows if not plain.overlaps([row], items)]
 
-    assert len(rows) - len(clean) == 7
+    assert len(rows) - len(clean) == 9
     assert bag(benchmark_overlaps(docs, tests)) == Counter(plain.overlaps(rows, items))
     assert bag(drop_contaminated(docs, tests)) == untouched(clean)
     flags = flag_contamination(docs, tests).select("doc_id", "contaminated")
