@@ -128,7 +128,11 @@ class Fingerprinter:
 
 
 def fingerprint_documents(docs: DataFrame, scheme: Fingerprinter | None = None) -> DataFrame:
-    """Each row's ``doc_id`` and ``fingerprint``, without a shuffle. Equal texts get equal ones."""
+    """Each row's ``doc_id`` and ``fingerprint``, without a shuffle. Equal texts get equal ones.
+
+    A null text is an empty one, and repeated rows and those without an id each get a result.
+    Other columns are ignored whatever their names, and an empty table gives an empty result.
+    """
     fingerprint = (scheme or Fingerprinter()).fingerprint(F.col("text"))
     return docs.select("doc_id", fingerprint.alias("fingerprint"))
 

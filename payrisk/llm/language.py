@@ -110,7 +110,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
 
     A text is ambiguous if the best language leads the next by less than ``min_lead``; a tie goes to
     the language that sorts first. A null or empty text, one without letters, and any text under a
-    model that learned nothing is ``und`` and ambiguous, with score 0. Only the text is read.
+    model that learned nothing is ``und`` and ambiguous, with score 0. Texts are read whole, and
+    repeated rows and those without an id each get a result.
+    Other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     decoded = docs.select("doc_id", _decoded(docs, model).alias("found"))
     ambiguous = (F.col("found.lead") < min_lead).alias("ambiguous")

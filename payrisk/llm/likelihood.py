@@ -36,6 +36,7 @@ def score_documents(
     A null or empty text is its end alone. A null ``train`` is false. Repeated rows are each counted
     and scored, and ids play no part. Without training rows all symbols are equally likely. Rows
     that were learned from score better than others, so compare like with like.
+    Other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     learned = F.coalesce(train, F.lit(False)).alias("learned")
     blocks = Blocks(docs.select(document_key(), whole_text(), learned), block_bytes)

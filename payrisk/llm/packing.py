@@ -68,6 +68,7 @@ def pack_documents(
     A null or empty text is the end id alone. Repeated rows are each packed, and so is a row without
     an id. Pieces of equal length are taken in a fixed order, so the same split packs the same way.
     Shuffled rows have no fixed order: store them first, or store the pieces before shuffling those.
+    Other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     if capacity < 1 or pool_windows < 1 or max_slack < 0:
         raise ValueError("capacity and pool_windows must be positive, and max_slack not negative")

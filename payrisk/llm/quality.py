@@ -102,6 +102,8 @@ def score_quality(statistics: DataFrame, model: QualityModel, threshold: float =
     """Each row's probability of label 1 as ``score``, and ``predicted`` 1 from ``threshold`` on.
 
     The score depends on the text alone, so equal texts tie. A null, empty or blank text scores 0.
+    Long texts are measured whole, and repeated rows and those without an id each get a score.
+    Other columns are ignored whatever their names, and an empty table gives an empty result.
     """
 
     @F.arrow_udf("double")

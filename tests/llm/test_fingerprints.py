@@ -1,11 +1,13 @@
-"""Fingerprints against the true similarity of shingle sets."""
+"""Fingerprints against a plain version and the true similarity of shingle sets."""
 
 from __future__ import annotations
 
 import re
+import struct
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from payrisk.llm.fingerprints import Fingerprinter, fingerprint_documents
@@ -35,6 +37,36 @@ def test_estimates_are_unbiased_from_nearly_empty_bins_to_full_ones(spark, bits)
     assert errors.std(axis=1).max() < (0.08 if bits == 1 else 0.05)
 
 
+def plain_fingerprint(text, n_bins, bits):
+    def hashed(*parts):
+        value = 42
+        for part in parts:
+            data = struct.pack("<i", part) if isinstance(part, int) else part
+            value = xxhash.xxh64_intdigest(data, value)
+        return value - (value >> 63 << 64)
+
+    def bin_of(value):
+        return (value + 2**63) * n_bins >> 64
+
+    words = (text or "").lower().encode().split()
+    hashes = (hashed(*words[at : at + 5]) for at in range(max(len(words) - 4, 1)))
+    minima = {bin_of(value): value for value in sorted(hashes, reverse=True)}
+    packed = 0
+    for own in range(n_bins):
+        probes = [own, *(bin_of(hashed(own, -n)) for n in range(1, 13))]
+        probes += sorted(range(n_bins), key=lambda other: hashed(own, other))
+        lent = next(minima[probe] for probe in probes if probe in minima)
+        packed |= hashed(struct.pack("<q", lent), own) % 2**bits << own * bits
+    return "".join(f"{packed >> at & 0xFFFFFFFF:08x}" for at in range(0, n_bins * bits, 32))
+
+
+@pytest.mark.parametrize(("n_bins", "bits"), [(256, 4), (64, 1)])
+def test_fingerprints_equal_those_built_bin_by_bin(spark, n_bins, bits):
+    rows = list(enumerate([*(text for _, text in ODD_ROWS), prose(1, 6), prose(2, 300)]))
+    found = fingerprint_documents(documents(spark, rows), Fingerprinter(5, n_bins, bits))
+    assert sorted(found.collect()) == [(n, plain_fingerprint(x, n_bins, bits)) for n, x in rows]
+
+
 def test_equal_unrelated_and_empty_texts(spark):
     text = prose(1, 30)
     alike = [(text, text), (text, f" {text.upper()}\n"), (None, ""), ("", " ")]

@@ -1,8 +1,10 @@
-"""Language identification by its accuracy on held-out texts."""
+"""Language identification against a plain decoder, and by its accuracy on held-out texts."""
 
 from __future__ import annotations
 
+import math
 import random
+import re
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -12,6 +14,7 @@ import pyarrow as pa
 import pytest
 
 from payrisk.llm import queries
+from payrisk.llm.arrays import GOLDEN
 from payrisk.llm.language import codewords, fit_languages, identify_language, keep_identified
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, bag, documents, prose, untouched, with_clashes
 
@@ -70,6 +73,36 @@ def test_odd_rows(spark, model):
     assert bag(keep_identified(docs, model, ["cc"])) == untouched(rows[-1:])
 
 
+def plain_decoding(model, text):
+    """The language, its probability and whether it is ambiguous, worked out bit by bit."""
+    if not any(map(str.isalpha, text or "")):
+        return "und", 0, True
+    data = b" ".join([b"", *re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()), b""])
+    grams = [data[at : at + n] for n in (2, 3, 5) for at in range(len(data) - n + 1)]
+    features = [int.from_bytes(gram, "little") * int(GOLDEN) % 2**64 >> 47 for gram in grams]
+    margins = model.weights[features].sum(axis=0, dtype=float) / (len(grams) + 8)
+    odds = [
+        math.prod((1 + math.exp(-4 * m * bit)) ** -w for m, bit, w in zip(margins, code, trust))
+        for code, trust in zip(model.codes, model.trust)
+    ]
+    second, best = (value / sum(odds) for value in sorted(odds)[-2:])
+    return model.languages[odds.index(max(odds))], best, best - second < 0.2
+
+
+def test_every_odd_row_and_mixture_is_decoded_as_the_plain_decoder_does(spark, model):
+    texts = [text for _, text in ODD_ROWS]
+    texts += [f"{prose(n, 12, 'aa')} {prose(n, n, x)}" for n in range(20) for x in SYLLABLES]
+    found = sorted(identify_language(documents(spark, enumerate(texts)), model).collect())
+    for row, text in zip(found, texts, strict=True):
+        assert row[1:] == pytest.approx(plain_decoding(model, text), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first_and_is_ambiguous(spark):
+    twins = fitted(spark, [("zz", prose(1, 50)), ("mm", prose(1, 50))])
+    found = identify_language(documents(spark, [(1, prose(2, 50))]), twins)
+    assert found.collect() == [(1, "mm", 0.5, True)]
+
+
 def test_an_even_mixture_and_an_unknown_script_are_ambiguous(model):
     mixtures = [f"{prose(7, 300, 'aa')} {prose(7, n, 'bb')}" for n in range(0, 900, 5)]
     leads = model.decode(pa.array([*mixtures, "漢字かな交じり文"])).field("lead").to_pylist()

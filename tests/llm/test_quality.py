@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -70,6 +72,37 @@ def test_the_summed_equations_give_the_ridge_solution_and_odd_rows_a_score(spark
     assert (scores[1], scores[2], scores[3], round(scores[5])) == (0, 0, 0, 1)
 
 
+def test_scores_equal_refitting_without_each_label_and_plain_isotonic_pools(spark, statistics):
+    given = [(doc_id, (doc_id + (doc_id % 7 == 0)) % 2) for doc_id, _ in EXAMPLES]
+    model = fit_quality(statistics, labels(spark, given), n_features=32)
+    x = model.features(matrix_rows(text_statistics(pa.array([text for _, text in EXAMPLES]))))
+    y, everyone = np.array([label for _, label in given]), np.arange(len(given))
+
+    def ridge(used):
+        return np.linalg.solve(x[used].T @ x[used] + 0.1 * np.eye(33), x[used].T @ y[used])
+
+    left_out = np.array([x[i] @ ridge(everyone != i) for i in everyone]).clip(-1, 2).round(3)
+    steps = np.unique(left_out)
+
+    def mean(low, high):
+        return y[(low <= left_out) & (left_out <= high)].mean()
+
+    # A pool ends where no run of steps up to there has a higher mean than any run from there on.
+    starts = [
+        step
+        for before, step in pairwise(steps)
+        if max(mean(low, before) for low in steps[steps < step])
+        <= min(mean(step, high) for high in steps[steps > before])
+    ]
+    pools = np.searchsorted(starts, left_out, side="right") == np.arange(len(starts) + 1)[:, None]
+    curve = ([values[pool].mean() for pool in pools] for values in (left_out, y))
+    expected = np.interp(x @ ridge(everyone), *curve)
+
+    scores = {row.doc_id: row.score for row in score_quality(statistics, model).collect()}
+    assert len(set(expected)) > 5
+    assert [scores[doc_id] for doc_id, _ in given] == pytest.approx(expected, abs=1e-6)
+
+
 @pytest.mark.parametrize(("given", "score"), [([], 0.5), ([(101, 1)], 1), ([(5, 0), (5, 1)], 0.5)])
 def test_without_two_classes_every_text_scores_alike(spark, statistics, given, score):
     found = score_quality(statistics, fit_quality(statistics, labels(spark, given), n_features=8))
