@@ -8,25 +8,36 @@ without an id, extra columns and an empty table; see the operator that it calls.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm.decontamination import drop_contaminated
-from payrisk.llm.language import fit_languages, keep_identified
+from payrisk.llm.language import LanguageModel, fit_languages, keep_identified
 from payrisk.llm.near_duplicates import drop_near_duplicates
 from payrisk.llm.packing import pack_documents, tokenizer_file
 from payrisk.llm.queries import END_ID, TOKENIZER, read_table
 from payrisk.llm.repeats import remove_repeats
 from payrisk.sources.scratch import LoopState, stored_result
 
+log = logging.getLogger(__name__)
+
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop texts that are not clearly in one of them.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop texts that are not clearly in a language of ``model``, or else learned from ``lang``.
 
-    A row whose own ``lang`` is null or wrong is judged by its text like any other. If no row has a
-    ``lang``, no language is known and no row stays.
+    A row whose own ``lang`` is null or wrong is judged by its text like any other. If no language
+    is known, as in a raw crawl without a model, nothing can be judged: every row stays, with a
+    warning.
     """
-    return keep_identified(docs, fit_languages(docs))
+    model = model or fit_languages(docs)
+    if not model.languages:
+        log.warning("no document names its language and no model was given; keeping all of them")
+        return docs
+    return keep_identified(docs, model)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

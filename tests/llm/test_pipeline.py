@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from payrisk.llm.language import fit_languages
 from payrisk.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, prose, replaced, with_clashes
 from tests.llm.test_packing import ids_of
@@ -68,3 +69,15 @@ def test_every_stage_accepts_odd_rows_and_none(spark, folder, name, gone):
     ids = Counter(row.doc_id for row in kept.collect())
     assert ids + Counter(gone) == Counter(doc_id for doc_id, _ in ODD_ROWS)
     assert stage(spark, docs.limit(0), folder).isEmpty()
+
+
+def test_a_corpus_without_languages_is_kept_with_a_warning_or_judged_by_a_given_model(
+    spark, folder, caplog
+):
+    crawl = table(spark, [(1, prose(1, 50)), (2, "1234")], [None, None])
+    assert corpus_pipeline.keep_known_languages(spark, crawl, folder).collect() == crawl.collect()
+    assert "keeping all" in caplog.text
+
+    model = fit_languages(table(spark, [(0, prose(0, 50, x)) for x in SYLLABLES], [*SYLLABLES]))
+    kept = corpus_pipeline.keep_known_languages(spark, crawl, folder, model)
+    assert [row.doc_id for row in kept.collect()] == [1]
