@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from payrisk.functions.frames import aggregate
+from payrisk.functions.frames import aggregate, hot_join
 from payrisk.llm.texts import CHUNK_BYTES, ROW_BYTES, chunks
 
 BLOCK_BYTES = 8 << 20
@@ -25,6 +25,7 @@ LAST_ID = 2**63 - 1
 
 _MODEST_TASKS = 2000
 _ROWS_AT_ONCE = 512
+_SALTS = 64
 
 
 def document_key() -> Column:
@@ -71,6 +72,23 @@ def text_function(
     return by_chunk
 
 
+def with_group_totals(
+    rows: DataFrame, key: str, spread: str, measures: Sequence[str], having: str = "true"
+) -> DataFrame:
+    """Stored rows with aggregates over their ``key``, for the groups that meet ``having``.
+
+    This is a window without its hot task. Groups are combined before the shuffle, and joined back
+    on a salt that is hashed from the columns ``spread``; a group is copied only for the salts it
+    has.
+    """
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread}), {_SALTS})) as _salt")
+    used = "bit_or(shiftleft(1L, _salt)) as _salts"
+    each = f"explode(filter(sequence(0, {_SALTS - 1}), at -> getbit(_salts, at) = 1)) as _salt"
+    groups = aggregate(salted, [key], *measures, used, f"{having} as _wanted").where("_wanted")
+    copies = groups.selectExpr("* except (_salts, _wanted)", each)
+    return hot_join(salted, copies, [key, "_salt"]).drop("_salt")
+
+
 def map_rows(
     rows: DataFrame, convert: Callable[[Iterable[tuple]], Iterator[tuple]], schema: str
 ) -> DataFrame:

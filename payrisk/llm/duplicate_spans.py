@@ -12,7 +12,7 @@ a hash collision leaves anything for a third pass; words are always compared as
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import count
 
@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.frames import aggregate, hot_join, union
-from payrisk.llm.corpus import document_key, keyed, map_rows, precedence, valid_text
+from payrisk.llm.corpus import (
+    document_key,
+    keyed,
+    map_rows,
+    precedence,
+    valid_text,
+    with_group_totals,
+)
 from payrisk.llm.relative_lz import Reference
 from payrisk.llm.texts import chunks
 from payrisk.llm.word_anchors import word_runs
@@ -35,8 +42,7 @@ _PIECE = ("holder", "text_hash", "offset")
 _PIECE_SCHEMA = "holder long, text_hash long, offset int"
 _BLOCK_TYPE = "struct<holder: long, text_hash: long, offset: int, start: int>"
 
-_TEXTS_PER_SALT = 64
-_ANCHOR_SALTS = 64
+_TEXTS_PER_SALT = 16
 _WORD = re.compile(rb"\S+\s*")
 _EQUAL_FLAGS = re.compile(b"\0+|\1+")
 
@@ -82,7 +88,7 @@ def _with_spans(docs: DataFrame, window: int, block_words: int) -> DataFrame:
     if window < 1 or block_words < 1:
         raise ValueError("min_words and block_words must be at least 1")
     spans = stored_result(docs.sparkSession, "spans", partial(_spans, docs, window, block_words))
-    joined = hot_join(keyed(docs).select("row", *_owner()), spans, _PIECE[:2], "left")
+    joined = _beside(keyed(docs).select("row", *_owner()), spans, _PIECE[:2], "left")
     return joined.selectExpr(
         "row",
         "binary(make_valid_utf8(coalesce(row.text, ''))) as data",
@@ -90,6 +96,11 @@ def _with_spans(docs: DataFrame, window: int, block_words: int) -> DataFrame:
     )
 
 
+def _beside(texts: DataFrame, notes: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """The notes grow with the corpus, so they are hashed by partition and no text is sorted."""
+    return hot_join(texts, notes.hint("shuffle_hash"), on, how)
+
+
 def _owner() -> tuple[Column, Column]:
     return precedence("key.doc_id").alias("holder"), F.col("key.text_hash")
 
@@ -142,34 +153,20 @@ def _runs(pieces: DataFrame, window: int, block_words: int, attempt: int) -> Dat
 def _links(runs: DataFrame, block_words: int) -> DataFrame:
     """Which ``parts`` of a piece are parsed against which ``block``, and on which copy of it.
 
-    A common anchor is reduced to its earliest block before the shuffle, and joined back by salt.
     A block gets a copy, or ``salt``, for every few texts that need it.
     """
-    placed = runs.selectExpr(
-        "*",
-        f"struct({', '.join(_PIECE)}, start - start % {block_words} as start) as own",
-        f"int(pmod(xxhash64(holder, start), {_ANCHOR_SALTS})) as anchor_salt",
-    )
-    salts = f"filter(sequence(0, {_ANCHOR_SALTS - 1}), salt -> getbit(salts, salt) = 1)"
-    earliest = (
-        aggregate(
-            placed,
-            ["anchor"],
-            "min(own) as block",
-            "max(holder) as latest",
-            "count(*) as n_runs",
-            "bit_or(shiftleft(1L, anchor_salt)) as salts",
-        )
-        .where("block.holder < latest")
-        .selectExpr("anchor", "block", "n_runs", f"explode({salts}) as anchor_salt")
-    )
+    place = "holder, offset, start"
+    shared = with_group_totals(runs, "anchor", place, [], having="min(holder) < max(holder)")
+    own = f"struct({', '.join(_PIECE)}, start - start % {block_words} as start) as own"
+    shared = materialize(shared, "shared-runs").selectExpr("*", own)
     links = aggregate(
-        hot_join(placed, earliest, ["anchor", "anchor_salt"]),
+        with_group_totals(shared, "anchor", place, ["min(own) as block"]),
         ["own", "block"],
         "collect_set(struct(start, end)) as parts",
-        f"pmod(xxhash64(own), ceil(max(n_runs) / {_TEXTS_PER_SALT})) as salt",
     )
-    return materialize(links, "links")
+    counted = with_group_totals(materialize(links, "links"), "block", "own", ["count(*) as n"])
+    salt = f"pmod(xxhash64(own), ceil(n / {_TEXTS_PER_SALT})) as salt"
+    return materialize(counted.selectExpr("own", "block", "parts", salt), "salted-links")
 
 
 def _passages(pieces: DataFrame, links: DataFrame, window: int, block_words: int) -> DataFrame:
@@ -188,7 +185,7 @@ def _passages(pieces: DataFrame, links: DataFrame, window: int, block_words: int
         "collect_list(struct(block, salt, is_part, parts)) as wanted",
     )
     return map_rows(
-        hot_join(pieces, materialize(by_piece, "wanted"), _PIECE).select(*_PIECE, "text", "wanted"),
+        _beside(pieces, materialize(by_piece, "wanted"), _PIECE).select(*_PIECE, "text", "wanted"),
         partial(_cut, window=window),
         f"block {_BLOCK_TYPE}, salt long, is_part boolean, {_PIECE_SCHEMA}, text binary",
     )
