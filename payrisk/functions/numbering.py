@@ -39,22 +39,20 @@ def _with_sort_keys(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, l
     return rows.selectExpr("*", *(f"{value} as {key}" for value, key in zip(order, keys))), keys
 
 
-def running_counts(rows: DataFrame, position: str, **conditions: str) -> DataFrame:
-    """Count the rows up to each one that meet each condition, by a unique integer ``position``.
+def running_sums(rows: DataFrame, position: str, **terms: str) -> DataFrame:
+    """Add up each of ``terms`` over the rows up to each one, by a unique integer ``position``.
 
     Positions should be dense, like line numbers. Windows then span a block of about a million of
     them, and only one row per block is ordered in one place.
     """
     blocked = rows.selectExpr("*", f"shiftright({position}, 20) as _block")
-    totals = aggregate(
-        blocked, ["_block"], *(f"count_if({met}) as _{name}" for name, met in conditions.items())
-    )
+    totals = aggregate(blocked, ["_block"], *(f"sum({x}) as _{name}" for name, x in terms.items()))
     before = totals.selectExpr(
-        "_block", *(f"sum(_{x}) over (order by _block) - _{x} as _{x}" for x in conditions)
+        "_block", *(f"sum(_{x}) over (order by _block) - _{x} as _{x}" for x in terms)
     )
     within = f"over (partition by _block order by {position})"
-    counts = (f"_{name} + count_if({met}) {within} as {name}" for name, met in conditions.items())
-    return blocked.join(before, "_block").selectExpr(*rows.columns, *counts)
+    sums = (f"_{name} + sum({term}) {within} as {name}" for name, term in terms.items())
+    return blocked.join(before, "_block").selectExpr(*rows.columns, *sums)
 
 
 def _number_ranges(ordered: DataFrame, name: str, within: Sequence[str]) -> DataFrame:

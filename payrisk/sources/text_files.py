@@ -9,6 +9,7 @@ from payrisk.functions.frames import aggregate, hot_join, small_table
 from payrisk.sources.scratch import materialize_measured
 
 _SPLIT = ("_file", "_split")
+_COUNTS = ("first", "n_lines", "n_before", "n_files", "n_in_file")
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 _MAX_BROADCAST_BYTES = 256 << 20
 
@@ -60,24 +61,25 @@ class FileOrder:
                 "*",
                 f"sum(n_lines) {so_far} - n_lines as n_before",
                 f"count_if(_split = 0) {so_far} as n_files",
+                "sum(n_lines) over (partition by _file order by _split) - n_lines as n_in_file",
             ),
             "splits",
             n_bytes="coalesce(sum(octet_length(_file) + 100), 0)",
             **{count: f"coalesce(sum({count}), 0)" for count in counted},
         )
-        splits = splits.select(*_SPLIT, "first", "n_lines", "n_before", "n_files")
+        splits = splits.select(*_SPLIT, *_COUNTS)
         small = self.counts.pop("n_bytes") <= _MAX_BROADCAST_BYTES
         self._name, self._splits = name, F.broadcast(splits) if small else splits
 
     def numbered(self, slotted: DataFrame) -> DataFrame:
-        """The lines with their numbers, their ``file_number`` and whether each ``opens_file``."""
+        """The lines with their numbers, their ``file_number`` and their ``line_in_file``."""
         place = f"{self._name} - first"
         changed = "raise_error(concat(_file, ' changed while it was read'))"
         number = f"if({place} between 0 and n_lines - 1, n_before + {place} + 1, {changed})"
         columns = {
             self._name: F.expr(number),
             "file_number": F.col("n_files"),
-            "opens_file": F.expr(f"_split = 0 and {place} = 0"),
+            "line_in_file": F.expr(f"n_in_file + {place} + 1"),
         }
         joined = hot_join(slotted, self._splits, _SPLIT, "left")
-        return joined.withColumns(columns).drop("first", "n_lines", "n_before", "n_files")
+        return joined.withColumns(columns).drop(*_COUNTS)

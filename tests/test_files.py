@@ -66,9 +66,9 @@ def test_a_stray_quote_costs_its_own_line_only(spark, tmp_path, cuts):
     assert values(quarantine, "line_no", "bad_record") == [(11, lines[10])]
 
 
-def test_two_stray_quotes_swallow_nothing_while_real_line_breaks_survive(spark, tmp_path):
+def test_stray_quotes_that_make_no_record_swallow_nothing_and_line_breaks_survive(spark, tmp_path):
     plain = [f"Bank,1,N{n},E,name" for n in range(300)]
-    lines = ['Bank,1,open,E,"stray', *plain, 'Bank,1,close,E,stray"', "", " \r"]
+    lines = ['Bank,1,open,E,"stray', *plain, 'Bank,1,close,E",stray', "", " \r"]
     lines += ['Bank,1,broken,E,"two', "", 'lines"']
     # The second of these lines could also open a field that the third closes.
     lines += ['"a', '",1,first,E,name', '",1,2,3,4', '",1,second,E,name', 'Bank,1,last,E,"cut']
@@ -81,7 +81,7 @@ def test_two_stray_quotes_swallow_nothing_while_real_line_breaks_survive(spark,
     assert [row[1:] for row in found] == [
         (None, None, None, 'Bank,1,open,E,"stray'),
         *(("Bank", f"N{n}", "name", None) for n in range(300)),
-        ("Bank", "close", 'stray"', None),
+        ("Bank", "close", "stray", None),
         ("Bank", "broken", "two\n\nlines", None),
         ("a\n", "first", "name", None),
         (",1,2,3,4\n", "second", "name", None),
