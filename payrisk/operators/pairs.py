@@ -78,15 +78,17 @@ def pair_graph(pairs: DataFrame, max_paths_through: int = MAX_PATHS_THROUGH) ->
     """Count the two-hop paths of stored pairs, to learn whether searches must steer around hubs.
 
     Listing all such paths is the cheapest search only while there are few of them per pair, and
-    no more through any one account than one task handles with ease.
+    no more through any one account, or between any two, than one task handles with ease.
     """
     degrees, paths = materialize_measured(
         account_degrees(pairs),
         "degrees",
         per_pair="coalesce(sum(double(n_in) * n_out) / sum(n_out), 0)",
         most_through_one="coalesce(max(double(n_in) * n_out), 0)",
+        most_between_two="coalesce(least(max(n_in), max(n_out)), 0)",
         n_heavy=f"count_if(least(n_in, n_out) > {MAX_LIGHT_DEGREE})",
     )
-    if paths["per_pair"] <= MAX_PATHS_PER_PAIR and paths["most_through_one"] <= max_paths_through:
+    most = max(paths["most_through_one"], paths["most_between_two"])
+    if paths["per_pair"] <= MAX_PATHS_PER_PAIR and most <= max_paths_through:
         return PairGraph(pairs, has_hubs=False)
     return PairGraph(with_degrees(pairs, degrees), has_hubs=True, n_heavy=paths["n_heavy"])

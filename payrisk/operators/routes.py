@@ -7,42 +7,73 @@ same shape with the second hop turned around: two senders pay the same receivers
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from payrisk.functions.expressions import hours_after
+from payrisk.functions.expressions import hours_after, minute_of
 from payrisk.functions.frames import aggregate, first_per_group, grid_join, hot_join, union
+from payrisk.functions.intervals import Span, count_overlaps, overlap_join
 from payrisk.operators.pairs import MAX_LIGHT_DEGREE, PairGraph
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize, materialize_measured
 
 ROUTE_KEY = ("source_key", "sink_key")
 _PATH_KEY = (*ROUTE_KEY, "intermediary_key")
+_LEGS = ("scatter", "gather")
 
 Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
 
+class _Timing(NamedTuple):
+    """Two hops make a path if their spans overlap, once each is prolonged by its hours."""
+
+    scatter_hours: int
+    gather_hours: int
+
+    @property
+    def condition(self) -> str:
+        return (
+            f"gather_first <= {hours_after('scatter_last', self.scatter_hours)}"
+            f" and scatter_first <= {hours_after('gather_last', self.gather_hours)}"
+        )
+
+    @property
+    def spans(self) -> tuple[Span, Span]:
+        return tuple(
+            Span(minute_of(f"{leg}_first"), minute_of(hours_after(f"{leg}_last", hours)))
+            for leg, hours in zip(_LEGS, self)
+        )
+
+    def join(self, scatters: DataFrame, gathers: DataFrame, on: list[str]) -> DataFrame:
+        """Only the hops that make a path, however many others share their key."""
+        stored = (materialize(hops, "timed-hops") for hops in (scatters, gathers))
+        return overlap_join(*stored, on, self.spans)
+
+
 def scatter_gather(graph: PairGraph, settings: Settings = DEFAULTS) -> DataFrame:
     """Every two-hop path of each route that has ``scatter_gather_k`` or more intermediaries.
 
     The second pair of a path must end after the first begins, and begin at most one window after
     the first ends. The different paths of a route need not be close in time.
     """
-    k = settings.scatter_gather_k
-    timely = (
-        "gather_last >= scatter_first"
-        f" and gather_first <= {hours_after('scatter_last', settings.graph_window_hours)}"
-    )
+    k, timing = settings.scatter_gather_k, _Timing(settings.graph_window_hours, 0)
+    sides = _scatters(graph.pairs), _gathers(graph.pairs)
     if graph.has_hubs and k > 1:
-        hops = _hops_around_hubs(graph, k, timely)
+        hops = _hops_around_hubs(graph, k, timing)
     elif graph.has_hubs:
-        hops = grid_join(_scatters(graph.pairs), _gathers(graph.pairs), ["intermediary_key"])
+        hops = overlap_join(*sides, ["intermediary_key"], timing.spans)
     else:
-        hops = _scatters(graph.pairs).join(_gathers(graph.pairs), "intermediary_key")
-    paths = hops.where(f"source_key <> sink_key and {timely}").selectExpr(
+        hops = sides[0].join(sides[1], "intermediary_key")
+    paths = hops.where(f"source_key <> sink_key and {timing.condition}").selectExpr(
         *_PATH_KEY, "least(scatter_first, gather_first) as start_ts"
     )
-    return _of_wide_routes(paths, k).select(*_PATH_KEY, "n_intermediaries", "start_ts")
+    if graph.has_hubs:
+        paths = _of_wide_routes(paths, k)
+    else:
+        width = f"count(*) over (partition by {', '.join(ROUTE_KEY)}) as n_intermediaries"
+        paths = paths.selectExpr("*", width).where(f"n_intermediaries >= {k}")
+    return paths.select(*_PATH_KEY, "n_intermediaries", "start_ts")
 
 
 def bipartite_blocks(
@@ -54,9 +85,8 @@ def bipartite_blocks(
     after the earlier ends. Different receivers need not be paid close in time. The senders of a
     receiver that has more than ``light_degree`` are only paired where that can complete a block.
     """
-    k = settings.bipartite_k
-    ended = hours_after("least(scatter_last, gather_last)", settings.graph_window_hours)
-    timely, ordered = f"greatest(scatter_first, gather_first) <= {ended}", "source_key < sink_key"
+    k, ordered = settings.bipartite_k, "source_key < sink_key"
+    timing = _Timing(settings.graph_window_hours, settings.graph_window_hours)
 
     senders = aggregate(pairs, ["from_account_key"], "count(*) as n").where(f"n >= {k}")
     wide = materialize(hot_join(pairs, senders, ["from_account_key"], "left_semi"), "wide-pairs")
@@ -73,8 +103,8 @@ def bipartite_blocks(
         _scatters(shared, "traffic", "usd_paid as usd_a"),
         _gathers(turned, "traffic", "usd_paid as usd_b"),
     )
-    hops = _possible_hops(*sides, k, timely, ordered, light_degree, measured["n_heavy"])
-    paths = hops.where(timely).selectExpr(
+    hops = _possible_hops(*sides, k, timing, ordered, light_degree, measured["n_heavy"])
+    paths = hops.where(timing.condition).selectExpr(
         *_PATH_KEY, "least(scatter_first, gather_first) as start_ts", "usd_a + usd_b as usd_paid"
     )
     return _of_wide_routes(paths, k).selectExpr(
@@ -114,7 +144,7 @@ def _gathers(pairs: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _hops_around_hubs(graph: PairGraph, k: int, timely: str) -> DataFrame:
+def _hops_around_hubs(graph: PairGraph, k: int, timing: _Timing) -> DataFrame:
     scatters = _scatters(
         graph.pairs.where(f"from_out >= {k} and to_out > 0"), "least(to_in, to_out) as traffic"
     )
@@ -122,14 +152,14 @@ def _hops_around_hubs(graph: PairGraph, k: int, timely: str) -> DataFrame:
         graph.pairs.where(f"to_in >= {k} and from_in > 0"), "least(from_in, from_out) as traffic"
     )
     ends = "source_key <> sink_key"
-    return _possible_hops(scatters, gathers, k, timely, ends, graph.light_degree, graph.n_heavy)
+    return _possible_hops(scatters, gathers, k, timing, ends, graph.light_degree, graph.n_heavy)
 
 
 def _possible_hops(
     scatters: DataFrame,
     gathers: DataFrame,
     k: int,
-    timely: str,
+    timing: _Timing,
     ends: str,
     light_degree: int,
     n_heavy: float,
@@ -141,20 +171,25 @@ def _possible_hops(
     ones are then looked up route by route. Only routes of ``k`` heavy accounts need another search.
     """
     light = f"traffic <= {light_degree}"
-    candidates = _discovered(scatters, gathers, k, timely, hot_join, through=light).where(ends)
+    candidates = _discovered(scatters, gathers, k, timing, hot_join, through=light).where(ends)
     if n_heavy >= k:
         candidates = materialize(candidates, "light-paths")
         heavy = [
             _in_groups(hops.where(f"not {light}"), end)
             for hops, end in zip((scatters, gathers), ROUTE_KEY)
         ]
-        found = [candidates, _heavy_paths_of(candidates, *heavy), _heavy_routes(*heavy, k, timely)]
-        candidates = union(found).where(ends).distinct()
+        routes = union([candidates, _heavy_routes(*heavy, k, timing).where(ends)])
+        candidates = union([candidates, _heavy_paths_of(routes, *heavy)]).distinct()
     return _with_hops(candidates, scatters, gathers)
 
 
 def _discovered(
-    scatters: DataFrame, gathers: DataFrame, k: int, timely: str, join: Join, through: str = "true"
+    scatters: DataFrame,
+    gathers: DataFrame,
+    k: int,
+    timing: _Timing,
+    join: Join,
+    through: str = "true",
 ) -> DataFrame:
     """The possible paths of the routes whose least busy intermediary meets ``through``.
 
@@ -170,7 +205,8 @@ def _discovered(
     # every shared intermediary that the quiet paths miss.
     missed = "least(source_key_busiest, sink_key_busiest).intermediary_key"
     every = f"explode(array_append({missed}, intermediary_key)) as intermediary_key"
-    return join(*quiet, ["intermediary_key"]).where(timely).selectExpr(*ROUTE_KEY, every).distinct()
+    paths = join(*quiet, ["intermediary_key"]).where(timing.condition)
+    return paths.selectExpr(*ROUTE_KEY, every).distinct()
 
 
 def _with_hops(paths: DataFrame, scatters: DataFrame, gathers: DataFrame) -> DataFrame:
@@ -189,7 +225,7 @@ def _in_groups(hops: DataFrame, end: str) -> DataFrame:
 
 def _heavy_paths_of(paths: DataFrame, scatters: DataFrame, gathers: DataFrame) -> DataFrame:
     """For each route of ``paths``, the heavy intermediaries of whichever end has fewer."""
-    routes = paths.select(*ROUTE_KEY).distinct()
+    routes = materialize(paths.select(*ROUTE_KEY).distinct(), "possible-routes")
     for hops, end in zip((scatters, gathers), ROUTE_KEY):
         routes = hot_join(routes, hops.selectExpr(end, f"n_hops as {end}_hops").distinct(), [end])
     return union(
@@ -200,30 +236,38 @@ def _heavy_paths_of(paths: DataFrame, scatters: DataFrame, gathers: DataFrame) -
     )
 
 
-def _heavy_routes(scatters: DataFrame, gathers: DataFrame, k: int, timely: str) -> DataFrame:
-    """The possible paths of routes with ``k`` heavy intermediaries.
+def _heavy_routes(scatters: DataFrame, gathers: DataFrame, k: int, timing: _Timing) -> DataFrame:
+    """At least one real path of each route with ``k`` heavy intermediaries.
 
     The many accounts that deal with the same hubs are searched as one, active whenever any of them
-    is. Only the groups that have a route between them are expanded into their members.
+    is. Where two such groups have a route, their members are joined on time, so they are paired
+    only if they do make a path. The ``k - 1`` hubs with the most paths need not be joined at all.
     """
+    hub = ["intermediary_key"]
+    loads = materialize(count_overlaps(scatters, gathers, hub, timing.spans, "traffic"), "loads")
     merged = [
         aggregate(
             hops,
-            [f"group as {end}", "intermediary_key", "traffic"],
+            [f"group as {end}", *hub],
             f"min({leg}_first) as {leg}_first",
             f"max({leg}_last) as {leg}_last",
         )
-        for hops, end, leg in zip((scatters, gathers), ROUTE_KEY, ("scatter", "gather"))
+        for hops, end, leg in zip((scatters, gathers), ROUTE_KEY, _LEGS)
     ]
-    merged = [materialize(hops, "group-hops") for hops in merged]
-    paths = _with_hops(_discovered(*merged, k, timely, grid_join), *merged).where(timely)
-    wide = _of_wide_routes(paths.select(*_PATH_KEY), k).selectExpr(
-        "source_key as group", "sink_key as sink_group", "intermediary_key"
-    )
-    sources = scatters.select("group", "intermediary_key", "source_key")
-    sinks = gathers.selectExpr("group as sink_group", "intermediary_key", "sink_key")
-    begun = materialize(grid_join(wide, sources, ["group", "intermediary_key"]), "first-hops")
-    return grid_join(begun, sinks, ["sink_group", "intermediary_key"]).select(*_PATH_KEY)
+    merged = [materialize(hot_join(hops, loads, hub), "group-hops") for hops in merged]
+    found = _discovered(*merged, k, timing, timing.join)
+    paths = _with_hops(found, merged[0], merged[1].drop("traffic")).where(timing.condition)
+    wide = _of_wide_routes(paths.select(*_PATH_KEY, "traffic"), k)
+    busiest = first_per_group(wide, ROUTE_KEY, "traffic desc, intermediary_key", k - 1)
+    probed = wide.join(busiest, list(_PATH_KEY), "left_anti").selectExpr(
+        "source_key as group", "sink_key as sink_group", *hub
+    )
+    sources, sinks = (
+        hops.selectExpr(f"group as {group}", *hub, end, f"{leg}_first", f"{leg}_last")
+        for hops, group, end, leg in zip((scatters, gathers), probed.columns, ROUTE_KEY, _LEGS)
+    )
+    begun = grid_join(materialize(probed, "probed-hubs"), sources, ["group", *hub]).drop("group")
+    return timing.join(begun, sinks, ["sink_group", *hub]).select(*_PATH_KEY)
 
 
 def _quiet_hops(hops: DataFrame, end: str, set_aside: int) -> DataFrame:

@@ -39,6 +39,7 @@ _ALWAYS_KEPT = (
     "gather_scatter",
     "cycle_2",
     "cycle_3",
+    "scatter_gather",
     "account_activity",
     "alerted",
 )

@@ -9,6 +9,7 @@ from itertools import product
 
 import pytest
 
+from payrisk.functions import intervals
 from payrisk.functions.frames import small_table, union
 from payrisk.operators import cycles, fans, routes
 from payrisk.operators.pairs import PAIR_KEY, PairGraph, account_pairs, pair_graph, with_degrees
@@ -57,7 +58,8 @@ def test_two_account_loops_are_timed_by_pair_and_ordered_as_text(spark):
 
 @pytest.mark.parametrize("search", ["plain", "few hubs", "many hubs"])
 @pytest.mark.parametrize(("k", "self_transfers"), [(1, False), (2, True), (3, False), (4, True)])
-def test_loops_and_routes_equal_brute_force(spark, search, k, self_transfers):
+def test_loops_and_routes_equal_brute_force(spark, monkeypatch, search, k, self_transfers):
+    monkeypatch.setattr(intervals, "MAX_PAIRS_PER_ROW", 0.5 if k % 2 else 64)
     rng = random.Random(k)
     names = [f"N{n}" for n in range(24)] + ["hub1", "hub2", "hub3"] * 5
     lines = [
@@ -131,7 +133,8 @@ def test_five_hubs_hide_no_route_and_pair_no_counterparties(spark):
 
 
 @pytest.mark.parametrize(("k", "light_degree"), [(3, 1000), (3, 6), (2, 0)])
-def test_bipartite_blocks_equal_brute_force(spark, k, light_degree):
+def test_bipartite_blocks_equal_brute_force(spark, monkeypatch, k, light_degree):
+    monkeypatch.setattr(intervals, "MAX_PAIRS_PER_ROW", 0.5)
     rng = random.Random(light_degree)
     names = [f"N{n}" for n in range(24)] + ["hub1", "hub2", "hub3"] * 5
     lines = [
@@ -161,6 +164,38 @@ def test_senders_that_share_only_two_hubs_are_not_paired(spark):
     ]
 
 
+def four_days_apart(pairs, end):
+    """Move the pair of account number n on by 4 n days, so that it meets no other."""
+    delay = f"int(substring({end}_account_key, 2)) * interval 4 days"
+    times = (f"{time} + {delay} as {time}" for time in ("first_ts", "last_ts"))
+    return pairs.selectExpr(*PAIR_KEY, *times, "usd_paid")
+
+
+@pytest.mark.parametrize("paid_on_one_day", ["none", "H1"])
+def test_customers_of_three_hubs_are_paired_only_where_they_meet_in_time(spark, paid_on_one_day):
+    hubs = ("H1", "H2", "H3")
+    pairs = []
+    for hub in hubs:
+        customers, at_once = spokes(spark, 60_000, "S#", hub), hub == paid_on_one_day
+        pairs += [customers if at_once else four_days_apart(customers, "from")]
+        pairs += [spokes(spark, 1, "mule", hub, day=0 if at_once else 4 * 777)]
+
+    found = routes.bipartite_blocks(materialize(union(pairs), "pairs"))
+    assert values(found, *found.columns[:4]) == [("S777", "mule", hub, 3) for hub in hubs]
+
+
+def test_routes_through_three_shared_hubs_cost_no_more_than_their_paths(spark):
+    n, pairs = 60_000, []
+    for hub in ("H1", "H2", "H3"):
+        pairs += [four_days_apart(spokes(spark, n, "S#", hub), "from")]
+        pairs += [four_days_apart(spokes(spark, n, hub, "T#"), "to")]
+
+    found = routes.scatter_gather(pair_graph(materialize(union(pairs), "pairs")))
+    alike = found.selectExpr("substring(source_key, 2) = substring(sink_key, 2) as alike", "*")
+    counts = alike.groupBy("alike", "n_intermediaries").count()
+    assert values(counts, *counts.columns) == [(True, 3, 3 * n)]
+
+
 def test_a_fan_names_the_counterparties_that_it_counted_and_their_owners(spark):
     starts = {"old": at(0), "A": at(0, 1), "B": at(70), "C": at(71), "D": at(72, 1)}
     starts |= {"E": at(72, 1), "F": at(100), "late": at(200)}
