@@ -3,6 +3,10 @@
 Step h knows the payments that end a chain of h, each with the smallest id that starts one. Only
 those can end a chain of h + 1, so every step searches what the step before it found.
 
+Such steps are taken only while each one leaves clearly fewer payments. Long chains are then found
+by policy iteration (Howard, 1960): every payment points at one predecessor, pointer doubling
+measures the resulting paths, and payments switch to a better predecessor until none has one.
+
 A payment looks for its predecessors in a few cells of account, period and band of amounts. Sparse
 cells are joined. Crowded ones are swept in order of amount, so what a hub receives is never paired
 with what it sends.
@@ -11,6 +15,7 @@ with what it sends.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -19,7 +24,7 @@ from payrisk.functions.expressions import double, minute_of, rows_of
 from payrisk.functions.frames import aggregate, hot_join, union
 from payrisk.operators.pairs import PAIR_KEY
 from payrisk.settings import DEFAULTS, Settings
-from payrisk.sources.scratch import materialize, materialize_measured
+from payrisk.sources.scratch import LoopState, materialize, materialize_measured
 
 MAX_JOINED_PER_CELL = 64
 
@@ -32,7 +37,8 @@ _CELL = ("account_key", "period", "band")
 _ROUNDING = 0.5e-9
 # One sweep covers at most 2 ** _TOP_LEVEL minutes of a cell.
 _TOP_LEVEL = 8
-_STEPS_PER_MERGE = 32
+# A step that keeps more than this share of the payments is the last.
+_MOST_KEPT = 0.75
 
 
 def layering_chains(
@@ -47,27 +53,18 @@ def layering_chains(
     """
     if not 0 <= settings.pass_through_max_retention < 1 - _ROUNDING:
         raise ValueError("chains need a pass_through_max_retention of 0 or more and below 1")
-    ends = edges.selectExpr(*_PAYMENT, "txn_id as origin")
-    steps, has_crowds = [], True
+    search = _Predecessors(settings, max_joined)
+    ends, n_before, steps = edges.selectExpr(*_PAYMENT, "txn_id as origin"), math.inf, []
     for n_hops in count(2):
-        arrivals, searches = _arrivals(ends, settings), _searches(ends, settings)
-        found = []
-        if has_crowds:
-            sizes = aggregate(arrivals, _CELL, "count(*) as size").where(f"size > {max_joined}")
-            crowded, cells = materialize_measured(sizes.drop("size"), "crowds", n="count(*)")
-            has_crowds = cells["n"] > 0
-        if has_crowds:
-            inside = (hot_join(rows, crowded, _CELL, "left_semi") for rows in (arrivals, searches))
-            found.append(_swept(*inside))
-            arrivals = hot_join(arrivals, crowded, _CELL, "left_anti")
-        found.append(_joined(arrivals, searches))
-        continued = aggregate(union(found), _PAYMENT, "min(origin) as origin")
+        continued = search.best(ends, "origin", _PAYMENT).withColumnRenamed("offer", "origin")
         ends, measured = materialize_measured(continued, "chain-ends", n="count(*)")
-        steps.append(ends.selectExpr(*_SENT, f"{n_hops} as n_hops", "origin"))
+        steps.append(ends.selectExpr("*", f"{n_hops} as n_hops"))
         if measured["n"] < 2:
             break
-        if len(steps) == _STEPS_PER_MERGE:
-            steps = [materialize(_longest(steps), "chains")]
+        if measured["n"] > _MOST_KEPT * n_before:
+            steps[-1] = _lengthened(steps[-1], search)
+            break
+        n_before = measured["n"]
 
     chained = hot_join(edges.select("txn_id", *_PAYMENT), _longest(steps), _SENT)
     origins = edges.selectExpr("txn_id as origin", "from_account_key as origin_account_key")
@@ -76,6 +73,64 @@ def layering_chains(
     )
 
 
+class _Predecessors:
+    """Searches among fewer and fewer payments; once no cell is crowded, none is looked for."""
+
+    def __init__(self, settings: Settings, max_joined: int) -> None:
+        self._settings, self._max_joined, self._has_crowds = settings, max_joined, True
+
+    def best(self, ends: DataFrame, offer: str, by: Sequence[str]) -> DataFrame:
+        """For the ends that continue others: ``by``, and the least ``offer`` of those others."""
+        arrivals = _arrivals(ends, offer, self._settings)
+        searches, found = _searches(ends, by, self._settings), []
+        if self._has_crowds:
+            sizes = aggregate(arrivals, _CELL, f"count(*) > {self._max_joined} as many")
+            crowded, cells = materialize_measured(sizes.where("many"), "crowds", n="count(*)")
+            self._has_crowds = cells["n"] > 0
+        if self._has_crowds:
+            inside = (hot_join(rows, crowded, _CELL, "left_semi") for rows in (arrivals, searches))
+            found.append(_swept(*inside, by))
+            arrivals = hot_join(arrivals, crowded, _CELL, "left_anti")
+        found.append(_joined(arrivals, searches, by))
+        return aggregate(union(found), by, "min(offer) as offer")
+
+
+def _lengthened(ends: DataFrame, search: _Predecessors) -> DataFrame:
+    """The ends of equally long chains, with the ``n_hops`` and ``origin`` of their longest ones.
+
+    The first guess is the latest predecessor. Every later pass gains at least what a plain step
+    would, and nearly always all that is left to gain.
+    """
+    ends = materialize(ends.selectExpr("*", "monotonically_increasing_id() as id"), "long-chains")
+    payments, origin = ends.drop("n_hops", "origin"), "0L"
+    gain = "1 - offer.rank - n_hops"
+    while True:
+        offer = f"struct(-n_hops as rank, {origin} as origin, -{minute_of('txn_ts')} as age, id)"
+        linked, measured = materialize_measured(
+            ends.drop(*_PAYMENT).join(search.best(ends, offer, ["id"]), "id", "left"),
+            "links",
+            n_better=f"count_if({gain} > 0 or {gain} = 0 and offer.origin < origin)",
+        )
+        if not measured["n_better"]:
+            return ends
+        hops = "if(offer is null, n_hops, 1) as n_hops"
+        paths = _to_roots(linked.selectExpr("id", "offer.id as up", hops, "origin"))
+        ends, origin = materialize(payments.join(paths, "id"), "long-chains"), "origin"
+
+
+def _to_roots(links: DataFrame) -> DataFrame:
+    """Add up ``n_hops`` along the pointers ``up`` and take the root's ``origin``, by doubling."""
+    state = LoopState("pointers", n_open="count(up)")
+    while True:
+        above = links.toDF("up", "further", "more_hops", "their_origin")
+        jumped = hot_join(links.where("up is not null"), above, ["up"]).selectExpr(
+            "id", "further as up", "n_hops + more_hops as n_hops", "their_origin as origin"
+        )
+        links = state.advance(union([links.where("up is null"), jumped]).hint("rebalance"))
+        if not state.measured["n_open"]:
+            return links.drop("up")
+
+
 def _longest(steps: list[DataFrame]) -> DataFrame:
     best = aggregate(union(steps), _SENT, "min(struct(-n_hops as rank, origin)) as best")
     return best.selectExpr(*_SENT, "-best.rank as n_hops", "best.origin")
@@ -93,7 +148,7 @@ def _band(amount: str, settings: Settings) -> str:
     return f"floor(ln({amount}) / {double(0.999 * math.log(most / least))})"
 
 
-def _arrivals(ends: DataFrame, settings: Settings) -> DataFrame:
+def _arrivals(ends: DataFrame, offer: str, settings: Settings) -> DataFrame:
     """The payments that are large enough to be continued, each in its receiver's cell."""
     large = f"amount_received_usd >= {double(settings.pass_through_min_inflow_usd)}"
     return ends.where(f"{large} and amount_received_usd > 0").selectExpr(
@@ -102,11 +157,11 @@ def _arrivals(ends: DataFrame, settings: Settings) -> DataFrame:
         f"minute div {60 * settings.pass_through_window_hours} as period",
         f"{_band('amount_received_usd', settings)} as band",
         "amount_received_usd as amount",
-        "origin",
+        f"{offer} as offer",
     )
 
 
-def _searches(ends: DataFrame, settings: Settings) -> DataFrame:
+def _searches(ends: DataFrame, by: Sequence[str], settings: Settings) -> DataFrame:
     """Per payment and cell: amounts from ``low`` to ``high``, minutes from ``since`` to ``until``.
 
     ``until`` is the only end that is excluded.
@@ -114,7 +169,8 @@ def _searches(ends: DataFrame, settings: Settings) -> DataFrame:
     least, most = _shares(settings)
     width = 60 * settings.pass_through_window_hours
     ranges = ends.selectExpr(
-        *_PAYMENT,
+        *by,
+        "from_account_key as account_key",
         f"{minute_of('txn_ts')} as sent",
         f"amount_paid_usd / {double(most)} as low",
         f"amount_paid_usd / {double(least)} as high",
@@ -129,7 +185,6 @@ def _searches(ends: DataFrame, settings: Settings) -> DataFrame:
         .selectExpr("*", periods)
         .selectExpr(
             "*",
-            "from_account_key as account_key",
             f"greatest(sent - {width}, period * {width}) as since",
             f"least(sent, (period + 1) * {width}) as until",
             f"band > {_band('low', settings)} as upward",
@@ -137,13 +192,13 @@ def _searches(ends: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _joined(arrivals: DataFrame, searches: DataFrame) -> DataFrame:
+def _joined(arrivals: DataFrame, searches: DataFrame, by: Sequence[str]) -> DataFrame:
     fits = "minute >= since and minute < until and amount between low and high"
-    return hot_join(searches, arrivals, _CELL).where(fits).select(*_PAYMENT, "origin")
+    return hot_join(searches, arrivals, _CELL).where(fits).select(*by, "offer")
 
 
-def _swept(arrivals: DataFrame, searches: DataFrame) -> DataFrame:
-    """The smallest origin within each search, at a logarithmic number of rows per payment.
+def _swept(arrivals: DataFrame, searches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The least offer within each search, at a logarithmic number of rows per payment.
 
     The minutes of a search are covered by aligned spans of 1, 2, 4, ... minutes. Within a band its
     amounts are bounded on one side only, so a running minimum over each span gives the answer.
@@ -154,9 +209,9 @@ def _swept(arrivals: DataFrame, searches: DataFrame) -> DataFrame:
         [{"upward": "true", "reach": "amount"}, {"upward": "false", "reach": "-amount"}]
     )
     offered = (
-        aggregate(arrivals, [*_CELL, "minute", "amount"], "min(origin) as origin")
+        aggregate(arrivals, [*_CELL, "minute", "amount"], "min(offer) as offer")
         .selectExpr("*", levels)
-        .selectExpr(*_CELL, "level", "shiftright(minute, level) as span", both_ways, "origin")
+        .selectExpr(*_CELL, "level", "shiftright(minute, level) as span", both_ways, "offer")
     )
     unpaired = "array_compact(array(if(head % 2 = 1, head, null), if(tail % 2 = 0, tail, null)))"
     asked = (
@@ -169,8 +224,8 @@ def _swept(arrivals: DataFrame, searches: DataFrame) -> DataFrame:
         .selectExpr(
             "*", f"explode(if(level = {_TOP_LEVEL}, sequence(head, tail), {unpaired})) as span"
         )
-        .selectExpr(*sweep, "if(upward, high, -low) as reach", *_PAYMENT)
+        .selectExpr(*sweep, "if(upward, high, -low) as reach", *by)
     )
-    smallest = f"min(origin) over (partition by {', '.join(sweep)} order by reach) as origin"
-    answered = union([offered, asked]).selectExpr(*_PAYMENT, smallest)
-    return answered.where("txn_ts is not null and origin is not null")
+    least = f"min(offer) over (partition by {', '.join(sweep)} order by reach) as offer"
+    answered = union([offered, asked]).selectExpr(*by, least)
+    return answered.where(f"{by[0]} is not null and offer is not null")

@@ -9,6 +9,7 @@ import pytest
 from payrisk import RawTables, Run
 from payrisk.operators.graph import layering
 from payrisk.operators.graph.layering import layering_chains
+from payrisk.sources import scratch
 from payrisk.sources.scratch import materialize
 from tests.comparison import assert_same_rows, stated
 from tests.deliveries import at, edges, payment, values, write_tables
@@ -35,8 +36,9 @@ def test_limits_of_time_and_amount_are_included(spark, max_joined):
     ]
 
 
-def test_the_longest_chain_names_the_origin_and_repeats_stay_apart(spark, monkeypatch):
-    monkeypatch.setattr(layering, "_STEPS_PER_MERGE", 2)
+@pytest.mark.parametrize("most_kept", [0.01, 1])
+def test_the_longest_chain_names_the_origin_and_repeats_stay_apart(spark, monkeypatch, most_kept):
+    monkeypatch.setattr(layering, "_MOST_KEPT", most_kept)
     walk = [payment(*"ABABAC"[n : n + 2], 5000, at(40 * n)) for n in range(5)]
     lines = [payment("short", "A", 5000, at(159)), walk[0], *walk, walk[-1]]
 
@@ -75,3 +77,44 @@ def test_a_hub_with_a_billion_handovers_is_followed_in_full(spark):
     )
     found = layering_chains(through_hub).groupBy("n_hops", "origin_account_key").count()
     assert values(found, *found.columns) == [(2, "S0", n)]
+
+
+@pytest.mark.parametrize("hours_apart", [24, 5])
+def test_a_chain_of_2000_payments_takes_a_few_dozen_steps(spark, monkeypatch, hours_apart):
+    back_and_forth = spark.range(2000).selectExpr(
+        "5000 - id as txn_id",
+        f"timestamp_ntz'{at()}' + id * interval {hours_apart} hours as txn_ts",
+        "if(id % 2 = 0, 'A', 'B') as from_account_key",
+        "if(id % 2 = 0, 'B', 'A') as to_account_key",
+        "5000d as amount_paid_usd",
+        "5000d as amount_received_usd",
+    )
+    steps, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda *table: steps.append(1) or store(*table))
+
+    found = values(layering_chains(back_and_forth), "n_hops", "txn_id", "origin_txn_id")
+    assert found == [(n, 5001 - n, 5000) for n in range(2, 2001)]
+    assert len(steps) <= 24
+
+
+@pytest.mark.parametrize("max_joined", [1, 64])
+def test_long_tangled_chains_equal_a_walk_through_time(spark, max_joined):
+    rng = random.Random(max_joined)
+    rows = [
+        (rng.randrange(900), *rng.sample("ABCDE", 2), rng.choice((4600, 5000, 5400, 5800)), number)
+        for number in range(1, 501)
+    ]
+    best = {}
+    for hour, sender, receiver, amount, number in sorted(rows):
+        continued = [
+            (best[other][0] - 1, best[other][1])
+            for earlier, _, to, received, other in rows
+            if to == sender and 0 < hour - earlier <= 48 and 0.9 <= amount / received <= 1.1
+        ]
+        best[number] = min(continued, default=(-1, number))
+    expected = sorted((n, -rank, origin) for n, (rank, origin) in best.items() if rank < -1)
+
+    lines = [payment(*paid, at(hour)) for hour, *paid, _ in rows]
+    found = layering_chains(materialize(edges(spark, lines), "edges"), max_joined=max_joined)
+    assert max(n_hops for _, n_hops, _ in expected) > 50
+    assert values(found, "txn_id", "n_hops", "origin_txn_id") == expected
