@@ -15,6 +15,11 @@ class Location:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, however it was written."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
@@ -23,6 +28,11 @@ class Location:
         """The paths that match this one as a glob pattern."""
         return [found.getPath().toString() for found in self._fs.globStatus(self._path) or ()]
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file that matches this path as a glob pattern."""
+        files = self._fs.globStatus(self._path) or ()
+        return {found.getPath().toString(): found.getLen() for found in files}
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path)

@@ -22,7 +22,9 @@ class CaseStatusMonitor(Monitor):
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         super().__init__(spark, state_dir)
-        self.reviews = PartitionedLog(spark, f"{state_dir}/reviews", CASE_REVIEWS, _BY_ID_RANGE)
+        self.reviews = PartitionedLog(
+            spark, f"{state_dir}/reviews", CASE_REVIEWS, "review_id", _BY_ID_RANGE
+        )
         self._status = self._table(
             "status",
             "account_key string, outcome string, review_id bigint, reviewed_at timestamp_ntz, "

@@ -28,7 +28,7 @@ from payrisk.streaming.tables import by_day
 _HIT = "txn_id bigint, from_account_key string, txn_ts timestamp_ntz"
 
 # The id alone identifies a hit. Sender and time never change, and let a batch find its hits.
-_HIT_KEY = ("txn_id", "from_account_key", "txn_ts")
+_HIT_KEY = ("from_account_key", "txn_ts", "txn_id")
 
 
 class ScreeningMonitor(PaymentMonitor):
@@ -111,9 +111,7 @@ class PassThroughMonitor(PaymentMonitor):
         timeline = account_timeline(revision.context, self.settings, rules.PASS_THROUGH_MEASURES)
         sent = revision.affected(revision.context.where("sent"))
         edges = sent.withColumnRenamed("account_key", "from_account_key")
-        stale = self._hits.current(
-            number - 1, lambda hits: revision.affected(hits, "from_account_key"), revision.days
-        )
+        stale = revision.stale(self._hits, number - 1)
         self._hits.upsert(number, rules.pass_through(edges, self.settings, timeline), stale)
 
     def result(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import wait
 from datetime import datetime
 
 import pytest
@@ -14,6 +15,7 @@ from payrisk.queries.rules import velocity_threshold
 from payrisk.settings import Settings
 from payrisk.sources.location import Location
 from payrisk.sources.schemas import CASE_REVIEWS, RAW_PAYMENTS
+from payrisk.streaming import tables
 from payrisk.streaming.accounts import AlertMonitor, FanMonitor
 from payrisk.streaming.history import AccountHistory
 from payrisk.streaming.merges import AlertQueue, PairStore
@@ -60,7 +62,10 @@ def deliver(folder, number, lines):
 
 @pytest.fixture(scope="module")
 def replayed(request, spark, whole, tmp_path_factory):
-    """Each monitor after three uneven batches, restarted as a new object before each."""
+    """Each monitor after three uneven batches, restarted as a new object before each.
+
+    Buckets are so small here that the larger tables split theirs on the way.
+    """
     rates = open_run(spark, whole).fx_rates
     train = Settings().periods()["train"]
     later = Settings(window_start=train.window_end)
@@ -85,8 +90,11 @@ def replayed(request, spark, whole, tmp_path_factory):
             calibration = []
         return monitor
 
-    with started(request, "result", replay) as running:
-        yield running
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "BUCKET_BYTES", 8000)
+        with started(request, "result", replay) as running:
+            wait(running.values())
+    return running
 
 
 @pytest.mark.parametrize(
@@ -178,6 +186,10 @@ def test_the_latest_decision_stands_and_redelivery_changes_nothing(spark, tmp_pa
     assert values(monitor.quarantine.read(), "review_id") == [4, 5, 6]
 
 
+def holding_batches(table, upto=None):
+    return {part: [n for n, _ in held] for part, held in table.manifest(upto).holders.items()}
+
+
 def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, batch int", ["id"], "0", compact_every=2)
     expected = {}
@@ -189,7 +201,7 @@ def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, tmp_path):
 
         assert values(table.current(), "id", "batch") == sorted(expected.items())
         assert number == 0 or set(values(changed, "id")) == {number - 2, number, number + 1}
-    holders = [table.manifest(number).holders["0"] for number in range(5)]
+    holders = [holding_batches(table, number)["0_0"] for number in range(5)]
     assert holders == [[0], [0, 1], [2], [2, 3], [4]]
 
 
@@ -198,17 +210,18 @@ def test_a_batch_opens_and_compacts_only_its_partitions_and_lists_only_its_own_f
 ):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], "id div 10", compact_every=3)
     table.upsert(0, spark.range(40))
-    listed, matches = [], Location.matches
+    listed, matches, sizes = [], Location.matches, Location.sizes
+    monkeypatch.setattr(Location, "sizes", lambda at: listed.append(sizes(at)) or listed[-1])
     monkeypatch.setattr(Location, "matches", lambda at: listed.append(matches(at)) or listed[-1])
 
     one = spark.range(25, 26)
     for number in range(1, 7):
         known = table.matching(one, number - 1)
         assert 0 < len(known.inputFiles()) <= 3
-        assert all("/_part=2/" in file for file in known.inputFiles())
+        assert all("/_part=2_0/" in file for file in known.inputFiles())
         table.upsert(number, known)
     assert [len(found) for found in listed] == [1] * 12
-    assert table.manifest().holders == {"0": [0], "1": [0], "2": [6], "3": [0]}
+    assert holding_batches(table) == {"0_0": [0], "1_0": [0], "2_0": [6], "3_0": [0]}
     assert values(table.current(), "id") == list(range(40))
 
 
