@@ -2,7 +2,9 @@
 
 from payrisk.plans.backfill import backfill_scores
 from payrisk.plans.build import Build, StoredTables
+from payrisk.plans.file_audit import audit_files
 from payrisk.plans.holdout import Holdout
+from payrisk.plans.impact import compare_builds, try_settings
 from payrisk.plans.monitoring import run_monitoring
 from payrisk.plans.release import live_release, release_build
 from payrisk.plans.run import Run
@@ -18,9 +20,12 @@ __all__ = [
     "Run",
     "Settings",
     "StoredTables",
+    "audit_files",
     "backfill_scores",
+    "compare_builds",
     "live_release",
     "open_session",
     "release_build",
     "run_monitoring",
+    "try_settings",
 ]

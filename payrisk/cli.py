@@ -1,4 +1,4 @@
-"""The command line: build, test, release, report, history, holdout, cases, watch and job."""
+"""The command line: one command for each thing that a team does with a delivery."""
 
 from __future__ import annotations
 
@@ -20,7 +20,9 @@ from payrisk.operators.case_files import render_case_files
 from payrisk.operators.history import alert_history
 from payrisk.plans.backfill import backfill_scores
 from payrisk.plans.build import STAGES, TABLES, Build, StoredTables
+from payrisk.plans.file_audit import audit_files
 from payrisk.plans.holdout import Holdout
+from payrisk.plans.impact import compare_builds, try_settings
 from payrisk.plans.monitoring import ALL_SUITES, SUITES, run_data_tests, run_monitoring
 from payrisk.plans.release import ReleaseRefusedError, live_release, release_build
 from payrisk.plans.report import write_metrics_report
@@ -86,6 +88,15 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Account for every line of the CSV files; fails if free text hides a record-shaped line."""
+    files = RawFiles(spark, args.input, *args.names, multiline=args.multiline)
+    audit = audit_files(files, args.output)
+    audit.files.orderBy("file").show(truncate=False)
+    audit.lookalikes.orderBy("file", "line_in_file").show(truncate=100)
+    return 0 if audit.lookalikes.isEmpty() else 1
+
+
 def _test(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the data tests on a stored build without changing it; fails if any test does."""
     source = Run(_inputs(spark, args), args.settings)
@@ -108,6 +119,20 @@ def _release(spark: SparkSession, args: argparse.Namespace) -> int:
     return status
 
 
+def _trial(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Rebuild only what changed settings affect in a stored build, and show what that changes."""
+    try_settings(StoredTables(spark, args.base), args.output, **args.changes)
+    return _compare(spark, args)
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Report the rows in which a stored build differs from an earlier one."""
+    before, after = (StoredTables(spark, folder) for folder in (args.base, args.output))
+    summary = compare_builds(before, after, f"{args.output}/reports").summary
+    summary.orderBy("table_name").show(len(TABLES), truncate=False)
+    return 0
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Write the evaluation report of a build as Markdown, storing first what the build lacks."""
     path = f"{args.output}/reports/metrics.md"
@@ -218,16 +243,17 @@ def _parser() -> argparse.ArgumentParser:
     tuned.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="such as weights.cycle_2=2"
     )
-    raw = argparse.ArgumentParser(add_help=False)
-    raw.add_argument("--input", required=True, help="folder of the raw delivery")
-    raw.add_argument("--landed", action="store_true", help="the input is Parquet tables")
-    raw.add_argument("--names", nargs=3, default=[], metavar=("PAYMENTS", "ACCOUNTS", "ATTEMPTS"))
-    raw.add_argument(
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--input", required=True, help="folder of the raw delivery")
+    files.add_argument("--names", nargs=3, default=[], metavar=("PAYMENTS", "ACCOUNTS", "ATTEMPTS"))
+    files.add_argument(
         "--multiline",
         action=argparse.BooleanOptionalAction,
         default=True,
         help="whether a quoted CSV field may span lines",
     )
+    raw = argparse.ArgumentParser(add_help=False, parents=[files])
+    raw.add_argument("--landed", action="store_true", help="the input is Parquet tables")
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = run.__name__.lstrip("_"), run.__doc__
@@ -241,12 +267,17 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--stop-after", choices=TABLES, metavar="TABLE")
     build.add_argument("--refresh", action="store_true", help="rebuild finished tables too")
 
+    command(_audit, files, tuned)
+
     test = command(_test, raw, tuned)
     test.add_argument("--suites", nargs="+", choices=ALL_SUITES, default=SUITES)
 
     release = command(_release, raw, tuned)
     release.add_argument("--waive", nargs="+", default=[], metavar="SUITE:TEST")
 
+    for comparing in (command(_trial, tuned), command(_compare, tuned)):
+        comparing.add_argument("--base", required=True, help="folder of the build to start from")
+
     command(_report, raw, tuned)
 
     history = command(_history, raw, tuned)

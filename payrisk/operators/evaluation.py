@@ -26,6 +26,7 @@ _RANKER_KEYS = {
     "txn_count": ("n_txns_out + n_txns_in", "0", "0"),
     "usd_volume": ("0", "0", VOLUME),
 }
+ORDERED_RANKERS = tuple(_RANKER_KEYS)
 RANKERS = (*_RANKER_KEYS, RANDOM_RANKER)
 
 
@@ -180,23 +181,27 @@ def alert_budgets(curve: DataFrame, settings: Settings = DEFAULTS) -> list[int]:
     return sorted({*on_curve, *settings.extra_budgets})
 
 
-def baseline_comparison(scores: DataFrame, budgets: Iterable[int]) -> DataFrame:
-    """Illicit accounts found within each budget by the score and by three naive rankers.
-
-    One distributed sort orders the accounts for all rankers. A budget above the number of accounts
-    has only the random expectation.
-    """
+def ranker_places(scores: DataFrame) -> DataFrame:
+    """Every account's ``place`` under each ``ranker``, from one distributed sort."""
     keys = ("first_key", "second_key", "third_key")
     entries = rows_of(
         {"ranker": text(name), **{key: f"double({value})" for key, value in zip(keys, values)}}
         for name, values in _RANKER_KEYS.items()
     )
-    placed = number_rows(
+    return number_rows(
         scores.selectExpr("account_key", "is_laundering_account", entries),
         [*(f"-{key}" for key in keys), "account_key"],
         "place",
         within=["ranker"],
     )
+
+
+def baseline_comparison(scores: DataFrame, budgets: Iterable[int]) -> DataFrame:
+    """Illicit accounts found within each budget by the score and by three naive rankers.
+
+    A budget above the number of accounts has only the random expectation.
+    """
+    placed = ranker_places(scores)
     counts, rows = [], []
     for budget in budgets:
         expected = ratio(f"double({budget}) * n_pos", "n_accounts") if budget else "0"

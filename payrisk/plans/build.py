@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict
 from typing import Any
 from uuid import uuid4
 
@@ -73,23 +74,36 @@ class StoredTables:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
+        self._root = Location(spark, output_dir).uri
         expected = Location(spark, f"{output_dir}/{_EXPECTED}")
         self._expected = json.loads(expected.exists() and expected.read_text() or "{}")
 
+    @property
+    def settings(self) -> Settings:
+        """The settings of the build that started last."""
+        if "settings" not in self._expected:
+            raise FileNotFoundError(f"{self.output_dir} records no settings; run the build again")
+        return Settings(**self._expected["settings"])
+
     def path(self, table: str) -> str:
         """Where a table is stored."""
+        return self.source(table)[0]
+
+    def source(self, table: str) -> tuple[str, str]:
+        """A table's folder, which may be another build's, and the fingerprint it must carry."""
         folder = "quarantine" if table in QUARANTINES.values() else "tables"
-        return f"{self.output_dir}/{folder}/{table}"
+        own = f"{self._root}/{folder}/{table}", self._expected.get(_STAGE_OF[table])
+        return tuple(self._expected.get("reused", {}).get(table, own))
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in _STAGE_OF:
             raise AttributeError(table)
-        marker = f"{self.path(table)}/{_MARKER}"
-        if not Location(self.spark, f"{marker}*").matches():
+        path, fingerprint = self.source(table)
+        if not Location(self.spark, f"{path}/{_MARKER}*").matches():
             raise FileNotFoundError(f"{self.output_dir} holds no finished table {table}")
-        if not Location(self.spark, f"{marker}{self._expected.get(_STAGE_OF[table])}").exists():
+        if not Location(self.spark, f"{path}/{_MARKER}{fingerprint}").exists():
             raise OutdatedTableError(f"{table} in {self.output_dir} is outdated; build it again")
-        self.__dict__[table] = self.spark.read.parquet(self.path(table))
+        self.__dict__[table] = self.spark.read.parquet(path)
         return self.__dict__[table]
 
 
@@ -99,7 +113,8 @@ class Build(Run):
     A table is finished once a marker lies beside its files. The marker is written last, so a
     half-written table has none. Its name is a fingerprint of the inputs and of the settings that
     shape the table, so a restart keeps exactly the tables that are still right. With ``refresh``
-    all stored tables count as outdated, even if that run is interrupted in turn.
+    all stored tables count as outdated, even if that run is interrupted in turn. ``reused`` names
+    tables to read from another build, each with its :meth:`StoredTables.source` there.
     """
 
     def __init__(
@@ -108,6 +123,7 @@ class Build(Run):
         output_dir: str,
         settings: Settings = DEFAULTS,
         refresh: bool = False,
+        reused: Mapping[str, tuple[str, str]] | None = None,
     ) -> None:
         super().__init__(inputs, settings, keep=["timeline"])
         self.output_dir = output_dir
@@ -119,7 +135,10 @@ class Build(Run):
         self._fingerprints = {
             stage: settings.fingerprint(shaping, origin) for stage, shaping in _SHAPED_BY.items()
         }
-        Location(self.spark, f"{output_dir}/{_EXPECTED}").write_text(json.dumps(self._fingerprints))
+        self._reused = dict(reused or {})
+        expected = {**self._fingerprints, "settings": asdict(settings), "reused": self._reused}
+        described = json.dumps(expected, default=str)
+        Location(self.spark, f"{output_dir}/{_EXPECTED}").write_text(described)
         self._stored = StoredTables(self.spark, output_dir)
 
     def make(self, targets: Iterable[str] = STAGES, stop_after: str | None = None) -> Build:
@@ -147,7 +166,7 @@ class Build(Run):
             return super()._produce(name, compute)
         path = self._stored.path(name)
         marker = Location(self.spark, f"{path}/{_MARKER}{self._fingerprints[_STAGE_OF[name]]}")
-        if marker.exists():
+        if name in self._reused or marker.exists():
             log.info("keeping %s", name)
             return getattr(self._stored, name)
         stored = write_table(compute(), path)

@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.functions.frames import concurrently
-from payrisk.operators import checks, evidence, reviews, scoring
+from payrisk.operators import banks, checks, evidence, reviews, scoring
 from payrisk.operators.case_files import render_case_files
 from payrisk.plans.build import publish_ranked_list
 from payrisk.queries.reading import FLAG_INPUTS, open_run, output_folder
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import FLAG_COLUMNS
 from payrisk.sources.inputs import RawTables
-from payrisk.sources.sinks import write_case_files, write_table
+from payrisk.sources.sinks import write_bank_lists, write_case_files, write_table
 from payrisk.streaming.merges import AlertQueue
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,26 @@ def alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) ->
     return open_run(spark, data_dir, settings).alerts
 
 
+def bank_monitoring(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Every account as its own bank would score it, and which alerts need the whole network.
+
+    Each bank's alert list is stored too, and holds nothing that the bank could not work out itself.
+    """
+    run = open_run(spark, data_dir, settings, keep=["payment_edges"])
+    peaks = run.sender_verdicts.select("account_key", "peak_out_24h")
+    scored = banks.bank_scores(
+        run.scores.join(peaks, "account_key", "left"),
+        banks.bank_thresholds(run.payment_edges, peaks, settings),
+        banks.visible_shapes(run.cycle_3, run.scatter_gather, settings),
+        settings,
+    )
+    lists = scored.where(scoring.is_alert(settings)).select(*banks.BANK_LIST_COLUMNS)
+    write_bank_lists(lists, f"{output_folder(spark, output_dir)}/bank_alerts")
+    return scored
+
+
 def ranked_accounts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import asdict
 from datetime import date
 from typing import Any
 
@@ -14,6 +15,7 @@ from payrisk.operators.scoring import TOTALS
 from payrisk.plans import data_tests
 from payrisk.plans.backfill import backfill_scores
 from payrisk.plans.build import StoredTables
+from payrisk.plans.impact import compare_builds, try_settings
 from payrisk.plans.release import Decision, ReleaseRefusedError, live_release, release_build
 from payrisk.queries.reading import open_build, output_folder
 from payrisk.settings import DEFAULTS, Settings
@@ -32,6 +34,8 @@ RETUNED = DEFAULTS.changed(
 SAMPLED = DEFAULTS.changed(sample_rows=500_000)
 # Weight moved from the two weakest rules to two-account loops.
 REWEIGHTED = DEFAULTS.changed(weights={"round_amount": 0, "cross_currency": 0, "cycle_2": 2})
+# Wider fans, and a shorter memory for money that is passed through.
+TIGHTENED = DEFAULTS.changed(fan_k=8, pass_through_window_hours=24)
 
 _UP_TO_RANKING = ("rules", "network", "account_risk")
 _RANKING = ("account_key", "risk_rank", "risk_score", "n_flag_types")
@@ -71,6 +75,20 @@ def sampled_build(
     return risk.select(*_RANKING, "n_txns_out", "n_txns_in")
 
 
+def change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = TIGHTENED,
+    output_dir: str | None = None,
+    built_with: Settings = DEFAULTS,
+) -> DataFrame:
+    """Per table of a stored build, the rows that other ``settings`` would remove, add or change."""
+    folder = open_build(spark, data_dir, built_with, output_dir).make().output_dir
+    base = StoredTables(spark, folder)
+    trial = try_settings(base, f"{folder}/trial", **asdict(settings))
+    return compare_builds(base, trial, f"{trial.output_dir}/reports").summary
+
+
 def input_tests(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:

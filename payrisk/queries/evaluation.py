@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.operators import checks, evaluation, reports, scoring
+from payrisk.operators import checks, delays, evaluation, reports, scoring, uncertainty
 from payrisk.operators.attempts import UNCLASSIFIED
 from payrisk.plans import holdout
+from payrisk.plans.backfill import backfill_scores
 from payrisk.plans.holdout import Holdout
 from payrisk.plans.report import write_metrics_report
 from payrisk.queries.reading import FLAG_INPUTS, open_run, output_folder
 from payrisk.settings import DEFAULTS, Settings
+from payrisk.sources.scratch import scratch_path
 
 
 def cutoff_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,6 +56,23 @@ def baseline_margin(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return margins.orderBy("alert_budget")
 
 
+def metric_intervals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """95% confidence intervals for each ranker's metrics and the score's lead, at every budget."""
+    run = open_run(spark, data_dir, settings, keep=["scores"])
+    budgets = evaluation.alert_budgets(run.cutoff_curve, settings)
+    return uncertainty.metric_intervals(run.scores, budgets)
+
+
+def detection_delay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which attempts daily monitoring misses, how late it alerts the others, and at what cost."""
+    run = open_run(spark, data_dir, settings)
+    history = backfill_scores(run.inputs, scratch_path(spark, "history"), settings=settings)
+    alerts = history.where(scoring.is_alert(settings))
+    return delays.detection_delay(run.stage_attempts, run.payments_usd, alerts)
+
+
 def metric_anchor_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

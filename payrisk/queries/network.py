@@ -12,6 +12,7 @@ from payrisk.operators.graph import (
     layering,
     loops,
     neighbourhoods,
+    suspicion,
     tracing,
 )
 from payrisk.queries.reading import open_run, output_folder
@@ -137,6 +138,14 @@ def alert_rings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return components.alert_rings(run.alerts, run.account_pairs)
 
 
+def risk_propagation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The quiet accounts, ranked by the suspicion that money flows bring them from the alerts."""
+    run = open_run(spark, data_dir, settings)
+    return suspicion.risk_propagation(run.account_risk, run.account_pairs, settings)
+
+
 def trace_funds(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, origins: int = 10
 ) -> DataFrame:

@@ -65,3 +65,9 @@ def unpack_case_files(cases: DataFrame, path: str) -> None:
         .partitionBy("file_name")
         .text(path)
     )
+
+
+def write_bank_lists(alerts: DataFrame, path: str) -> None:
+    """Store each bank's alerts by ``bank_rank`` in a folder ``bank_id=<id>`` of its own."""
+    ordered = materialize(alerts, "bank-alerts").orderBy("bank_id", "bank_rank")
+    ordered.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "bank_id")
