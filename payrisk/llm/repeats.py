@@ -10,12 +10,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.frames import aggregate, hot_join
 from payrisk.llm.arrays import lists, ranges, run_offsets
-from payrisk.llm.corpus import BLOCK_BYTES, bind, keyed
+from payrisk.llm.corpus import BLOCK_BYTES, bind, keyed, with_group_totals
 from payrisk.llm.passages import shared_passages
 from payrisk.llm.run_index import RunLengthIndex
 from payrisk.sources.scratch import materialize, materialize_measured, stored_result
@@ -39,7 +39,8 @@ def find_repeats(
 
     Matches never cross documents. Repeats within a document stay, and so do those among rows with
     the same id. A row without an id comes after all others. Null, empty and short texts have no
-    spans; texts of any length are searched whole.
+    spans; texts of any length are searched whole. Other columns are ignored whatever their names,
+    and an empty table gives an empty result.
     """
     spans = _repeated_spans(docs, min_bytes, block_bytes, shard_bytes)
     kept = bind(F.col("data"), lambda data: _outside(data, F.col("spans")))
@@ -145,8 +146,10 @@ def _mark_passages(passages: DataFrame, size: int, window: int, shard_bytes: int
     windows = marks.selectExpr("*", "explode(unsettled) as at").selectExpr(
         "digest", "holder", "at", f"substring(passage, at + 1, {window}) as bytes"
     )
-    earliest = F.min("holder").over(Window.partitionBy("bytes"))
-    beaten = windows.withColumn("earliest", earliest).where("earliest < holder")
+    contested = with_group_totals(
+        windows, "bytes", "digest, at", ["min(holder) as earliest"], "min(holder) < max(holder)"
+    )
+    beaten = contested.where("earliest < holder")
     further = aggregate(beaten, ["digest"], "collect_list(at) as further")
     return marks.join(further, "digest", "left").selectExpr(
         "digest",
