@@ -6,21 +6,26 @@ The three rules that look back in time are decided per account and minute. They
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import bigint, double, names_where, ratio
-from payrisk.functions.frames import aggregate
+from payrisk.functions.frames import aggregate, union
 from payrisk.functions.quantiles import count_quantile
 from payrisk.operators.timeline import (
     MINUTE_KEY,
+    account_minutes,
     account_timeline,
     both_legs,
     payment_conditions,
     sent_legs,
     split_condition,
+    with_trailing_totals,
 )
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.signals import RULES
+from payrisk.sources.scratch import materialize, materialize_measured
 
 PASS_THROUGH_MEASURES = ("n_txns_out", "usd_in", "usd_out")
 _HIT = ("txn_id", "from_account_key", "txn_ts")
@@ -78,8 +83,36 @@ def pass_through(
 ) -> DataFrame:
     """Payments sent while the account's recent outflow about equals its recent inflow."""
     if timeline is None:
-        timeline = account_timeline(both_legs(edges), settings, PASS_THROUGH_MEASURES)
-    hits = _sent_during(edges, timeline.where(_is_passing_through(settings)))
+        return pass_through_in_one_scan(edges, lambda minutes: edges, settings)
+    return _with_retention(_sent_during(edges, timeline.where(_is_passing_through(settings))))
+
+
+def pass_through_in_one_scan(
+    edges: DataFrame, look_up: Callable[[DataFrame], DataFrame], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """:func:`pass_through` for edges that are costly to read again.
+
+    Each minute carries its lowest and highest id along, which names all the payments of nearly
+    every flagged minute. For the others, ``look_up`` must return at least the edges sent in them.
+    """
+    ids = (f"{end}(if(sent, txn_id, null)) as {end}_id" for end in ("min", "max"))
+    minutes = account_minutes(both_legs(edges), settings, PASS_THROUGH_MEASURES, *ids)
+    flagged = with_trailing_totals(minutes, settings).where(_is_passing_through(settings))
+    flagged, measured = materialize_measured(
+        flagged.drop("n_out_24h"), "flagged-minutes", n_crowded="count_if(n_txns_out > 2)"
+    )
+    hits = flagged.where("n_txns_out <= 2").selectExpr(
+        "*",
+        "account_key as from_account_key",
+        "explode(slice(array(min_id, max_id), 1, int(n_txns_out))) as txn_id",
+    )
+    if measured["n_crowded"]:
+        crowded = materialize(flagged.where("n_txns_out > 2"), "crowded-minutes")
+        hits = union([hits, _sent_during(look_up(crowded), crowded)])
+    return _with_retention(hits)
+
+
+def _with_retention(hits: DataFrame) -> DataFrame:
     retention = f"1 - {ratio('out_usd_48h', 'in_usd_48h')} as retention_48h"
     return hits.selectExpr(*_HIT, "in_usd_48h", "out_usd_48h", retention)
 

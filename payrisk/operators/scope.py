@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import bigint, timestamp
-from payrisk.functions.frames import aggregate
+from payrisk.functions.frames import aggregate, having_key
 from payrisk.settings import DEFAULTS, Settings
 
 EDGE_COLUMNS = (
@@ -53,6 +53,15 @@ def lines_in_window(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return raw
 
 
+def lines_sent_during(raw: DataFrame, minutes: DataFrame) -> DataFrame:
+    """The raw lines with the account number and time of any ``account_key`` and ``txn_ts``."""
+    written = minutes.selectExpr(
+        "substring(account_key, instr(account_key, '_') + 1) as from_acct",
+        "replace(left(string(txn_ts), 16), '-', '/') as ts",
+    )
+    return having_key(raw, written, written.columns)
+
+
 def _written_day(moment: datetime) -> str:
     return moment.date().isoformat().replace("-", "/")
 

@@ -65,11 +65,15 @@ def leg_measures(settings: Settings = DEFAULTS) -> dict[str, str]:
 
 
 def account_minutes(
-    legs: DataFrame, settings: Settings = DEFAULTS, measures: Sequence[str] = RULE_MEASURES
+    legs: DataFrame,
+    settings: Settings = DEFAULTS,
+    measures: Sequence[str] = RULE_MEASURES,
+    *further: str,
 ) -> DataFrame:
-    """One row per account and minute, with the named :func:`leg_measures`."""
+    """One row per account and minute, with the named :func:`leg_measures` and ``further`` ones."""
     known = leg_measures(settings)
-    return aggregate(legs, MINUTE_KEY, *(f"{known[name]} as {name}" for name in measures))
+    named = (f"{known[name]} as {name}" for name in measures)
+    return aggregate(legs, MINUTE_KEY, *named, *further)
 
 
 def combine_minutes(parts: DataFrame) -> DataFrame:

@@ -172,6 +172,13 @@ class Run:
         """The scoped payments as edges of the network."""
         return self.converter(self.scoped_payments).select(*scope.EDGE_COLUMNS)
 
+    def payments_sent_during(self, minutes: DataFrame) -> DataFrame:
+        """At least the scoped payments of some senders' minutes; other lines are not validated."""
+        if self.settings.sample_rows is not None:
+            return self.scoped_payments
+        lines = materialize(scope.lines_sent_during(self.raw_payments, minutes), "sent-lines")
+        return scope.in_scope(staging.stage_payments(lines), self.settings)
+
     @once
     def attempt_payments(self) -> DataFrame:
         """Attempt lines linked to payments."""

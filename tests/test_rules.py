@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from payrisk.operators import rules
+from payrisk.queries.rules import pass_through
 from payrisk.settings import Settings
-from tests.deliveries import at, edges, payment, values
+from tests.comparison import assert_same_rows, stated
+from tests.deliveries import at, edges, payment, values, write_tables
 
 
 def test_the_band_includes_its_floor_and_excludes_the_threshold(spark):
@@ -75,6 +77,19 @@ def test_a_payment_without_a_dollar_value_adds_nothing_but_can_pass_through(spar
     assert values(hits, "txn_id", "out_usd_48h") == [(2, 2000), (3, 2000)]
 
 
+def test_every_payment_of_a_crowded_minute_is_flagged_and_no_lookalike_line(spark, tmp_path):
+    lines = []
+    for n_sent in (1, 2, 3, 40):
+        name = f"A_{n_sent}"
+        lines += [payment("X", name, 1200)]
+        lines += [payment(name, "Y", 1200 // n_sent, from_bank="001")] * n_sent
+        lines += [payment(name, name), payment(name, from_bank="2"), payment(name, amount="x")]
+    folder = write_tables(tmp_path, lines)
+    assert stated("pass_through", folder).num_rows == 46
+    assert_same_rows(pass_through(spark, folder), stated("pass_through", folder))
+    assert rules.pass_through(edges(spark, lines)).count() == 46
+
+
 @pytest.mark.parametrize(("others", "limit", "flagged"), [(99, 1, [2, 3, 4, 5]), (98, 5, [])])
 def test_velocity_needs_a_hundred_senders_before_anyone_stands_out(spark, others, limit, flagged):
     lines = [payment("fast", "X", when=at(minutes=n)) for n in range(5)]
