@@ -82,7 +82,8 @@ def repair_conversations(
         "make_valid_utf8(coalesce(role, '')) as role",
         "coalesce(text, '') as text",
     )
-    numbered = number_rows(plain, plain.columns, "position")
+    # Identical rows are interchangeable, so the task that read each may spread them over ranges.
+    numbered = number_rows(plain, [*plain.columns, "spark_partition_id()"], "position")
     judged = materialize(_judged(numbered), "judged-turns")
     segments = materialize(_parsed(judged, costs or EditCosts(), segment_rows), "segments")
     chosen = segments.join(_best_paths(segments), "first").selectExpr(
