@@ -11,14 +11,15 @@ from payrisk.functions.frames import aggregate
 from payrisk.sources.schemas import BAD_RECORD
 
 # The accepted spellings of a time, a bank id and an amount.
-_TIME = r"r'^(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}\z'"
+_TIME = r"r'^(?!0000)\d{4}/(?:0[1-9]|1[0-2])/(?!00)\d\d (?:[01]\d|2[0-3]):[0-5]\d\z'"
 _BANK = r"r'^[0-9]{1,18}\z'"
 _AMOUNT = r"r'^-?[0-9]++(?:\.[0-9]++)?\z'"
 
 _PARSED_TIME = "try_cast(replace(ts, '/', '-') as timestamp_ntz)"
 
 _PAYMENT_RULES = {
-    "ts": f"ts rlike {_TIME} and {_PARSED_TIME} is not null",
+    # Every month has 28 days, so most times need not be parsed a second time to be judged.
+    "ts": f"ts rlike {_TIME} and (substring(ts, 9, 2) <= '28' or {_PARSED_TIME} is not null)",
     "from_bank": f"from_bank rlike {_BANK}",
     "from_acct": "from_acct <> ''",
     "to_bank": f"to_bank rlike {_BANK}",
