@@ -40,6 +40,7 @@ def near_duplicate_groups(
     A text with fewer words than a shingle is one shingle. A null, empty or blank text has none and
     is a group of its own. Rows are linked by their texts alone: repeated rows get the same result,
     and a row without an id joins its group, whose ``component_id`` is null if no member has an id.
+    Other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     groups = _groups(docs, scheme or MinHash(), tile_rows)
     return groups.selectExpr(
@@ -57,9 +58,16 @@ def drop_near_duplicates(
 
     It is the one with the smallest id, and of those the one whose text has the smallest hash.
     """
-    firsts = _groups(docs, scheme or MinHash(), tile_rows).where("key = first")
-    once = keyed(docs).dropDuplicates(["key"])
-    return once.join(firsts.select("key").distinct(), "key").select("row.*")
+    groups = _groups(docs, scheme or MinHash(), tile_rows)
+    keys = aggregate(groups, ["key"], "bool_or(key = first) as stays", "count(*) > 1 as repeated")
+    exceptions, measured = materialize_measured(
+        keys.where("repeated or not stays"), "exceptions", n_repeated="count_if(stays)"
+    )
+    kept = hot_join(keyed(docs), exceptions, ["key"], "left_anti")
+    if measured["n_repeated"]:
+        repeated = hot_join(keyed(docs), exceptions.where("stays"), ["key"], "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _groups(docs: DataFrame, scheme: MinHash, tile_rows: int) -> DataFrame:
