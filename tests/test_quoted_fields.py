@@ -6,6 +6,7 @@ import csv
 import io
 import logging
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -124,6 +125,21 @@ def test_two_stray_quotes_that_make_valid_csv_are_one_record_that_is_reported(sp
     assert RawFiles(spark, files.folder, multiline=False).accounts().count() == 303
 
 
+def test_one_stray_quote_costs_one_line_even_where_it_could_pair_with_a_real_one(spark, tmp_path):
+    real = ['Bank,1,opens,E,"\nname"', '"Bank\n",1,closes,E,name']
+    strays = ['Bank,1,stray,E,"cut', 'Bank",1,stray,E,name', '"Bank,1,stray,E,name']
+    expected = []
+    for number, (stray, place) in enumerate(product(strays, range(3))):
+        records = [*real[:place], stray, *real[place:]]
+        content = "".join(f"{record}\nBank,1,plain,E,name\n" for record in records)
+        (tmp_path / f"{number}.csv").write_text(f"{HEADER}\n{content}")
+        for record in records:
+            expected += [None if record in strays[::2] else record.split(",")[2], "plain"]
+
+    found = csv_files.read_accounts_csv(spark, str(tmp_path))
+    assert values(found, "line_no", "account_number") == list(enumerate(expected, 1))
+
+
 def test_a_record_with_too_few_fields_stays_one_record_across_its_lines(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f'{HEADER}\nBank,1,"two\nlines"\nBank,1,N,E,name\n')
     records = csv_files.read_accounts_csv(spark, str(tmp_path))
