@@ -63,7 +63,8 @@ def drop_near_duplicates(
     exceptions, measured = materialize_measured(
         keys.where("repeated or not stays"), "exceptions", n_repeated="count_if(stays)"
     )
-    kept = hot_join(keyed(docs), exceptions, ["key"], "left_anti")
+    # The exceptions grow with the corpus, so they are hashed by partition and no text is sorted.
+    kept = hot_join(keyed(docs), exceptions.hint("shuffle_hash"), ["key"], "left_anti")
     if measured["n_repeated"]:
         repeated = hot_join(keyed(docs), exceptions.where("stays"), ["key"], "left_semi")
         kept = kept.unionByName(repeated.dropDuplicates(["key"]))
