@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.llm.corpus import use_small_batches
 from payrisk.llm.decontamination import drop_contaminated
 from payrisk.llm.language import LanguageModel, fit_languages, keep_identified
 from payrisk.llm.near_duplicates import drop_near_duplicates
@@ -33,6 +34,7 @@ def keep_known_languages(
     is known, as in a raw crawl without a model, nothing can be judged: every row stays, with a
     warning.
     """
+    use_small_batches(spark)
     model = model or fit_languages(docs)
     if not model.languages:
         log.warning("no document names its language and no model was given; keeping all of them")
@@ -42,21 +44,25 @@ def keep_known_languages(
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of five-word shingles, once."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what repeats 50 bytes of a smaller id, drop texts cut to nothing, and recount them."""
+    use_small_batches(spark)
     return remove_repeats(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote an item of the folder's ``benchmark``, and change no other."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, and return its pieces with their ids and their places in sequences."""
+    use_small_batches(spark)
     return pack_documents(docs, tokenizer_file(TOKENIZER), END_ID)
 
 

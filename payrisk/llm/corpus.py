@@ -9,7 +9,7 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,17 @@ LAST_ID = 2**63 - 1
 _MODEST_TASKS = 2000
 _ROWS_AT_ONCE = 512
 _SALTS = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send 4 MB at a time to Python tasks, unless its user has chosen a size.
+
+    A batch is held several times over outside the heap, and texts are worked on in small chunks
+    anyway.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 << 20)
 
 
 def document_key() -> Column:
