@@ -40,12 +40,12 @@ _IN_NAMES = "affiliates|al|and|authors?|by|contributors|de|et|for|its|name|of|ot
 # wrapped. Any other must open its line, and ends with its sentence or with the line.
 _CLAIM_SIGN = r"(?i:copyright\s*+(?:\(c\)|©|(?=[\[<{\d]))|©|\(c\)\s*+(?=\d))"
 _NAME_PART = (
-    r"(?><[^<>]{0,80}>|\[[^\[\]]{0,80}\]|\{[^{}]{0,80}\}|[^\sa-z]\S*|\S*[@/]\S*"
-    rf"|(?:{_IN_NAMES})\b\S*)"
+    r"(?><[^<>]{0,80}>|\[[^\[\]]{0,80}\]|\{[^{}]{0,80}\}"
+    rf"|(?:[^\sa-z]|\S{{0,80}}[@/]|(?:{_IN_NAMES})\b)\S{{0,80}}+(?!\S))"
 )
 _RESERVED = r"(?i:\s++all\s++rights\s++reserved\.?)"
 _CLAIM = re.compile(
-    rf"[ \t]*+{_CLAIM_SIGN}(?:\s*+{_NAME_PART}){{0,40}}?{_RESERVED}?(?=\s++(?i:{_OPENINGS})\b)"
+    rf"{_CLAIM_SIGN}(?:\s*+{_NAME_PART}){{0,40}}?{_RESERVED}?(?=\s++(?i:{_OPENINGS})\b)"
     rf"|(?<=\n){_CLAIM_SIGN}.*?(?:(?<!\b[A-Z])\.(?=[ \t]+[A-Z])|(?=\n)|\Z)".encode()
 )
 _COMMENT_MARKS = re.compile(rb"\n[ \t/*#;%!>-]++|\n<!--[ \t]*+")

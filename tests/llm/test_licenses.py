@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import textwrap
-from collections import Counter, defaultdict
+from collections import Counter
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 
 from payrisk.llm import queries
 from payrisk.llm.license_digests import LONG_LICENSES
-from payrisk.llm.license_forms import entire_digests, part_digests
+from payrisk.llm.license_forms import entire_digests
 from payrisk.llm.license_texts import TEXTS, wordings
 from payrisk.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sample, with_clashes
@@ -107,17 +107,23 @@ def test_a_claim_of_copyright_takes_nothing_else_with_it(spark):
 
 
 def test_the_job_equals_a_lookup_in_a_dictionary(spark, medium_data):
-    known = defaultdict(set)
-    for identifier, text in wordings():
-        for digest in entire_digests(text):
-            known[digest].add(identifier)
-    ids, texts = zip(*sample(medium_data))
+    def bare(text):
+        unclaimed = re.sub(r"(?m)^Copyright (\(c\) )?\d.*?(\. |$)", "", text)
+        return "".join(filter(str.isalnum, unclaimed.lower().replace("licence", "license")))
+
+    known = {bare(text): identifier for identifier, text in wordings()}
     expected = Counter()
-    for doc_id, digests in zip(ids, part_digests(pa.array(texts)).to_pylist()):
-        entire, stated = (sorted(set().union(*(known[x] for x in digests[:n]))) for n in (2, None))
-        found = min(entire, default=None), tuple(entire or stated), bool(stated)
-        expected[doc_id, digests[0], *found] += 1
-    assert bag(queries.license_scan(spark, medium_data)) == expected
+    for doc_id, text in sample(medium_data):
+        parts = map(bare, [text, *text.split("\n\n"), *text.split("\n")])
+        stated = tuple(sorted({known[part] for part in parts if part in known}))
+        expected[doc_id, known.get(bare(text)), stated, bool(stated)] += 1
+    assert len({row[2] for row in expected}) > 3
+    assert bag(queries.license_scan(spark, medium_data).drop("digest")) == expected
+
+
+def test_endless_claims_and_gaps_take_no_longer_than_prose(spark):
+    texts = ["©" * 200_000, "(c) 1 " * 50_000, f"Copyright{' ' * 400_000}x"]
+    assert scanned(spark, texts) == [(None, [])] * 3
 
 
 def test_paragraphs_and_lines_are_found_at_the_end_of_a_long_text(spark):
