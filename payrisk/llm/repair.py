@@ -1,16 +1,17 @@
 """Repair conversations by the cheapest edits that make their roles follow :mod:`role_grammar`.
 
-Rows are numbered by a range sort and parsed in segments, without their texts. A segment is parsed
-from every stack top that may precede it. Only a few numbers per segment then meet in one place to
-pick the conversation's best path, so a conversation of any length is repaired by many tasks.
+Conversations are measured first. Those of an ordinary size are shuffled once and repaired whole.
+
+The rows of a large one are numbered by a range sort and parsed in segments, without their texts. A
+segment is parsed from every stack top that may precede it. Only a few numbers per segment then meet
+in one place to pick the best path, so a conversation of any length is repaired by many tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -18,24 +19,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.expressions import texts
-from payrisk.functions.frames import aggregate, union
+from payrisk.functions.frames import aggregate, hot_join, union
 from payrisk.functions.numbering import number_rows
-from payrisk.llm.corpus import map_rows
+from payrisk.llm.corpus import LAST_ID, map_rows
 from payrisk.llm.role_grammar import (
     END,
     LEGAL_NEIGHBOURS,
     ROLES,
     START,
     EditCosts,
+    Parser,
     Token,
-    crossings,
 )
-from payrisk.sources.scratch import materialize
+from payrisk.sources.scratch import materialize, materialize_measured
 
 SEGMENT_ROWS = 4096
+WHOLE_BYTES = 8 << 20
 
 _LAST_CHARACTER = r"right(trim(trailing ' \t\n\u000B\u000C\r' from text), 1)"
 _COUNTS = ("blank", "duplicate", "truncated", "illegal")
+_FATAL = ("blank", "duplicate")
+_REPORT = ", ".join([*(f"{name}: long" for name in ("gaps", *_COUNTS, "cost")), "audit: string"])
 _CROSSING = "entry: string, exit: string, cost: long, rank: int, audit: string, roles: string"
 
 
@@ -62,14 +66,18 @@ class Repair(NamedTuple):
 
 
 def repair_conversations(
-    turns: DataFrame, costs: EditCosts | None = None, segment_rows: int = SEGMENT_ROWS
+    turns: DataFrame,
+    costs: EditCosts | None = None,
+    segment_rows: int = SEGMENT_ROWS,
+    whole_bytes: int = WHOLE_BYTES,
 ) -> Repair:
     """Edit rows of ``conv_id``, ``turn``, ``role`` and ``text`` into well-formed conversations.
 
     A row's fault is the first of: blank, duplicate (an earlier row has its role and text), and
     truncated (it does not end in ``.``, ``!`` or ``?``). The first two must be deleted. Roles count
     by their initial, and inserted rows have an empty text. Of equally cheap repairs, the one whose
-    audit sorts first wins. The result is the same for any ``segment_rows``.
+    audit sorts first wins. A conversation of more than ``segment_rows`` rows or ``whole_bytes``
+    bytes is spread over tasks; the result is the same for any values of the two.
 
     Rows are taken by turn, nulls first, then by role and text; a repeated row is a duplicate. A
     null text or role is an empty one, and rows without a ``conv_id`` form one conversation. Long
@@ -82,15 +90,19 @@ def repair_conversations(
         "make_valid_utf8(coalesce(role, '')) as role",
         "coalesce(text, '') as text",
     )
-    # Identical rows are interchangeable, so the task that read each may spread them over ranges.
-    numbered = number_rows(plain, [*plain.columns, "spark_partition_id()"], "position")
-    judged = materialize(_judged(numbered), "judged-turns")
-    segments = materialize(_parsed(judged, costs or EditCosts(), segment_rows), "segments")
-    chosen = segments.join(_best_paths(segments), "first").selectExpr(
-        "conv_id", "first", "first_step", "inline(array(crossings[choice]))"
+    keyed, costs = plain.selectExpr("*", "struct(conv_id) as key"), costs or EditCosts()
+    n_bytes = "sum(bigint(octet_length(role)) + octet_length(text))"
+    is_large = f"count(*) > {segment_rows} or {n_bytes} > {whole_bytes} as is_large"
+    large, measured = materialize_measured(
+        aggregate(keyed, ["key"], is_large).where("is_large"), "large-conversations", n="count(*)"
     )
-    chosen = materialize(chosen, "chosen-edits")
-    return Repair(_edits(chosen, numbered, judged), _report(chosen, judged))
+    if not measured["n"]:
+        return _repaired_whole(plain, costs)
+    ordinary, others = (
+        hot_join(keyed, large, ["key"], how).drop("key") for how in ("left_anti", "left_semi")
+    )
+    repairs = _repaired_whole(ordinary, costs), _repaired_in_segments(others, costs, segment_rows)
+    return Repair(*map(union, zip(*repairs)))
 
 
 def transcript_digests(turns: DataFrame) -> DataFrame:
@@ -108,6 +120,68 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     return map_rows(ordered.selectExpr("conv_id", line), digests, "conv_id long, sha256 string")
 
 
+def _repaired_whole(plain: DataFrame, costs: EditCosts) -> Repair:
+    """A task holds one conversation at a time. Its report travels on its first edit."""
+
+    def repair(rows: Iterable[tuple]) -> Iterator[tuple]:
+        parser = Parser(costs)
+        for conv_id, conversation in groupby(rows, itemgetter(0)):
+            _, turns, roles, contents = zip(*conversation)
+            faults, initials = _faults(roles, contents), [role[:1] for role in roles]
+            tokens = [Token(i, x in _FATAL, x == "truncated") for i, x in zip(initials, faults)]
+            [best] = parser.crossings(tokens)
+            report = (*_findings(turns, faults, initials), best.cost, best.audit)
+            unread = zip(turns, faults, roles, contents)
+            for step, (action, initial) in enumerate(zip(best.audit, best.roles)):
+                turn, fault, role, text = (None, None, "", b"") if action == "I" else next(unread)
+                role = ROLES[initial] if action in "IR" else role
+                yield conv_id, step, action, turn, fault, role, text, None if step else report
+
+    ordered = plain.repartition("conv_id").sortWithinPartitions(*plain.columns)
+    edits = map_rows(
+        ordered.withColumn("text", F.col("text").cast("binary")),
+        repair,
+        "conv_id long, step long, action string, turn long, fault string, role string,"
+        f" text binary, report struct<{_REPORT}>",
+    )
+    edits = materialize(edits.withColumn("text", F.col("text").cast("string")), "edits")
+    return Repair(edits.drop("report"), edits.where("step = 0").select("conv_id", "report.*"))
+
+
+def _faults(roles: Sequence[str], contents: Sequence[bytes]) -> list[str | None]:
+    faults, seen = [], set()
+    for row in zip(roles, contents):
+        if not (ending := row[1].rstrip()[-1:]):
+            faults.append("blank")
+        elif row in seen:
+            faults.append("duplicate")
+        else:
+            faults.append(None if ending in b".!?" else "truncated")
+        seen.add(row)
+    return faults
+
+
+def _findings(turns: Sequence[int | None], faults: list[str | None], initials: list[str]) -> tuple:
+    """The ``gaps``, which are null if they overflow, and the other counts of the report."""
+    numbers = set(turns) - {None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(before + after not in LEGAL_NEIGHBOURS for before, after in pairwise(initials))
+    return gaps if gaps <= LAST_ID else None, *map(faults.count, _COUNTS[:-1]), illegal
+
+
+def _repaired_in_segments(plain: DataFrame, costs: EditCosts, segment_rows: int) -> Repair:
+    # Identical rows are interchangeable, so the task that read each may spread them over ranges.
+    spread = materialize(plain.selectExpr("*", "spark_partition_id() as reader"), "large-turns")
+    numbered = number_rows(spread, spread.columns, "position").drop("reader")
+    judged = materialize(_judged(numbered), "judged-turns")
+    segments = materialize(_parsed(judged, costs, segment_rows), "segments")
+    chosen = segments.join(_best_paths(segments), "first").selectExpr(
+        "conv_id", "first", "first_step", "inline(array(crossings[choice]))"
+    )
+    chosen = materialize(chosen, "chosen-edits")
+    return Repair(_edits(chosen, numbered, judged), _report(chosen, judged))
+
+
 def _judged(numbered: DataFrame) -> DataFrame:
     """Each row's ``fault``, its role's ``initial`` and that of the row ``before``, if any."""
     narrow = numbered.selectExpr(
@@ -147,14 +221,13 @@ def _parsed(judged: DataFrame, costs: EditCosts, segment_rows: int) -> DataFrame
     """The ``crossings`` of each segment, which is named by its ``first`` position."""
 
     def parse(segments: Iterable[tuple]) -> Iterator[tuple]:
-        remembered = lru_cache(maxsize=1024)(crossings)
+        parser = Parser(costs)
         for conv_id, first, opens, closes, rows in segments:
-            tokens = tuple(Token(row["initial"], row["must_go"], row["truncated"]) for row in rows)
-            cross = remembered if opens and closes else crossings
-            yield conv_id, first, cross(tokens, opens, closes, costs)
+            tokens = [Token(row["initial"], row["must_go"], row["truncated"]) for row in rows]
+            yield conv_id, first, parser.crossings(tokens, opens, closes)
 
     token = (
-        "position, initial, (fault in ('blank', 'duplicate')) is true as must_go,"
+        f"position, initial, (fault in ({texts(_FATAL)})) is true as must_go,"
         " fault <=> 'truncated' as truncated"
     )
     segments = aggregate(

@@ -7,12 +7,17 @@
 Every possible edit forks the stack, and the forks share what lies below their tops. In this grammar
 the top alone decides what may follow, so stacks with equal tops merge into the one with the least
 cost and audit. A step thus never holds more than one stack per state.
+
+What a step does depends only on those stacks, the differences between their costs and the order of
+their audits. Few such situations exist, so each is worked out once, and the audits are traced back
+from the last step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 ROLES = {"u": "user", "a": "assistant"}
@@ -29,6 +34,8 @@ _REDUCE = {"ua": ("E", 2), "E": ("D", 1), "DE": ("D", 2)}
 _ACCEPTING = ("", "D")
 START, END = "", "$"
 
+_REMEMBERED_STEPS = 1 << 15
+
 
 @dataclass(frozen=True)
 class EditCosts:
@@ -43,6 +50,14 @@ class EditCosts:
         if min(astuple(self)) < 0 or not self.insert:
             raise ValueError("no cost may be negative, and an insertion must cost something")
 
+    @property
+    def reach(self) -> int:
+        """How far a parse may trail the best one and still win.
+
+        After two insertions any parse can copy another's edits, but must delete its system row.
+        """
+        return 2 * self.insert + self.delete
+
 
 class Token(NamedTuple):
     """A row as the parser sees it."""
@@ -85,23 +100,80 @@ class Parse(NamedTuple):
         return stack and Parse(self.cost + price, self.audit + action, self.roles + initial, stack)
 
 
-def crossings(tokens: Iterable[Token], opens: bool, closes: bool, costs: EditCosts) -> list[tuple]:
-    """The best way through part of a conversation, from each stack top to each other.
+class Crossing(NamedTuple):
+    """The best edits from one stack top to another; ``rank`` orders the audits of one ``entry``."""
 
-    Each is ``(entry, exit, cost, rank, audit, roles)``, where ``rank`` orders the audits of one
-    entry. Insertions belong to the row after them, so no audit is the beginning of another, and
-    ranks order them whatever follows.
+    entry: str
+    exit: str
+    cost: int
+    rank: int
+    audit: str
+    roles: str
+
+
+_Stacks = tuple[tuple[int, Stack], ...]
+
+
+class _Step(NamedTuple):
+    """The ``stacks`` after a row, in the order of their audits, with their costs above ``price``.
+
+    Each has a link: the rank of the stack that it came from, and the actions and roles it added.
     """
-    found = []
-    for entry in [START] if opens else _GOTO:
-        parses = [Parse(0, "", "", Stack(entry, Stack(START)))]
-        for token in tokens:
-            parses = _merged(x for p in _padded(parses, costs) for x in _read(p, token, costs))
-        if closes:
-            parses = [min(p for p in _padded(parses, costs) if p.stack.top in _ACCEPTING)]
-        for rank, (cost, audit, roles, stack) in enumerate(sorted(parses, key=lambda p: p.audit)):
-            found.append((entry, END if closes else stack.top, cost, rank, audit, roles))
-    return found
+
+    stacks: _Stacks
+    price: int
+    links: list[tuple[int, str, str]]
+
+
+class Parser:
+    """Finds the cheapest edits at given costs, in time proportional to the rows."""
+
+    def __init__(self, costs: EditCosts) -> None:
+        self._step = lru_cache(_REMEMBERED_STEPS)(partial(_step, costs))
+
+    def crossings(
+        self, tokens: Sequence[Token], opens: bool = True, closes: bool = True
+    ) -> list[Crossing]:
+        """The best way through part of a conversation, from each stack top to each that may win.
+
+        Insertions belong to the row after them, so no audit is the beginning of another, and ranks
+        order them whatever follows. A whole conversation has one crossing.
+        """
+        found = []
+        for entry in [START] if opens else _GOTO:
+            stacks, paid, trail = ((0, Stack(entry, Stack(START))),), 0, []
+            for token in [*tokens, None] if closes else tokens:
+                stacks, price, links = self._step(stacks, token)
+                paid += price
+                trail.append(links)
+            for rank, (cost, stack) in enumerate(stacks):
+                top = END if closes else stack.top
+                found.append(Crossing(entry, top, paid + cost, rank, *_traced(trail, rank)))
+        return found
+
+
+def _step(costs: EditCosts, stacks: _Stacks, token: Token | None) -> _Step:
+    """Read one row, or else the end. A stack's rank stands in for its audit so far."""
+    ranked = [Parse(cost, str(rank), "", stack) for rank, (cost, stack) in enumerate(stacks)]
+    padded = _padded(ranked, costs)
+    if token is None:
+        parses = [min(parse for parse in padded if parse.stack.top in _ACCEPTING)]
+    else:
+        parses = _merged(read for parse in padded for read in _read(parse, token, costs))
+    price = min(parses).cost
+    alive = sorted((p for p in parses if p.cost <= price + costs.reach), key=lambda p: p.audit)
+    links = [(int(parse.audit[0]), parse.audit[1:], parse.roles) for parse in alive]
+    return _Step(tuple((parse.cost - price, parse.stack) for parse in alive), price, links)
+
+
+def _traced(trail: list[list[tuple[int, str, str]]], rank: int) -> tuple[str, str]:
+    """The audit and the roles of the stack that has this rank after the last step."""
+    audit, roles = [], []
+    for links in reversed(trail):
+        rank, actions, initials = links[rank]
+        audit.append(actions)
+        roles.append(initials)
+    return "".join(reversed(audit)), "".join(reversed(roles))
 
 
 def _read(parse: Parse, token: Token, costs: EditCosts) -> Iterable[Parse | None]:

@@ -20,7 +20,7 @@ def faults(rows):
             yield None if ending in ".!?" else "truncated"
 
 
-def cheapest(rows, found):
+def cheapest(rows, found, rerole=3, delete=4, insert=3, truncated=3):
     """The cost, the audit and the repaired (role, text) rows."""
     queue = [(0, "", 0, ())]
     while True:
@@ -30,13 +30,13 @@ def cheapest(rows, found):
             continue
         if done == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
             return cost, audit, repaired
-        edits = [(3, "I", 0, [(role, "")]) for role in ROLES]
+        edits = [(insert, "I", 0, [(role, "")]) for role in ROLES]
         if done < len(rows):
-            edits.append((4, "D", 1, []))
+            edits.append((delete, "D", 1, []))
             if found[done] in (None, "truncated"):
-                (_, own, text), extra = rows[done], 3 * bool(found[done])
+                (_, own, text), extra = rows[done], truncated * bool(found[done])
                 edits.append((extra, "K", 1, [(own, text)]))
-                edits += [(extra + 3, "R", 1, [(role, text)]) for role in ROLES]
+                edits += [(extra + rerole, "R", 1, [(role, text)]) for role in ROLES]
         for price, action, read, added in edits:
             heapq.heappush(queue, (cost + price, audit + action, done + read, (*repaired, *added)))
 

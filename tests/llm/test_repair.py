@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import asdict
+from itertools import product
 
 import pytest
 
 from payrisk.llm.repair import repair_conversations, transcript_digests
-from payrisk.llm.role_grammar import EditCosts
+from payrisk.llm.role_grammar import EditCosts, Parser, Token
 from tests.llm.corpora import prose, with_clashes
-from tests.llm.plain_repair import plain_repair
+from tests.llm.plain_repair import cheapest, plain_repair
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -43,6 +45,34 @@ def test_repairs_are_the_cheapest_in_any_segments(spark, segment_rows):
     assert {x.conv_id: (x[1:], repaired[x.conv_id]) for x in repair.report.collect()} == expected
 
 
+@pytest.mark.parametrize(
+    "costs", [EditCosts(), EditCosts(3, 3, 1, 0), EditCosts(7, 1, 2, 5), EditCosts(0, 0, 1, 0)]
+)
+def test_the_parser_finds_the_cheapest_edits_of_every_short_conversation(costs):
+    kinds = [(role, None) for role in ("system", "user", "assistant", "tool")]
+    kinds += [("user", "truncated"), ("assistant", "blank")]
+    parser = Parser(costs)
+    for rows in (rows for length in range(5) for rows in product(kinds, repeat=length)):
+        tokens = [Token(role[0], fault == "blank", fault == "truncated") for role, fault in rows]
+        [best] = parser.crossings(tokens)
+        plain = [(0, role, "") for role, _ in rows], [fault for _, fault in rows]
+        assert (best.cost, best.audit) == cheapest(*plain, **asdict(costs))[:2]
+
+
+def test_a_conversation_too_heavy_for_one_task_gets_the_same_edits(spark):
+    far_apart = [(-2, -(2**63), "user", "First."), (-2, 2**63 - 1, "assistant", "Last.")]
+    turns = spark.createDataFrame([*broken_conversations(), *far_apart], SCHEMA)
+    turns = turns.union(spark.sql("select -3L, 0L, 'user', string(x'ff2e')"))
+    whole, spread = (repair_conversations(turns, whole_bytes=n) for n in (1 << 30, 0))
+
+    def rows(repair):
+        edits = repair.edits.selectExpr("* except (text)", "md5(text)")
+        return Counter(edits.collect()), Counter(repair.report.collect())
+
+    assert [part.dtypes for part in whole] == [part.dtypes for part in spread]
+    assert rows(whole) == rows(spread)
+
+
 def test_every_edit_is_listed_with_its_reason(spark):
     rows = [(0, "system", "Be brief."), (1, "user", "Hi!"), (1, "user", "Hi!"), (2, "user", "Hel")]
     rows += [(5, "user", "Bye.")]
