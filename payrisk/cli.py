@@ -33,6 +33,7 @@ from payrisk.settings import Settings
 from payrisk.sources.inputs import RawFiles, RawInputs, RawTables
 from payrisk.sources.location import Location
 from payrisk.sources.sinks import unpack_case_files, write_case_files, write_table
+from payrisk.sources.text_files import CR, LF
 from payrisk.streaming.accounts import AlertMonitor, FanMonitor
 from payrisk.streaming.reviews import CaseStatusMonitor
 from payrisk.streaming.rules import (
@@ -90,8 +91,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Account for every line of the CSV files; fails if free text hides a record-shaped line."""
-    files = RawFiles(spark, args.input, *args.names, multiline=args.multiline)
-    audit = audit_files(files, args.output)
+    audit = audit_files(_files(spark, args), args.output)
     audit.files.orderBy("file").show(truncate=False)
     audit.lookalikes.orderBy("file", "line_in_file").show(truncate=100)
     return 0 if audit.lookalikes.isEmpty() else 1
@@ -213,9 +213,12 @@ def _accepted(target: Callable, offered: dict[str, Any]) -> dict[str, Any]:
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> RawInputs:
-    if args.landed:
-        return RawTables(spark, args.input)
-    return RawFiles(spark, args.input, *args.names, multiline=args.multiline)
+    return RawTables(spark, args.input) if args.landed else _files(spark, args)
+
+
+def _files(spark: SparkSession, args: argparse.Namespace) -> RawFiles:
+    options = {"multiline": args.multiline, "line_end": args.line_end}
+    return RawFiles(spark, args.input, *args.names, **options)
 
 
 def _changes(args: argparse.Namespace) -> dict[str, Any]:
@@ -252,6 +255,14 @@ def _parser() -> argparse.ArgumentParser:
         default=True,
         help="whether a quoted CSV field may span lines",
     )
+    files.add_argument(
+        "--cr-line-ends",
+        dest="line_end",
+        action="store_const",
+        const=CR,
+        default=LF,
+        help="lines end with a bare carriage return instead of LF or CRLF",
+    )
     raw = argparse.ArgumentParser(add_help=False, parents=[files])
     raw.add_argument("--landed", action="store_true", help="the input is Parquet tables")
 

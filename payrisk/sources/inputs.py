@@ -36,7 +36,8 @@ class RawFiles:
     """A delivery of text files. Each name may be one file or a folder of files in name order.
 
     The attempts are only needed for evaluation and may be absent. Without ``multiline``, a quoted
-    field never continues on the next line.
+    field never continues on the next line. ``line_end`` is a line feed, which also reads CRLF, or a
+    carriage return.
     """
 
     spark: SparkSession
@@ -45,24 +46,28 @@ class RawFiles:
     accounts_name: str = "accounts.csv"
     attempts_name: str = "attempts.txt"
     multiline: bool = True
+    line_end: str = text_files.LF
 
     def payments(self) -> DataFrame:
         path = f"{self.folder}/{self.payments_name}"
-        return csv_files.read_payments_csv(self.spark, path, self.multiline)
+        return csv_files.read_payments_csv(self.spark, path, self.multiline, self.line_end)
 
     def accounts(self) -> DataFrame:
         path = f"{self.folder}/{self.accounts_name}"
-        return csv_files.read_accounts_csv(self.spark, path, self.multiline)
+        return csv_files.read_accounts_csv(self.spark, path, self.multiline, self.line_end)
 
     def attempt_lines(self) -> DataFrame:
         path = f"{self.folder}/{self.attempts_name}"
         if not Location(self.spark, path).exists():
             return small_table(self.spark, [], "file_line bigint, line string")
-        return text_files.read_numbered_lines(self.spark, path)
+        return text_files.read_numbered_lines(self.spark, path, self.line_end)
 
     def signature(self) -> str:
+        """The same files give other records when they are read in another way."""
         names = (self.payments_name, self.accounts_name, self.attempts_name)
-        return _signature(self.spark, self.folder, names)
+        unusual = {"single-lines": not self.multiline, "cr": self.line_end == text_files.CR}
+        options = (name for name, chosen in unusual.items() if chosen)
+        return "-".join([_signature(self.spark, self.folder, names), *options])
 
 
 @dataclass(frozen=True)

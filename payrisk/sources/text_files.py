@@ -8,28 +8,32 @@ from pyspark.sql import functions as F
 from payrisk.functions.frames import aggregate, hot_join, small_table
 from payrisk.sources.scratch import materialize_measured
 
+LF, CR = "\n", "\r"
+
 _SPLIT = ("_file", "_split")
 _COUNTS = ("first", "n_lines", "n_before", "n_files", "n_in_file")
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 _MAX_BROADCAST_BYTES = 256 << 20
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, line_end: str = LF) -> DataFrame:
     """The lines of a text file or folder as ``file_line`` and ``line``, blank ones included."""
-    slotted = with_slot(scan_lines(spark, path), "file_line")
+    slotted = with_slot(scan_lines(spark, path, line_end), "file_line")
     return FileOrder(slotted, "file_line").numbered(slotted).select("file_line", "line")
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` up to its line feed, from splits that are the same in every later scan.
+def scan_lines(spark: SparkSession, path: str, line_end: str = LF) -> DataFrame:
+    """Each ``line`` up to its ``line_end``, from splits that are the same in every later scan.
 
     Spark sizes splits by the cores that it has at the moment. The files are therefore opened in a
     copy of the session where that number is fixed, whatever executors come or go afterwards.
     """
+    if line_end not in (LF, CR):
+        raise ValueError(f"line_end must be {LF!r}, which also reads CRLF, or {CR!r}")
     fixed = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     cores = spark.sparkContext.defaultParallelism
     fixed.conf.set(_MIN_SPLITS, spark.conf.get(_MIN_SPLITS, None) or cores)
-    scan = fixed.read.text(path, lineSep="\n").select(
+    scan = fixed.read.text(path, lineSep=line_end).select(
         "_metadata.file_path", "_metadata.file_block_start", "value"
     )
     return small_table(spark, [], "_file string, _split bigint, line string").union(scan)

@@ -41,12 +41,12 @@ def written(rows, **dialect):
     return text.getvalue()
 
 
-def assert_read_as_the_csv_module_does(spark, folder, contents):
+def assert_read_as_the_csv_module_does(spark, folder, contents, **options):
     expected = []
     for number, content in enumerate(contents):
         (folder / f"{number:03}.csv").write_text(content, encoding="utf-8", newline="")
         expected += list(csv.reader(io.StringIO(content, newline=""), strict=True))[1:]
-    records = csv_files.read_accounts_csv(spark, str(folder))
+    records = csv_files.read_accounts_csv(spark, str(folder), **options)
     assert values(records, *records.columns) == [
         (number, *(field or None for field in row), None) for number, row in enumerate(expected, 1)
     ]
@@ -79,6 +79,33 @@ def test_any_valid_files_are_read_like_that(spark, tmp_path_factory, contents, s
     assert_read_as_the_csv_module_does(split_into(spark, split_bytes), folder, contents)
 
 
+def test_quotes_inside_unquoted_fields_do_not_break_a_record_of_several_lines(spark, tmp_path):
+    fields = ["plain", '5" disk', 'the "Mill" Inn', f'"{ADDRESS}"', '"say ""hi""\r\n\nagain"']
+    records = [",".join(record) for record in product(fields, repeat=5)]
+    contents = [ending.join([HEADER, *records]) for ending in ("\n", "\r\n")]
+    assert_read_as_the_csv_module_does(split_into(spark, 100_000), tmp_path, contents)
+
+
+def test_lines_may_end_with_a_bare_carriage_return(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [["".join(rng.choices(FRAGMENTS, k=n % 4)) for _ in "abcde"] for n in range(400)]
+    contents = [written(rows, quoting=csv.QUOTE_ALL, lineterminator="\r")]
+    assert_read_as_the_csv_module_does(split_into(spark, 3000), tmp_path, contents, line_end="\r")
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_line_feeds_are_refused_where_carriage_returns_were_announced(spark, tmp_path, ending):
+    (tmp_path / "a.csv").write_text(f"{HEADER}{ending}Bank,1,N,E,name", newline="")
+    with pytest.raises(Exception, match="must end its lines with CR"):
+        csv_files.read_accounts_csv(spark, str(tmp_path), line_end="\r").collect()
+
+
+def test_files_that_are_read_in_another_way_count_as_another_delivery(spark, tmp_path):
+    folder = write_files(tmp_path, [], [], [])
+    options = [{}, {"multiline": False}, {"line_end": "\r"}]
+    assert len({RawFiles(spark, folder, **chosen).signature() for chosen in options}) == 3
+
+
 @pytest.fixture
 def forged(spark, tmp_path):
     payments = [payment(pay_fmt=f"Wire\n{FORGED}\nnot,a,payment\n{FORGED}"), payment(amount=2)]
@@ -113,6 +140,15 @@ def test_the_audit_places_every_record_and_lists_the_lookalikes(forged, tmp_path
     assert main(["audit", "--input", forged.folder, "--output", str(tmp_path / "out")]) == 1
 
 
+def test_the_audit_finds_lookalikes_between_carriage_returns(spark, forged, tmp_path):
+    for file in (tmp_path / "in").glob("*.csv"):
+        file.write_bytes(file.read_bytes().replace(b"\r\n", b"\n").replace(b"\n", b"\r"))
+    folders = ["--input", forged.folder, "--output", str(tmp_path / "out")]
+    assert main(["audit", *folders, "--cr-line-ends"]) == 1
+    lookalikes = spark.read.parquet(str(tmp_path / "out/file_audit/lookalikes"))
+    assert values(lookalikes, "line_in_file", "line") == [(3, FORGED), (3, ADDRESS.splitlines()[1])]
+
+
 def test_two_stray_quotes_that_make_valid_csv_are_one_record_that_is_reported(spark, tmp_path):
     files = RawFiles(spark, write_files(tmp_path, [], [], []))
     inner = [f"Bank,1,N{n},E,name" for n in range(300)]
