@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -51,42 +54,94 @@ _CLAIM = re.compile(
 _COMMENT_MARKS = re.compile(rb"\n[ \t/*#;%!>-]++|\n<!--[ \t]*+")
 _LIST_MARK = re.compile(rb"(version\s+\d+)|(\s)\(?(?:\d\d?|[a-z])[.)](?!\S)")
 
-_ASCII_MARKS = bytes(b for b in range(128) if not chr(b).isalnum() and chr(b) != "\n")
+# A licence inside a text begins and ends at a break. A form feed stands where a claim was cut out.
+_BREAKS = b"\n\f"
+_ASCII_MARKS = bytes(b for b in range(128) if not chr(b).isalnum() and b not in _BREAKS)
 _OTHER_MARKS = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
 
 # Where the terms of a long licence end, and the advice on how to apply it begins.
 _APPENDIX = re.compile(r"(?m)^\s*(?:END OF TERMS AND CONDITIONS|(?=ADDENDUM:|(?i:exhibit a) -))")
 
+_OPENING_BYTES = 16
 
-def part_digests(texts: pa.Array) -> pa.Array:
-    """Per text, the digests of its two entire forms and then those of their paragraphs and lines.
+
+class Form(NamedTuple):
+    """A canonical text: its SHA-256, its size and the CRC-32 of its opening, 0 if it is shorter."""
+
+    digest: str
+    n_bytes: int
+    opening: int
+
+
+class Sieve(NamedTuple):
+    """Tells the runs of lines that may be known licences from those that cannot.
+
+    ``sizes`` holds the known sizes by opening, and ``digests`` the first 32 bits of the known
+    digests, both modulo ``n_slots``. Fewer slots let more runs pass, and lose none.
+    """
+
+    n_slots: int
+    sizes: dict[int, set[int]]
+    digests: set[int]
+
+    def runs(self, form: bytes) -> Iterator[tuple[int, int, str]]:
+        """The first line, the last line and the digest of each run that passes."""
+        starts, ends, offset = {}, {}, 0
+        for number, line in enumerate(form.split(b"\n")):
+            for piece in line.split():
+                starts[offset] = ends[offset + len(piece)] = number
+                offset += len(piece)
+        entire, short = form.translate(None, _BREAKS), self.sizes.get(0, ())
+        for start, first in starts.items():
+            slot = _opening(entire[start : start + _OPENING_BYTES]) % self.n_slots
+            for size in (*self.sizes.get(slot, ()), *short):
+                if start + size in ends:
+                    digest = hashlib.sha256(entire[start : start + size]).hexdigest()
+                    if int(digest[:8], 16) % self.n_slots in self.digests:
+                        yield first, ends[start + size], digest
+
+
+def entire_forms(texts: pa.Array) -> list[list[Form]]:
+    """Per text, those of its two canonical forms of which anything is left.
 
     Both forms are blind to case, white space, punctuation and ``EQUIVALENTS``. The first also lacks
-    claims of copyright and the marks of list items. A form of which nothing is left has no digest.
+    claims of copyright and the marks of list items.
     """
-    raw = texts.cast(pa.binary()).to_pylist()
-    unclaimed = pa.array(map(_without_claims, raw), pa.string())
-    forms = zip(_bare(unclaimed, without_list_marks=True), _bare(texts, without_list_marks=False))
-    return pa.array((_digests(*both) for both in forms), pa.list_(pa.string()))
+    return [list(filter(None, map(_described, both))) for both in _both_forms(texts)]
 
 
-def entire_digests(text: str) -> list[str]:
-    """The digests of a long licence: in both forms, with and without its appendix."""
+def long_license_forms(text: str) -> list[Form]:
+    """The forms of a long licence, with and without its appendix."""
     appendix = _APPENDIX.search(text)
     versions = [text[:end] for end in (len(text), *(appendix.span() if appendix else ()))]
-    found = part_digests(pa.array(versions)).to_pylist()
-    return sorted({digest for digests in found for digest in digests[:2]})
+    return sorted({form for forms in entire_forms(pa.array(versions)) for form in forms})
+
+
+def part_digests(texts: pa.Array, sieve: Sieve) -> list[list[tuple[str | None, tuple[str, ...]]]]:
+    """Per text, the digests of its two entire forms and then those of the runs that pass.
+
+    Each comes with the digests of the longer runs that it lies within. An empty form has no digest.
+    """
+    return [_parts(both, sieve) for both in _both_forms(texts)]
+
+
+def _both_forms(texts: pa.Array) -> Iterator[tuple[bytes, bytes]]:
+    """A line has the same number in both forms."""
+    raw = texts.cast(pa.binary()).to_pylist()
+    unclaimed = pa.array(map(_without_claims, raw), pa.string())
+    return zip(_bare(unclaimed, without_list_marks=True), _bare(texts, without_list_marks=False))
 
 
 def _without_claims(text: bytes) -> bytes:
-    lowered = text.lower()
-    if not any(sign in lowered for sign in (b"copyright", b"(c)", "©".encode(), b"version")):
-        return b"\n" + text
-    return _CLAIM.sub(b"\n", _COMMENT_MARKS.sub(b"\n", b"\n" + text))
+    lowered, text = text.lower(), b"\n" + text
+    if any(sign in lowered for sign in (b"copyright", b"(c)", "©".encode(), b"version")):
+        uncommented = _COMMENT_MARKS.sub(b"\n", text)
+        text = _CLAIM.sub(lambda claim: b"\f" + b"\n" * claim[0].count(b"\n"), uncommented)
+    return b"\f" + text[1:]
 
 
 def _bare(texts: pa.Array, without_list_marks: bool) -> list[bytes]:
-    """The letters and digits of each text, with its line feeds still in place."""
+    """The letters and digits of each text, with its breaks still in place."""
     reduced = []
     for text in pc.utf8_lower(texts).cast(pa.binary()).to_pylist():
         text = _LIST_MARK.sub(rb"\1\2", text) if without_list_marks else text
@@ -97,8 +152,22 @@ def _bare(texts: pa.Array, without_list_marks: bool) -> list[bytes]:
     return bare.cast(pa.binary()).to_pylist()
 
 
-def _digests(*forms: bytes) -> list[str | None]:
-    entire = [form.replace(b"\n", b"") for form in forms]
-    paragraphs = (part.replace(b"\n", b"") for form in forms for part in form.split(b"\n\n"))
-    parts = {*paragraphs, *(line for form in forms for line in form.split())} - {b"", *entire}
-    return [hashlib.sha256(part).hexdigest() if part else None for part in (*entire, *parts)]
+def _opening(entire: bytes) -> int:
+    return zlib.crc32(entire[:_OPENING_BYTES]) if len(entire) >= _OPENING_BYTES else 0
+
+
+def _described(form: bytes) -> Form | None:
+    if not (entire := form.translate(None, _BREAKS)):
+        return None
+    return Form(hashlib.sha256(entire).hexdigest(), len(entire), _opening(entire))
+
+
+def _parts(forms: tuple[bytes, bytes], sieve: Sieve) -> list[tuple[str | None, tuple[str, ...]]]:
+    runs = {run for form in forms for run in sieve.runs(form)}
+    parts, begun = set(), []
+    for first, last, digest in sorted(runs, key=lambda run: (run[0], -run[1])):
+        begun = [(start, end, outer) for start, end, outer in begun if end >= first]
+        within = {x for start, end, x in begun if end >= last and (start, end) != (first, last)}
+        parts.add((digest, tuple(sorted(within))))
+        begun.append((first, last, digest))
+    return [*((form and form.digest, ()) for form in map(_described, forms)), *sorted(parts)]

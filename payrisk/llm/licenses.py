@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from payrisk.functions.frames import aggregate, hot_join, small_table
 from payrisk.llm.corpus import document_key, text_function, valid_text
 from payrisk.llm.license_digests import LONG_LICENSES
-from payrisk.llm.license_forms import part_digests
+from payrisk.llm.license_forms import Form, Sieve, entire_forms, part_digests
 from payrisk.llm.license_texts import wordings
 from payrisk.sources.scratch import materialize_measured
 
 # 2^19 digests with their identifiers take about 100 MB in a hash table.
 _MAX_BROADCAST_DIGESTS = 1 << 19
 
+# A sieve of this many entries takes about 25 MB in each Python worker.
+MAX_SIEVE_ENTRIES = 1 << 16
+
+_FORM = "struct<digest: string, n_bytes: long, opening: long>"
+_PART = "struct<digest: string, within: array<string>>"
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue: a ``license_id`` with its ``text`` or, if long, a ``known_digest``.
+    """The built-in catalogue: a ``license_id`` with its ``text`` or, if long, a ``known_form``.
 
-    Union it by name with your own for more, in which ``known_digest`` may be missing.
+    Union it by name with your own for more, in which ``known_form`` may be missing.
     """
     rows = [{"license_id": identifier, "text": text} for identifier, text in wordings()]
-    for identifier, digests in LONG_LICENSES.items():
-        rows += [{"license_id": identifier, "known_digest": digest} for digest in digests]
-    return small_table(spark, rows, "license_id string, text string, known_digest string")
+    for identifier, forms in LONG_LICENSES.items():
+        rows += [{"license_id": identifier, "known_form": Form(*form)._asdict()} for form in forms]
+    return small_table(spark, rows, f"license_id string, text string, known_form {_FORM}")
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -33,48 +45,76 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     Texts are compared by the SHA-256 ``digest`` of their canonical form, which is blind to case,
     layout, punctuation, list marks, claims of copyright and equivalent spellings, but to no other
     change. ``license_id`` is the licence that the entire document is. Only if it is none, the
-    sorted ``licenses`` are those that one entire paragraph or line is. ``has_license`` says if any
-    is.
+    sorted ``licenses`` are those that any run of entire lines is, such as the comment that heads a
+    source file. A notice that is only quoted within a licence does not count. ``has_license`` says
+    if there is any.
 
     A text of which nothing is left, also a null or empty one, has a null digest and no licence, and
     such entries of the catalogue are ignored. If entries tie on a digest, all are listed and the
     smallest is the ``license_id``. Each row, repeated or without an id, gives one row, so an empty
-    table gives none. Other columns are ignored whatever their names.
+    table gives none. Long texts are searched whole. Other columns are ignored whatever their names.
     """
-    known = _known_digests(known_licenses(docs.sparkSession) if catalogue is None else catalogue)
+    spark = docs.sparkSession
+    known = _known_forms(known_licenses(spark) if catalogue is None else catalogue)
+    sieve = spark.sparkContext.broadcast(tuple(_sieve(known)))
+    digests = _listed(lambda texts: part_digests(texts, Sieve(*sieve.value)), _PART)
+
     # Identical rows are counted and repeated split by split, so that no task gets them all.
     rows = docs.select(document_key(), F.spark_partition_id().alias("split"), "text")
-    parts = rows.select("key", "split", F.posexplode(_digests()).alias("part", "digest"))
-    listed = "sort_array(array_distinct(flatten(collect_set({}))))".format
+    parts = rows.select("key", "split", F.posexplode(digests).alias("part", "run"))
+    named = hot_join(parts.select("key", "split", "part", "run.*"), known, ["digest"], "left")
+    matched = "if(identifiers is null, null, struct(digest, within, identifiers))"
+    merged = "sort_array(array_distinct(flatten({})))".format
     found = aggregate(
-        hot_join(parts, known, ["digest"], "left").where("part = 0 or identifiers is not null"),
+        named.where("part = 0 or identifiers is not null"),
         ["key", "split"],
         "count_if(part = 0) as n_rows",
         "max(if(part = 0, digest, null)) as digest",
-        f"{listed('if(part < 2, identifiers, null)')} as entire",
-        f"{listed('identifiers')} as stated",
+        f"{merged('collect_set(if(part < 2, identifiers, null))')} as entire",
+        f"collect_set({matched}) as matches",
     )
+    outermost = "filter(matches, x -> not arrays_overlap(x.within, matches.digest)).identifiers"
     return found.selectExpr("*", "explode(sequence(1, n_rows))").selectExpr(
         "key.doc_id",
         "digest",
         "get(entire, 0) as license_id",
-        "if(size(entire) > 0, entire, stated) as licenses",
-        "size(stated) > 0 as has_license",
+        f"if(size(entire) > 0, entire, {merged(outermost)}) as licenses",
+        "size(matches) > 0 as has_license",
     )
 
 
-def _known_digests(catalogue: DataFrame) -> DataFrame:
-    """Each known ``digest`` with its ``identifiers``; broadcast only if measured to be few."""
-    given = F.col("known_digest") if "known_digest" in catalogue.columns else F.lit(None)
-    digests = F.array_append(F.slice(_digests(), 1, 2), given.cast("string"))
-    named = catalogue.select(F.col("license_id").cast("string"), F.explode(digests).alias("digest"))
+def _known_forms(catalogue: DataFrame) -> DataFrame:
+    """Each known form with its ``identifiers``; broadcast only if measured to be few."""
+    given = F.col("known_form") if "known_form" in catalogue.columns else F.lit(None)
+    forms = F.array_append(_listed(entire_forms, _FORM), given.cast(_FORM))
+    named = catalogue.select(F.col("license_id").cast("string"), F.inline(forms)).dropna()
     known, measured = materialize_measured(
-        aggregate(named.dropna(), ["digest"], "sort_array(collect_set(license_id)) as identifiers"),
+        aggregate(named, Form._fields, "sort_array(collect_set(license_id)) as identifiers"),
         "license-digests",
         n_digests="count(*)",
     )
     return F.broadcast(known) if measured["n_digests"] <= _MAX_BROADCAST_DIGESTS else known
 
 
-def _digests() -> Column:
-    return text_function(part_digests, "array<string>")(valid_text())
+def _sieve(known: DataFrame) -> Sieve:
+    """The finest sieve within ``MAX_SIEVE_ENTRIES``; the result of a scan is the same with any.
+
+    The coarsest holds only the different sizes, of which B bytes of licences have under sqrt(2 B).
+    """
+    for n_slots in (1 << 32, 1 << 8, 1 << 4, 1):
+        check = f"bigint(conv(left(digest, 8), 16, 10)) % {n_slots}"
+        slots = known.selectExpr(f"opening % {n_slots}", "n_bytes", check).distinct()
+        entries = slots.take(MAX_SIEVE_ENTRIES + 1) if n_slots > 1 else slots.collect()
+        if len(entries) <= MAX_SIEVE_ENTRIES:
+            break
+    sizes = defaultdict(set)
+    for opening, n_bytes, _ in entries:
+        sizes[opening].add(n_bytes)
+    return Sieve(n_slots, dict(sizes), {digest for _, _, digest in entries})
+
+
+def _listed(compute: Callable[[pa.Array], list[list[tuple]]], element: str) -> Column:
+    """An array of what ``compute`` lists for each text."""
+    returns = f"array<{element}>"
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+    return text_function(lambda texts: pa.array(compute(texts), arrow_type), returns)(valid_text())

@@ -35,7 +35,7 @@ def in_fold(n_folds: int, fold: int) -> Column:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document is, or states in a paragraph or line of its own."""
+    """The licences that each document is, or holds on lines of their own."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 

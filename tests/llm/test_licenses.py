@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import textwrap
 from collections import Counter
+from itertools import combinations
 from pathlib import Path
 
 import pytest
 
-from payrisk.llm import queries
+from payrisk.llm import licenses, queries
 from payrisk.llm.license_digests import LONG_LICENSES
-from payrisk.llm.license_forms import entire_digests
+from payrisk.llm.license_forms import long_license_forms
 from payrisk.llm.license_texts import TEXTS, wordings
 from payrisk.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, sample, with_clashes
@@ -81,7 +83,54 @@ def test_entire_long_licences_are_named_however_they_are_wrapped(spark, long_tex
     cases = [(spdx, layout) for spdx, text in long_texts.items() for layout in layouts(text)]
     identifiers, texts = zip(*cases)
     assert scanned(spark, texts) == [(identifier, [identifier]) for identifier in identifiers]
-    assert all(set(entire_digests(long_texts[x])) & set(LONG_LICENSES[x]) for x in LONG_LICENSES)
+    for identifier, forms in LONG_LICENSES.items():
+        assert set(long_license_forms(long_texts[identifier])) & set(forms)
+
+
+def test_long_licences_are_found_inside_other_text_without_the_notices_they_quote(
+    spark, long_texts
+):
+    def settings(text):
+        yield f"{prose(1, 30)}\n{text}\n{prose(2, 30)}"
+        yield f"#!/bin/sh\n{textwrap.indent(textwrap.fill(text, 61), '# ')}\nexit 0"
+
+    cases = [(spdx, around) for spdx, text in long_texts.items() for around in settings(text)]
+    identifiers, texts = zip(*cases)
+    assert scanned(spark, texts) == [(None, [identifier]) for identifier in identifiers]
+
+
+def test_bundles_list_each_licence_and_a_notice_counts_outside_its_licence(spark, long_texts):
+    gpl, mit, later = long_texts["GPL-3.0-only"], TEXTS["MIT"], TEXTS["GPL-3.0-or-later"]
+    moved = gpl.replace("<https://fsf.org/>", "1 Main St,\n Boston")
+    header = textwrap.indent(f"Copyright (c) 2031 Ada Example. {mit.strip()}", " * ")
+    cases = {
+        f"/*\n{header}\n */\nint main() {{}}": ["MIT"],
+        f"Parser\n{mit}\nCodec\n{long_texts['Apache-2.0']}": ["Apache-2.0", "MIT"],
+        f"{gpl}\n{moved}": ["GPL-3.0-only"],
+        f"{later}\n{gpl}": ["GPL-3.0-only", "GPL-3.0-or-later"],
+        f"Parser\n{mit.replace('free of charge', 'paid of charge')}": [],
+        f"No {mit.strip()}": [],
+    }
+    assert moved != gpl
+    assert scanned(spark, cases) == [(None, found) for found in cases.values()]
+
+
+@pytest.mark.parametrize("sieve_entries", [licenses.MAX_SIEVE_ENTRIES, 1])
+def test_any_sieve_finds_what_trying_every_run_of_lines_finds(spark, monkeypatch, sieve_entries):
+    monkeypatch.setattr(licenses, "MAX_SIEVE_ENTRIES", sieve_entries)
+    rng, words = random.Random(3), ["use", "freely", "redistribute"]
+    known = sorted({"".join(rng.choices(words, k=rng.randint(2, 6))) for _ in range(40)})
+    texts = [rng.choices(words, k=rng.randint(1, 12)) for _ in range(300)]
+
+    def outermost(lines):
+        runs = {(a, b): "".join(lines[a:b]) for a, b in combinations(range(len(lines) + 1), 2)}
+        spans = [span for span, text in runs.items() if text in known]
+        alone = (x for x in spans if sum(a <= x[0] and x[1] <= b for a, b in spans) == 1)
+        return sorted({runs[span] for span in alone})
+
+    own = documents(spark, enumerate(known), license_id=known)
+    found = scanned(spark, map("\n".join, texts), own)
+    assert [row[1] for row in found] == list(map(outermost, texts))
 
 
 def test_holders_and_addresses_in_long_licences_do_not_matter_but_terms_do(spark, long_texts):
