@@ -89,6 +89,21 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(cores, int(configured) if configured.isdigit() else 1))
 
 
+def on_idle_cores(scan: DataFrame, key: str, task_bytes: int) -> DataFrame:
+    """Deal a file ``scan`` by its unique ``key`` to more tasks, if that at least doubles them.
+
+    Each task gets a core and ``task_bytes`` of the files or more, so neither a tiny input nor one
+    with splits for all cores is shuffled. Later filters run after the shuffle; apply those that
+    should reach the files before.
+    """
+    n_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n_tasks = min(scan.sparkSession.sparkContext.defaultParallelism, n_bytes // task_bytes)
+    if n_tasks < 2 or n_tasks < 2 * scan.rdd.getNumPartitions():
+        return scan
+    # Spark would move costly filters back into the few reading tasks, but moves none past this one.
+    return scan.repartition(n_tasks, key).where("spark_partition_id() >= 0")
+
+
 def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A table of a few JSON-compatible rows, made without starting Python workers."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")

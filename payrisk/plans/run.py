@@ -164,7 +164,7 @@ class Run:
     @once
     def scoped_payments(self) -> DataFrame:
         """The staged payments that detection runs on, not yet converted."""
-        lines = scope.lines_in_window(self.raw_payments, self.settings)
+        lines = self.inputs.for_parsing(scope.lines_in_window(self.raw_payments, self.settings))
         return scope.in_scope(staging.stage_payments(lines), self.settings)
 
     @once

@@ -7,11 +7,14 @@ from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrisk.functions.frames import small_table
+from payrisk.functions.frames import on_idle_cores, small_table
 from payrisk.functions.numbering import number_rows
 from payrisk.sources import csv_files, schemas, text_files
 from payrisk.sources.location import Location
 
+# Landed lines of this size, some 25,000, take long enough to parse to be worth a task.
+PARSING_TASK_BYTES = 1 << 19
+
 
 class RawInputs(Protocol):
     """One delivery of raw, untyped data."""
@@ -21,6 +24,9 @@ class RawInputs(Protocol):
     def payments(self) -> DataFrame:
         """A unique ``line_no`` and the eleven text fields of each payment."""
 
+    def for_parsing(self, payments: DataFrame) -> DataFrame:
+        """All or some of the :meth:`payments`, in enough tasks to keep the cores busy."""
+
     def accounts(self) -> DataFrame:
         """A unique ``line_no`` and the five text fields of each account line."""
 
@@ -52,6 +58,10 @@ class RawFiles:
         path = f"{self.folder}/{self.payments_name}"
         return csv_files.read_payments_csv(self.spark, path, self.multiline, self.line_end)
 
+    def for_parsing(self, payments: DataFrame) -> DataFrame:
+        """Text files are split finely enough as they are."""
+        return payments
+
     def accounts(self) -> DataFrame:
         path = f"{self.folder}/{self.accounts_name}"
         return csv_files.read_accounts_csv(self.spark, path, self.multiline, self.line_end)
@@ -91,6 +101,10 @@ class RawTables:
     def payments(self) -> DataFrame:
         return self.table("raw_payments")
 
+    def for_parsing(self, payments: DataFrame) -> DataFrame:
+        """Parquet is so compact that a day's delivery may lie in a few splits."""
+        return on_idle_cores(payments, "line_no", PARSING_TASK_BYTES)
+
     def accounts(self) -> DataFrame:
         return self.table("raw_accounts")
 

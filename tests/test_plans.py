@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from payrisk import RawTables, Run, Settings
 from payrisk.operators import rules, scoring
 from payrisk.signals import FLAG_COLUMNS
+from payrisk.sources import inputs
 
 
 def plan_of(rows) -> str:
@@ -50,6 +51,27 @@ def test_a_time_window_reaches_the_scan(large, small_data):
     assert "GreaterThanOrEqual(ts,2022/09/06), LessThanOrEqual(ts,2022/09/10 23:59)" in plan
 
 
+def test_few_splits_are_validated_on_all_cores_with_the_same_result(large, small_data, monkeypatch):
+    if large.sparkContext.defaultParallelism < 2:
+        pytest.skip("no core is idle")
+    window = Settings(window_start="2022-09-06")
+    plain = Run(RawTables(large, small_data), window).scoped_payments
+    monkeypatch.setattr(inputs, "PARSING_TASK_BYTES", 1000)
+    dealt = Run(RawTables(large, small_data), window).scoped_payments
+    plan = plan_of(dealt.select("txn_ts"))
+
+    assert "Exchange" not in plan_of(plain)
+    assert plan.index("hashpartitioning(line_no") < plan.index("RLIKE")
+    assert "GreaterThanOrEqual(ts,2022/09/06)" in plan and "pay_fmt" not in plan
+    assert sorted(dealt.collect()) == sorted(plain.collect())
+
+
+def test_a_delivery_with_splits_for_all_cores_is_not_shuffled(large, small_data, monkeypatch):
+    monkeypatch.setattr(inputs, "PARSING_TASK_BYTES", 1000)
+    large.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    assert "Exchange" not in plan_of(Run(RawTables(large, small_data)).scoped_payments)
+
+
 def test_velocity_reads_two_columns_and_sums_them_before_the_first_shuffle(large, small_data):
     edges = Run(RawTables(large, small_data), keep=["payment_edges"]).payment_edges
     plan = plan_of(rules.sending_rates(edges))
