@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import math
 import re
 from itertools import pairwise
 
@@ -41,6 +42,29 @@ def cheapest(rows, found, rerole=3, delete=4, insert=3, truncated=3):
             heapq.heappush(queue, (cost + price, audit + action, done + read, (*repaired, *added)))
 
 
+def cheapest_by_table(rows, found, rerole=3, delete=4, insert=3, truncated=3):
+    """The cost and the audit for conversations too long to search, filled in from the last row."""
+    may_follow = {"": "su", "s": "u", "u": "a", "a": "u"}
+
+    def before(price, action, rest):
+        return price + rest[0], action + rest[1]
+
+    def with_insertions(best):
+        for last in [*may_follow] * len(may_follow):
+            best[last] = min(best[last], before(insert, "I", best[may_follow[last][-1]]))
+        return best
+
+    best = with_insertions({x: (0 if x in ("", "a") else math.inf, "") for x in may_follow})
+    for (_, role, _), fault in zip(rows[::-1], found[::-1]):
+        ways = {last: [before(delete, "D", best[last])] for last in may_follow}
+        extra = {None: 0, "truncated": truncated}.get(fault, math.inf)
+        for last, initials in may_follow.items():
+            ways[last].append(before(extra + rerole, "R", best[initials[-1]]))
+            ways[last] += [before(extra, "K", best[x]) for x in initials if x == role[:1]]
+        best = with_insertions({last: min(options) for last, options in ways.items()})
+    return best[""]
+
+
 def plain_repair(rows):
     """For one conversation's (turn, role, text) rows: its report values and its repaired rows."""
     rows = [(turn, role or "", text or "") for turn, role, text in rows]

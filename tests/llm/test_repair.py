@@ -13,7 +13,7 @@ import pytest
 from payrisk.llm.repair import repair_conversations, transcript_digests
 from payrisk.llm.role_grammar import EditCosts, Parser, Token
 from tests.llm.corpora import prose, with_clashes
-from tests.llm.plain_repair import cheapest, plain_repair
+from tests.llm.plain_repair import cheapest, cheapest_by_table, faults, plain_repair
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -59,6 +59,24 @@ def test_the_parser_finds_the_cheapest_edits_of_every_short_conversation(costs):
         assert (best.cost, best.audit) == cheapest(*plain, **asdict(costs))[:2]
 
 
+@pytest.mark.parametrize("costs", [EditCosts(), EditCosts(7, 1, 2, 5)])
+def test_long_irregular_conversations_get_the_cheapest_edits_whole_and_in_segments(spark, costs):
+    rng, roles = random.Random(8), ["user", "assistant"] * 5 + ["system", "tool"]
+    by_id = {
+        length: [
+            (turn, rng.choice(roles), rng.choice([f"{turn}."] * 5 + [f"{turn}", "", "Same."]))
+            for turn in range(length)
+        ]
+        for length in [*range(1, 200), 3000]
+    }
+    turns = spark.createDataFrame([(n, *row) for n, rows in by_id.items() for row in rows], SCHEMA)
+    report = repair_conversations(turns, costs, segment_rows=150).report.collect()
+    assert {row.conv_id: (row.cost, row.audit) for row in report} == {
+        conv_id: cheapest_by_table(rows, list(faults(rows)), **asdict(costs))
+        for conv_id, rows in by_id.items()
+    }
+
+
 def test_a_conversation_too_heavy_for_one_task_gets_the_same_edits(spark):
     far_apart = [(-2, -(2**63), "user", "First."), (-2, 2**63 - 1, "assistant", "Last.")]
     turns = spark.createDataFrame([*broken_conversations(), *far_apart], SCHEMA)
