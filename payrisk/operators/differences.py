@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import double, names_where
 from payrisk.functions.frames import aggregate, union
+from payrisk.functions.sieve import KeySieve
+from payrisk.sources.scratch import materialize_measured
 
 # Sums depend on the order of adding, so doubles this close, relative to their size or to 1, agree.
 TOLERANCE = 1e-9
@@ -24,6 +26,8 @@ def row_differences(before: DataFrame, after: DataFrame, key: Sequence[str] = ()
     if sorted(before.columns) != sorted(after.columns):
         raise ValueError(f"cannot compare the columns {before.columns} with {after.columns}")
     row = f"struct({', '.join(before.columns)})"
+    if len(key) == 1 and (key[0], "bigint") in before.dtypes and before.dtypes == after.dtypes:
+        before, after = _in_unequal_blocks(before, after, key[0])
     found = _by_key(before, after, row, key) if key else _by_count(before, after, row)
     return found.selectExpr(
         "case when after is null then 'removed' when before is null then 'added' else 'changed' end"
@@ -34,6 +38,27 @@ def row_differences(before: DataFrame, after: DataFrame, key: Sequence[str] = ()
     )
 
 
+def _in_unequal_blocks(before: DataFrame, after: DataFrame, key: str) -> list[DataFrame]:
+    """Both versions without the blocks of 16 neighbouring ids whose 64-bit checksums agree."""
+    block = f"shiftright({key}, 4)"
+    # A hash skips nulls, so it is told where they are.
+    digest = f"xxhash64({', '.join(f'{name}, {name} is null' for name in before.columns)})"
+    signed = union(
+        rows.selectExpr(f"{block} as _block", f"{digest} as digest", f"{sign} as n")
+        for rows, sign in ((before, -1), (after, 1))
+    )
+    halves = "sum(n * shiftright(digest, 32)) as high", "sum(n * (digest & 4294967295)) as low"
+    sums = aggregate(signed, ["_block"], "sum(n) as gained", *halves)
+    unequal, measured = materialize_measured(
+        sums.where("gained <> 0 or high <> 0 or low <> 0").select("_block"),
+        "unequal-blocks",
+        n="count(*)",
+    )
+    sieve = KeySieve(unequal, ["_block"], measured["n"])
+    blocked = (rows.selectExpr("*", f"{block} as _block") for rows in (before, after))
+    return [sieve.passed(rows).drop("_block") for rows in blocked]
+
+
 def _by_key(before: DataFrame, after: DataFrame, row: str, key: Sequence[str]) -> DataFrame:
     sides = [
         rows.selectExpr(f"struct({', '.join(key)}) as key", f"{row} as {name}")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from payrisk.functions import sieve
 from payrisk.operators import rules, timeline
+from payrisk.operators.differences import row_differences
 
 N_PAYMENTS = 20_000
 
@@ -60,3 +62,29 @@ def test_hubs_are_listed_unless_there_are_too_many(payments, monkeypatch):
     assert timeline.hub_accounts(payments, timeline.both_legs) == ["hub"]
     monkeypatch.setattr(timeline, "MAX_HUBS", 0)
     assert timeline.hub_accounts(payments, timeline.both_legs) is None
+
+
+@pytest.mark.parametrize("max_blocks", [1, sieve.MAX_BLOCKS])
+@pytest.mark.parametrize("kind", ["bigint", "int"])
+def test_a_sieve_loses_no_key_even_if_overfull(large, monkeypatch, max_blocks, kind):
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", max_blocks)
+    keys = sieve.KeySieve(large.range(0, 5000, 10).selectExpr(f"{kind}(id) as id"), ["id"])
+    passed, stopped = (
+        [row.id for row in side(large.range(5000)).collect()]
+        for side in (keys.passed, keys.stopped)
+    )
+
+    assert set(range(0, 5000, 10)) <= set(passed)
+    assert sorted(passed + stopped) == list(range(5000))
+
+
+def test_rows_far_from_any_difference_are_not_moved(large):
+    before = large.range(N_PAYMENTS).selectExpr("nullif(id, 77) id", "'x' a", "string(null) b")
+    swapped = "id is null or id = 900"
+    after = before.selectExpr(
+        "if(id = 5, -5, id) id", f"if({swapped}, b, a) a", f"if({swapped}, a, b) b"
+    )
+    found, n_shuffled = with_rows_shuffled(row_differences(before, after, ["id"]))
+
+    assert sorted(row.change for row in found) == ["added", "changed", "changed", "removed"]
+    assert n_shuffled < N_PAYMENTS / 10
