@@ -17,13 +17,14 @@ from functools import cache
 from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.sources.location import Location, OwnFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
+_CODEC = "spark.sql.parquet.compression.codec"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _freeing: Counter[SparkSession] = Counter()
 _freeing_lock = Lock()
@@ -71,6 +72,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return _new_folder(spark, name).path
 
 
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for Parquet that compresses with Zstandard, unless the session names a codec."""
+    return rows.write.option("compression", rows.sparkSession.conf.get(_CODEC, None) or "zstd")
+
+
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table."""
     return materialize_measured(rows, name)[0]
@@ -123,7 +129,7 @@ def _store(
 ) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     columns = [F.expr(f"{measure} as {name}") for name, measure in measures.items()]
-    (rows.observe(observation, *columns) if measures else rows).write.parquet(path)
+    table_writer(rows.observe(observation, *columns) if measures else rows).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored, observation.get if measures else {}
 

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.functions.expressions import text
-from payrisk.sources.scratch import materialize
+from payrisk.sources.scratch import materialize, table_writer
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as a Parquet table and return what is stored."""
-    rows.write.mode("overwrite").parquet(path)
+    table_writer(rows).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, by: str) -> DataFrame:
     """Replace only the partitions that ``rows`` fall in, and return the whole stored table."""
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", by)
+    table_writer(rows).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -7,6 +7,8 @@ import pytest
 from payrisk.functions import sieve
 from payrisk.operators import rules, timeline
 from payrisk.operators.differences import row_differences
+from payrisk.sources.scratch import materialize
+from payrisk.sources.sinks import write_table
 
 N_PAYMENTS = 20_000
 
@@ -88,3 +90,14 @@ def test_rows_far_from_any_difference_are_not_moved(large):
 
     assert sorted(row.change for row in found) == ["added", "changed", "changed", "removed"]
     assert n_shuffled < N_PAYMENTS / 10
+
+
+@pytest.mark.parametrize("chosen", [None, "snappy"])
+def test_tables_are_stored_with_zstandard_unless_a_codec_is_chosen(spark, tmp_path, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    rows = session.range(10)
+
+    for stored in (write_table(rows, str(tmp_path / "table")), materialize(rows, "rows")):
+        assert {name.split(".")[-2] for name in stored.inputFiles()} == {chosen or "zstd"}
