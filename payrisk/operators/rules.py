@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from payrisk.functions.expressions import bigint, double, names_where, ratio
 from payrisk.functions.frames import aggregate, union
 from payrisk.functions.quantiles import count_quantile
+from payrisk.functions.sieve import KeySieve
 from payrisk.operators.timeline import (
     MINUTE_KEY,
     account_minutes,
@@ -143,7 +144,7 @@ def velocity_limit(peaks: DataFrame, settings: Settings = DEFAULTS) -> int | Non
 
 def high_velocity(edges: DataFrame, timeline: DataFrame, limit: int | None) -> DataFrame:
     """Payments sent while the account's trailing count is strictly above ``limit``."""
-    hits = _sent_during(edges, timeline.where(is_too_fast(limit)))
+    hits = _sent_during(edges, timeline.where(is_too_fast(limit)).select(*MINUTE_KEY, "n_out_24h"))
     return hits.selectExpr(*_HIT, "n_out_24h", f"{bigint(limit)} as velocity_threshold")
 
 
@@ -264,6 +265,14 @@ def _is_passing_through(settings: Settings) -> str:
 
 
 def _sent_during(edges: DataFrame, minutes: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on sender and minute, which spreads a hub's payments over all tasks."""
-    by_sender = minutes.withColumnRenamed("account_key", "from_account_key")
-    return edges.join(by_sender, ["from_account_key", "txn_ts"], how)
+    """Join on sender and minute, which spreads a hub's payments over all tasks.
+
+    Few minutes are flagged, so only the edges that may lie in one of them are shuffled.
+    """
+    on = ["from_account_key", "txn_ts"]
+    by_sender, measured = materialize_measured(
+        minutes.withColumnRenamed("account_key", "from_account_key"), "minutes", n="count(*)"
+    )
+    sieve = KeySieve(by_sender, on, measured["n"])
+    joined = sieve.passed(edges).join(by_sender, on, how)
+    return union([joined, sieve.stopped(edges)]) if how == "left" else joined

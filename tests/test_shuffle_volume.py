@@ -101,3 +101,15 @@ def test_tables_are_stored_with_zstandard_unless_a_codec_is_chosen(spark, tmp_pa
 
     for stored in (write_table(rows, str(tmp_path / "table")), materialize(rows, "rows")):
         assert {name.split(".")[-2] for name in stored.inputFiles()} == {chosen or "zstd"}
+
+
+def test_only_payments_of_flagged_minutes_are_moved_to_be_flagged(payments):
+    minutes = materialize(rules.shared_timeline(payments), "timeline")
+    too_fast = {tuple(row[:2]) for row in minutes.where("n_out_24h > 20").collect()}
+    flags, n_shuffled = with_rows_shuffled(rules.payment_flags(payments, minutes, 20))
+
+    assert sorted(row.txn_id for row in flags) == list(range(N_PAYMENTS))
+    assert too_fast and all(
+        row.flag_high_velocity == ((row.from_account_key, row.txn_ts) in too_fast) for row in flags
+    )
+    assert n_shuffled < N_PAYMENTS / 2
