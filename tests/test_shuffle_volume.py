@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from payrisk.functions import sieve
-from payrisk.operators import rules, timeline
+from payrisk.operators import checks, rules, timeline
 from payrisk.operators.differences import row_differences
 from payrisk.sources.scratch import materialize
 from payrisk.sources.sinks import write_table
@@ -113,3 +115,17 @@ def test_only_payments_of_flagged_minutes_are_moved_to_be_flagged(payments):
         row.flag_high_velocity == ((row.from_account_key, row.txn_ts) in too_fast) for row in flags
     )
     assert n_shuffled < N_PAYMENTS / 2
+
+
+def test_ids_are_checked_without_moving_each_of_them(large, payments):
+    extra = f"explode(array(7L, -3L, -3L, null, {2**63 - 1}L, {-(2**63)}L)) as txn_id"
+    ids = payments.select("txn_id").union(large.range(1).selectExpr(extra))
+
+    repeated, n_shuffled = with_rows_shuffled(checks.repeated_keys(ids, ["txn_id"]))
+    assert Counter(map(tuple, repeated)) == Counter([(7, 2), (-3, 2), (None, 1)])
+    assert n_shuffled < N_PAYMENTS / 10
+
+    staged = ids.where("txn_id is null or txn_id > 0")
+    unstaged, n_shuffled = with_rows_shuffled(checks.unstaged_lines(ids.toDF("line_no"), staged))
+    assert Counter(row.line_no for row in unstaged) == Counter([0, -3, -3, None, -(2**63)])
+    assert n_shuffled < N_PAYMENTS / 5
