@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from payrisk.functions.frames import aggregate, hot_join
+from payrisk.functions.sieve import KeySieve
 from payrisk.operators.pairs import PAIR_KEY
 from payrisk.operators.staging import PAYMENT_IDENTITY
 from payrisk.sources.scratch import materialize
@@ -48,7 +49,7 @@ def detection_delay(attempts: DataFrame, payments: DataFrame, alerts: DataFrame)
 def _attempt_days(attempts: DataFrame, payments: DataFrame) -> DataFrame:
     """Each attempt's different payments; copies are added up before they meet its lines."""
     lines = attempts.select("attempt_id", "typology", *PAYMENT_IDENTITY).distinct()
-    summed = aggregate(payments, PAYMENT_IDENTITY, "coalesce(sum(amount_paid_usd), 0) as usd")
-    named = summed.join(lines.select(*PAYMENT_IDENTITY), list(PAYMENT_IDENTITY), "left_semi")
-    linked = hot_join(lines, named, PAYMENT_IDENTITY)
+    likely = KeySieve(attempts, PAYMENT_IDENTITY).passed(payments)
+    summed = aggregate(likely, PAYMENT_IDENTITY, "coalesce(sum(amount_paid_usd), 0) as usd")
+    linked = hot_join(lines, summed, PAYMENT_IDENTITY)
     return linked.selectExpr("attempt_id", "typology", *PAIR_KEY, "date(txn_ts) as day", "usd")

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from payrisk.functions import sieve
-from payrisk.operators import checks, rules, timeline
+from payrisk.operators import checks, delays, rules, timeline
 from payrisk.operators.differences import row_differences
 from payrisk.sources.scratch import materialize
 from payrisk.sources.sinks import write_table
@@ -129,3 +129,26 @@ def test_ids_are_checked_without_moving_each_of_them(large, payments):
     unstaged, n_shuffled = with_rows_shuffled(checks.unstaged_lines(ids.toDF("line_no"), staged))
     assert Counter(row.line_no for row in unstaged) == Counter([0, -3, -3, None, -(2**63)])
     assert n_shuffled < N_PAYMENTS / 5
+
+
+@pytest.fixture(scope="module")
+def lines(payments):
+    """A hundred attempts of one payment each, which are half of the illicit ones."""
+    return payments.where("txn_id % 200 = 0").selectExpr(
+        "txn_id as file_line",
+        "txn_id as attempt_id",
+        "'CYCLE' as typology",
+        "'' as typology_detail",
+        "* except (txn_id, amount_paid_usd, amount_received_usd, is_cross_currency)",
+    )
+
+
+def test_delays_move_only_the_payments_of_attempts(payments, lines):
+    alerts = lines.selectExpr("date(txn_ts) as_of_date", "'other' account_key", "1L risk_rank")
+    found = delays.detection_delay(lines, payments, alerts).collect()
+    _, n_shuffled = with_rows_shuffled(delays._attempt_days(lines, payments))
+
+    assert {row.attempt_id: row.usd_total for row in found} == {
+        n: 5000 + n % 997 if n % 101 else 0 for n in range(0, N_PAYMENTS, 200)
+    }
+    assert n_shuffled < N_PAYMENTS / 10
