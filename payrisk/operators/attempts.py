@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from payrisk.functions.expressions import names_where, texts
 from payrisk.functions.frames import aggregate, hot_join
 from payrisk.functions.numbering import number_rows
+from payrisk.functions.sieve import KeySieve
 from payrisk.operators.staging import PAYMENT_IDENTITY, quarantined_payments, stage_payments
 from payrisk.signals import TYPOLOGY_SIGNALS
 from payrisk.sources.schemas import BAD_RECORD, PAYMENT_FIELDS
@@ -90,12 +91,11 @@ def attempt_payments(attempts: DataFrame, payments: DataFrame) -> DataFrame:
 def with_match_counts(attempts: DataFrame, payments: DataFrame) -> DataFrame:
     """Attempt lines with ``n_matches``, found without pairing copies of a line and a payment.
 
-    Copies are counted before any shuffle. If the attempts are few enough to broadcast, Spark moves
-    the semi-join ahead of the counting, and only the payments that they name are shuffled.
+    Only the payments that the attempts are likely to name are shuffled, and copies are counted
+    before that.
     """
-    counted = aggregate(payments, PAYMENT_IDENTITY, "count(*) as n_matches")
-    described = attempts.selectExpr(*PAYMENT_IDENTITY).distinct()
-    matches = counted.join(described, list(PAYMENT_IDENTITY), "left_semi")
+    likely = KeySieve(attempts, PAYMENT_IDENTITY).passed(payments)
+    matches = aggregate(likely, PAYMENT_IDENTITY, "count(*) as n_matches")
     return hot_join(attempts, matches, PAYMENT_IDENTITY, "left").fillna({"n_matches": 0})
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from payrisk.functions import sieve
-from payrisk.operators import checks, delays, rules, timeline
+from payrisk.operators import attempts, checks, delays, rules, timeline
 from payrisk.operators.differences import row_differences
 from payrisk.sources.scratch import materialize
 from payrisk.sources.sinks import write_table
@@ -152,3 +152,12 @@ def test_delays_move_only_the_payments_of_attempts(payments, lines):
         n: 5000 + n % 997 if n % 101 else 0 for n in range(0, N_PAYMENTS, 200)
     }
     assert n_shuffled < N_PAYMENTS / 10
+
+
+def test_participants_are_found_without_moving_all_payments(payments, lines):
+    found, n_shuffled = with_rows_shuffled(
+        attempts.typology_participants(lines, payments, payments)
+    )
+
+    assert sum(row.attempt_id != attempts.UNCLASSIFIED_ID for row in found) == 200
+    assert n_shuffled < N_PAYMENTS / 10
