@@ -161,3 +161,18 @@ def test_participants_are_found_without_moving_all_payments(payments, lines):
 
     assert sum(row.attempt_id != attempts.UNCLASSIFIED_ID for row in found) == 200
     assert n_shuffled < N_PAYMENTS / 10
+
+
+def test_faulty_lines_are_found_without_moving_all_payments(payments, lines):
+    def paying(rows, key, zero):
+        amount = f"if({key} = 600, double('{zero}'), amount_paid) as amount_paid"
+        return rows.selectExpr("* except (amount_paid)", amount)
+
+    delivered = payments.where("txn_id <> 200").union(payments.where("txn_id = 400"))
+    faults = attempts.attempt_line_faults(
+        paying(lines, "file_line", "-0.0"), paying(delivered, "txn_id", "0.0")
+    )
+    found, n_shuffled = with_rows_shuffled(faults.select("file_line", "problem"))
+
+    assert sorted(found) == [(200, "no_payment"), (400, "several_payments")]
+    assert n_shuffled < N_PAYMENTS / 10
