@@ -17,6 +17,7 @@ from payrisk.operators.timeline import (
     account_timeline,
     both_legs,
     combine_minutes,
+    hub_accounts,
     sent_legs,
     split_condition,
     with_trailing_totals,
@@ -108,11 +109,13 @@ class PassThroughMonitor(PaymentMonitor):
 
     def _update(self, payments: DataFrame, number: int) -> None:
         revision = self._legs.add(number, both_legs(self._convert(payments)))
-        timeline = account_timeline(revision.context, self.settings, rules.PASS_THROUGH_MEASURES)
-        sent = revision.affected(revision.context.where("sent"))
-        edges = sent.withColumnRenamed("account_key", "from_account_key")
+        legs = revision.wider_context()
+        hubs = hub_accounts(revision.opened, lambda sampled: sampled)
+        timeline = account_timeline(legs, self.settings, rules.PASS_THROUGH_MEASURES, hubs)
+        edges = legs.where("sent").withColumnRenamed("account_key", "from_account_key")
+        hits = rules.pass_through(edges, self.settings, timeline)
         stale = revision.stale(self._hits, number - 1)
-        self._hits.upsert(number, rules.pass_through(edges, self.settings, timeline), stale)
+        self._hits.upsert(number, revision.affected(hits, "from_account_key"), stale)
 
     def result(self) -> DataFrame:
         return self._hits.current()

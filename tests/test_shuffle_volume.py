@@ -11,6 +11,7 @@ from payrisk.operators import attempts, checks, delays, rules, timeline
 from payrisk.operators.differences import row_differences
 from payrisk.sources.scratch import materialize
 from payrisk.sources.sinks import write_table
+from payrisk.streaming.history import AccountHistory
 
 N_PAYMENTS = 20_000
 
@@ -176,3 +177,15 @@ def test_faulty_lines_are_found_without_moving_all_payments(payments, lines):
 
     assert sorted(found) == [(200, "no_payment"), (400, "several_payments")]
     assert n_shuffled < N_PAYMENTS / 10
+
+
+def test_a_batch_finds_the_history_of_its_accounts_without_moving_it(large, payments, tmp_path):
+    history = AccountHistory(large, str(tmp_path), "txn_id bigint", hours=48)
+    legs = timeline.sent_legs(payments.where("txn_id < 3000"))
+    history.add(0, legs.where("txn_id <> 1500"))
+    revision = history.add(1, legs.where("txn_id = 1500"))
+    wider, n_shuffled = with_rows_shuffled(revision.wider_context())
+    needed = revision.context.collect()
+
+    assert len(needed) > 200 and set(needed) <= set(wider) and len(wider) == len(set(wider))
+    assert n_shuffled < 10
