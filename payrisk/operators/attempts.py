@@ -77,7 +77,8 @@ def quarantined_attempts(records: DataFrame) -> DataFrame:
 
 def attempt_payments(attempts: DataFrame, payments: DataFrame) -> DataFrame:
     """Link each attempt line to every payment that agrees with it in all identifying fields."""
-    return attempts.join(payments, list(PAYMENT_IDENTITY)).select(
+    likely = KeySieve(attempts, PAYMENT_IDENTITY).passed(payments)
+    return attempts.join(likely, list(PAYMENT_IDENTITY)).select(
         "file_line",
         "txn_id",
         "attempt_id",

@@ -189,3 +189,10 @@ def test_a_batch_finds_the_history_of_its_accounts_without_moving_it(large, paym
 
     assert len(needed) > 200 and set(needed) <= set(wider) and len(wider) == len(set(wider))
     assert n_shuffled < 10
+
+
+def test_lines_are_linked_without_moving_all_payments(payments, lines):
+    found, n_shuffled = with_rows_shuffled(attempts.attempt_payments(lines, payments))
+
+    assert sorted(row[:2] for row in found) == [(n, n) for n in range(0, N_PAYMENTS, 200)]
+    assert n_shuffled < N_PAYMENTS / 10
