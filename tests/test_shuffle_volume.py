@@ -9,6 +9,8 @@ import pytest
 from payrisk.functions import sieve
 from payrisk.operators import attempts, checks, delays, rules, timeline
 from payrisk.operators.differences import row_differences
+from payrisk.sources import scratch
+from payrisk.sources.csv_files import read_pieces
 from payrisk.sources.scratch import materialize
 from payrisk.sources.sinks import write_table
 from payrisk.streaming.history import AccountHistory
@@ -196,3 +198,19 @@ def test_lines_are_linked_without_moving_all_payments(payments, lines):
 
     assert sorted(row[:2] for row in found) == [(n, n) for n in range(0, N_PAYMENTS, 200)]
     assert n_shuffled < N_PAYMENTS / 10
+
+
+def test_the_text_of_a_record_is_not_carried_through_every_step(large, tmp_path, monkeypatch):
+    records = [f'{n},"two\nlines"' if n % 3 else f'{n},stray"' for n in range(1, 60)]
+    (tmp_path / "made_up.csv").write_text("\n".join(["a,b", "", *records]))
+    stored, store = [], scratch._store
+
+    def recording(rows, *rest):
+        stored.extend(rows.columns)
+        return store(rows, *rest)
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    pieces = read_pieces(large, str(tmp_path / "made_up.csv"), 2).where("kind = 'record'")
+
+    assert sorted(pieces.select("line_no", "line").collect()) == list(enumerate(records, 1))
+    assert stored.count("line") == 2
