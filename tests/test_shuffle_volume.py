@@ -214,3 +214,9 @@ def test_the_text_of_a_record_is_not_carried_through_every_step(large, tmp_path,
 
     assert sorted(pieces.select("line_no", "line").collect()) == list(enumerate(records, 1))
     assert stored.count("line") == 2
+
+
+def test_stream_state_is_stored_with_zstandard(large, payments, tmp_path):
+    history = AccountHistory(large, str(tmp_path), "txn_id bigint", hours=48)
+    history.add(0, timeline.sent_legs(payments.where("txn_id < 100")))
+    assert {file.name.split(".")[-2] for file in tmp_path.rglob("*.parquet")} == {"zstd"}
