@@ -16,6 +16,7 @@ from payrisk.functions.expressions import hours_after, rows_of, texts
 from payrisk.functions.frames import aggregate, first_per_group, hot_join, union
 from payrisk.functions.numbering import number_rows
 from payrisk.functions.quantiles import count_quantile
+from payrisk.functions.sieve import KeySieve
 from payrisk.functions.trailing import Trailing, trailing_totals
 from payrisk.operators import rules, scoring
 from payrisk.operators.pairs import PAIR_KEY
@@ -117,6 +118,8 @@ def _completed(
 
     Legs are named by the columns of their ends; due times may read ``<sender column>_began``.
     """
+    sieve = KeySieve(shapes.selectExpr(rows_of(dict(zip(PAIR_KEY, leg)) for leg in dues)), PAIR_KEY)
+    pairs, days = sieve.passed(pairs), sieve.passed(days)
     key, timed = shapes.columns, shapes
     for leg in dues:
         starts = pairs.select(*PAIR_KEY, "first_ts").toDF(*leg, f"{leg[0]}_began")

@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 from payrisk.functions import sieve
-from payrisk.operators import attempts, checks, delays, rules, timeline
+from payrisk.operators import attempts, checks, delays, pairs, rules, timeline
 from payrisk.operators.differences import row_differences
+from payrisk.operators.history import dated_loops, pair_days
 from payrisk.sources import scratch
 from payrisk.sources.csv_files import read_pieces
 from payrisk.sources.scratch import materialize
@@ -220,3 +221,22 @@ def test_stream_state_is_stored_with_zstandard(large, payments, tmp_path):
     history = AccountHistory(large, str(tmp_path), "txn_id bigint", hours=48)
     history.add(0, timeline.sent_legs(payments.where("txn_id < 100")))
     assert {file.name.split(".")[-2] for file in tmp_path.rglob("*.parquet")} == {"zstd"}
+
+
+@pytest.fixture(scope="module")
+def chain(payments):
+    """Every account pays the next, but 5 pays 4 back, and 6 pays 7 to 14."""
+    return payments.selectExpr(
+        "* except (from_account_key, to_account_key)",
+        "string(if(txn_id between 6 and 13, 6, txn_id)) as from_account_key",
+        "string(if(txn_id = 5, 4, txn_id + 1)) as to_account_key",
+    )
+
+
+def test_dating_a_loop_moves_only_its_own_pairs(large, chain):
+    stored = (materialize(rows, "rows") for rows in (pairs.account_pairs(chain), pair_days(chain)))
+    loops = large.range(1).selectExpr("'4' as account_a", "'5' as account_b")
+    found, n_shuffled = with_rows_shuffled(dated_loops(materialize(loops, "loops"), *stored))
+
+    assert sorted((row.account_key, row.day.day) for row in found) == [("4", 1), ("5", 1)]
+    assert n_shuffled < N_PAYMENTS / 10
