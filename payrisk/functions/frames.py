@@ -89,6 +89,17 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(max(cores, int(configured) if configured.isdigit() else 1))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark expects of ``rows`` before computing them."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the session would broadcast ``rows`` in a join."""
+    conf = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= conf.autoBroadcastJoinThreshold()
+
+
 def on_idle_cores(scan: DataFrame, key: str, task_bytes: int) -> DataFrame:
     """Deal a file ``scan`` by its unique ``key`` to more tasks, if that at least doubles them.
 
@@ -96,7 +107,7 @@ def on_idle_cores(scan: DataFrame, key: str, task_bytes: int) -> DataFrame:
     with splits for all cores is shuffled. Later filters run after the shuffle; apply those that
     should reach the files before.
     """
-    n_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n_bytes = estimated_bytes(scan)
     n_tasks = min(scan.sparkSession.sparkContext.defaultParallelism, n_bytes // task_bytes)
     if n_tasks < 2 or n_tasks < 2 * scan.rdd.getNumPartitions():
         return scan

@@ -149,7 +149,10 @@ def high_velocity(edges: DataFrame, timeline: DataFrame, limit: int | None) -> D
 
 
 def shared_timeline(
-    edges: DataFrame, settings: Settings = DEFAULTS, hubs: Collection[str] | None = None
+    edges: DataFrame,
+    settings: Settings = DEFAULTS,
+    hubs: Collection[str] | None = None,
+    hub_edges: DataFrame | None = None,
 ) -> DataFrame:
     """A timeline for all three rules, slimmed down for storing.
 
@@ -160,8 +163,9 @@ def shared_timeline(
         "in_usd_48h": _is_passing_through(settings),
         "out_usd_48h": _is_passing_through(settings),
     }
-    sending = account_timeline(both_legs(edges), settings, hubs=hubs).where("n_txns_out > 0")
-    return sending.selectExpr(
+    hub_legs = None if hub_edges is None else both_legs(hub_edges)
+    minutes = account_timeline(both_legs(edges), settings, hubs=hubs, hub_legs=hub_legs)
+    return minutes.where("n_txns_out > 0").selectExpr(
         *MINUTE_KEY,
         "n_txns_out",
         "n_out_24h",

@@ -126,10 +126,12 @@ def account_timeline(
     settings: Settings = DEFAULTS,
     measures: Sequence[str] = RULE_MEASURES,
     hubs: Collection[str] | None = None,
+    hub_legs: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`account_minutes` with their trailing totals, which serve three rules.
 
     That takes two shuffles. Given the :func:`hub_accounts`, all other accounts need only one.
+    ``hub_legs`` may name a cheaper source of at least the hubs' own ``legs``.
     """
     if hubs is None:
         return with_trailing_totals(account_minutes(legs, settings, measures), settings)
@@ -140,5 +142,6 @@ def account_timeline(
         *MINUTE_KEY, *(f"{terms[name]} as {name}" for name in measures)
     )
     if hubs:
-        parts = union([parts, account_minutes(legs.where(is_hub), settings, measures)])
+        of_hubs = (legs if hub_legs is None else hub_legs).where(is_hub)
+        parts = union([parts, account_minutes(of_hubs, settings, measures)])
     return with_trailing_totals(parts, settings, in_parts=True)

@@ -126,7 +126,7 @@ class Build(Run):
         refresh: bool = False,
         reused: Mapping[str, tuple[str, str]] | None = None,
     ) -> None:
-        super().__init__(inputs, settings, keep=["timeline"])
+        super().__init__(inputs, settings, keep=["payment_edges", "timeline"])
         self.output_dir = output_dir
         self.written: list[str] = []
         generation = Location(self.spark, f"{output_dir}/_generation")

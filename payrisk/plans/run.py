@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from payrisk.functions.expressions import bigint
+from payrisk.functions.expressions import bigint, texts
 from payrisk.functions.frames import concurrently, union
 from payrisk.operators import (
     attempts,
@@ -192,10 +192,19 @@ class Run:
         """The accounts with very many payments, found without validating all lines."""
         return hub_accounts(self.raw_payments, lambda raw: both_legs(staging.stage_payments(raw)))
 
+    @once
+    def hub_edges(self) -> DataFrame:
+        """At least the edges of the hubs; other lines are not validated a second time."""
+        if not self.hubs or "payment_edges" in self._kept or self.settings.sample_rows is not None:
+            return self.payment_edges
+        numbers = texts(key.partition("_")[2] for key in self.hubs)
+        lines = self.raw_payments.where(f"from_acct in ({numbers}) or to_acct in ({numbers})")
+        return self.converter(scope.in_scope(staging.stage_payments(lines), self.settings))
+
     @once
     def timeline(self) -> DataFrame:
         """The minutes in which accounts send, with their trailing totals."""
-        return rules.shared_timeline(self.payment_edges, self.settings, self.hubs)
+        return rules.shared_timeline(self.payment_edges, self.settings, self.hubs, self.hub_edges)
 
     @once
     def sender_verdicts(self) -> DataFrame:

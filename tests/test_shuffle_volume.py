@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from payrisk import RawTables, Run, Settings
 from payrisk.functions import sieve
 from payrisk.operators import attempts, checks, delays, pairs, rules, timeline
 from payrisk.operators.differences import row_differences
@@ -15,6 +16,7 @@ from payrisk.sources.csv_files import read_pieces
 from payrisk.sources.scratch import materialize
 from payrisk.sources.sinks import write_table
 from payrisk.streaming.history import AccountHistory
+from tests.comparison import assert_same_rows
 
 N_PAYMENTS = 20_000
 
@@ -240,3 +242,12 @@ def test_dating_a_loop_moves_only_its_own_pairs(large, chain):
 
     assert sorted((row.account_key, row.day.day) for row in found) == [("4", 1), ("5", 1)]
     assert n_shuffled < N_PAYMENTS / 10
+
+
+def test_only_the_lines_of_hubs_are_validated_a_second_time(spark, small_data, monkeypatch):
+    monkeypatch.setattr(timeline, "HUB_LEGS", 200)
+    run = Run(RawTables(spark, small_data), Settings(window_start="2022-09-03"))
+    plain = rules.shared_timeline(run.payment_edges, run.settings)
+
+    assert run.hubs and run.hub_edges.count() < run.payment_edges.count() / 2
+    assert_same_rows(run.timeline.toArrow(), plain.toArrow())
