@@ -16,6 +16,7 @@ from payrisk.sources.csv_files import read_pieces
 from payrisk.sources.scratch import materialize
 from payrisk.sources.sinks import write_table
 from payrisk.streaming.history import AccountHistory
+from payrisk.streaming.tables import BatchLog
 from tests.comparison import assert_same_rows
 
 N_PAYMENTS = 20_000
@@ -220,8 +221,7 @@ def test_the_text_of_a_record_is_not_carried_through_every_step(large, tmp_path,
 
 
 def test_stream_state_is_stored_with_zstandard(large, payments, tmp_path):
-    history = AccountHistory(large, str(tmp_path), "txn_id bigint", hours=48)
-    history.add(0, timeline.sent_legs(payments.where("txn_id < 100")))
+    BatchLog(large, str(tmp_path), "txn_id bigint").append(0, payments.select("txn_id"))
     assert {file.name.split(".")[-2] for file in tmp_path.rglob("*.parquet")} == {"zstd"}
 
 
