@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from payrisk.functions.expressions import double, rows_of
 from payrisk.functions.frames import aggregate, hot_join, union
 from payrisk.functions.numbering import number_rows
-from payrisk.operators.graph.propagation import HOPS_PER_WRITE
+from payrisk.functions.sieve import KeySieve
 from payrisk.operators.scoring import is_alert
 from payrisk.settings import DEFAULTS, Settings
-from payrisk.sources.scratch import LoopState, materialize
+from payrisk.sources.scratch import LoopState, materialize, materialize_measured
 
+# What has arrived at an account is added up after this many hops.
+HOPS_PER_MERGE = 12
+# The links of an account that has more than this are cut into parts of about this many.
+LINKS_PER_PART = 250_000
+# A task of a hop is worth starting for the first number of links, and holds at most the second.
+_TASK_LINKS = (100_000, 2_000_000)
+# An amount below this share of the mean waits for more before it is passed on.
+_WAITING_SHARE = 0.05
 # Amounts are cut off here so that their sums stay finite.
 _HUGE = 1e290
 
+Hop = Callable[[DataFrame], DataFrame]
+
 
 def risk_propagation(
     risk: DataFrame,
@@ -32,11 +46,22 @@ def risk_propagation(
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
-    links = materialize(_links(risk, pairs, damping), "links")
+    flows = materialize(_flows(risk, pairs), "flows")
+    senders, measured = materialize_measured(
+        aggregate(flows, ["src"], "sum(usd) as all_usd", "count(*) as n_links"),
+        "senders",
+        n_links="coalesce(sum(n_links), 0)",
+    )
+    links = hot_join(flows, senders, ["src"]).selectExpr(
+        "src", "dst", f"{double(damping)} * (usd / all_usd) as share"
+    )
+    links = materialize(links, "links")
     seeds = risk.where(is_alert(settings)).selectExpr(
         "explode(array(risk_rank, -risk_rank)) as id", f"{double(1 - damping)} as total"
     )
-    passed = _passed_on(seeds, links, tolerance * (1 - damping) / damping**2)
+    n_tasks = _tasks_for(measured["n_links"], risk.sparkSession.sparkContext.defaultParallelism)
+    with _hops_along(links, senders, n_tasks) as hop:
+        passed = _passed_on(seeds, hop, damping, tolerance * (1 - damping) / damping**2)
     received = hot_join(links, passed, ["src"]).selectExpr("dst as id", "share * total as total")
     values = aggregate(
         union([seeds, received]),
@@ -52,38 +77,74 @@ def risk_propagation(
     return union([valued.where(is_alert(settings)), leads]).drop("risk_rank")
 
 
-def _links(risk: DataFrame, pairs: DataFrame, damping: float) -> DataFrame:
+def _flows(risk: DataFrame, pairs: DataFrame) -> DataFrame:
     """Both directions as one graph: an account is its rank downstream, and minus that upstream."""
     ranked = pairs.where("usd_paid > 0")
     for end in ("from", "to"):
         ranks = risk.selectExpr(f"account_key as {end}_account_key", f"risk_rank as {end}_rank")
         ranked = hot_join(ranked, ranks, [f"{end}_account_key"])
     ways = [{"src": "from_rank", "dst": "to_rank"}, {"src": "-to_rank", "dst": "-from_rank"}]
-    flows = ranked.selectExpr(rows_of(ways), f"least(usd_paid, {double(_HUGE)}) as usd")
-    flows = materialize(flows, "flows")
-    shared = hot_join(flows, aggregate(flows, ["src"], "sum(usd) as all_usd"), ["src"])
-    return shared.selectExpr("src", "dst", f"{double(damping)} * (usd / all_usd) as share")
+    return ranked.selectExpr(rows_of(ways), f"least(usd_paid, {double(_HUGE)}) as usd")
+
+
+def _tasks_for(n_links: int, n_cores: int) -> int:
+    fewest, most = _TASK_LINKS
+    return max(min(n_links // fewest, n_cores), n_links // most + 1)
+
+
+@contextmanager
+def _hops_along(links: DataFrame, senders: DataFrame, n_tasks: int) -> Iterator[Hop]:
+    """A function from the ``fresh`` amounts that accounts pass on to those that then arrive.
+
+    The links are dealt to their tasks once and cached there, so a hop shuffles only amounts. The
+    many accounts that only receive need take no part, and a hub's links lie in several tasks.
+    """
+    hubs = senders.where(f"n_links > {LINKS_PER_PART}").selectExpr(
+        "src", f"ceil(n_links / {LINKS_PER_PART}) as n_parts"
+    )
+    hubs, measured = materialize_measured(hubs, "hubs", n="count(*)")
+
+    def dealt(rows: DataFrame, part: str) -> DataFrame:
+        if measured["n"]:
+            sized = rows.join(F.broadcast(hubs), "src", "left").fillna({"n_parts": 1})
+        else:
+            sized = rows.selectExpr("*", "1L as n_parts")
+        parted = sized.selectExpr(*rows.columns, f"{part} as part")
+        return parted.repartition(n_tasks, "src", "part")
+
+    def hop(moving: DataFrame) -> DataFrame:
+        copies = dealt(moving, "explode(sequence(0L, n_parts - 1))")
+        sent = arcs.join(copies.hint("shuffle_hash"), ["src", "part"])
+        return aggregate(sent, ["dst as src"], "sum(share * fresh) as fresh")
+
+    onward = KeySieve(senders.selectExpr("src as dst"), ["dst"]).passed(links)
+    arcs = dealt(onward, "pmod(xxhash64(dst), n_parts)").persist()
+    try:
+        # Spark knows how a cached table is partitioned only once the cache is filled.
+        arcs.count()
+        yield hop
+    finally:
+        arcs.unpersist()
 
 
-def _passed_on(seeds: DataFrame, links: DataFrame, negligible: float) -> DataFrame:
+def _passed_on(seeds: DataFrame, hop: Hop, damping: float, negligible: float) -> DataFrame:
     """The ``total`` of each account that has links, once all that is ``fresh`` is ``negligible``.
 
-    The many accounts that only receive take no part in the hops. A link from each other account to
-    itself carries its total along, so that several hops fit into one plan.
+    Most of what is fresh soon lies in a few closed loops. The small amounts elsewhere wait until
+    they matter. They stay fresh meanwhile, so nothing is lost and the bound on the error holds.
     """
-    passing = materialize(links.selectExpr("src as dst").distinct(), "passing")
-    to_self = passing.selectExpr("dst as src", "dst")
-    arcs = materialize(union([hot_join(links, passing, ["dst"], "left_semi"), to_self]), "arcs")
-    state = LoopState("suspicion", fresh="coalesce(sum(fresh), 0)")
-    held = seeds.selectExpr("id as src", "total", "total as fresh")
-    while True:
-        for _ in range(HOPS_PER_WRITE):
-            held = aggregate(
-                hot_join(arcs, held, ["src"]),
-                ["dst as src"],
-                "sum(coalesce(share * fresh, total)) as total",
-                "sum(coalesce(share * fresh, 0)) as fresh",
-            )
-        held = state.advance(held)
-        if state.measured["fresh"] <= negligible:
-            return held
+    state = LoopState("suspicion", fresh="coalesce(sum(fresh), 0)", mean="avg(nullif(fresh, 0))")
+    arrivals = [LoopState("arrived", most="coalesce(max(fresh), 0)") for _ in range(HOPS_PER_MERGE)]
+    held = state.advance(seeds.selectExpr("id as src", "total", "total as fresh"))
+    while state.measured["fresh"] > negligible:
+        arrived, floor, parts = held, _WAITING_SHARE * state.measured["mean"], []
+        for table in arrivals:
+            moves = f"fresh > {double(floor)}"
+            parts.append(arrived.selectExpr("src", "total", f"if({moves}, 0, fresh) as fresh"))
+            arrived = table.advance(hop(arrived.where(moves).drop("total")))
+            arrived, floor = arrived.selectExpr("*", "fresh as total"), floor * damping
+            if table.measured["most"] <= floor:
+                break
+        sums = ("sum(total) as total", "sum(fresh) as fresh")
+        held = state.advance(aggregate(union([*parts, arrived]), ["src"], *sums))
+    return held

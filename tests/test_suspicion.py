@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pytest
 
@@ -9,6 +11,7 @@ from payrisk.functions.frames import small_table
 from payrisk.operators.graph import suspicion
 from payrisk.queries.network import risk_propagation
 from tests.comparison import stated
+from tests.networks import large, shuffled_by
 
 
 def assert_solves_the_equations(found, risk, pairs, damping=0.85):
@@ -52,3 +55,30 @@ def test_closed_loops_dead_ends_and_pairs_without_a_value(spark, top_score):
         damping=0.5,
     )
     assert_solves_the_equations(found, risk, pairs, damping=0.5)
+
+
+def test_hops_move_amounts_and_leave_the_links_in_place(spark, monkeypatch):
+    monkeypatch.setattr(suspicion, "LINKS_PER_PART", 4, raising=False)
+    n, session = 1500, large(spark)
+    risk = [
+        {"account_key": str(rank), "risk_rank": rank, "risk_score": 9 * (rank == 1)}
+        for rank in range(1, n + 1)
+    ]
+    # The alert is a hub in closed loops with ten others. The long chain is out of its reach.
+    ends = [end for other in range(2, 12) for end in ((1, other), (other, 1))]
+    ends += [(rank, rank + 1) for rank in range(20, n)]
+    pairs = [
+        {"from_account_key": str(a), "to_account_key": str(b), "usd_paid": float(b**6)}
+        for a, b in ends
+    ]
+    tables = (
+        small_table(session, risk, "account_key string, risk_rank bigint, risk_score int"),
+        small_table(
+            session, pairs, "from_account_key string, to_account_key string, usd_paid double"
+        ),
+    )
+    job = cache(lambda: suspicion.risk_propagation(*tables, damping=0.5))
+    _, n_shuffled = shuffled_by(session, job)
+
+    assert_solves_the_equations(job(), risk, pairs, damping=0.5)
+    assert n_shuffled < 25 * n
