@@ -6,10 +6,13 @@ import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from payrisk.functions.frames import aggregate
+from payrisk.functions.expressions import names_where
+from payrisk.functions.frames import aggregate, is_small
+from payrisk.functions.sieve import KeySieve
 from payrisk.operators.timeline import both_legs
-from payrisk.sources.scratch import materialize, materialize_measured
+from payrisk.sources.scratch import materialize
 
 PAIR_KEY = ("from_account_key", "to_account_key")
 PAIR_COLUMNS = (*PAIR_KEY, "n_txns", "first_ts", "last_ts", "usd_paid")
@@ -62,8 +65,30 @@ def with_degrees(pairs: DataFrame, degrees: DataFrame | None = None) -> DataFram
     return materialize(pairs, "pairs-with-degrees")
 
 
+def with_degree_bounds(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Like :func:`with_degrees`, but with upper bounds, for which no pair is shuffled.
+
+    The degrees of the busy accounts, which must be few, are broadcast and exact. A Bloom filter
+    rounds all others up to 0, 2 or ``MAX_LIGHT_DEGREE``, alike wherever the account occurs.
+    """
+    levels = {f"{way}_{n}": f"n_{way} > {n}" for way in ("in", "out") for n in (0, 2)}
+    reached = degrees.selectExpr("account_key", f"explode({names_where(levels)}) as level")
+    sieve, busy = KeySieve(reached, reached.columns), degrees.where(_IS_BUSY)
+    for end in ("from", "to"):
+        marked = pairs.selectExpr("*", f"{end}_account_key as account_key")
+        for level in levels:
+            marked = sieve.marked(marked.withColumn("level", F.lit(level)), level)
+        bounds = (
+            f"coalesce(n_{way}, if({way}_0, if({way}_2, {MAX_LIGHT_DEGREE}, 2), 0)) as {end}_{way}"
+            for way in ("in", "out")
+        )
+        known = marked.join(F.broadcast(busy), "account_key", "left")
+        pairs = known.selectExpr(*pairs.columns, *bounds)
+    return materialize(pairs, "pairs-with-degrees")
+
+
 class PairGraph(NamedTuple):
-    """Stored pairs ready for path searches. If there are hubs, they come :func:`with_degrees`.
+    """Stored pairs ready for path searches. If there are hubs, they carry degrees or their bounds.
 
     An account is heavy if it has more than ``light_degree`` senders and as many receivers too.
     There are at most ``n_heavy`` such accounts.
@@ -75,21 +100,29 @@ class PairGraph(NamedTuple):
     light_degree: int = MAX_LIGHT_DEGREE
 
 
-def pair_graph(pairs: DataFrame, max_paths_through: int = MAX_PATHS_THROUGH) -> PairGraph:
+def pair_graph(
+    pairs: DataFrame, max_paths_through: int = MAX_PATHS_THROUGH, degrees: DataFrame | None = None
+) -> PairGraph:
     """Count the two-hop paths of stored pairs, to learn whether searches must steer around hubs.
 
     Listing all such paths is the cheapest search only while there are few of them per pair, and
     no more through any one account, or between any two, than one task handles with ease.
+    ``degrees`` may name the pairs' :func:`account_degrees` if those are stored already.
     """
-    degrees, paths = materialize_measured(
-        account_degrees(pairs),
-        "degrees",
-        per_pair="coalesce(sum(double(n_in) * n_out) / sum(n_out), 0)",
-        most_through_one="coalesce(max(double(n_in) * n_out), 0)",
-        most_between_two="coalesce(least(max(n_in), max(n_out)), 0)",
-        n_heavy=f"count_if(least(n_in, n_out) > {MAX_LIGHT_DEGREE})",
-    )
+    if degrees is None:
+        degrees = materialize(account_degrees(pairs), "degrees")
+    paths = aggregate(
+        degrees,
+        [],
+        "coalesce(try_divide(sum(double(n_in) * n_out), sum(n_out)), 0) as per_pair",
+        "coalesce(max(double(n_in) * n_out), 0) as most_through_one",
+        "coalesce(least(max(n_in), max(n_out)), 0) as most_between_two",
+        f"count_if(least(n_in, n_out) > {MAX_LIGHT_DEGREE}) as n_heavy",
+        f"count_if({_IS_BUSY}) as n_busy",
+    ).first()
     most = max(paths["most_through_one"], paths["most_between_two"])
     if paths["per_pair"] <= MAX_PATHS_PER_PAIR and most <= max_paths_through:
         return PairGraph(pairs, has_hubs=False)
-    return PairGraph(with_degrees(pairs, degrees), has_hubs=True, n_heavy=paths["n_heavy"])
+    exact = is_small(degrees) or is_small(pairs) or paths["n_busy"] > MAX_BUSY_ACCOUNTS
+    pairs = (with_degrees if exact else with_degree_bounds)(pairs, degrees)
+    return PairGraph(pairs, has_hubs=True, n_heavy=paths["n_heavy"])

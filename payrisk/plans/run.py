@@ -283,7 +283,7 @@ class Run:
     @once
     def graph(self) -> pairs.PairGraph:
         """The pairs, prepared for path searches."""
-        return pairs.pair_graph(self.account_pairs)
+        return pairs.pair_graph(self.account_pairs, degrees=self.degrees)
 
     @once
     def fan_bursts(self) -> DataFrame:
