@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import hours_after, minute_of, rows_of, text, time_of
 from payrisk.functions.frames import aggregate, hot_join, union
+from payrisk.functions.sieve import KeySieve
 from payrisk.functions.trailing import Trailing, trailing_totals
 from payrisk.operators.pairs import PAIR_KEY
 from payrisk.operators.timeline import both_legs
@@ -20,20 +21,40 @@ from payrisk.sources.scratch import materialize
 # The end of a pair that each detector watches.
 FAN_ENDS = {"fan_out": "from_account_key", "fan_in": "to_account_key"}
 FAN_KEY = ("account_key", "detector")
+_DEGREE_OF = {"fan_out": "n_out", "fan_in": "n_in"}
+# The events of one minute are listed this many at a time, which bounds the size of a row.
+_EVENTS_PER_LIST = 1024
 
 
-def first_contacts(pairs: DataFrame, detectors: Sequence[str] = tuple(FAN_ENDS)) -> DataFrame:
-    """Per account, detector and minute (``detect_ts``), how many pairs began (``n_pairs``)."""
+def first_contacts(
+    pairs: DataFrame, detectors: Sequence[str] = tuple(FAN_ENDS), wanted: DataFrame | None = None
+) -> DataFrame:
+    """Per account, detector and minute (``detect_ts``), how many pairs began (``n_pairs``).
+
+    An account and detector that is not among the ``wanted`` ones may be left out as a whole.
+    """
     ends = rows_of({"account_key": FAN_ENDS[name], "detector": text(name)} for name in detectors)
     contacts = pairs.selectExpr(ends, "first_ts as detect_ts")
+    if wanted is not None:
+        contacts = KeySieve(wanted, FAN_KEY).passed(contacts)
     return aggregate(contacts, [*FAN_KEY, "detect_ts"], "count(*) as n_pairs")
 
 
 def fan_bursts(
-    pairs: DataFrame, settings: Settings = DEFAULTS, detectors: Sequence[str] = tuple(FAN_ENDS)
+    pairs: DataFrame,
+    settings: Settings = DEFAULTS,
+    detectors: Sequence[str] = tuple(FAN_ENDS),
+    degrees: DataFrame | None = None,
 ) -> DataFrame:
-    """The :func:`first_contacts` at which the trailing count of new counterparties is a fan."""
-    return bursts_among(first_contacts(pairs, detectors), settings)
+    """The :func:`first_contacts` at which the trailing count of new counterparties is a fan.
+
+    Given the stored ``degrees``, accounts with too few counterparties in all are not shuffled.
+    """
+    wide = None
+    if degrees is not None:
+        sides = rows_of({"detector": text(name), "n": _DEGREE_OF[name]} for name in detectors)
+        wide = degrees.selectExpr("account_key", sides).where(f"n >= {settings.fan_k}")
+    return bursts_among(first_contacts(pairs, detectors, wide), settings)
 
 
 def bursts_among(contacts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

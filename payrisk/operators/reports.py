@@ -66,9 +66,8 @@ def headline_metrics(
     shares = (f"avg(if(risk_rank <= {n}, int(is_laundering_account), null))" for n in _LIST_TOPS)
     top = aggregate(riskiest(scores, max(_LIST_TOPS)), [], f"array({', '.join(shares)})")
     members = participants.where(f"attempt_id <> {UNCLASSIFIED_ID}")
-    attempts = aggregate(
-        members.join(scores, "account_key", "left"), ["attempt_id"], f"bool_or({alert}) as caught"
-    )
+    judged = members.join(scores.where(alert), "account_key", "left")
+    attempts = aggregate(judged, ["attempt_id"], f"bool_or({alert}) as caught")
     caught = aggregate(attempts, [], "struct(count(*) as total, count_if(caught) as alerted)")
     return point.withColumns({"top": top.scalar(), "attempts": caught.scalar()}).selectExpr(
         *point.columns,

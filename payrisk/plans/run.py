@@ -288,7 +288,7 @@ class Run:
     @once
     def fan_bursts(self) -> DataFrame:
         """The minutes in which an account fans out or in."""
-        return fans.fan_bursts(self.account_pairs, self.settings)
+        return fans.fan_bursts(self.account_pairs, self.settings, degrees=self.degrees)
 
     @once
     def fan_out(self) -> DataFrame:
