@@ -9,9 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import hours_after
-from payrisk.functions.frames import aggregate
-from payrisk.operators.pairs import PairGraph
+from payrisk.functions.frames import aggregate, is_small
+from payrisk.functions.sieve import KeySieve
+from payrisk.operators.pairs import PAIR_KEY, PairGraph
 from payrisk.settings import DEFAULTS, Settings
+from payrisk.sources.scratch import materialize
+
+
+def answered_pairs(pairs: DataFrame) -> DataFrame:
+    """At least the stored pairs whose reverse exists too, which are all :func:`cycle_2` needs."""
+    return KeySieve(pairs.select(*reversed(PAIR_KEY)).toDF(*PAIR_KEY), PAIR_KEY).passed(pairs)
 
 
 def cycle_2(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,6 +44,7 @@ def cycle_3(graph: PairGraph, settings: Settings = DEFAULTS) -> DataFrame:
     A loop is found once, at its lowest member, by combining only pairs that lead to or from higher
     accounts. Where there are hubs, higher means busier. A hub then has almost no such pairs, so its
     senders are never combined with its receivers, and it is still found in every loop it is in.
+    Few such combinations close, so only those that are likely to are joined to their third pair.
     """
     legs, upward = graph.pairs, "from_account_key <= to_account_key"
     if graph.has_hubs:
@@ -49,13 +57,16 @@ def cycle_3(graph: PairGraph, settings: Settings = DEFAULTS) -> DataFrame:
         earliest_end = f"least({', '.join(f'last_{n}' for n in numbers)})"
         return f"{latest_start} <= {hours_after(earliest_end, settings.graph_window_hours)}"
 
-    loops = (
+    corners = (
         _leg(legs.where(upward), 1, "x", "y")
         .join(_leg(legs.where(f"not ({upward})"), 3, "z", "x"), "x")
         .where(timely(1, 3))
-        .join(_leg(legs, 2, "y", "z"), ["y", "z"])
-        .where(timely(1, 2, 3))
     )
+    closing, ends = _leg(legs, 2, "y", "z"), ["y", "z"]
+    if not is_small(closing):
+        corners = materialize(KeySieve(closing, ends).passed(corners), "corners")
+        closing = KeySieve(corners, ends).passed(closing)
+    loops = corners.join(closing, ends).where(timely(1, 2, 3))
     return loops.selectExpr(
         "least(x, y, z) as account_a",
         "case least(x, y, z) when x then y when y then z else x end as account_b",

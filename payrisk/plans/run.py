@@ -308,7 +308,7 @@ class Run:
     @once
     def cycle_2(self) -> DataFrame:
         """Loops of two accounts."""
-        return cycles.cycle_2(self.account_pairs, self.settings)
+        return cycles.cycle_2(cycles.answered_pairs(self.account_pairs), self.settings)
 
     @once
     def cycle_3(self) -> DataFrame:
