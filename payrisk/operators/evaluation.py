@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from payrisk.functions.expressions import bigint, ratio, rows_of, text
 from payrisk.functions.frames import aggregate, union
 from payrisk.functions.numbering import number_rows
+from payrisk.functions.sieve import KeySieve
 from payrisk.operators.attempts import UNCLASSIFIED
 from payrisk.operators.scoring import VOLUME, is_alert
 from payrisk.settings import DEFAULTS, Settings
@@ -136,7 +137,8 @@ def typology_recall(
         for name, signals in detectors.items()
         for signal in signals
     )
-    judged = participants.join(scores, "account_key", "left").selectExpr(
+    involved = KeySieve(participants, ["account_key"]).passed(scores)
+    judged = participants.join(involved, "account_key", "left").selectExpr(
         "typology",
         f"{is_alert(settings)} as alerted",
         f"{matches} as matched",

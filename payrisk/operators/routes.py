@@ -12,8 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import hours_after, minute_of
-from payrisk.functions.frames import aggregate, first_per_group, grid_join, hot_join, union
+from payrisk.functions.frames import (
+    aggregate,
+    first_per_group,
+    grid_join,
+    hot_join,
+    is_small,
+    union,
+)
 from payrisk.functions.intervals import Span, count_overlaps, overlap_join
+from payrisk.functions.sieve import KeySieve
 from payrisk.operators.pairs import MAX_LIGHT_DEGREE, PairGraph
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize, materialize_measured
@@ -121,7 +129,7 @@ def _of_wide_routes(paths: DataFrame, k: int) -> DataFrame:
     paths = materialize(paths, "route-paths")
     widths = aggregate(paths, ROUTE_KEY, "count(*) as n_intermediaries")
     routes = materialize(widths.where(f"n_intermediaries >= {k}"), "routes")
-    return paths.join(routes, list(ROUTE_KEY))
+    return KeySieve(routes, ROUTE_KEY).passed(paths).join(routes, list(ROUTE_KEY))
 
 
 def _scatters(pairs: DataFrame, *extra: str) -> DataFrame:
@@ -180,7 +188,23 @@ def _possible_hops(
         ]
         routes = union([candidates, _heavy_routes(*heavy, k, timing).where(ends)])
         candidates = union([candidates, _heavy_paths_of(routes, *heavy)]).distinct()
-    return _with_hops(candidates, scatters, gathers)
+    if is_small(scatters) and is_small(gathers):
+        return _with_hops(candidates, scatters, gathers)
+    return _with_hops(*_narrowed(candidates, scatters, gathers, k))
+
+
+def _narrowed(
+    candidates: DataFrame, scatters: DataFrame, gathers: DataFrame, k: int
+) -> tuple[DataFrame, ...]:
+    """The candidates of routes that have ``k`` likely paths, and the few hops that those may use.
+
+    Most candidates lack one of their hops. A Bloom filter shows that before any hop is shuffled.
+    """
+    sides = [(hops, [end, "intermediary_key"]) for hops, end in zip((scatters, gathers), ROUTE_KEY)]
+    for hops, on in sides:
+        candidates = KeySieve(hops, on).passed(candidates)
+    likely = materialize(_of_wide_routes(candidates, k).select(*_PATH_KEY), "likely-paths")
+    return likely, *(KeySieve(likely, on).passed(hops) for hops, on in sides)
 
 
 def _discovered(

@@ -43,6 +43,7 @@ _ALWAYS_KEPT = (
     "scatter_gather",
     "account_totals",
     "alerted",
+    "typology_participants",
 )
 
 
