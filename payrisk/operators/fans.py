@@ -64,21 +64,23 @@ def bursts_among(contacts: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return counted.where(f"new_counterparties_window >= {settings.fan_k}")
 
 
-def fan_events(pairs: DataFrame, bursts: DataFrame, detector: str) -> DataFrame:
+def fan_events(bursts: DataFrame, detector: str) -> DataFrame:
     """One row per pair that began in a burst; pairs of the same minute give identical rows."""
-    starts = pairs.selectExpr(f"{FAN_ENDS[detector]} as account_key", "first_ts as detect_ts")
-    events = starts.join(bursts.where(f"detector = '{detector}'"), ["account_key", "detect_ts"])
+    lists = bursts.where(f"detector = '{detector}'").dropna(subset=["account_key", "detect_ts"])
+    lists = lists.selectExpr("*", f"explode(sequence(1, n_pairs, {_EVENTS_PER_LIST})) as start")
+    end = f"least(start + {_EVENTS_PER_LIST - 1}, n_pairs)"
+    events = lists.selectExpr("*", f"explode(sequence(start, {end})) as event_no")
     return events.select("account_key", "detect_ts", "new_counterparties_window")
 
 
 def fan_out(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Events at which a sender has begun paying ``fan_k`` new receivers within the window."""
-    return fan_events(pairs, fan_bursts(pairs, settings, ["fan_out"]), "fan_out")
+    return fan_events(fan_bursts(pairs, settings, ["fan_out"]), "fan_out")
 
 
 def fan_in(pairs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Events at which ``fan_k`` new senders have begun paying a receiver within the window."""
-    return fan_events(pairs, fan_bursts(pairs, settings, ["fan_in"]), "fan_in")
+    return fan_events(fan_bursts(pairs, settings, ["fan_in"]), "fan_in")
 
 
 def fan_summary(bursts: DataFrame) -> DataFrame:

@@ -294,12 +294,12 @@ class Run:
     @once
     def fan_out(self) -> DataFrame:
         """Fan-out events."""
-        return fans.fan_events(self.account_pairs, self.fan_bursts, "fan_out")
+        return fans.fan_events(self.fan_bursts, "fan_out")
 
     @once
     def fan_in(self) -> DataFrame:
         """Fan-in events."""
-        return fans.fan_events(self.account_pairs, self.fan_bursts, "fan_in")
+        return fans.fan_events(self.fan_bursts, "fan_in")
 
     @once
     def gather_scatter(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from payrisk.operators import fans
-from tests.networks import N_EDGES, network, shuffled_by
+from tests.networks import N_EDGES, large, network, shuffled_by
 
 
 def test_accounts_with_few_counterparties_are_not_moved(spark):
@@ -13,3 +13,12 @@ def test_accounts_with_few_counterparties_are_not_moved(spark):
     assert found == sorted(fans.fan_bursts(pairs).collect())
     assert {row.detector for row in found} == set(fans.FAN_ENDS)
     assert n_shuffled < N_EDGES
+
+
+def test_the_events_of_a_burst_are_listed_without_moving_its_pairs(spark):
+    n, ends = 2049, ("'hub' as from_account_key", "string(id) as to_account_key")
+    pairs = large(spark).range(n).selectExpr(*ends, "timestamp_ntz'2022-09-01' as first_ts")
+    found, n_shuffled = shuffled_by(spark, lambda: fans.fan_out(pairs))
+
+    assert found == [("hub", pairs.first().first_ts, n)] * n
+    assert n_shuffled < n / 4
