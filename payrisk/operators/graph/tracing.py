@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from payrisk.functions.expressions import minute_of, rows_of, time_of
-from payrisk.functions.frames import aggregate, having_key
+from payrisk.functions.frames import aggregate, having_key, hot_join, union
+from payrisk.functions.sieve import KeySieve
 from payrisk.functions.trailing import BLOCK_MINUTES
-from payrisk.operators.graph.propagation import settle, with_self_arcs
 from payrisk.operators.pairs import PAIR_KEY
 from payrisk.settings import DEFAULTS, Settings
-from payrisk.sources.scratch import materialize
+from payrisk.sources.scratch import LoopState, materialize, materialize_measured
+
+# The arrivals of this many hops are read from their own tables before they are merged into one.
+HOPS_PER_MERGE = 12
 
 _LOOP = ("account_a", "account_b", "account_c")
 
@@ -20,40 +25,56 @@ def trace_funds(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     Each payment of a chain must be strictly later than the one before. Hop k knows the earliest
     arrival over chains of at most k payments, and continues only from accounts where that improved.
+    A hop shuffles only their payments and the accounts that those reach, and stores what improves.
     """
     paid = edges.where("from_account_key <> to_account_key").selectExpr(
         "from_account_key as src", "to_account_key as dst", f"{minute_of('txn_ts')} as minute"
     )
     blocks = ["src", "dst", f"minute div {BLOCK_MINUTES} as block"]
     timetable = materialize(aggregate(paid, blocks, "collect_set(minute) as minutes"), "timetable")
-    arcs = with_self_arcs(timetable.drop("block"))
-
-    def receive(sent: DataFrame) -> DataFrame:
-        offers = sent.where("src = dst or changed and array_max(minutes) > arrived").selectExpr(
-            "dst",
-            "if(src = dst, arrived, null) as known",
-            "array_min(filter(minutes, paid -> paid > arrived)) as offered",
-            "if(src = dst, min_hops, hop + 1) as min_hops",
-            "hop",
-        )
-        return aggregate(
-            offers,
-            ["dst as id"],
-            "min(least(known, offered)) as arrived",
-            "min(min_hops) as min_hops",
-            "max(hop) + 1 as hop",
-            "(min(offered) < min(known) or min(known) is null) is true as changed",
-        )
 
-    start = origins.selectExpr(
-        "account_key as id", "-1L as arrived", "0 as min_hops", "0 as hop", "true as changed"
-    )
-    reached = settle(start, arcs, receive).where("min_hops > 0")
+    start = origins.selectExpr("account_key as id", "-1L as arrived", "0 as min_hops")
+    arrivals = [materialize(start, "arrivals")]
+    offered, merged = LoopState("offers", n="count(*)"), LoopState("reached")
+    n_improved = None
+    for hop in count(1):
+        offers = offered.advance(_offers(timetable, arrivals[-1], n_improved))
+        known = KeySieve(offers, ["id"], offered.measured["n"]).passed(union(arrivals))
+        best = aggregate(
+            union([offers, known]), ["id"], "min(offered) as offered", "min(arrived) as known"
+        ).where("offered < known or known is null")
+        improved, measured = materialize_measured(
+            best.selectExpr("id", "offered as arrived", f"{hop} as min_hops"),
+            "arrivals",
+            n="count(*)",
+        )
+        if not (n_improved := measured["n"]):
+            break
+        if len(arrivals) > HOPS_PER_MERGE:
+            arrivals = [merged.advance(_earliest(arrivals))]
+        arrivals.append(improved)
+    reached = _earliest(arrivals).where("min_hops > 0")
     return reached.selectExpr(
         "id as account_key", f"{time_of('arrived')} as first_reached_ts", "min_hops"
     )
 
 
+def _offers(timetable: DataFrame, improved: DataFrame, n_improved: int | None) -> DataFrame:
+    """The earliest minute at which one more payment from an ``improved`` account reaches each."""
+    senders = improved.selectExpr("id as src", "arrived")
+    onward = hot_join(KeySieve(senders, ["src"], n_improved).passed(timetable), senders, ["src"])
+    return aggregate(
+        onward.where("array_max(minutes) > arrived"),
+        ["dst as id"],
+        "min(array_min(filter(minutes, paid -> paid > arrived))) as offered",
+    )
+
+
+def _earliest(arrivals: list[DataFrame]) -> DataFrame:
+    lowest = (f"min({column}) as {column}" for column in ("arrived", "min_hops"))
+    return aggregate(union(arrivals), ["id"], *lowest)
+
+
 def payment_timed_cycles(
     cycles: DataFrame, pairs: DataFrame, edges: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
